@@ -1,0 +1,27 @@
+"""Every query that SQL can state returns what DuckDB computes from that statement."""
+
+from __future__ import annotations
+
+import importlib
+
+import pytest
+
+from tests.helpers import assert_same_rows, run_sql
+
+AREAS = ["ingest", "venues", "matching", "reports", "spatial", "updates", "streams", "semantic"]
+
+
+def stated_queries():
+    for area in AREAS:
+        queries = importlib.import_module(f"placeweave.queries.{area}")
+        statements = importlib.import_module(f"placeweave.queries.{area}_sql")
+        for name, statement in vars(statements).items():
+            if name.isupper() and not name.startswith("_") and isinstance(statement, str):
+                yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+
+
+@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+def test_query_equals_its_sql_on_awkward_tables(spark, awkward_dir, query, statement):
+    expected = run_sql(statement, awkward_dir)
+    assert len(expected) > 0
+    assert_same_rows(query(spark, awkward_dir), expected)
