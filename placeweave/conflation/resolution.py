@@ -10,7 +10,7 @@ from placeweave.conflation.sites import match_sites
 from placeweave.conflation.standardize import standardize_places, standardize_pois
 from placeweave.functions.geo import millimetres
 from placeweave.functions.text import fold
-from placeweave.operators.components import connected_components, with_component
+from placeweave.operators.components import connected_components
 from placeweave.operators.cubes import with_clique
 from placeweave.operators.greedy_matching import greedy_matching
 from placeweave.operators.radius_join import radius_join
@@ -36,7 +36,9 @@ def group_matches(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RA
     poi_prefix = "poi "
     edges = sites.matches.select("site", F.concat(F.lit(poi_prefix), "osm_id"))
     components = connected_components(edges)
-    members = pin(with_component(sites.ids(), components, "site").drop("site"))
+    placed = lookup_join(sites.ids(), components.toDF("site", "component"), ["site"])
+    alone = F.concat(F.lit("place "), "gers_id")
+    members = pin(placed.select("gers_id", F.coalesce("component", alone).alias("component")))
     poi_members = components.where(F.col("node").startswith(poi_prefix))
     groups = (
         members.unionByName(poi_members, allowMissingColumns=True)

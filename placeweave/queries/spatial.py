@@ -33,6 +33,11 @@ def geohash_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.geohash_counts(*places_and_pois(spark, data_dir))
 
 
+def hex_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's and POI's H3 cell at resolution 8, its neighbours, and its cell at 3."""
+    return grids.index_by_hexagon(*places_and_pois(spark, data_dir))
+
+
 def density_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local peaks of POI density."""
     return grids.density_peaks(table(spark, data_dir, "pois"))

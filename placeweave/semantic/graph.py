@@ -15,53 +15,38 @@ from pyspark.sql import functions as F
 from placeweave.operators.components import connected_components, with_component
 from placeweave.operators.ranking import number_rows
 from placeweave.operators.skew import balanced_join, lookup_join
-from placeweave.semantic.quantizer import SUBSPACES
+from placeweave.semantic.quantizer import SUBSPACES, TOKENS
 from placeweave.sources.scratch import pin
 
 MIN_JACCARD = 0.5
 
-# A token takes four bits, so an id packs into four 64-bit words.
-_BITS = 4
-_PER_WORD = 64 // _BITS
-_WORDS = range(SUBSPACES // _PER_WORD)
+_TOKEN_BITS = range((TOKENS - 1).bit_length())
 
 
 def packed(tokens: str = "tokens") -> Column:
-    """The tokens as a struct of words, which can be compared with a few machine instructions."""
+    """The tokens as one 64-bit word per token bit, in which bit s belongs to subspace s."""
 
-    def word(number: int) -> Column:
-        parts = (
-            f"shiftleft(bigint({tokens}[{number * _PER_WORD + place}]), {place * _BITS})"
-            for place in range(_PER_WORD)
-        )
-        return F.expr(" | ".join(parts)).alias(f"w{number}")
+    def word(bit: int) -> Column:
+        def push(bits: Column, token: Column) -> Column:
+            return F.shiftleft(bits, 1).bitwiseOR(F.getbit(token, F.lit(bit)))
+
+        return F.aggregate(F.reverse(tokens), F.lit(0).cast("bigint"), push).alias(f"w{bit}")
 
-    return F.struct(*map(word, _WORDS))
+    return F.struct(*map(word, _TOKEN_BITS))
 
 
 def shared_tokens(one: str, other: str) -> Column:
-    """In how many subspaces two :func:`packed` ids agree."""
-    low, high = f"{int('7' * _PER_WORD, 16)}L", f"~{int('7' * _PER_WORD, 16)}L"
-    # Adding 7 to a token's low three bits carries into the fourth unless they are all zero.
-    differences = (f"({one}.w{number} ^ {other}.w{number})" for number in _WORDS)
-    differing = (f"bit_count((({d} & {low}) + {low} | {d}) & {high})" for d in differences)
-    return F.expr(f"{SUBSPACES} - {' - '.join(differing)}")
+    """In how many subspaces two :func:`packed` ids agree, in a few machine instructions."""
+    differing = " | ".join(f"({one}.w{bit} ^ {other}.w{bit})" for bit in _TOKEN_BITS)
+    return F.expr(f"{SUBSPACES} - bit_count({differing})")
 
 
 def with_signatures(ids: DataFrame, subspace_sets: list[tuple[int, ...]]) -> DataFrame:
     """One row per packed ``code`` and set of subspaces, with a ``signature`` of the tokens there."""
-
-    def mask(subspaces: tuple[int, ...]) -> str:
-        words = np.zeros(len(_WORDS), dtype=np.uint64)
-        for subspace in subspaces:
-            number, place = divmod(int(subspace), _PER_WORD)
-            words[number] |= np.uint64((2**_BITS - 1) << place * _BITS)
-        fields = (f"{word}L AS w{number}" for number, word in enumerate(words.view(np.int64)))
-        return f"struct({', '.join(fields)})"
-
-    masks = F.expr(f"explode(array({', '.join(map(mask, subspace_sets))}))")
-    signature = F.xxhash64("mask", *(F.expr(f"code.w{number} & mask.w{number}") for number in _WORDS))
-    return ids.withColumn("mask", masks).withColumn("signature", signature).drop("mask")
+    masks = (f"{np.left_shift(1, np.array(chosen, np.int64)).sum()}L" for chosen in subspace_sets)
+    signature = F.xxhash64("mask", *(F.expr(f"code.w{bit} & mask") for bit in _TOKEN_BITS))
+    masked = ids.withColumn("mask", F.expr(f"explode(array({', '.join(masks)}))"))
+    return masked.withColumn("signature", signature).drop("mask")
 
 
 def collisions(ids: DataFrame) -> DataFrame:

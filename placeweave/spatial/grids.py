@@ -1,4 +1,4 @@
-"""Counts over grids: geohash cells, density peaks, and tiles that adapt to the load."""
+"""Grids over the points: geohashes, hexagons, density peaks, and tiles that adapt to the load."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import geohash, on_map
+from placeweave.functions.hexagons import hex_cell, hex_neighbours
+from placeweave.operators.skew import lookup_join
+from placeweave.sources.scratch import pin
 from placeweave.spatial.tiles import count_by_source, located_rows, sum_by_source
 
 CELLS_PER_DEGREE = 200
@@ -27,6 +30,30 @@ def geohash_counts(places: DataFrame, pois: DataFrame, shortest: int = 2, longes
     )
 
 
+def index_by_hexagon(
+    places: DataFrame, pois: DataFrame, resolution: int = 8, tile_resolution: int = 3
+) -> DataFrame:
+    """Every row of both inputs with its H3 ``cell``, that cell's ``neighbours``, and ``tile_cell``.
+
+    The cells are null for a row that is not on the map. They serve to exchange data with systems
+    that are keyed by them; matching itself does not need them. Neighbours cost eight times as
+    much as a cell, so they are found once per occupied cell.
+    """
+    rows = places.selectExpr("'places' AS source_table", "gers_id AS record_id", "lat", "lon").union(
+        pois.selectExpr("'pois'", "string(osm_id)", "lat", "lon")
+    )
+    cells = {"cell": hex_cell(resolution), "tile_cell": hex_cell(tile_resolution)}
+    indexed = pin(rows.where(on_map()).withColumns(cells))
+    occupied = indexed.groupBy("cell").agg(F.min(F.struct("lat", "lon")).alias("inside"))
+    rings = occupied.select("cell", "inside.*").withColumn("neighbours", hex_neighbours(resolution))
+    elsewhere = rows.where(~F.coalesce(on_map(), F.lit(False)))
+    return (
+        lookup_join(indexed, rings.select("cell", "neighbours"), ["cell"])
+        .unionByName(elsewhere, allowMissingColumns=True)
+        .select(*rows.columns, "cell", "neighbours", "tile_cell")
+    )
+
+
 def density_peaks(pois: DataFrame, min_ring_count: int = 10) -> DataFrame:
     """The occupied cells whose POI count, with their eight neighbours', no neighbour exceeds."""
     cells = (
