@@ -11,9 +11,8 @@ from placeweave.conflation.standardize import standardize_places, standardize_po
 from placeweave.functions.geo import millimetres
 from placeweave.functions.text import fold
 from placeweave.operators.components import connected_components
-from placeweave.operators.cubes import with_clique
 from placeweave.operators.greedy_matching import greedy_matching
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.neighbours import link_nearby
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
@@ -53,24 +52,11 @@ def group_matches(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RA
 
 
 def cluster_duplicates(places: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
-    """Per place, the ``canonical_id`` of all places that chains of nearby namesakes tie it to.
-
-    Namesakes in one clique are all linked, so each is tied only to the clique's smallest id, and
-    cliques are tied to each other. A crowd thus gives as many edges as it has places.
-    """
+    """Per place, the ``canonical_id`` of all places that chains of nearby namesakes tie it to."""
     places = identified(standardize_places(places), "gers_id")
-    named = places.select("gers_id", "lat", "lon", fold("name").alias("name")).where("name != ''")
-    named = with_clique(named, radius_m)
-    leaders = named.groupBy("clique", "name").agg(F.min("gers_id").alias("leader"))
-    led = pin(lookup_join(named, leaders, ["clique", "name"]))
-
-    spots = led.select("leader", "name", "lat", "lon")
-    others = spots.withColumnRenamed("leader", "other")
-    near = radius_join(spots, others, radius_m, on=["name"], collapse=DataFrame.distinct)
-    between = near.where("leader < other").select("leader", "other")
-    within = led.where("leader != gers_id").select("leader", "gers_id")
-    components = connected_components(between.union(within).distinct())
-
+    places = pin(places.select("gers_id", "lat", "lon", fold("name").alias("name")).distinct())
+    links = link_nearby(places.where("name != ''"), "gers_id", radius_m, on="name")
+    components = connected_components(links)
     clusters = components.groupBy("component").agg(
         F.min("node").alias("canonical_id"), F.count("*").alias("cluster_size")
     )

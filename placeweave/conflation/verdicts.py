@@ -5,30 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import first_of_copies, identified
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.least_distance import with_least_distance
+from placeweave.sources.scratch import pin
 
 PAIR = ["gers_id", "osm_id"]
 
 
-def judged_pairs(labels: DataFrame) -> DataFrame:
-    """The pairs on which a strict majority of verdicts agrees, with that majority as ``label``."""
-    margin = F.count_if("is_same") - F.count_if(~F.col("is_same"))
-    votes = labels.groupBy(*PAIR).agg(margin.alias("margin")).where("margin != 0")
-    return votes.select(*PAIR, (F.col("margin") > 0).alias("label"))
-
+def judged_pairs(labels: DataFrame, places: DataFrame, pois: DataFrame) -> DataFrame:
+    """The pairs on which a strict majority of verdicts agrees, with that majority as ``label``.
 
-def with_distance(pairs: DataFrame, places: DataFrame, pois: DataFrame, up_to_m: float) -> DataFrame:
-    """Add the least ``distance_m`` between each pair's rows; null if it is beyond ``up_to_m``.
-
-    Going through the grid avoids pairing every position of a place with every one of a POI.
+    ``distance_m`` is the least between the pair's rows in the standardised places and POIs.
     """
-    positions = places.select("gers_id", "lat", "lon").distinct()
-    near = radius_join(
-        pairs.select(*PAIR).join(positions, "gers_id"),
-        identified(pois, "osm_id").select("osm_id", "lat", "lon"),
-        up_to_m,
-        on=["osm_id"],
-        collapse=first_of_copies,
-    )
-    return pairs.join(near.groupBy(*PAIR).agg(F.min("distance_m").alias("distance_m")), PAIR, "left")
+    margin = F.count_if("is_same") - F.count_if(~F.col("is_same"))
+    votes = labels.groupBy(*PAIR).agg(margin.alias("margin")).where("margin != 0")
+    pairs = pin(votes.select(*PAIR, (F.col("margin") > 0).alias("label")))
+    return with_least_distance(pairs, places, "gers_id", pois, "osm_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+POINT = ["lat", "lon"]
 TILE = ["tile_lat", "tile_lon"]
 CORNERS = ["xmin", "xmax", "ymin", "ymax"]
 

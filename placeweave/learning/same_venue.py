@@ -13,7 +13,7 @@ from placeweave.conflation.matches import (
 )
 from placeweave.conflation.names import place_address, poi_address
 from placeweave.conflation.standardize import standardize_places, standardize_pois
-from placeweave.conflation.verdicts import PAIR, judged_pairs, with_distance
+from placeweave.conflation.verdicts import PAIR, judged_pairs
 from placeweave.functions.similarity import jaro_winkler, trigram_cosine
 from placeweave.functions.text import fold, non_empty
 from placeweave.learning import binary
@@ -37,7 +37,7 @@ def classify_matches(
     """
     places = standardize_places(with_optional_columns(places, {"address": "string"}))
     pois = standardize_pois(with_optional_columns(pois, {"name": "string"}))
-    judged = with_distance(pin(judged_pairs(labels)), places, pois, NEIGHBOURHOOD_RADIUS_M)
+    judged = judged_pairs(labels, places, pois)
     nearby = radius_matches(places, pois, radius_m).drop("row_no")
     pairs = judged.unionByName(nearby, allowMissingColumns=True)
 
@@ -70,8 +70,9 @@ def _traits(rows: DataFrame, key: str, alias: str, **traits: Column) -> DataFram
 
 def _evidence() -> dict[str, Column]:
     """Numbers of about unit size, which are 0 where a side or a trait is missing."""
+    far_m = F.lit(NEIGHBOURHOOD_RADIUS_M)
     evidence = {
-        "closeness": 1 - F.log1p("distance_m") / F.log1p(F.lit(NEIGHBOURHOOD_RADIUS_M)),
+        "closeness": 1 - F.log1p(F.least("distance_m", far_m)) / F.log1p(far_m),
         "both_named": F.isnotnull("place.name") & F.isnotnull("poi.name"),
         "name_spelling": jaro_winkler("place.name", "poi.name"),
         "name_overlap": trigram_cosine("place.name", "poi.name"),

@@ -1,4 +1,4 @@
-"""A grid of cubes around the Earth's centre, the bucket of every distance operator.
+"""A grid of cubes around the Earth's centre, in which distance joins bucket their points.
 
 Straight-line distance never exceeds distance over the ground, so points within a radius of each
 other lie in cubes within that radius of each other. Unlike a grid of latitudes and longitudes,
@@ -8,6 +8,7 @@ exactly where the haversine formula does.
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +45,11 @@ def cubes_around(side_m: float, reach_m: float) -> Column:
     return F.expr(f"array_distinct(array({corners}))")
 
 
-def with_clique(points: DataFrame, radius_m: float) -> DataFrame:
-    """Add ``clique`` to the rows with a position: a cube so small that all in it are neighbours."""
-    if radius_m <= 0:
-        raise ValueError(f"the radius must be positive, not {radius_m}")
-    position = F.concat_ws(",", *(F.floor(F.col(axis) / (radius_m / 2)) for axis in AXES))
-    return with_axes(points).withColumn("clique", position).drop(*AXES)
+def chord_m(distance_m: float) -> float:
+    """The straight line between two points that are this far apart over the ground."""
+    if not 0 <= distance_m < math.inf:
+        raise ValueError(f"the radius must be a finite, non-negative distance, not {distance_m}")
+    return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
 def extent_m() -> Column:

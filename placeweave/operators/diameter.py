@@ -7,27 +7,52 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.geo import haversine_m
+from placeweave.functions.geo import POINT, has_position, haversine_m
 from placeweave.operators.cubes import AXES, extent_m, with_axes
+from placeweave.operators.ranking import first_rows
+from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin, pin_and_count
 
+# Up to this many positions, a group is measured inside one row.
+FEW_POSITIONS = 32
 SPLITS_PER_AXIS = 4
 TOLERANCE_M = 1e-7
 
 
 def diameters(points: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` with at least one position, ``diameter_m``: its two farthest points' distance.
+    """Per ``key`` with at least one position, ``diameter_m``: its two farthest points' distance."""
+    points = points.where(has_position()).select(key, *POINT).distinct()
+    listed = pin(
+        first_rows(points, [key], POINT, FEW_POSITIONS + 1)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct(*POINT)).alias("points"))
+    )
+    is_small = F.size("points") <= FEW_POSITIONS
+    of_small = (
+        listed.where(is_small)
+        .withColumn("a", F.explode("points"))
+        .withColumn("b", F.explode("points"))
+        .groupBy(key)
+        .agg(F.max(haversine_m("a.lat", "a.lon", "b.lat", "b.lon")).alias("diameter_m"))
+    )
+    large = listed.where(~is_small).select(key)
+    if large.isEmpty():
+        return of_small
+    return of_small.union(_of_large_groups(pin(points.join(large, key, "left_semi")), key))
+
+
+def _of_large_groups(points: DataFrame, key: str) -> DataFrame:
+    """Cover each group by ever smaller cubes, following only the outermost.
 
-    Each group is covered by ever smaller cubes. One point of each cube gives a distance that is
-    really reached, and the cubes' extents say how much more a pair of cubes could offer. Only
-    pairs that could beat the group's best are split again, so the work follows the few outermost
-    cubes rather than the size of the group.
+    One point of each cube gives a distance that is really reached, and the cubes' extents say how
+    much more a pair of cubes could offer. Only pairs that could beat the group's best are split
+    again, so the work does not follow the size of the group.
     """
-    points = with_axes(points.select(key, "lat", "lon"))
+    points = with_axes(points)
     groups = pin(points.groupBy(key).agg(extent_m().alias("group_m")))
     best = groups.select(key, F.lit(0.0).alias("diameter_m"))
     spread_out = groups.where(F.col("group_m") > TOLERANCE_M)
-    points = points.join(spread_out, key)
+    points = lookup_join(points, spread_out, [key], "inner")
     open_pairs = spread_out.select(key, _cube(0).alias("a_parent"), _cube(0).alias("b_parent"))
 
     for level in count(1):

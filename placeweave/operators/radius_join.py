@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.geo import EARTH_RADIUS_M, haversine_m
-from placeweave.operators.cubes import AXES, MIN_SIDE_M, cube_of, cubes_around, with_axes
+from placeweave.functions.geo import haversine_m
+from placeweave.operators.cubes import AXES, MIN_SIDE_M, chord_m, cube_of, cubes_around, with_axes
 from placeweave.operators.skew import balanced_join
 
 # Larger cubes copy fewer rows to their neighbours, but test more pairs.
@@ -43,7 +42,7 @@ def radius_join(
     )
     chord = F.sqrt(F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in zip(AXES, near_axes))))
     distance = haversine_m("lat", "lon", "near_lat", "near_lon")
-    surely_inside = chord <= _chord_m(radius_m) - SLACK_M
+    surely_inside = chord <= chord_m(radius_m) - SLACK_M
     return (
         balanced_join(left, right, ["_cube", *on], collapse=collapse)
         .where((chord <= reach_m) & (surely_inside | (distance <= radius_m)))
@@ -65,12 +64,5 @@ def in_vicinity(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFram
 
 
 def _grid(radius_m: float) -> tuple[float, float]:
-    if not 0 <= radius_m < math.inf:
-        raise ValueError(f"the radius must be a finite, non-negative distance, not {radius_m}")
-    reach_m = radius_m + SLACK_M
+    reach_m = chord_m(radius_m) + SLACK_M
     return reach_m, max(SIDE_IN_RADII * reach_m, MIN_SIDE_M)
-
-
-def _chord_m(distance_m: float) -> float:
-    """The straight line between two points that are this far apart over the ground."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / (2 * EARTH_RADIUS_M), math.pi / 2))

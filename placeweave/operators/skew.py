@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins first count the rows per key, reading only the key columns, and then split the hot
-keys into blocks that separate tasks handle. The count runs when the join is declared, so pin an
-input that is expensive to compute.
+Each join first estimates the rows per key, reading only the key columns, and then splits the hot
+keys into blocks that separate tasks handle. The estimate decides only how the work is spread; every
+row is joined. It runs when the join is declared, so pin an input that is expensive to compute.
 
 Only the list of hot keys is broadcast. It holds at most ``MAX_HOT_KEYS`` rows of fixed width; a
 key that misses the list carries less than that fraction of the work and is joined unsplit.
@@ -11,9 +11,10 @@ Blocks depend neither on chance nor on row order, so a retried task repeats itse
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -24,6 +25,8 @@ MAX_HOT_KEYS = 100_000
 BLOCKS_PER_TASK = 8
 # An input of this size is no burden even if all of it has one key.
 SMALL_INPUT_BYTES = 8 * 2**20
+# Loads are estimated from so many rows of each block, so that counting shuffles next to nothing.
+COUNTED_PER_BLOCK = 50
 
 
 def balanced_join(
@@ -43,15 +46,21 @@ def balanced_join(
     Equal rows share a slice. If the inputs may hold many copies, pass a ``collapse`` function
     that merges them; only the rows of hot keys pay for it.
     """
-    width = shuffle_width(left.sparkSession)
-    hot = _hot_pairings(left, right, keys, block_rows, most=width * BLOCKS_PER_TASK)
-    on = list(keys)
-    if hot is not None:
-        left = _in_slices(left, keys, hot, "_left", "_right", collapse)
-        right = _in_slices(right, keys, hot, "_right", "_left", collapse)
-        on += ["_left", "_right"]
-    left, right = left.repartition(width, *on), right.repartition(width, *on)
-    return left.join(right.hint("merge"), on).drop("_left", "_right")
+    most = shuffle_width(left.sparkSession) * BLOCKS_PER_TASK
+    left, right, block = _in_blocks(left, right, keys, block_rows, most, collapse)
+    return left.join(right.hint("merge"), block).drop("_left", "_right")
+
+
+def balanced_cogroup(
+    left: DataFrame, right: DataFrame, key: str, block_rows: int
+) -> PandasCogroupedOps:
+    """Cogroup on ``key``, in blocks of about ``block_rows`` a side at most, which fit in memory.
+
+    Every left row meets every right row of its key in exactly one block.
+    """
+    left, right, block = _in_blocks(left, right, [key], block_rows, sys.maxsize, None)
+    # Fresh names keep the two sides apart where they come from the same frame.
+    return left.groupBy(*block).cogroup(right.toDF(*right.columns).groupBy(*block))
 
 
 def lookup_join(
@@ -81,25 +90,39 @@ def lookup_join(
     return rows.join(table, on, how).select(*columns)
 
 
+def _in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    block_rows: int,
+    most: int,
+    collapse: Callable[[DataFrame], DataFrame] | None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned by block, at ``most`` so many per key, and the block's columns."""
+    hot = _hot_pairings(left, right, keys, block_rows, most)
+    block = list(keys)
+    if hot is not None:
+        left = _in_slices(left, keys, hot, "_left", "_right", collapse)
+        right = _in_slices(right, keys, hot, "_right", "_left", collapse)
+        block += ["_left", "_right"]
+    width = shuffle_width(left.sparkSession)
+    return left.repartition(width, *block), right.repartition(width, *block), block
+
+
 def _hot_pairings(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int, most: int
 ) -> DataFrame | None:
     """The hot keys of a many-to-many join, with the number of slices of each side."""
-    key = F.xxhash64(*keys).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    loads = sides.groupBy("_key").agg(
-        F.expr(f"count_if(is_left) / {block_rows} AS lefts"),
-        F.expr(f"count_if(NOT is_left) / {block_rows} AS rights"),
+    lefts = _key_loads(left, keys, block_rows).selectExpr("_key", "load AS lefts", "0 AS rights")
+    rights = _key_loads(right, keys, block_rows).selectExpr("_key", "0", "load")
+    loads = (
+        lefts.union(rights)
+        .groupBy("_key")
+        .agg(*(F.expr(f"greatest(sum({side}), 1) AS {side}") for side in ("lefts", "rights")))
     )
     shrink = f"least(sqrt({most} / (lefts * rights)), 1)"
-    return _hottest(
-        loads.where("greatest(lefts, rights) > 1"),
-        "greatest(lefts, 1) * greatest(rights, 1)",
-        *(
-            f"IF(lefts * rights = 0, 0, least(ceil({side}s * {shrink}), {most})) AS _{side}"
-            for side in ("left", "right")
-        ),
-    )
+    slices = (f"least(ceil({side}s * {shrink}), {most}) AS _{side}" for side in ("left", "right"))
+    return _hottest(loads, "lefts * rights", *slices)
 
 
 def _needs_no_splitting(rows: DataFrame, table: DataFrame) -> bool:
@@ -112,12 +135,20 @@ def _needs_no_splitting(rows: DataFrame, table: DataFrame) -> bool:
 def _hot_lookups(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
     """The hot keys among the rows of a lookup, with the number of slices of each."""
     most = shuffle_width(rows.sparkSession) * BLOCKS_PER_TASK
-    loads = _with_key(rows, keys).groupBy("_key").count().where(f"count > {block_rows}")
-    return _hottest(loads, "count", f"least(ceil(count / {block_rows}), {most}) AS _slices")
+    loads = _key_loads(rows, keys, block_rows).groupBy("_key").agg(F.sum("load").alias("load"))
+    return _hottest(loads, "load", f"least(ceil(load), {most}) AS _slices")
+
 
+def _key_loads(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+    """The ``_key`` of some rows, with a ``load`` that adds up to the key's number of blocks."""
+    counted = min(COUNTED_PER_BLOCK, block_rows)
+    some = rows.select(*keys).sample(counted / block_rows, seed=0)
+    return _with_key(some, keys).select("_key", F.lit(1 / counted).alias("load"))
 
-def _hottest(loads: DataFrame, weight: str, *slices: str) -> DataFrame | None:
-    top = loads.orderBy(F.expr(weight).desc()).limit(MAX_HOT_KEYS).selectExpr("_key", *slices)
+
+def _hottest(loads: DataFrame, blocks: str, *slices: str) -> DataFrame | None:
+    hot = loads.where(f"{blocks} > 1").orderBy(F.expr(blocks).desc())
+    top = hot.limit(MAX_HOT_KEYS).selectExpr("_key", *slices)
     found = top.collect()
     return F.broadcast(loads.sparkSession.createDataFrame(found, top.schema)) if found else None
 
@@ -130,14 +161,11 @@ def _in_slices(
     other: str,
     collapse: Callable[[DataFrame], DataFrame] | None,
 ) -> DataFrame:
-    """Put each hot row in one ``own`` slice and copy it to every ``other`` slice.
-
-    A hot key without slices has no row on the other side, so it is not shuffled at all.
-    """
+    """Put each hot row in one ``own`` slice and copy it to every ``other`` slice."""
     content = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
     keyed = _with_key(side, keys)
     calm = keyed.join(hot, "_key", "left_anti").withColumns({own: F.lit(0), other: F.lit(0)})
-    crowded = keyed.join(hot, "_key").where(F.col(own) > 0)
+    crowded = keyed.join(hot, "_key")
     if collapse is not None:
         crowded = collapse(crowded)
     sliced = crowded.withColumn(own, F.pmod(F.xxhash64(*content), F.col(own)))

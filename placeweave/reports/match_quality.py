@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M
 from placeweave.conflation.sites import match_sites
-from placeweave.conflation.standardize import standardize_places
-from placeweave.conflation.verdicts import judged_pairs, with_distance
+from placeweave.conflation.standardize import standardize_places, standardize_pois
+from placeweave.conflation.verdicts import judged_pairs
 from placeweave.functions.text import or_empty
 from placeweave.reports.coverage import CANDIDATE_RADII_M
-from placeweave.sources.scratch import pin
 
 HISTOGRAM_BINS = 100_000
 
@@ -25,7 +24,7 @@ def quality_by_radius(
     radii_m: Sequence[int] = CANDIDATE_RADII_M,
 ) -> DataFrame:
     """Per radius, the confusion counts, precision and recall of accepting all pairs within it."""
-    pairs = with_distance(pin(judged_pairs(labels)), standardize_places(places), pois, max(radii_m))
+    pairs = judged_pairs(labels, standardize_places(places), standardize_pois(pois))
     label = F.col("label")
 
     def confusion(radius_m: int) -> Column:

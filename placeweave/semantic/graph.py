@@ -37,16 +37,14 @@ def packed(tokens: str = "tokens") -> Column:
 
 def shared_tokens(one: str, other: str) -> Column:
     """In how many subspaces two :func:`packed` ids agree, in a few machine instructions."""
-    differing = " | ".join(f"({one}.w{bit} ^ {other}.w{bit})" for bit in _TOKEN_BITS)
-    return F.expr(f"{SUBSPACES} - bit_count({differing})")
+    return F.expr(f"{SUBSPACES} - bit_count({_differing(one, other)})")
 
 
 def with_signatures(ids: DataFrame, subspace_sets: list[tuple[int, ...]]) -> DataFrame:
-    """One row per packed ``code`` and set of subspaces, with a ``signature`` of the tokens there."""
-    masks = (f"{np.left_shift(1, np.array(chosen, np.int64)).sum()}L" for chosen in subspace_sets)
+    """One row per packed ``code`` and set of subspaces, with its ``mask`` and a ``signature``."""
     signature = F.xxhash64("mask", *(F.expr(f"code.w{bit} & mask") for bit in _TOKEN_BITS))
-    masked = ids.withColumn("mask", F.expr(f"explode(array({', '.join(masks)}))"))
-    return masked.withColumn("signature", signature).drop("mask")
+    masked = ids.withColumn("mask", F.expr(f"explode(array({', '.join(_masks(subspace_sets))}))"))
+    return masked.withColumn("signature", signature)
 
 
 def collisions(ids: DataFrame) -> DataFrame:
@@ -110,17 +108,29 @@ class _Groups:
 
         If two ids differ in at most d subspaces, then of d // 2 + 1 blocks of subspaces one holds
         at most a single difference, so they agree on that block with one subspace left out. Only
-        ids that share such a signature are compared.
+        ids that share such a signature are compared, and only the first that they share counts.
         """
         least = math.ceil(2 * SUBSPACES * min_jaccard / (1 + min_jaccard) - 1e-9)
         blocks = np.array_split(np.arange(SUBSPACES), (SUBSPACES - least) // 2 + 1)
         sets = [rest for block in blocks for rest in combinations(block, len(block) - 1)]
         signed = with_signatures(self.codes, sets)
         candidates = balanced_join(
-            signed.selectExpr("signature", "group_id AS one", "code AS one_code"),
+            signed.selectExpr("signature", "mask", "group_id AS one", "code AS one_code"),
             signed.selectExpr("signature", "group_id AS other", "code AS other_code"),
             ["signature"],
         )
         shared = shared_tokens("one_code", "other_code")
         similar = candidates.where((shared >= least) & (F.col("one") < F.col("other")))
-        return similar.select("one", "other", shared.alias("shared_tokens")).distinct()
+        agreeing = " ".join(f"WHEN differing & {mask} = 0 THEN {mask}" for mask in _masks(sets))
+        # Filters are not pushed through a generator, so this one is paid only by similar pairs.
+        differing = F.expr(f"explode(array({_differing('one_code', 'other_code')}))")
+        once = similar.withColumn("differing", differing).where(f"mask = CASE {agreeing} END")
+        return once.select("one", "other", shared.alias("shared_tokens"))
+
+
+def _differing(one: str, other: str) -> str:
+    return " | ".join(f"({one}.w{bit} ^ {other}.w{bit})" for bit in _TOKEN_BITS)
+
+
+def _masks(subspace_sets: list[tuple[int, ...]]) -> list[str]:
+    return [f"{np.left_shift(1, np.array(chosen, np.int64)).sum()}L" for chosen in subspace_sets]

@@ -58,11 +58,12 @@ def write_tiles(
 ) -> None:
     """Store one folder per tile.
 
-    Ranges of tile and ``order`` give each task an equal share: a dense tile is written by many
-    tasks, while a sparse one stays a single file.
+    Ranges of tile and ``order`` give each task an equal share of the rows: a dense tile is written
+    by many tasks, while a sparse one stays a single file. Tiles are ordered by hash, which shares
+    out the small files too.
     """
     (
-        frame.repartitionByRange(shuffle_width(frame.sparkSession), *TILE, *order)
+        frame.repartitionByRange(shuffle_width(frame.sparkSession), F.xxhash64(*TILE), *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_tiles else "static")
         .partitionBy(*TILE)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.box import DEFAULT_BOX, EDGES, parse_box
-from placeweave.functions.geo import has_position, midpoint
+from placeweave.functions.geo import POINT, has_position, midpoint
 from placeweave.functions.text import non_empty, strip
 from placeweave.operators.box_join import box_join
+from placeweave.operators.neighbours import least_nearby
 from placeweave.operators.radius_join import radius_join
 from placeweave.operators.skew import lookup_join
 from placeweave.operators.spreading import spread_labels
@@ -18,8 +19,6 @@ from placeweave.spatial.tiles import count_by_source, rows_of_both, sum_by_sourc
 CITY_LINK_M = 100.0
 DISTRICTS_PER_DEGREE = 4
 
-_POINT = ["lat", "lon"]
-
 
 def count_by_region(regions: DataFrame, places: DataFrame, pois: DataFrame) -> DataFrame:
     """Check each configured ``bbox_text`` and count the rows that its box would ingest.
@@ -36,7 +35,7 @@ def count_by_region(regions: DataFrame, places: DataFrame, pois: DataFrame) -> D
     )
     parsed = regions.withColumn("box", parse_box("bbox_text"))
     regions = pin(parsed.select("region_id", status.alias("status"), *edges))
-    points = rows_of_both(places, pois).groupBy(*_POINT).agg(*count_by_source())
+    points = rows_of_both(places, pois).groupBy(*POINT).agg(*count_by_source())
     inside = box_join(points, regions.select(*EDGES).distinct())
     counted = lookup_join(regions, inside.groupBy(*EDGES).agg(*sum_by_source()), EDGES)
     is_valid = F.col("status") != "invalid"
@@ -64,7 +63,7 @@ def assign_divisions(places: DataFrame, areas: DataFrame) -> DataFrame:
         )
     )
     smallest = (
-        box_join(places.where(has_position()).select("id", *_POINT), boxes)
+        box_join(places.where(has_position()).select("id", *POINT), boxes)
         .groupBy("id")
         .agg(F.count("*").alias("area_count"), F.min("area").alias("area"))
     )
@@ -83,25 +82,22 @@ def fill_cities(places: DataFrame, link_m: float = CITY_LINK_M) -> DataFrame:
     cities the smallest wins. Places on one spot are treated as one, and links are stored only
     between spots that the first hop does not reach.
     """
-    places = places.select("id", *_POINT, non_empty(strip("city")).alias("city"))
+    places = places.select("id", *POINT, non_empty(strip("city")).alias("city"))
     known, unknown = places.where("city IS NOT NULL"), places.where("city IS NULL").drop("city")
-    spots = unknown.where(has_position()).groupBy(*_POINT).agg(F.min("id").alias("node"))
-
-    beside_known = radius_join(
-        unknown.select(*_POINT), known.drop("id"), link_m, collapse=DataFrame.distinct
-    )
-    first_hop = beside_known.groupBy(*_POINT).agg(F.min("city").alias("label"))
-    spots = pin(spots.join(first_hop, _POINT, "left"))
+    spots = unknown.where(has_position()).groupBy(*POINT).agg(F.min("id").alias("node"))
+    sources = known.groupBy(*POINT).agg(F.min("city").alias("label"))
+    first_hop = least_nearby(spots, sources, link_m, "label")
+    spots = pin(spots.join(first_hop.drop(*POINT), "node", "left"))
     links = radius_join(
-        spots.where("label IS NULL").selectExpr("node AS target", *_POINT),
-        spots.selectExpr("node AS source", *_POINT),
+        spots.where("label IS NULL").selectExpr("node AS target", *POINT),
+        spots.selectExpr("node AS source", *POINT),
         link_m,
     ).where("source != target")
-    district = F.xxhash64(*(F.rint(F.col(axis) * DISTRICTS_PER_DEGREE) for axis in _POINT))
+    district = F.xxhash64(*(F.rint(F.col(axis) * DISTRICTS_PER_DEGREE) for axis in POINT))
     seeds = spots.where("label IS NOT NULL").withColumn("hops", F.lit(1))
     reached = spread_labels(links.withColumn("district", district), seeds)
 
-    filled = lookup_join(unknown, spots.drop("label").join(reached, "node"), _POINT)
+    filled = lookup_join(unknown, spots.drop("label").join(reached, "node"), POINT)
     return known.select("id", "city", F.lit(0).alias("hops")).union(
         filled.select("id", "label", "hops")
     )

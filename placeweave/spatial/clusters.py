@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M
-from placeweave.functions.geo import on_map
+from placeweave.functions.geo import POINT, on_map
 from placeweave.operators.components import connected_components, with_component
-from placeweave.operators.cubes import with_clique
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.neighbours import least_nearby, link_nearby, sum_nearby
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
-_POINT = ["lat", "lon"]
-
 
 def density_clusters(
     pois: DataFrame, radius_m: float = MATCH_RADIUS_M, min_neighbours: int = 4
@@ -23,33 +20,33 @@ def density_clusters(
 
     A core point has ``min_neighbours`` others within the radius, and chains of core points form a
     cluster, named after its smallest. A border point joins the smallest cluster that it touches.
-    POIs on one spot are counted as a weight, and the core points of a clique are one graph node.
+    POIs on one spot are counted as a weight, and no step lists the pairs of a crowd.
     """
-    first = F.min(F.struct("row_no", *_POINT)).alias("first")
+    first = F.min(F.struct("row_no", *POINT)).alias("first")
     located = pois.where(on_map() & F.isnotnull("osm_id"))
     points = pin(located.groupBy("osm_id").agg(first).select("osm_id", "first.lat", "first.lon"))
-    spots = points.groupBy(*_POINT).agg(F.min("osm_id").alias("spot"), F.count("*").alias("weight"))
-    counted = (
-        radius_join(spots.drop("weight"), spots.drop("spot"), radius_m)
-        .groupBy("spot", *_POINT)
-        .agg((F.sum("weight") - 1).alias("neighbour_count"))
-        .withColumn("is_core", F.col("neighbour_count") >= min_neighbours)
+    spots = points.groupBy(*POINT).agg(F.min("osm_id").alias("spot"), F.count("*").alias("weight"))
+    spots = pin(spots)
+    counted = pin(
+        sum_nearby(spots.drop("weight"), spots.drop("spot"), radius_m, "weight").selectExpr(
+            "spot", *POINT, "weight - 1 AS neighbour_count", f"weight > {min_neighbours} AS is_core"
+        )
     )
-    spots = pin(with_clique(counted, radius_m))
-    leaders = spots.where("is_core").groupBy("clique").agg(F.min("spot").alias("leader"))
-    node = F.when(F.col("is_core"), F.col("leader")).otherwise(F.col("spot"))
-    spots = pin(lookup_join(spots, leaders, ["clique"]).withColumn("node", node))
-
-    cores = spots.where("is_core").selectExpr("node AS core", *_POINT)
-    near = radius_join(spots.select("node", "is_core", *_POINT), cores, radius_m)
-    touches = pin(near.select("node", "is_core", "core").distinct())
-    components = connected_components(touches.where("is_core AND node < core").drop("is_core"))
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = lookup_join(components, smallest, ["component"]).drop("component")
-    clusters = with_component(touches, named, "core").groupBy("node")
-    clustered = lookup_join(spots, clusters.agg(F.min("component").alias("cluster_id")), ["node"])
-
-    role = F.when(F.col("is_core"), "core").when(F.isnull("cluster_id"), "noise").otherwise("border")
-    return lookup_join(points, clustered, _POINT).select(
+    cores, others = counted.where("is_core"), counted.where("NOT is_core")
+    cores = pin(_with_cluster_id(cores, radius_m))
+    touched = least_nearby(
+        others.select("spot", *POINT), cores.select("cluster_id", *POINT), radius_m, "cluster_id"
+    )
+    clustered = cores.unionByName(others.join(touched.drop(*POINT), "spot", "left"))
+    outside = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
+    role = F.when(F.col("is_core"), "core").otherwise(outside)
+    return lookup_join(points, clustered, POINT).select(
         "osm_id", role.alias("point_role"), "cluster_id", "neighbour_count"
     )
+
+
+def _with_cluster_id(cores: DataFrame, radius_m: float) -> DataFrame:
+    components = connected_components(link_nearby(cores.select("spot", *POINT), "spot", radius_m))
+    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup_join(components, smallest, ["component"]).drop("component")
+    return with_component(cores, named, "spot").withColumnRenamed("component", "cluster_id")
