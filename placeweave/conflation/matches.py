@@ -17,11 +17,11 @@ BY_NUMBER = ("osm_id",)
 BY_ELEMENT = ("osm_type", "osm_id")
 
 
-def first_of_copies(rows: DataFrame) -> DataFrame:
-    """Merge rows that are equal but for ``row_no``, keeping the first."""
-    if "row_no" not in rows.columns:
+def first_of_copies(rows: DataFrame, order: str = "row_no") -> DataFrame:
+    """Merge rows that are equal but for column ``order``, if they have it, keeping the first."""
+    if order not in rows.columns:
         return rows.distinct()
-    return rows.groupBy(*rows.drop("row_no").columns).agg(F.min("row_no").alias("row_no"))
+    return rows.groupBy(*rows.drop(order).columns).agg(F.min(order).alias(order))
 
 
 def identified(rows: DataFrame, *key: str) -> DataFrame:

@@ -25,7 +25,9 @@ def match_one_to_one(
     return greedy_matching(matches.drop("row_no"), "gers_id", "osm_id", millimetres("distance_m"))
 
 
-def group_matches(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+def group_matches(
+    places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
+) -> DataFrame:
     """Per place, the places and POIs that chains of matches tie it to.
 
     ``component_id`` is the group's smallest ``gers_id``. Large groups mark the spots, such as

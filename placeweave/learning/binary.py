@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 DECISION_THRESHOLD = 0.5
 HASHED_TERMS = 2**15
+MAX_PASSES = 40
 # The ROC curve is drawn from this many steps of the score, however many rows there are.
 ROC_STEPS = 10_000
 
@@ -60,7 +61,11 @@ def train(
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True),
         VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
         LogisticRegression(
-            labelCol="target", family="binomial", regParam=penalty, standardization=False, maxIter=40
+            labelCol="target",
+            family="binomial",
+            regParam=penalty,
+            standardization=False,
+            maxIter=MAX_PASSES,
         ),
     ]
     stored = files.join(path, "model")
@@ -71,7 +76,8 @@ def train(
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``score``, the probability of a true label."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, score.alias("score"))
 
 
 def evaluate(scored: DataFrame, path: str) -> dict[str, float | None]:

@@ -17,7 +17,8 @@ from placeweave.sources.scratch import pin
 
 # Places whose id ends in one of these, three in sixteen, are kept from training.
 HELD_OUT_ENDINGS = ("0", "1", "2")
-VOCABULARY_SIZE = 2**15
+# The model is sent to every task, so it has at most this many weights, over all categories.
+MAX_WEIGHTS = 2**23
 MIN_TERM_COUNT = 3
 
 
@@ -39,8 +40,9 @@ def predict_categories(
         )
     )
     taught = examples.where(is_known & ~F.col("held_out"))
-    if count := taught.count():
-        model = _train(taught, count)
+    count, categories = taught.select(F.count("*"), F.count_distinct("category")).first()
+    if count:
+        model = _train(taught, count, categories)
         model.write().overwrite().save(files.join(output, "model"))
         predicted = model.transform(examples)
     else:
@@ -53,10 +55,10 @@ def predict_categories(
 
 
 def _poi_terms(places: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame:
-    pois = pois.where("amenity != ''")
+    pois = pois.where("amenity != ''").withColumn("amenity", lower("amenity"))
     near = radius_join(
         places.select("id", "lat", "lon", fold("name").alias("name")),
-        pois.select("lat", "lon", fold("name").alias("poi_name"), lower("amenity").alias("amenity")),
+        pois.select("lat", "lon", fold("name").alias("poi_name"), "amenity"),
         radius_m,
         collapse=first_of_copies,
     )
@@ -69,18 +71,20 @@ def _poi_terms(places: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame
     return near.groupBy("id").agg(F.array_compact(found).alias("poi_terms"))
 
 
-def _train(taught: DataFrame, count: int) -> PipelineModel:
+def _train(taught: DataFrame, count: int, categories: int) -> PipelineModel:
     """A model from ``terms`` to ``predicted_category``."""
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
         CountVectorizer(
             inputCol="terms",
             outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
+            vocabSize=max(MAX_WEIGHTS // categories, 1),
             minDF=min(MIN_TERM_COUNT, count),
         ),
         NaiveBayes(smoothing=0.1),
     ]
     indexer, vectorizer, classifier = Pipeline(stages=stages).fit(taught).stages
-    spelling = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    spelling = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     return PipelineModel([vectorizer, classifier, spelling])

@@ -57,7 +57,7 @@ def classify_matches(
     )
     scores = scored.where("label IS NULL").select(*PAIR, "distance_m", "score", "predicted")
     write_parquet(scores, files.join(output, "scores"))
-    rows = scored.where("label IS NOT NULL").select(*PAIR, "label", "held_out", "score", "predicted")
+    rows = scored.select(*PAIR, "label", "held_out", "score", "predicted").dropna(subset="label")
     return binary.Predictions(rows, binary.evaluate(rows, output))
 
 

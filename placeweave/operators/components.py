@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
         ties = roots.join(labels, "node").where("root != component")
-        edges, remaining = pin_and_count(ties.select(F.col("component").alias("node"), "root").distinct())
+        edges, remaining = pin_and_count(ties.selectExpr("component AS node", "root").distinct())
         if remaining <= LAST_PASS_EDGES:
             break
         edges = _by_neighbourhood(edges)
@@ -72,8 +72,8 @@ def _contraction(pass_no: int):
         priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(pass_no))
         order = np.argsort(priority)
         one, other = np.argsort(order)[ends].reshape(2, -1)
-        nodes = nodes[order]
-        yield pd.DataFrame({"node": nodes, "root": nodes[_smallest_reachable(one, other, len(nodes))]})
+        roots = order[_smallest_reachable(one, other, len(nodes))]
+        yield pd.DataFrame({"node": nodes[order], "root": nodes[roots]})
 
     return contract
 

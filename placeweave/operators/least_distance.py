@@ -49,6 +49,8 @@ def with_least_distance(
         if key in crowded:
             chosen = sized.where(searched == key).select(*pairs.columns)
             points = lookup_join(chosen, sides[asking].distinct(), [asking], "inner")
-            measured.append(nearest(points, sides[key].withColumn("_any", F.lit(0)), "_any", 1, on=key))
-    distances = reduce(DataFrame.union, (part.select(*pairs.columns, "distance_m") for part in measured))
+            targets = sides[key].withColumn("_any", F.lit(0))
+            measured.append(nearest(points, targets, "_any", 1, on=key))
+    parts = (part.select(*pairs.columns, "distance_m") for part in measured)
+    distances = reduce(DataFrame.union, parts)
     return distances.groupBy(*pairs.columns).agg(F.min("distance_m").alias("distance_m"))

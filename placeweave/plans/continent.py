@@ -73,13 +73,13 @@ def conflate_tiles(
     """Store the silver of every unfinished tile and of those in ``redo``; return these tiles.
 
     ``first_tiles`` restricts the run to the start of the plan. All other tiles stay untouched,
-    and a run with nothing to do writes nothing.
+    and once all are finished, a run writes nothing.
     """
     pois = layers.read_parquet(spark, job.poi_source, "POI source")
     plan = plan_tiles(spark, job)
     ledger = _Ledger(spark, job)
     due = [tile for tile in list(plan)[:first_tiles] if tile not in ledger.finished or tile in redo]
-    if due:
+    if due or plan.keys() - ledger.finished:
         ledger.begin_run(plan, due)
     for wave in _waves({tile: plan[tile] for tile in due}, job.places_per_wave):
         with temporary_pins(spark):

@@ -76,8 +76,8 @@ def ingest_theme(
             rows = releases.read_theme(spark, release_source, release, theme)
         stored, kept = write_and_count(releases.sample_places(rows, box, theme, limit), folder)
         sample = Sample(stored, rows.count(), kept, False)
-        counts = {"rows_read": sample.rows_read, "rows_kept": kept}
-        files.write_note(spark, note_path, {"request": request, "written_at": time.time(), **counts})
+        facts = {"rows_read": sample.rows_read, "rows_kept": kept, "written_at": time.time()}
+        files.write_note(spark, note_path, {"request": request, **facts})
     log.info("%s: kept %d of %d rows", theme, sample.rows_kept, sample.rows_read)
     return sample
 

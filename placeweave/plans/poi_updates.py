@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import BY_ELEMENT, MATCH_RADIUS_M, first_of_copies, identified
 from placeweave.conflation.standardize import standardize_places
+from placeweave.functions.geo import POINT, TILE, on_map, tile_of_point
 from placeweave.functions.text import is_true_word
+from placeweave.operators.neighbours import sum_nearby
 from placeweave.operators.radius_join import in_vicinity, radius_join
 from placeweave.schemas import require_columns, with_optional_columns
 from placeweave.sources import files
@@ -17,6 +19,7 @@ from placeweave.sources.tables import AppendTable, KeyedTable
 ELEMENT = list(BY_ELEMENT)
 
 _FIRST_STEP = "extract"
+_VERSION = ["osm_version", "change_id"]
 _POI_TYPES = {
     "osm_type": "string",
     "osm_id": "bigint",
@@ -32,11 +35,41 @@ _POI_TYPES = {
 }
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each element's change with the highest version, and within that the highest ``change_id``."""
+    edits = _as_stored(changes.withColumn("is_deleted", F.col("change_kind") == "delete"))
+    winner = F.max(F.struct(*_VERSION, *edits.drop(*ELEMENT, *_VERSION).columns))
+    return edits.groupBy(*ELEMENT).agg(winner.alias("new")).select(*ELEMENT, "new.*")
+
+
+def stale_tiles(
+    places: DataFrame, pois: DataFrame, changes: DataFrame, radius_m: float = MATCH_RADIUS_M
+) -> DataFrame:
+    """The tiles whose stored silver a batch of edits puts out of date, to redo in a tiled run.
+
+    A released place is affected if it lies near an edited element's old or new position, which
+    may be in a neighbouring tile.
+    """
+    latest = pin(latest_changes(changes))
+    old, new = pois.join(latest, ELEMENT, "left_semi"), _existing(latest)
+    touched = old.select(*POINT).union(new.select(*POINT)).groupBy(*POINT).count()
+    spots = pin(places.where(on_map()).groupBy(*POINT).agg(F.count("*").alias("places")))
+    affected = sum_nearby(spots, touched, radius_m, "count")
+    return (
+        spots.withColumn("affected", F.lit(0))
+        .union(affected.select(*POINT, F.lit(0), "places"))
+        .withColumns(tile_of_point())
+        .groupBy(*TILE)
+        .agg(F.sum("places").alias("place_count"), F.sum("affected").alias("affected_places"))
+        .where("affected_places > 0")
+    )
+
+
 class LivePois:
     """A POI extract with edits merged in.
 
-    An element's highest version wins, and within a version the highest ``change_id``. Deletions
-    are remembered, so edits may come late, twice or in any order without reviving an element.
+    Versions and deletions are remembered, so edits may come late, twice or in any order without
+    undoing a newer one or reviving an element.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -56,14 +89,10 @@ class LivePois:
 
     def news(self, changes: DataFrame) -> DataFrame:
         """Each element's winning change, if it is newer than what is stored."""
-        edits = _as_stored(changes.withColumn("is_deleted", F.col("change_kind") == "delete"))
-        version = ["osm_version", "change_id"]
-        winner = F.max(F.struct(*version, *edits.drop(*ELEMENT, *version).columns))
-        winners = edits.groupBy(*ELEMENT).agg(winner.alias("new")).select(*ELEMENT, "new.*")
         edited = self._table.read().where("change_id IS NOT NULL")
-        known = edited.select(*ELEMENT, F.struct(*version).alias("known"))
-        is_newer = F.isnull("known") | (F.struct(*version) > F.col("known"))
-        return winners.join(known, ELEMENT, "left").where(is_newer).drop("known")
+        known = edited.select(*ELEMENT, F.struct(*_VERSION).alias("known"))
+        is_newer = F.isnull("known") | (F.struct(*_VERSION) > F.col("known"))
+        return latest_changes(changes).join(known, ELEMENT, "left").where(is_newer).drop("known")
 
     def store(self, news: DataFrame) -> None:
         """Store the result of :meth:`news`."""

@@ -139,7 +139,8 @@ def check_layers(spark: SparkSession, output: str, output_format: str = "parquet
         "gold_rows": lambda: layers.read_gold(spark, layout.gold, output_format),
     }
     counts = (
-        F.lit(count_or_none(name, read)).cast("bigint").alias(name) for name, read in readers.items()
+        F.lit(count_or_none(name, read)).cast("bigint").alias(name)
+        for name, read in readers.items()
     )
     checks = {
         "silver_equals_sample": F.col("silver_rows") == F.col("sample_rows"),

@@ -61,7 +61,7 @@ class FeatureHistory:
         store(changed, release)
 
     def read(self) -> DataFrame:
-        """One row per period. ``valid_to`` is the first release after it, or null while it lasts."""
+        """One row per period. ``valid_to`` is the first release after it; null while it lasts."""
         periods = self._table.read().select("id", "valid_from", "valid_to", "state.*")
         return periods.withColumns(midpoint()).drop("bbox")
 
@@ -107,7 +107,8 @@ class ReleaseGold:
         # As text, nulls compare equal and a zero keeps the sign that the description prints.
         inputs = F.to_json(F.struct(*PLACE_COLUMNS))
         stored = self._table.read().select("id", inputs.alias("inputs"))
-        changed = pin(places.withColumn("inputs", inputs).join(stored, ["id", "inputs"], "left_anti"))
+        arriving = places.withColumn("inputs", inputs)
+        changed = pin(arriving.join(stored, ["id", "inputs"], "left_anti"))
         nearby = pin(in_vicinity(pois.select(*POI_COLUMNS), changed, self._radius_m))
         self._table.upsert(
             build_gold(enrich(changed, nearby, self._radius_m, key="id")),

@@ -7,3 +7,15 @@ settings, call the function that it wraps.
 Beside each module, ``*_sql.py`` states the results in plain DuckDB SQL, which the tests compare
 the queries with.
 """
+
+AREAS = (
+    "ingest",
+    "venues",
+    "matching",
+    "reports",
+    "spatial",
+    "updates",
+    "streams",
+    "semantic",
+    "learning",
+)

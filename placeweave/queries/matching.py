@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.conflation import bridge, names, resolution
+from placeweave.conflation import bridge, names, positions, resolution
 from placeweave.conflation.matches import radius_matches
 from placeweave.conflation.standardize import standardize_places, standardize_pois
 from placeweave.functions.geo import on_map
@@ -59,6 +59,23 @@ def bridge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.audit_links(links, features, pois)
 
 
+def bridge_link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge links to retired places, each with the current place to link instead."""
+    links = table(spark, data_dir, "bridge_links")
+    return bridge.repair_links(links, table(spark, data_dir, "release_features"), RELEASE)
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place rows with swapped or unwrapped coordinates, and where they really lie."""
+    return positions.propose_repairs(*places_and_pois(spark, data_dir))
+
+
+def source_offset_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, the average shift between released places and the POIs of the same name."""
+    pois = table(spark, data_dir, "pois")
+    return positions.offsets_by_tile(current_places(spark, data_dir), pois)
+
+
 def match_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place, the group of places and POIs that chains of matches tie together."""
     return resolution.group_matches(*places_and_pois(spark, data_dir))

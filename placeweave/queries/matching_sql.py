@@ -76,3 +76,46 @@ DUPLICATE_PLACE_CLUSTERS = f"""
     {sql.reachable(sql.PLACE_IDS, "FROM links")}
     SELECT node AS gers_id, min(member) AS canonical_id, count(*) AS cluster_size
     FROM reach GROUP BY node"""
+
+BRIDGE_LINK_REPAIRS = f"""
+    WITH {sql.FEATURES},
+    retired AS (
+        FROM features
+        WHERE {sql.IS_PLACE} AND {sql.EARLIER}
+          AND id NOT IN (SELECT id FROM features WHERE {sql.CURRENT})
+        QUALIFY release_id = max(release_id) OVER (PARTITION BY id)),
+    successors AS (
+        SELECT a.id, b.id AS new_id, distance_m FROM {sql.pairs("retired", "released", 50)}
+        WHERE {_SAME_NAME}
+        QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY round(distance_m, 3), b.id) = 1)
+    SELECT DISTINCT link.gers_id, osm_type, osm_id, release_id AS last_release, new_id, distance_m
+    FROM retired LEFT JOIN successors USING (id) JOIN bridge_links link ON link.gers_id = id"""
+
+COORDINATE_REPAIRS = f"""
+    WITH given AS (SELECT DISTINCT lat AS y, lon AS x FROM places),
+    readings AS (
+        FROM (SELECT *, true AS in_order, y AS lat, if(x > 180, x - 360, x) AS lon FROM given
+              UNION ALL SELECT *, false, x, if(y > 180, y - 360, y) FROM given)
+        WHERE {sql.ON_MAP}),
+    best AS (
+        SELECT *, (SELECT count(*) FROM (FROM pois WHERE {sql.ON_MAP}) b
+                   WHERE {sql.distance("a", "b")} <= 500) AS nearby_pois
+        FROM readings a)
+    SELECT gers_id, places.lat, places.lon, if(in_order, 'wrapped', 'swapped') AS repair,
+           best.lat AS new_lat, best.lon AS new_lon, nearby_pois
+    FROM places JOIN (FROM best QUALIFY row_number() OVER (
+        PARTITION BY y, x ORDER BY nearby_pois DESC, in_order DESC) = 1) best
+      ON places.lat = y AND places.lon = x
+    WHERE best.lat != y OR best.lon != x"""
+
+SOURCE_OFFSET_BY_TILE = f"""
+    WITH {sql.FEATURES},
+    mapped_places AS (FROM released WHERE {sql.ON_MAP}),
+    mapped_pois AS (FROM pois WHERE {sql.ON_MAP})
+    SELECT {sql.TILE}, count(*) AS pair_count, avg(radians(b.lat - lat)) * 6371000 AS north_m,
+           avg(sin(radians(b.lon - lon)) * cos(radians(b.lat))) * 6371000 AS east_m,
+           avg(distance_m) AS mean_distance_m
+    FROM (SELECT a.lat, a.lon, b, distance_m FROM {sql.pairs("mapped_places", "mapped_pois", 50)}
+          WHERE {_SAME_NAME} QUALIFY row_number() OVER (
+              PARTITION BY a.id ORDER BY round(distance_m, 3), b.row_no) = 1)
+    GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 CURRENT = "release_id = '2026-01-21.0'"
 PREVIOUS = "release_id = '2025-12-17.0'"
+EARLIER = "release_id < '2026-01-21.0'"
 IS_PLACE = "theme = 'places' AND feature_type = 'place'"
 IS_SAMPLED = (
     "theme || '/' || feature_type IN ('places/place', 'divisions/division', 'base/bathymetry')"
@@ -111,7 +112,8 @@ def reachable(nodes: str, edges: str) -> str:
     return f"""reach(node, member) AS (
         SELECT node, node FROM ({nodes}) AS nodes(node)
         UNION
-        SELECT node, target FROM reach JOIN ({edges}) AS edges(source, target) ON member = source)"""
+        SELECT node, target FROM reach
+        JOIN ({edges}) AS edges(source, target) ON member = source)"""
 
 
 def _coordinate(axis: str) -> str:

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.plans.poi_updates import LiveMatches, LivePois
+from placeweave.plans.poi_updates import LiveMatches, LivePois, stale_tiles
 from placeweave.plans.release_updates import FeatureHistory, ReleaseGold
-from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE, places_and_pois, table
+from placeweave.queries.data import (
+    PREVIOUS_RELEASE,
+    RELEASE,
+    current_places,
+    places_and_pois,
+    table,
+)
 from placeweave.reports import release_changes
 from placeweave.sources.scratch import scratch_folder
 
@@ -50,3 +56,9 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = LiveMatches(spark, scratch_folder(spark, "live-matches"))
     matches.load(*places_and_pois(spark, data_dir))
     return matches.apply(table(spark, data_dir, "poi_changes"))
+
+
+def tile_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiles of the current release whose silver the edit feed puts out of date."""
+    pois, changes = table(spark, data_dir, "pois"), table(spark, data_dir, "poi_changes")
+    return stale_tiles(current_places(spark, data_dir), pois, changes)

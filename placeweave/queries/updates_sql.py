@@ -71,3 +71,13 @@ SILVER_INCREMENTAL_REFRESH = f"""
            coalesce(list(osm_id ORDER BY osm_id) FILTER (NOT had), []) AS gained_ids,
            coalesce(list(osm_id ORDER BY osm_id) FILTER (NOT has), []) AS lost_ids
     FROM found GROUP BY gers_id HAVING bool_or(had != has)"""
+
+TILE_REBUILD_PLAN = f"""
+    WITH {sql.FEATURES}, {sql.EDITED_POIS},
+    touched AS (
+        SELECT lat, lon FROM pois SEMI JOIN winners USING (osm_type, osm_id)
+        UNION ALL SELECT lat, lon FROM winners WHERE change_kind != 'delete')
+    SELECT {sql.TILE}, count(*) AS place_count,
+           count(*) FILTER (id IN (SELECT a.id FROM {sql.pairs("released", "touched", 50)}))
+               AS affected_places
+    FROM released WHERE {sql.ON_MAP} GROUP BY 1, 2 HAVING affected_places > 0"""

@@ -113,13 +113,9 @@ def continent_merge_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conflate the first half of the tiles, resume, and report which run delivered what."""
     job = _continent_job(spark, data_dir)
-    first_half = continent.conflate_tiles(
-        spark, job, first_tiles=len(continent.plan_tiles(spark, job)) // 2
-    )
+    continent.conflate_tiles(spark, job, first_tiles=len(continent.plan_tiles(spark, job)) // 2)
     continent.conflate_tiles(spark, job)
-    summary = continent.summarize_tiles(continent.read_tiles(spark, job))
-    # A first run without a tile to do leaves no trace, so the restart was stored as run 1.
-    return summary if first_half else summary.withColumn("run_no", F.col("run_no") + 1)
+    return continent.summarize_tiles(continent.read_tiles(spark, job))
 
 
 def _publish_both(spark: SparkSession, data_dir: str, output_format: str) -> DataFrame:

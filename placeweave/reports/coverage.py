@@ -28,15 +28,22 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def coverage(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row: the share of place rows with a match, matches per row, and the POIs used."""
     sites = match_sites(places, pois, radius_m)
-    counts = sites.matches.groupBy("site").agg(F.count("*").alias("matches"))
-    return _summarize(sites.row_weights().join(counts, "site", "left"), sites.matches)
+    # Both ends of the matches are counted in one pass, so the spatial join runs once.
+    ends = sites.matches.groupingSets([["site"], ["osm_id"]], "site", "osm_id").count()
+    counts = (
+        ends.unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
+        .groupBy("site", "osm_id")
+        .agg(F.sum("count").alias("matches"), F.sum("weight").alias("weight"))
+    )
+    return _summarize(counts)
 
 
 def silver_coverage(silver: DataFrame) -> DataFrame:
     """The same row as :func:`coverage`, taken from a silver that is already built."""
-    counts = silver.groupBy(F.array_size("osm_ids").alias("matches")).count()
-    used = silver.select(F.explode("osm_ids").alias("osm_id"))
-    return _summarize(counts.withColumnRenamed("count", "weight"), used)
+    sizes = silver.groupBy(F.array_size("osm_ids").alias("matches"))
+    used = silver.select(F.explode("osm_ids").alias("osm_id")).distinct()
+    counts = sizes.agg(F.count("*").alias("weight"))
+    return _summarize(counts.unionByName(used, allowMissingColumns=True))
 
 
 def top_amenities(
@@ -160,18 +167,20 @@ def neighbourhood_profile(
     return lookup_join(sites.ids(), profiles, ["site"]).drop("site").fillna(0)
 
 
-def _summarize(counts: DataFrame, used: DataFrame) -> DataFrame:
-    """Summarise ``matches`` per place row, each standing for ``weight`` rows.
+def _summarize(counts: DataFrame) -> DataFrame:
+    """Summarise rows that give either the ``matches`` of ``weight`` places or a used ``osm_id``.
 
     The exact percentile holds one entry per distinct count, not one per row.
     """
-    matches, weight = F.coalesce("matches", F.lit(0)).cast("bigint"), F.col("weight")
+    weight = F.coalesce("weight", F.lit(0))
+    matches = F.when(weight > 0, F.coalesce("matches", F.lit(0))).cast("bigint")
     totals = counts.agg(
         _total(weight).alias("place_rows"),
         _total(F.when(matches > 0, weight)).alias("matched_rows"),
-        (F.sum(matches * weight) / F.sum(weight)).alias("mean_matches"),
+        F.try_divide(F.sum(matches * weight), F.sum(weight)).alias("mean_matches"),
         F.percentile(matches, list(_QUANTILES.values()), weight).alias("quantiles"),
         F.max(matches).alias("max_matches"),
+        F.count("osm_id").alias("matched_pois"),
     )
     return totals.select(
         "place_rows",
@@ -180,7 +189,7 @@ def _summarize(counts: DataFrame, used: DataFrame) -> DataFrame:
         "mean_matches",
         *(F.get("quantiles", index).alias(name) for index, name in enumerate(_QUANTILES)),
         "max_matches",
-        used.select(F.count_distinct("osm_id")).scalar().alias("matched_pois"),
+        "matched_pois",
     )
 
 

@@ -21,7 +21,7 @@ def corners() -> Column:
 
 
 def diff_releases(features: DataFrame, old_release: str, new_release: str) -> DataFrame:
-    """The ids that were ``added``, ``removed`` or ``changed``, in which fields, and how far moved."""
+    """The ids ``added``, ``removed`` or ``changed``, in which fields, and how far they moved."""
 
     def side(release: str, name: str) -> DataFrame:
         rows = of_release(features, release).withColumns({**midpoint(), "bbox": corners()})

@@ -42,7 +42,9 @@ def merge_tags(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIU
     return lookup_join(sites.ids(), merged, ["site"], "inner").drop("site")
 
 
-def tag_conflicts(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+def tag_conflicts(
+    places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
+) -> DataFrame:
     """Per tag key, at how many places the matched POIs give it different values."""
     sites = match_sites(places, pois, radius_m, "osm_tags")
     conflicts = F.sum(F.when(F.col("values") > 1, F.col("weight")).otherwise(0))

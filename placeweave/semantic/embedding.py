@@ -58,7 +58,7 @@ def embed_descriptions(
     table = AppendTable(gold.sparkSession, store, "digest binary, embedding array<float>")
     gold = gold.withColumn("digest", F.unhex(F.sha2("gold_text", 256)))
     missing = gold.select("digest", "gold_text").dropna().join(table.read(), "digest", "left_anti")
-    batched = missing.distinct().withColumn("batch_no", F.pmod(F.xxhash64("digest"), F.lit(batches)))
+    batched = missing.distinct().selectExpr("*", f"pmod(xxhash64(digest), {batches}) AS batch_no")
     pending, count = pin_and_count(batched.sortWithinPartitions("batch_no"))
 
     @F.arrow_udf("array<float>")

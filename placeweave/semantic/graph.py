@@ -76,7 +76,7 @@ def graph_islands(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame
     groups = _Groups(ids)
     links = pin(groups.links(min_jaccard))
     sizes = groups.codes.select("group_id", "group_size")
-    neighbours = links.selectExpr("inline(array(struct(one, other), struct(other AS one, one AS other)))")
+    neighbours = links.select("one", "other").union(links.select("other", "one"))
     degrees = (
         neighbours.join(sizes.toDF("other", "links"), "other")
         .selectExpr("one AS group_id", "links")

@@ -131,5 +131,8 @@ class KeyedTable(_Table):
         """The last snapshot, if there is one, and the upserts since."""
         snapshot, upserts = [], []
         for step in self._steps(before):
-            snapshot, upserts = ([step], []) if step.kind == "snapshot" else (snapshot, [*upserts, step])
+            if step.kind == "snapshot":
+                snapshot, upserts = [step], []
+            else:
+                upserts.append(step)
         return snapshot, upserts

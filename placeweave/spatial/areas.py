@@ -61,11 +61,13 @@ def assign_divisions(places: DataFrame, areas: DataFrame) -> DataFrame:
             "bbox.ymax AS north",
             f"inline({halves})",
         )
+        .groupBy(*EDGES)
+        .agg(F.count("*").alias("areas"), F.min("area").alias("area"))
     )
     smallest = (
-        box_join(places.where(has_position()).select("id", *POINT), boxes)
+        box_join(places.where(has_position()).select("id", *POINT), pin(boxes))
         .groupBy("id")
-        .agg(F.count("*").alias("area_count"), F.min("area").alias("area"))
+        .agg(F.sum("areas").alias("area_count"), F.min("area").alias("area"))
     )
     return places.join(smallest, "id", "left").select(
         "id",

@@ -18,7 +18,9 @@ CELLS_PER_DEGREE = 200
 DEPTHS_PER_SHUFFLE = 5
 
 
-def geohash_counts(places: DataFrame, pois: DataFrame, shortest: int = 2, longest: int = 6) -> DataFrame:
+def geohash_counts(
+    places: DataFrame, pois: DataFrame, shortest: int = 2, longest: int = 6
+) -> DataFrame:
     """Rows of both inputs per geohash cell, at each length. Coarse cells add up the finest."""
     points = located_rows(places, pois).withColumn("finest", geohash(longest))
     return (
@@ -39,9 +41,8 @@ def index_by_hexagon(
     that are keyed by them; matching itself does not need them. Neighbours cost eight times as
     much as a cell, so they are found once per occupied cell.
     """
-    rows = places.selectExpr("'places' AS source_table", "gers_id AS record_id", "lat", "lon").union(
-        pois.selectExpr("'pois'", "string(osm_id)", "lat", "lon")
-    )
+    places = places.selectExpr("'places' AS source_table", "gers_id AS record_id", "lat", "lon")
+    rows = places.union(pois.selectExpr("'pois'", "string(osm_id)", "lat", "lon"))
     cells = {"cell": hex_cell(resolution), "tile_cell": hex_cell(tile_resolution)}
     indexed = pin(rows.where(on_map()).withColumns(cells))
     occupied = indexed.groupBy("cell").agg(F.min(F.struct("lat", "lon")).alias("inside"))

@@ -25,7 +25,8 @@ def write_ordered(places: DataFrame, output: str, file_count: int | None = None)
     oversized = keyed.groupBy("geohash").count().where(F.col("count") * file_count > places.count())
     runs_on = F.isnull("geohash") | F.col("geohash").isin([row[0] for row in oversized.collect()])
     spread = F.when(runs_on, F.xxhash64("gers_id", F.spark_partition_id()))
-    ranges = keyed.withColumn("_spread", spread).repartitionByRange(file_count, "geohash", "_spread")
+    keyed = keyed.withColumn("_spread", spread)
+    ranges = keyed.repartitionByRange(file_count, "geohash", "_spread")
     ordered = ranges.drop("_spread").sortWithinPartitions("geohash")
     stored = write_parquet(ordered, files.join(output, "rows"))
     lat, lon = (F.when(has_position(), F.col(axis)) for axis in ("lat", "lon"))

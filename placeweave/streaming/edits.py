@@ -147,6 +147,7 @@ def summarize_moves(changes: DataFrame, far_m: float = MATCH_RADIUS_M) -> DataFr
     winner = F.max(F.struct("change_id", "change_kind", "lat", "lon")).alias("winner")
     is_delete = F.col("change_kind") == "delete"
     stop = F.when(has_position() & ~is_delete, F.struct("osm_version", "lat", "lon"))
+    latest = F.struct(F.col("osm_version").alias("last_version"), is_delete.alias("is_deleted"))
     versions = (
         changes.groupBy(*_ELEMENT, "osm_version")
         .agg(winner)
@@ -155,7 +156,7 @@ def summarize_moves(changes: DataFrame, far_m: float = MATCH_RADIUS_M) -> DataFr
             *_ELEMENT,
             F.floor(F.col("osm_version") / VERSIONS_PER_STRETCH).alias("stretch"),
             F.lit(1).alias("version_count"),
-            F.struct(F.col("osm_version").alias("last_version"), is_delete.alias("is_deleted")).alias("latest"),
+            latest.alias("latest"),
             F.lit(0).alias("far_moves"),
             F.lit(None).cast("double").alias("max_move_m"),
             stop.alias("start"),
@@ -187,7 +188,8 @@ def _chain(parts: DataFrame, keys: list[str], far_m: float) -> DataFrame:
 
 def _once_by_tile(changes: DataFrame) -> DataFrame:
     located = changes.where(on_map()).withColumns(tile_of_point())
-    return located.select("change_id", *TILE, "change_kind", "edited_at").dropDuplicates(["change_id"])
+    edits = located.select("change_id", *TILE, "change_kind", "edited_at")
+    return edits.dropDuplicates(["change_id"])
 
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -33,6 +33,7 @@ NAMES = [
 ]
 KINDS = ["cafe", "cafe", "Cafe", "bar", "dog  park", "bench", "", None]
 CITIES = ["Oakby", " Oakby\t", "oakby", "Élan", "　", "", None, None, None, None]
+ADDRESSES = ["12 Alder Rd., Unit 3", "12  alder road", "12a Birch Way ,", "12", ", 1 A", None]
 FLAGS = ["yes", " Yes\xa0", "Y", "1", "TRUE", "no", "leashed", " ", "", None]
 RELEASES = ["2025-11-19.0", "2025-12-17.0", "2026-01-21.0"]
 START = datetime(2026, 1, 21, tzinfo=UTC)
@@ -120,15 +121,15 @@ class _Maker(random.Random):
 
     def place(self, _: int) -> dict:
         key = self.choice(self.feature_ids[:110])
-        addresses = ["12 Alder Rd., Unit 3", "12  alder road", "12a Birch Way ,", "12", ", 1 A", None]
+        spoilt = [f"\t{key.upper()}\xa0", " café", "CAFÉ", " ", None]
         return {
-            "gers_id": self.choice([key] * 12 + [f"\t{key.upper()}\xa0", " café", "CAFÉ", " ", None]),
+            "gers_id": self.choice([key] * 12 + spoilt),
             **self.point(),
             "name": self.choice(NAMES),
             "category": self.choice(KINDS),
             "city": self.choice(CITIES),
             "theme": self.choice(["places", "base", " ", "", None]),
-            "address": self.choice(addresses),
+            "address": self.choice(ADDRESSES),
         }
 
     def poi(self, row_no: int) -> dict:
@@ -181,7 +182,8 @@ class _Maker(random.Random):
     def response(self, number: int) -> dict:
         def item() -> dict:
             own, center = self.sound_point(), {"center": self.sound_point()}
-            position = self.choice([own, own, center, own | center, {"lat": 1} | center, {"lat": 1}])
+            half = {"lat": 1}
+            position = self.choice([own, own, center, own | center, half | center, half])
             tags = {"tags": {key: value or "" for key, value in self.tags().items()}}
             kind = self.choice(["node", "node", "way", "relation"])
             known = {"type": kind, "id": self.element()["osm_id"], "nodes": [1, 2]}

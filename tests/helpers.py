@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -39,7 +40,8 @@ def assert_same_rows(result: DataFrame, expected) -> None:
     if isinstance(expected, DataFrame | pa.Table):
         assert result.columns == expected.schema.names
         expected = rows_of(expected)
-    got, wanted = (sorted(map(_comparable, rows), key=_order) for rows in (rows_of(result), expected))
+    got = sorted(map(_comparable, rows_of(result)), key=_order)
+    wanted = sorted(map(_comparable, expected), key=_order)
     for one, other in zip(got, wanted):
         assert one == other or one == tuple(map(_tolerant, other)), f"{one} != {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
@@ -47,7 +49,8 @@ def assert_same_rows(result: DataFrame, expected) -> None:
 
 def haversine(lat, lon, other_lat, other_lon) -> float:
     """Metres between two points; infinite if either lacks a finite position."""
-    if not all(value is not None and math.isfinite(value) for value in (lat, lon, other_lat, other_lon)):
+    angles = lat, lon, other_lat, other_lon
+    if None in angles or not all(map(math.isfinite, angles)):
         return math.inf
     across = math.sin(math.radians(other_lat - lat) / 2) ** 2
     along = math.sin(math.radians(other_lon - lon) / 2) ** 2
@@ -69,7 +72,7 @@ def jaro_winkler(one: str, other: str) -> float:
     count = len(letters)
     swaps = sum(letter != other[at] for letter, at in zip(letters, sorted(taken))) // 2
     jaro = (count / len(one) + count / len(other) + (count - swaps) / count) / 3
-    prefix = max(size for size in range(min(4, len(one), len(other)) + 1) if one[:size] == other[:size])
+    prefix = len(os.path.commonprefix([one[:4], other[:4]]))
     return jaro + 0.1 * prefix * (1 - jaro) if round(jaro, 9) > 0.7 else jaro
 
 
@@ -81,7 +84,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def snapshot(folder) -> dict[str, int]:
     """Every file under a folder, with the time of its last change."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    paths = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(path): path.stat().st_mtime_ns for path in paths}
 
 
 def _comparable(value):
