@@ -30,10 +30,10 @@ def diameters(points: DataFrame, key: str) -> DataFrame:
     is_small = F.size("points") <= FEW_POSITIONS
     of_small = (
         listed.where(is_small)
-        .withColumn("a", F.explode("points"))
-        .withColumn("b", F.explode("points"))
+        .withColumn("_a", F.explode("points"))
+        .withColumn("_b", F.explode("points"))
         .groupBy(key)
-        .agg(F.max(haversine_m("a.lat", "a.lon", "b.lat", "b.lon")).alias("diameter_m"))
+        .agg(F.max(haversine_m("_a.lat", "_a.lon", "_b.lat", "_b.lon")).alias("diameter_m"))
     )
     large = listed.where(~is_small).select(key)
     if large.isEmpty():

@@ -56,6 +56,12 @@ class ContinentJob:
         """Where this release's tiles are stored."""
         return files.join(self.output, "silver", self.release, "tiles")
 
+    @property
+    def recipe(self) -> str:
+        """The options that decide what a tile holds."""
+        sources = f"{self.release_source} with {self.poi_source}"
+        return f"{sources} in {self.box} at {self.radius_m:g} m, limit {self.places_per_tile}"
+
 
 def plan_tiles(spark: SparkSession, job: ContinentJob) -> dict[Tile, int]:
     """The tiles that hold places, in order, with their loads. The globe has some 65,000."""
@@ -79,7 +85,7 @@ def conflate_tiles(
     plan = plan_tiles(spark, job)
     ledger = _Ledger(spark, job)
     due = [tile for tile in list(plan)[:first_tiles] if tile not in ledger.finished or tile in redo]
-    if due or plan.keys() - ledger.finished:
+    if due or ledger.unfinished or plan.keys() - ledger.finished:
         ledger.begin_run(plan, due)
     for wave in _waves({tile: plan[tile] for tile in due}, job.places_per_wave):
         with temporary_pins(spark):
@@ -114,11 +120,9 @@ def merge_tiles(spark: SparkSession, job: ContinentJob, *, partial: bool = False
     Unfinished tiles are an error, unless a ``partial`` result is asked for.
     """
     ledger = _Ledger(spark, job)
-    tiles = read_tiles(spark, job)
     if ledger.unfinished and not partial:
         raise RuntimeError(f"{len(ledger.unfinished)} tiles of {job.release} are not finished")
-    if ledger.unfinished:
-        tiles = tiles.where(_in_tiles(ledger.finished))
+    tiles = read_tiles(spark, job).where(_in_tiles(ledger.finished))
     silver = layers.silver_path(job.output, release=job.release)
     layers.write_silver(tiles.drop("run_no", *TILE), silver)
     return publish_gold(spark, silver, layers.gold_path(job.output, release=job.release))
@@ -176,7 +180,8 @@ def _in_tiles(tiles: Collection[Tile]) -> Column:
 class _Ledger:
     """Which tiles of a release are finished, as a series of notes of which the last whole counts.
 
-    A tile is struck off before it is written and entered only after its files are committed.
+    A tile is struck off before it is written and entered only after its files are committed. Tiles
+    that were built from other sources or with other options, as in a trial, are not finished.
     """
 
     def __init__(self, spark: SparkSession, job: ContinentJob) -> None:
@@ -185,10 +190,12 @@ class _Ledger:
         paths = files.matching(spark, files.join(self._folder, "*.json"))
         self._notes = len(paths)
         notes = (files.read_note(spark, path) for path in reversed(paths))
-        note = next(filter(None, notes), {"run_no": 0, "finished": [], "unfinished": []})
-        self.run_no: int = note["run_no"]
-        self.finished: set[Tile] = set(map(tuple, note["finished"]))
-        self.unfinished: set[Tile] = set(map(tuple, note["unfinished"]))
+        note = next(filter(None, notes), {})
+        self.run_no: int = note.get("run_no", 0)
+        self._recipe = job.recipe
+        tiles = note if note.get("recipe") == job.recipe else {}
+        self.finished: set[Tile] = set(map(tuple, tiles.get("finished", [])))
+        self.unfinished: set[Tile] = set(map(tuple, note.get("planned", []))) - self.finished
 
     def begin_run(self, plan: Collection[Tile], due: Collection[Tile]) -> None:
         self.run_no += 1
@@ -203,6 +210,10 @@ class _Ledger:
 
     def _store(self) -> None:
         self._notes += 1
-        tiles = {"finished": sorted(self.finished), "unfinished": sorted(self.unfinished)}
-        path = files.join(self._folder, f"{self._notes:08d}.json")
-        files.write_note(self._spark, path, {"run_no": self.run_no, **tiles})
+        note = {
+            "run_no": self.run_no,
+            "recipe": self._recipe,
+            "planned": sorted(self.finished | self.unfinished),
+            "finished": sorted(self.finished),
+        }
+        files.write_note(self._spark, files.join(self._folder, f"{self._notes:08d}.json"), note)

@@ -109,6 +109,8 @@ def frequent_tags(pois: DataFrame, share: float = 0.001) -> DataFrame:
         )
         .groupBy(F.col("task") % _SKETCH_MERGERS)
         .agg(*merge)
+        # Without a group, a task that has no sketch would have to return one, and fail.
+        .groupBy(F.lit(True))
         .agg(*merge)
     )
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"

@@ -10,13 +10,23 @@ import pytest
 
 from placeweave.session import session_builder
 from tests import awkward_tables
+from tests.helpers import write_rows
+
+# The tables are tiny, so a small heap and quick compilation matter more than peak speed.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    builder = session_builder("placeweave-tests").master("local[4]")
-    builder = builder.config("spark.sql.shuffle.partitions", "4")
+    builder = session_builder("placeweave-tests").master("local[4]").config(map=SETTINGS)
     builder = builder.config("spark.checkpoint.dir", str(folder / "checkpoints"))
     # Started outside the repository, the workers cannot import the package, as on a cluster.
     with contextlib.chdir(folder):
@@ -36,3 +46,23 @@ def data_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """Small made-up tables that are dense in edge cases."""
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def frame(spark, tmp_path_factory):
+    """Make a DataFrame of some rows. It is read from Parquet, as real inputs are."""
+
+    def make(rows, schema: str):
+        return spark.read.schema(schema).parquet(
+            write_rows(tmp_path_factory.mktemp("rows") / "rows.parquet", rows, schema)
+        )
+
+    return make
+
+
+@pytest.fixture
+def several_tasks(spark):
+    """Keep Spark from merging tiny shuffles into one task, which would hide errors at borders."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

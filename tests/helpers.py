@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from datetime import datetime
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 METRE = 180 / math.pi / 6_371_000
 """One metre along a meridian, in degrees."""
@@ -29,6 +32,15 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def write_rows(path: Path, rows, schema: str) -> str:
+    """Store tuples as a Parquet file with the given columns, and return its path."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, columns), path)
+    return str(path)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     if isinstance(result, DataFrame):
         return [tuple(row) for row in result.collect()]
@@ -76,6 +88,45 @@ def jaro_winkler(one: str, other: str) -> float:
     return jaro + 0.1 * prefix * (1 - jaro) if round(jaro, 9) > 0.7 else jaro
 
 
+def groups_of(edges) -> set[frozenset]:
+    """The connected components that have more than one node."""
+    group = {}
+    for one, other in edges:
+        small, large = sorted((group.setdefault(end, {end}) for end in (one, other)), key=len)
+        if small is not large:
+            large |= small
+            group.update(dict.fromkeys(small, large))
+    distinct = {id(members): members for members in group.values()}.values()
+    return {frozenset(members) for members in distinct if len(members) > 1}
+
+
+def greedy(pairs) -> list[tuple]:
+    """The pairs, in the given order, that take no side of an earlier taken one."""
+    lefts, rights, taken = set(), set(), []
+    for pair in pairs:
+        if pair[0] not in lefts and pair[1] not in rights:
+            lefts.add(pair[0])
+            rights.add(pair[1])
+            taken.append(pair)
+    return taken
+
+
+class Interruption(Exception):
+    """Stands for a crash."""
+
+
+def interrupt(monkeypatch, owner, name: str, call_no: int = 1, when=lambda *_: True) -> None:
+    """Make a function fail on one call, counting only the calls whose arguments suit ``when``."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*arguments, **options):
+        if when(*arguments) and next(calls) == call_no:
+            raise Interruption(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text, with the scans' filters and columns in full."""
     execution = frame._jdf.queryExecution()
