@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M, identified, radius_matches
-from placeweave.conflation.sites import match_sites
 from placeweave.conflation.standardize import standardize_places, standardize_pois
-from placeweave.functions.geo import millimetres
+from placeweave.functions.geo import POINT, millimetres
 from placeweave.functions.text import fold
 from placeweave.operators.components import connected_components
 from placeweave.operators.greedy_matching import greedy_matching
@@ -33,43 +32,43 @@ def group_matches(
     ``component_id`` is the group's smallest ``gers_id``. Large groups mark the spots, such as
     malls, where distance alone cannot say which POI is which place.
     """
-    sites = match_sites(places, pois, radius_m)
-    poi_prefix = "poi "
-    edges = sites.matches.select("site", F.concat(F.lit(poi_prefix), "osm_id"))
-    components = connected_components(edges)
-    placed = lookup_join(sites.ids(), components.toDF("site", "component"), ["site"])
-    alone = F.concat(F.lit("place "), "gers_id")
-    members = pin(placed.select("gers_id", F.coalesce("component", alone).alias("component")))
-    poi_members = components.where(F.col("node").startswith(poi_prefix))
-    groups = (
-        members.unionByName(poi_members, allowMissingColumns=True)
-        .groupBy("component")
-        .agg(
-            F.min("gers_id").alias("component_id"),
-            F.count("gers_id").alias("place_count"),
-            F.count("node").alias("poi_count"),
-        )
+    places = identified(standardize_places(places), "gers_id").select("gers_id", *POINT)
+    places = pin(places.distinct())
+    # No normalised place id starts with a space, so this keeps the two kinds of node apart.
+    poi_node = F.concat(F.lit(" "), "osm_id").alias("gers_id")
+    pois = identified(standardize_pois(pois), "osm_id").select(poi_node, *POINT).distinct()
+    components = connected_components(link_nearby(places, pois, radius_m, "gers_id"))
+    is_poi = F.col("node").startswith(" ")
+    groups = components.groupBy("component").agg(
+        F.min(F.when(~is_poi, F.col("node"))).alias("smallest"),
+        F.count_if(~is_poi).alias("place_count"),
+        F.count_if(is_poi).alias("poi_count"),
     )
-    return lookup_join(members, groups, ["component"]).drop("component")
+    grouped = _with_group(places, components, groups, "component_id")
+    return grouped.fillna({"place_count": 1, "poi_count": 0})
 
 
 def cluster_duplicates(places: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """Per place, the ``canonical_id`` of all places that chains of nearby namesakes tie it to."""
     places = identified(standardize_places(places), "gers_id")
-    places = pin(places.select("gers_id", "lat", "lon", fold("name").alias("name")).distinct())
-    links = link_nearby(places.where("name != ''"), "gers_id", radius_m, on="name")
-    components = connected_components(links)
-    clusters = components.groupBy("component").agg(
-        F.min("node").alias("canonical_id"), F.count("*").alias("cluster_size")
+    places = pin(places.select("gers_id", *POINT, fold("name").alias("name")).distinct())
+    named = places.where("name != ''")
+    components = connected_components(link_nearby(named, named, radius_m, "gers_id", on="name"))
+    groups = components.groupBy("component").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("cluster_size")
     )
-    linked = lookup_join(components, clusters, ["component"]).withColumnRenamed("node", "gers_id")
+    return _with_group(places, components, groups, "canonical_id").fillna({"cluster_size": 1})
+
+
+def _with_group(
+    places: DataFrame, components: DataFrame, groups: DataFrame, group_id: str
+) -> DataFrame:
+    """Each place with its group's ``smallest`` id and counts; one without links names itself."""
+    linked = lookup_join(components, groups, ["component"]).withColumnRenamed("node", "gers_id")
     return (
         places.select("gers_id")
         .distinct()
-        .join(linked, "gers_id", "left")
-        .select(
-            "gers_id",
-            F.coalesce("canonical_id", "gers_id").alias("canonical_id"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
+        .join(linked.drop("component"), "gers_id", "left")
+        .withColumn("smallest", F.coalesce("smallest", "gers_id"))
+        .withColumnRenamed("smallest", group_id)
     )

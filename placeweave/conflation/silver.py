@@ -14,7 +14,9 @@ from placeweave.conflation.matches import (
     with_poi_columns,
 )
 from placeweave.conflation.standardize import standardize_places, standardize_pois
+from placeweave.operators.radius_join import in_extent
 from placeweave.operators.skew import lookup_join
+from placeweave.session import is_small
 
 PLACE_COLUMNS = ["gers_id", "lat", "lon", "name", "category", "city", "theme"]
 POI_COLUMNS = ["row_no", "osm_id", "lat", "lon", "amenity", "dog_friendly", "osm_tags"]
@@ -32,8 +34,9 @@ def build_silver(
     Rows that share a ``gers_id`` share the matches of all of them. Rows without an id or without
     matches stay, with empty lists.
     """
-    places = standardize_places(places).select(*PLACE_COLUMNS)
-    return enrich(places, standardize_pois(pois), radius_m, poi_key=poi_key)
+    places, pois = standardize_places(places).select(*PLACE_COLUMNS), standardize_pois(pois)
+    nearby = pois if is_small(pois) else in_extent(pois, places, radius_m)
+    return enrich(places, nearby, radius_m, poi_key=poi_key)
 
 
 def enrich(

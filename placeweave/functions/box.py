@@ -50,8 +50,8 @@ class Box:
         """
         inside = self._contains(**midpoint())
         for axis, low, high in (("x", self.west, self.east), ("y", self.south, self.north)):
-            one, other = F.col(f"bbox.{axis}min"), F.col(f"bbox.{axis}max")
-            inside &= ((one >= low) | (other >= low)) & ((one <= high) | (other <= high))
+            for test in (f">= double('{low}')", f"<= double('{high}')"):
+                inside &= F.expr(f"bbox.{axis}min {test} OR bbox.{axis}max {test}")
         return inside
 
     def _contains(self, lat: Column, lon: Column) -> Column:

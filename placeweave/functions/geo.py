@@ -52,8 +52,10 @@ def millimetres(distance_m: Column | str) -> Column:
 
 def midpoint(bbox: str = "bbox") -> dict[str, Column]:
     """``lat`` and ``lon`` halfway between a box's corners; null where a corner is."""
-    xmin, xmax, ymin, ymax = (F.col(f"{bbox}.{corner}").cast("double") for corner in CORNERS)
-    return {"lat": (ymin + ymax) / 2, "lon": (xmin + xmax) / 2}
+    return {
+        name: F.expr(f"(double({bbox}.{axis}min) + double({bbox}.{axis}max)) / 2")
+        for name, axis in (("lat", "y"), ("lon", "x"))
+    }
 
 
 def tile_of_point() -> dict[str, Column]:

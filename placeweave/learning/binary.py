@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,30 +45,24 @@ def is_held_out() -> Column:
 
 
 def train(
-    examples: DataFrame, path: str, numbers: Sequence[str] = (), penalty: float = 1e-3
+    examples: DataFrame, hasher: FeatureHasher | HashingTF, path: str, penalty: float = 1e-3
 ) -> PipelineModel:
-    """Fit and store a logistic regression on ``terms`` and the columns ``numbers``.
+    """Fit and store a logistic regression on the hashed features of the examples.
 
     Only the rows with a ``label`` that are not ``held_out`` are used.
     """
     spark = examples.sparkSession
-    taught = examples.where("label IS NOT NULL AND NOT held_out")
-    taught = taught.select(F.col("label").cast("double").alias("target"), "terms", *numbers)
+    hasher = hasher.setOutputCol("features").setNumFeatures(HASHED_TERMS)
+    taught = hasher.transform(examples.where("label IS NOT NULL AND NOT held_out"))
     # One blank example of each class is a weak prior, which lets even no labels give a model.
-    prior = spark.range(0, 2, 1, 1).selectExpr("double(id)", "array()", *("0d" for _ in numbers))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASHED_TERMS, binary=True),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-        LogisticRegression(
-            labelCol="target",
-            family="binomial",
-            regParam=penalty,
-            standardization=False,
-            maxIter=MAX_PASSES,
-        ),
-    ]
+    blank = array_to_vector(F.array_repeat("zero", HASHED_TERMS))
+    prior = spark.range(0, 2, 1, 1).withColumn("zero", F.col("id") * 0.0).select("id", blank)
+    regression = LogisticRegression(
+        family="binomial", regParam=penalty, standardization=False, maxIter=MAX_PASSES
+    )
+    fitted = regression.fit(taught.selectExpr("double(label) AS label", "features").union(prior))
     stored = files.join(path, "model")
-    Pipeline(stages=stages).fit(taught.union(prior)).write().overwrite().save(stored)
+    PipelineModel([hasher, fitted]).write().overwrite().save(stored)
     # A freshly fitted model holds on to its session, which cannot always be sent to the tasks.
     return PipelineModel.read().session(spark).load(stored)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,6 @@ def estimate_dog_friendliness(pois: DataFrame, output: str) -> binary.Prediction
             terms.alias("terms"),
         )
     )
-    model = binary.train(examples, output, penalty=3e-3)
+    model = binary.train(examples, HashingTF(inputCol="terms", binary=True), output, penalty=3e-3)
     rows = binary.with_score(model, examples).drop("terms")
     return binary.Predictions(rows, binary.evaluate(rows, output))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +44,15 @@ def classify_matches(
 
     place_traits = _traits(places, "gers_id", "place", kind=F.col("category"), **place_address())
     poi_traits = _traits(pois, "osm_id", "poi", kind=F.col("amenity"), **poi_address())
-    evidence = _evidence()
+    evidence = _measures() | _kinds()
     examples = pin(
         pairs.join(place_traits, "gers_id", "left")
         .join(poi_traits, "osm_id", "left")
         .repartition(shuffle_width(labels.sparkSession), *PAIR)
-        .withColumns({**evidence, "terms": _terms(), "held_out": binary.is_held_out()})
+        .withColumns({**evidence, "held_out": binary.is_held_out()})
         .drop("place", "poi")
     )
-    model = binary.train(examples, output, list(evidence))
+    model = binary.train(examples, FeatureHasher(inputCols=list(evidence)), output)
     scored = binary.with_score(model, examples).withColumn(
         "predicted", F.col("score") >= binary.DECISION_THRESHOLD
     )
@@ -68,7 +69,7 @@ def _traits(rows: DataFrame, key: str, alias: str, **traits: Column) -> DataFram
     return pin(identified(rows, key).groupBy(key).agg(F.max(described).alias(alias)))
 
 
-def _evidence() -> dict[str, Column]:
+def _measures() -> dict[str, Column]:
     """Numbers of about unit size, which are 0 where a side or a trait is missing."""
     far_m = F.lit(NEIGHBOURHOOD_RADIUS_M)
     evidence = {
@@ -83,6 +84,6 @@ def _evidence() -> dict[str, Column]:
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in evidence.items()}
 
 
-def _terms() -> Column:
+def _kinds() -> dict[str, Column]:
     """The POI's amenity, alone and together with the place's category."""
-    return F.array_compact(F.array("poi.kind", F.concat("place.kind", F.lit(" at "), "poi.kind")))
+    return {"kind": F.col("poi.kind"), "kinds": F.concat("place.kind", F.lit(" at "), "poi.kind")}

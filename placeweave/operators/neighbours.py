@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeweave.operators.cubes import chord_m
-from placeweave.operators.point_search import Block, search_around
+from placeweave.operators.point_search import Block, fixed_reach, search_around
+from placeweave.operators.point_tree import distinct_stretches
 from placeweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Points are sent this much further than asked, so that only the search decides a close call.
-_SLACK_M = 0.001
-
 # A batch of points, and the stretches of a block's targets that lie within the radius of them.
 _Stretches = Iterator[tuple[pa.Table, np.ndarray]]
 
@@ -43,24 +41,24 @@ def least_nearby(points: DataFrame, targets: DataFrame, radius_m: float, label:
 
     def search(block: Block, found: _Stretches) -> Iterator[pa.Table]:
         ranks = block.ranks(label)
-        bearers = np.unique(ranks, return_index=True)[1]
         for batch, (query, start, stop) in found:
-            least = np.full(len(batch), len(ranks))
+            least = np.full(len(batch), len(ranks), dtype=ranks.dtype)
             np.minimum.at(least, query, _least_of_stretches(ranks, start, stop))
             reached = np.unique(query)
-            labels = block.targets[label].take(bearers[least[reached]])
-            yield batch.take(reached).append_column(label, labels)
+            yield batch.take(reached).append_column(label, block.ranked(label, least[reached]))
 
     schema = StructType([*points.schema, targets.schema[label]])
     parts = _search_within(points, targets, radius_m, search, schema)
     return parts.groupBy(*points.columns).agg(F.min(label).alias(label))
 
 
-def link_nearby(points: DataFrame, node: str, radius_m: float, on: str | None = None) -> DataFrame:
+def link_nearby(
+    points: DataFrame, targets: DataFrame, radius_m: float, node: str, *, on: str | None = None
+) -> DataFrame:
     """Edges that connect the same nodes as all pairs within the radius and equal in ``on`` do.
 
-    A stretch of points that lies within the radius of one point hangs together through it. Each
-    such run is tied to its first point only, so a crowd gives about as many edges as it has points.
+    A stretch of targets within the radius of one point hangs together through it. Each run of such
+    stretches is tied to its first target only, so a crowd gives a few edges per member.
     """
 
     def search(block: Block, found: _Stretches) -> Iterator[pa.Table]:
@@ -76,7 +74,7 @@ def link_nearby(points: DataFrame, node: str, radius_m: float, on: str | None =
         yield pa.table({"one": nodes, "other": nodes.take(first)})
 
     schema = points.select(F.col(node).alias("one"), F.col(node).alias("other")).schema
-    return _search_within(points, points, radius_m, search, schema, on).where("one != other")
+    return _search_within(points, targets, radius_m, search, schema, on).where("one != other")
 
 
 def _search_within(
@@ -89,19 +87,15 @@ def _search_within(
 ) -> DataFrame:
     chord = chord_m(radius_m)
 
-    def reach(_sample: Block, _queries: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        return np.minimum(limit, chord + _SLACK_M)
-
     def search(block: Block, asking: pa.Table) -> pa.Table:
         found = ((batch, block.tree.within(at, chord)) for batch, at in block.visit(asking))
         return pa.concat_tables(summarize(block, found))
 
-    return search_around(points, targets, reach, search, schema, on)
+    return search_around(points, targets, fixed_reach(radius_m), search, schema, on)
 
 
 def _least_of_stretches(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """The least value of each stretch, reading a stretch once however many points share it."""
-    width = len(values) + 1
-    distinct, which = np.unique(start * width + stop, return_inverse=True)
-    bounds = np.column_stack(np.divmod(distinct, width)).ravel()
+    start, stop, which = distinct_stretches(start, stop)
+    bounds = np.column_stack([start, stop]).ravel()
     return np.minimum.reduceat(np.append(values, 0), bounds)[::2][which]

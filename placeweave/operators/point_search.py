@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeweave.operators.cubes import AXES, with_axes
+from placeweave.operators.cubes import AXES, chord_m, with_axes
 from placeweave.operators.point_tree import PointTree
 from placeweave.operators.skew import balanced_cogroup
 from placeweave.session import ship_with_tasks, use_all_cores
@@ -47,14 +47,15 @@ class Block:
         self._groups = pc.unique(targets["_group"])
         self.tree = PointTree(self._place(targets))
         self.targets = targets.take(self.tree.order)
-        self._ranks: dict[str, np.ndarray] = {}
+        self._rankings: dict[str, tuple[pa.Array, np.ndarray]] = {}
 
     def ranks(self, column: str) -> np.ndarray:
         """A column of the targets as numbers from 0 that compare as its values do."""
-        if column not in self._ranks:
-            ranks = pc.rank(self.targets[column], tiebreaker="dense")
-            self._ranks[column] = ranks.to_numpy().astype(np.int64) - 1
-        return self._ranks[column]
+        return self._ranking(column)[1]
+
+    def ranked(self, column: str, ranks: np.ndarray) -> pa.Array:
+        """The values that some of :meth:`ranks` stand for."""
+        return self._ranking(column)[0].take(ranks)
 
     def visit(self, points: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
         """The points a few at a time, each batch with its queries for the tree."""
@@ -62,15 +63,30 @@ class Block:
             batch = points.slice(start, POINTS_AT_ONCE)
             yield batch, self._place(batch)
 
+    def _ranking(self, column: str) -> tuple[pa.Array, np.ndarray]:
+        if column not in self._rankings:
+            values = pc.unique(self.targets[column]).sort()
+            self._rankings[column] = values, pc.index_in(self.targets[column], values).to_numpy()
+        return self._rankings[column]
+
     def _place(self, rows: pa.Table) -> np.ndarray:
         group = pc.index_in(rows["_group"], self._groups).fill_null(-1).to_numpy()
         return np.array([*(rows[axis].to_numpy() for axis in AXES), group * _GROUP_SPACING_M])
 
 
+Reach = Callable[[Block, np.ndarray, np.ndarray], np.ndarray]
+
+
+def fixed_reach(radius_m: float) -> Reach:
+    """The reach of a search within a radius: a little more, so that only the search decides."""
+    reach_m = chord_m(radius_m) + 0.001
+    return lambda _sample, _queries, limits: np.minimum(limits, reach_m)
+
+
 def search_around(
     points: DataFrame,
     targets: DataFrame,
-    reach: Callable[[Block, np.ndarray, np.ndarray], np.ndarray],
+    reach: Reach,
     search: Callable[[Block, pa.Table], pa.Table],
     schema: StructType,
     on: str | None = None,
@@ -114,7 +130,7 @@ def _sample_large_groups(targets: DataFrame, region_rows: int) -> dict[object, B
     return blocks
 
 
-def _in_regions(rows: DataFrame, samples: dict[object, Block], reach: Callable | None) -> DataFrame:
+def _in_regions(rows: DataFrame, samples: dict[object, Block], reach: Reach | None) -> DataFrame:
     """Copy each row to every ``_region`` in its reach; without one, it lies in exactly one."""
     rows = rows.withColumn("_region", F.lit(None).cast("bigint"))
 

@@ -118,6 +118,14 @@ class PointTree:
         return np.append(query, query[is_split]), np.append(right - 1, right[is_split])
 
 
+def distinct_stretches(
+    start: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and stops of the distinct stretches, and which of them each given one is."""
+    distinct, which = np.unique(start << 32 | stop, return_inverse=True)
+    return *np.divmod(distinct, 1 << 32), which
+
+
 def _length(offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->j", offsets, offsets))
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.geo import haversine_m
+from placeweave.functions.geo import EARTH_RADIUS_M, haversine_m
 from placeweave.operators.cubes import AXES, MIN_SIDE_M, chord_m, cube_of, cubes_around, with_axes
 from placeweave.operators.skew import balanced_join
 
@@ -63,6 +63,24 @@ def in_vicinity(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFram
     return located.join(cubes, "_cube", "left_semi").select(*rows.columns)
 
 
+def in_extent(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The rows within ``radius_m`` of the box around all the points, however many these are.
+
+    This keeps the rest of the world out of a regional join. The box's band of latitudes is stated
+    as well, because the scan can skip files by it.
+    """
+    reach_m, _ = _grid(radius_m)
+    ends = (F.array(F.min(axis) - reach_m, F.max(axis) + reach_m).alias(axis) for axis in AXES)
+    extent = with_axes(points).select(*ends).first()
+    sines = (F.lit(z).cast("double") / EARTH_RADIUS_M for z in extent["_z"])
+    band = (F.degrees(F.asin(F.greatest(F.least(sine, F.lit(1)), F.lit(-1)))) for sine in sines)
+    # A latitude beyond a pole continues down the far side, possibly into the band.
+    inside = with_axes(rows.where(F.col("lat").between(*band) | ~F.col("lat").between(-90, 90)))
+    for axis in AXES:
+        inside = inside.where(F.col(axis).between(*extent[axis]))
+    return inside.drop(*AXES)
+
+
 def _grid(radius_m: float) -> tuple[float, float]:
     reach_m = chord_m(radius_m) + SLACK_M
     return reach_m, max(SIDE_IN_RADII * reach_m, MIN_SIDE_M)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeweave.operators.skew import lookup_join
+from placeweave.session import is_small
 from placeweave.sources.scratch import pin
 
 # Up to this rank, Spark trims each group on the map side before it shuffles a ranking window.
@@ -23,7 +26,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
         frame.orderBy(*keys, *order).withColumns(
             {"_stretch": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
-    ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
+    ).withColumn("_group", _group_of(keys))
     group = Window.partitionBy("_group")
     rows_before = F.sum("rows").over(group.orderBy("_stretch")) - F.col("rows")
     stretches = (
@@ -58,7 +61,34 @@ def first_rows(
     return ranked.where(rank_no <= count).withColumn("rank_no", rank_no.cast("int"))
 
 
+def smallest_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group in ascending ``order``, without sorting the others.
+
+    Any ``count`` rows of a group show how far its first ones can go at most. The first of a few
+    hashed shares of the group, which Spark finds on the map side, give a close such bound.
+    """
+    if count > MAP_SIDE_LIMIT and not is_small(frame):
+        marked = frame.withColumns({"_owner": _group_of(keys), "_order": F.struct(*order)})
+        share = F.pmod(F.xxhash64("_order"), F.lit(math.ceil(count / MAP_SIDE_LIMIT)))
+        shares = marked.select("_owner", "_order", share.alias("_share"))
+        bounds = pin(
+            first_rows(shares, ["_owner", "_share"], ["_order"], MAP_SIDE_LIMIT)
+            .groupBy("_owner")
+            .agg(F.when(F.count("*") >= count, F.max("_order")).alias("_bound"))
+        )
+        bounded = lookup_join(marked, bounds, ["_owner"])
+        frame = bounded.where("_bound IS NULL OR _order <= _bound").select(*frame.columns)
+    return first_rows(frame, keys, order, count).drop("rank_no")
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate over counted values: the non-null one counted most often, ties to the smaller."""
     candidate = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
     return F.min(F.when(F.col(value).isNotNull(), candidate)).getField("value")
+
+
+def _group_of(keys: Sequence[str]) -> Column:
+    """The keys as one value to join on, even if there are none or some are null."""
+    return F.struct(F.lit(0).alias("_all"), *keys)

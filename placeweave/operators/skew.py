@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from placeweave.session import broadcast_limit, estimated_bytes, shuffle_width
+from placeweave.session import broadcast_limit, estimated_bytes, is_small, shuffle_width
 
 MAX_HOT_KEYS = 100_000
 # More blocks of one key than a few per task would only copy more rows.
 BLOCKS_PER_TASK = 8
-# An input of this size is no burden even if all of it has one key.
-SMALL_INPUT_BYTES = 8 * 2**20
 # Loads are estimated from so many rows of each block, so that counting shuffles next to nothing.
 COUNTED_PER_BLOCK = 50
 
@@ -127,9 +125,7 @@ def _hot_pairings(
 
 def _needs_no_splitting(rows: DataFrame, table: DataFrame) -> bool:
     """Whether the rows are few, or the table so small that Spark will broadcast it."""
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
-        return True
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return is_small(rows) or estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def _hot_lookups(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:

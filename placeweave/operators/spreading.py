@@ -1,67 +1,76 @@
-"""Spreading labels along a graph from their nearest sources."""
+"""Spreading labels along chains of nearby points, from their nearest sources."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.geo import POINT
+from placeweave.operators.cubes import AXES, chord_m
+from placeweave.operators.point_search import Block, fixed_reach, search_around
+from placeweave.operators.point_tree import distinct_stretches
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin, pin_and_count
 
 ship_with_tasks(__name__)
 
+_COLUMNS = [*POINT, "hops", "label"]
+_UNREACHED = np.iinfo(np.int32).max
+
 
-def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Give each reachable ``node`` its fewest ``hops`` and the smallest ``label`` at that many.
+def spread_labels(spots: DataFrame, link_m: float) -> DataFrame:
+    """Give each spot its fewest ``hops`` to a source, and the smallest ``label`` at that many.
 
-    ``seeds`` has one row per starting ``node``, with its ``hops`` and ``label``. ``edges`` lead
-    from ``source`` to ``target`` and name a ``district`` that keeps nearby edges together. A task
-    follows chains to their end within the districts that it holds, so a pass over the cluster is
-    needed per district crossed, not per hop. Districts affect only the speed.
+    Spots are distinct points, linked if they are at most ``link_m`` apart. The sources have their
+    ``hops`` and ``label`` already; both stay null where no source can be reached. A task follows
+    chains to their end within its region, so a pass is needed per region crossed, not per hop.
     """
-    edges, remaining = pin_and_count(edges.select("source", "target", "district"))
-    best = improved = seeds.select("node", "hops", "label")
-    while remaining:
-        started = edges.join(improved.withColumnRenamed("node", "source"), "source", "left")
-        active = started.where("hops IS NOT NULL").select("district").distinct()
-        offers = (
-            started.join(active, "district", "left_semi")
-            .hint("rebalance", "district")
-            .mapInPandas(_follow_chains, best.schema)
-        )
-        contest = best.withColumn("is_new", F.lit(False)).union(offers.select("*", F.lit(True)))
-        winner = F.min(F.struct("hops", "label", "is_new")).alias("winner")
-        winners = pin(contest.groupBy("node").agg(winner).select("node", "winner.*"))
-        best, improved = winners.drop("is_new"), winners.where("is_new").drop("is_new")
-        remaining = not improved.isEmpty()
-    return best
+    chord = chord_m(link_m)
+
+    def search(block: Block, arriving: pa.Table) -> pa.Table:
+        both = (rows.select([*_COLUMNS, *AXES, "_group"]) for rows in (block.targets, arriving))
+        return _follow_chains(Block(pa.concat_tables(both)), chord)
 
+    spots = pin(spots.select(*_COLUMNS))
+    while True:
+        improved, count = pin_and_count(
+            search_around(spots, spots, fixed_reach(link_m), search, spots.schema)
+        )
+        if not count:
+            return spots
+        best = F.min(F.when(F.isnotnull("label"), F.struct("hops", "label"))).alias("best")
+        spots = pin(spots.union(improved).groupBy(*POINT).agg(best).select(*POINT, "best.*"))
 
-def _follow_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held = list(batches)
-    if not held:
-        return
-    edges = pd.concat(held)
-    ends, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-    source, target = ends.reshape(2, -1)
-    label, labels = pd.factorize(edges["label"], sort=True)
-    seeded = label >= 0
-    if not seeded.any():
-        return
 
+def _follow_chains(block: Block, chord: float) -> pa.Table:
+    """The block's spots for which its own links lead to fewer hops or a smaller label."""
+    spots, ranks, hop = block.targets, block.ranks("label"), block.tree.size
     # One number orders the offers by hops and then by label.
-    hop, unreached = len(labels), np.iinfo(np.int64).max
-    offer = np.full(len(nodes), unreached)
-    offer[source[seeded]] = edges["hops"].to_numpy()[seeded].astype(np.int64) * hop + label[seeded]
-    moving = seeded
-    while moving.any():
-        before = offer.copy()
-        np.minimum.at(offer, target[moving], before[source[moving]] + hop)
-        moving = (offer < before)[source]
-    reached = offer < unreached
-    hops, label = np.divmod(offer[reached], hop)
-    yield pd.DataFrame({"node": nodes[reached], "hops": hops, "label": labels[label]})
+    given = spots["hops"].fill_null(_UNREACHED).to_numpy().astype(np.int64) * hop + ranks
+    offers, moving = given.copy(), np.flatnonzero(given < _UNREACHED * hop)
+    while len(moving):
+        before = offers.copy()
+        senders = spots.take(moving).append_column("offer", [before[moving] + hop])
+        for batch, queries in block.visit(senders):
+            query, start, stop = block.tree.within(queries, chord)
+            _lower_stretches(offers, start, stop, batch["offer"].to_numpy()[query])
+        moving = np.flatnonzero(offers < before)
+
+    improved = np.flatnonzero(offers < given)
+    hops, rank = np.divmod(offers[improved], hop)
+    found = spots.select(POINT).take(improved).append_column("hops", [hops.astype(np.int32)])
+    return found.append_column("label", block.ranked("label", rank))
+
+
+def _lower_stretches(
+    values: np.ndarray, start: np.ndarray, stop: np.ndarray, limits: np.ndarray
+) -> None:
+    """Lower the values in each stretch to its limit, visiting a shared stretch only once."""
+    start, stop, which = distinct_stretches(start, stop)
+    lowest = np.full(len(start), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, which, limits)
+    sizes = stop - start
+    covered = np.arange(sizes.sum()) + np.repeat(stop - np.cumsum(sizes), sizes)
+    np.minimum.at(values, covered, np.repeat(lowest, sizes))

@@ -7,7 +7,6 @@ Spark job, a wave, so a dense tile is spread over the cluster like any other row
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ from placeweave import schemas
 from placeweave.conflation.matches import MATCH_RADIUS_M
 from placeweave.conflation.silver import build_silver
 from placeweave.functions.box import NORTH_AMERICA, Box
-from placeweave.functions.geo import EARTH_RADIUS_M, TILE, on_map, tile_of_point
-from placeweave.operators.ranking import first_rows
+from placeweave.functions.geo import TILE, on_map, tile_of_point
+from placeweave.operators.ranking import smallest_rows
 from placeweave.plans.publish import publish_gold
 from placeweave.sources import files, layers, releases
 from placeweave.sources.scratch import pin, temporary_pins
@@ -163,13 +162,8 @@ def _conflate_wave(
     band = Box(south, job.box.west, north, job.box.east)
     places = _places(spark, job, band).where(_in_tiles(wave))
     if job.places_per_tile is not None:
-        places = pin(first_rows(places, TILE, ["gers_id"], job.places_per_tile))
-
-    schemas.require_columns(pois, ["lat"], "the POI input")
-    lat, margin = F.col("lat").try_cast("double"), math.degrees((job.radius_m + 1) / EARTH_RADIUS_M)
-    # A latitude beyond a pole continues down the far side, possibly into the band.
-    nearby = pois.where(lat.between(south - margin, north + margin) | ~lat.between(-90, 90))
-    return build_silver(places, nearby, job.radius_m).withColumns(tile_of_point())
+        places = pin(smallest_rows(places, TILE, ["gers_id"], job.places_per_tile))
+    return build_silver(places, pois, job.radius_m).withColumns(tile_of_point())
 
 
 def _in_tiles(tiles: Collection[Tile]) -> Column:

@@ -14,6 +14,7 @@ from placeweave.operators.matrices import as_lists, sum_over_batches
 from placeweave.semantic.quantizer import (
     CENTROIDS,
     DIMENSIONS,
+    ROWS_AT_ONCE,
     SUBSPACES,
     TOKENS,
     WIDTH,
@@ -121,7 +122,11 @@ def _member_sums(model: Quantizer, embeddings: np.ndarray) -> np.ndarray:
     """Per centroid, the sum of its members' whole embeddings, their number and their error."""
     tokens, errors = model.assign(embeddings)
     slots = _slots(tokens)
-    membership = np.zeros((len(embeddings), CENTROIDS), dtype=embeddings.dtype)
-    np.put_along_axis(membership, slots, 1, axis=1)
+    sums = np.zeros((CENTROIDS, DIMENSIONS))
+    for start in range(0, len(embeddings), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        membership = np.zeros((len(slots[rows]), CENTROIDS), dtype=embeddings.dtype)
+        np.put_along_axis(membership, slots[rows], 1, axis=1)
+        sums += membership.T @ embeddings[rows]
     tallies = (np.bincount(slots.ravel(), weight, CENTROIDS) for weight in (None, errors.ravel()))
-    return np.column_stack([membership.T @ embeddings, *tallies])
+    return np.column_stack([sums, *tallies])

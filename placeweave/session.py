@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 BYTES_PER_CORE = 16 * 2**20
+SMALL_INPUT_BYTES = 8 * 2**20
 
 
 def session_builder(app_name: str = "placeweave") -> SparkSession.Builder:
@@ -37,6 +38,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether it is quicker to shuffle the frame as it is than to look at it first."""
+    return estimated_bytes(frame) <= SMALL_INPUT_BYTES
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread an input that is too small to be read by many tasks, ahead of costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

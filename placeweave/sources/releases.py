@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placeweave import schemas
 from placeweave.functions.box import Box
 from placeweave.functions.geo import midpoint
-from placeweave.operators.ranking import first_rows
+from placeweave.operators.ranking import smallest_rows
 from placeweave.sources import files
 
 # The themes that can be conflated, each with the feature type that is read from it.
@@ -118,6 +118,5 @@ def sample_places(source: DataFrame, box: Box, theme: str, limit: int | None = N
         schemas.require_columns(source, ["gers_id", "lat", "lon"], "the place source")
         inside = source.where(box.contains_point())
     if limit is not None:
-        order = [F.asc_nulls_last("gers_id"), "lat", "lon"]
-        inside = first_rows(inside, [], order, limit).drop("rank_no")
+        inside = smallest_rows(inside, [], [F.isnull("gers_id"), "gers_id", "lat", "lon"], limit)
     return inside.withColumn("theme", F.lit(theme))

@@ -10,14 +10,12 @@ from placeweave.functions.geo import POINT, has_position, midpoint
 from placeweave.functions.text import non_empty, strip
 from placeweave.operators.box_join import box_join
 from placeweave.operators.neighbours import least_nearby
-from placeweave.operators.radius_join import radius_join
 from placeweave.operators.skew import lookup_join
 from placeweave.operators.spreading import spread_labels
 from placeweave.sources.scratch import pin
 from placeweave.spatial.tiles import count_by_source, rows_of_both, sum_by_source
 
 CITY_LINK_M = 100.0
-DISTRICTS_PER_DEGREE = 4
 
 
 def count_by_region(regions: DataFrame, places: DataFrame, pois: DataFrame) -> DataFrame:
@@ -81,25 +79,13 @@ def fill_cities(places: DataFrame, link_m: float = CITY_LINK_M) -> DataFrame:
     """Give released places without a city that of the nearest ones along chains of places.
 
     ``hops`` counts the links of at most ``link_m`` to a place with a city; among equally near
-    cities the smallest wins. Places on one spot are treated as one, and links are stored only
-    between spots that the first hop does not reach.
+    cities the smallest wins. The many places with a city take part only in the first hop.
     """
     places = places.select("id", *POINT, non_empty(strip("city")).alias("city"))
     known, unknown = places.where("city IS NOT NULL"), places.where("city IS NULL").drop("city")
-    spots = unknown.where(has_position()).groupBy(*POINT).agg(F.min("id").alias("node"))
+    spots = unknown.where(has_position()).select(*POINT).distinct()
     sources = known.groupBy(*POINT).agg(F.min("city").alias("label"))
-    first_hop = least_nearby(spots, sources, link_m, "label")
-    spots = pin(spots.join(first_hop.drop(*POINT), "node", "left"))
-    links = radius_join(
-        spots.where("label IS NULL").selectExpr("node AS target", *POINT),
-        spots.selectExpr("node AS source", *POINT),
-        link_m,
-    ).where("source != target")
-    district = F.xxhash64(*(F.rint(F.col(axis) * DISTRICTS_PER_DEGREE) for axis in POINT))
-    seeds = spots.where("label IS NOT NULL").withColumn("hops", F.lit(1))
-    reached = spread_labels(links.withColumn("district", district), seeds)
-
-    filled = lookup_join(unknown, spots.drop("label").join(reached, "node"), POINT)
-    return known.select("id", "city", F.lit(0).alias("hops")).union(
-        filled.select("id", "label", "hops")
-    )
+    first_hop = least_nearby(spots, sources, link_m, "label").withColumn("hops", F.lit(1))
+    reached = spread_labels(spots.join(first_hop, POINT, "left"), link_m)
+    filled = lookup_join(unknown, reached, POINT).select("id", "label", "hops")
+    return known.select("id", "city", F.lit(0).alias("hops")).union(filled)

@@ -46,7 +46,8 @@ def density_clusters(
 
 
 def _with_cluster_id(cores: DataFrame, radius_m: float) -> DataFrame:
-    components = connected_components(link_nearby(cores.select("spot", *POINT), "spot", radius_m))
+    spots = cores.select("spot", *POINT)
+    components = connected_components(link_nearby(spots, spots, radius_m, "spot"))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup_join(components, smallest, ["component"]).drop("component")
     return with_component(cores, named, "spot").withColumnRenamed("component", "cluster_id")

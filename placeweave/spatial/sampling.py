@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.box import WORLD, Box
 from placeweave.functions.geo import TILE, midpoint, on_map, tile_of_point
-from placeweave.operators.ranking import first_rows, number_rows
+from placeweave.operators.ranking import number_rows, smallest_rows
 
 
 def limit_per_theme(features: DataFrame, limit: int = 10_000, box: Box = WORLD) -> DataFrame:
     """The features inside the box with the smallest ids, at most ``limit`` of each theme."""
     points = features.where(box.contains_midpoint()).withColumns(midpoint())
     candidates = points.select(F.col("id").alias("gers_id"), "theme", "lat", "lon")
-    return first_rows(candidates, ["theme"], ["gers_id"], limit).drop("rank_no")
+    return smallest_rows(candidates, ["theme"], ["gers_id"], limit)
 
 
 def sample_each_tile(places: DataFrame, one_in: int = 10) -> DataFrame:

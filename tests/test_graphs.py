@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from placeweave.operators import components
 from placeweave.operators.greedy_matching import greedy_matching
-from placeweave.operators.spreading import spread_labels
 from tests.helpers import assert_same_rows, greedy, groups_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("several_tasks")
@@ -39,13 +38,3 @@ def test_greedy_matching_equals_a_sequential_pass(frame, pairs_per_task):
     rows = frame(pairs, "a int, b int, price int")
     found = greedy_matching(rows, "a", "b", F.col("price"), pairs_per_task=pairs_per_task)
     assert_same_rows(found, greedy(sorted(pairs, key=lambda pair: (pair[2], pair))))
-
-
-def test_labels_spread_to_the_end_of_a_chain_and_ties_take_the_smaller(frame):
-    links = [*pairwise(range(301)), (900, 901)]
-    edges = [(a, b, b // 100) for one, other in links for a, b in ((one, other), (other, one))]
-    found = spread_labels(
-        frame(edges, "source long, target long, district long"),
-        frame([(0, 0, "é"), (300, 0, "z")], "node long, hops int, label string"),
-    )
-    assert_same_rows(found, [(n, *min((n, "é"), (300 - n, "z"))) for n in range(301)])

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import radius_matches
-from placeweave.operators import skew
+from placeweave.operators import ranking, skew
 from placeweave.operators.box_join import box_join
-from placeweave.operators.radius_join import in_vicinity, radius_join
+from placeweave.operators.radius_join import in_extent, in_vicinity, radius_join
 from placeweave.operators.ranking import first_rows, number_rows
 from tests.helpers import assert_same_rows, haversine, plan_of, rows_of
 from tests.points import scatter
@@ -46,6 +46,16 @@ def test_vicinity_keeps_every_row_in_reach(frame):
     assert needed and needed <= kept and len(kept) < len(rows) / 2
 
 
+@pytest.mark.parametrize("point", [(37.5, 237.6), (-17.0, 180.0), (90.0001, 5.0), (None, 0.0)])
+def test_extent_keeps_every_row_in_reach_and_filters_the_scan(frame, point):
+    rows = scatter(400, 3)
+    inside = in_extent(frame(rows, LEFT), frame([(0, *point)], RIGHT), 100)
+    kept = {row.a for row in inside.collect()}
+    assert {a for a, *one in rows if haversine(*one, *point) <= 100} <= kept
+    assert kept <= {a for a, *one in rows if haversine(*one, *point) <= 200}
+    assert not kept or "GreaterThanOrEqual(lat," in plan_of(inside)
+
+
 def test_copies_on_both_sides_are_merged_before_they_are_paired(spark):
     copies = spark.range(300_000).selectExpr("id AS row_no", "37d AS lat", "-122d AS lon")
     places, pois = copies.withColumn("gers_id", F.lit("A")), copies.withColumn("osm_id", F.lit(1))
@@ -107,3 +117,12 @@ def test_first_rows_of_each_group(spark, count):
     rows = spark.range(3_000).selectExpr("id", "id % 2 AS key")
     expected = [(number, number % 2, number // 2 + 1) for number in range(2 * count)]
     assert_same_rows(first_rows(rows, ["key"], ["id"], count), expected)
+
+
+def test_smallest_rows_of_large_small_and_repetitive_groups(frame, monkeypatch):
+    monkeypatch.setattr(ranking, "MAP_SIDE_LIMIT", 10)
+    monkeypatch.setattr(ranking, "is_small", lambda _: False)
+    groups = {None: range(900), 1: range(40), 2: range(5), 3: [0] * 20 + [1] * 200}
+    rows = [(key, value) for key, values in groups.items() for value in reversed(values)]
+    found = ranking.smallest_rows(frame(rows, "key int, value int"), ["key"], ["value"], 35)
+    assert_same_rows(found, [(key, one) for key, values in groups.items() for one in values[:35]])

@@ -14,6 +14,7 @@ from placeweave.operators.diameter import diameters
 from placeweave.operators.least_distance import with_least_distance
 from placeweave.operators.nearest import nearest
 from placeweave.operators.neighbours import least_nearby, link_nearby, sum_nearby
+from placeweave.operators.spreading import spread_labels
 from tests.helpers import METRE, assert_same_rows, groups_of, haversine, rows_of
 from tests.points import scatter
 
@@ -61,8 +62,17 @@ def test_links_connect_what_all_pairs_of_a_group_connect(frame, small_regions):
         for one, other in combinations(points, 2)
         if one[3] == other[3] and haversine(*one[1:3], *other[1:3]) <= 60
     )
-    links = link_nearby(frame(points, f"{POINTS}, name string"), "a", 60, on="name")
-    assert groups_of(rows_of(links)) == groups_of(pairs)
+    named = frame(points, f"{POINTS}, name string")
+    assert groups_of(rows_of(link_nearby(named, named, 60, "a", on="name"))) == groups_of(pairs)
+
+
+def test_labels_spread_to_the_end_of_a_chain_and_ties_take_the_smaller(frame, small_regions):
+    sources = {0: (0, "é"), 60: (0, "z")}
+    chain = [(step * 90 * METRE, 180.0, *sources.get(step, (None, None))) for step in range(61)]
+    island = [(50.0, lon, None, None) for lon in (0.0, METRE)]
+    spots = frame(chain + island, "lat double, lon double, hops int, label string")
+    expected = [(*spot[:2], *min((step, "é"), (60 - step, "z"))) for step, spot in enumerate(chain)]
+    assert_same_rows(spread_labels(spots, 100), expected + island)
 
 
 def test_a_crowd_costs_no_more_than_its_points(spark):
@@ -72,7 +82,7 @@ def test_a_crowd_costs_no_more_than_its_points(spark):
     )
     counted = sum_nearby(crowd, crowd.selectExpr("lat", "lon", "1L AS rows"), 50, "rows")
     assert rows_of(counted.groupBy("rows").count()) == [(size, size)]
-    assert link_nearby(crowd, "id", 50).count() < 30 * size
+    assert link_nearby(crowd, crowd, 50, "id").count() < 30 * size
 
 
 def test_least_distance_between_keys_with_few_or_many_rows(frame):
