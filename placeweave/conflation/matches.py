@@ -36,16 +36,18 @@ def radius_matches(
     *,
     key: str = "gers_id",
     poi_key: Sequence[str] = BY_NUMBER,
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per place and POI that have rows within ``radius_m`` of each other.
+    """One row per place and POI that have rows within ``radius_m`` and equal in ``on``.
 
     ``row_no`` is the POI's first matching row, whose attributes count for the match, and
     ``distance_m`` the least distance. Only ids and positions pass through the spatial join.
     """
     near = radius_join(
-        identified(places, key).select(key, "lat", "lon"),
-        identified(pois, *poi_key).select(*poi_key, "row_no", "lat", "lon"),
+        identified(places, key).select(key, "lat", "lon", *on),
+        identified(pois, *poi_key).select(*poi_key, "row_no", "lat", "lon", *on),
         radius_m,
+        on=on,
         collapse=first_of_copies,
     )
     return near.groupBy(key, *poi_key).agg(

@@ -20,6 +20,8 @@ from placeweave.conflation.matches import (
     with_poi_columns,
 )
 from placeweave.conflation.standardize import standardize_places, standardize_pois
+from placeweave.functions.geo import POINT
+from placeweave.operators.radius_join import radius_join
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
@@ -54,8 +56,33 @@ def match_sites(
     return SiteMatches(places, matches)
 
 
+def match_sites_widely(
+    places: DataFrame, pois: DataFrame, radius_m: float, *poi_columns: str
+) -> SiteMatches:
+    """Like :func:`match_sites`, for a radius at which pairs outnumber the rows by far.
+
+    A site with one position meets a POI with one row only once. Such pairs, which are nearly all,
+    need no shuffle to be told apart, so a report counts them in the task that finds them.
+    """
+    places, pois = with_sites(standardize_places(places)), standardize_pois(pois)
+    spots = pin(identified(places, "site").select("site", "is_scattered", *POINT).distinct())
+    pois = identified(pois, "osm_id").select("osm_id", "row_no", *POINT, *poi_columns)
+    repeated = pin(pois.groupBy("osm_id").count().where("count > 1"))
+    pois = pin(lookup_join(pois, repeated, ["osm_id"]))
+    single = radius_join(spots.where("NOT is_scattered"), pois.where("count IS NULL"), radius_m)
+
+    # Scattered sites meet all POIs here, and the other sites only the repeated POIs.
+    meets = F.explode(F.expr("IF(count IS NULL, array(true), array(true, false))"))
+    others = radius_matches(
+        spots, pois.withColumn("is_scattered", meets), radius_m, key="site", on=["is_scattered"]
+    )
+    if poi_columns:
+        others = with_poi_columns(others, pois, *poi_columns)
+    return SiteMatches(places, single.select(*others.columns).union(others))
+
+
 def with_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> DataFrame:
-    """Add ``site``: the position, if all rows of a ``key`` agree on it, or else the key itself."""
+    """Add ``site``: the position, or the ``key`` itself if that ``is_scattered`` over several."""
     places = places.withColumn("site", F.concat_ws(",", "lat", "lon"))
     position = F.xxhash64("site")
     scattered = pin(
@@ -67,4 +94,6 @@ def with_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> DataFram
     site = F.when(F.col("is_scattered"), F.to_json(F.array(*key))).when(
         F.isnotnull(key[0]), F.col("site")
     )
-    return lookup_join(places, scattered, key).withColumn("site", site).drop("is_scattered")
+    return lookup_join(places, scattered, key).withColumns(
+        {"site": site, "is_scattered": F.isnotnull("is_scattered")}
+    )

@@ -14,6 +14,8 @@ TILE = ["tile_lat", "tile_lon"]
 CORNERS = ["xmin", "xmax", "ymin", "ymax"]
 
 _GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+_BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_MAX_GEOHASH_LENGTH = 12
 
 
 def is_finite(value: Column | str) -> Column:
@@ -65,19 +67,17 @@ def tile_of_point() -> dict[str, Column]:
 
 def geohash(length: int) -> Column:
     """The base-32 geohash of ``lat``, ``lon``; null for a point that is not on the map."""
-    lon_bits, lat_bits = (5 * length + 1) // 2, 5 * length // 2
-    leading = (_bisect(F.col("lon"), 360.0, lon_bits), lon_bits)
-    trailing = (_bisect(F.col("lat"), 180.0, lat_bits), lat_bits)
-    alphabet = F.lit(_alphabet_by_axis_bits())
-    characters = []
-    # A character takes three bits of one axis and two of the other; the axes take turns.
-    for _ in range(length):
-        (first, first_left), (second, second_left) = leading, trailing
-        three = F.shiftright(first, first_left - 3).bitwiseAND(7)
-        two = F.shiftright(second, second_left - 2).bitwiseAND(3)
-        characters.append(F.substring(alphabet, (three * 4 + two + 1).cast("int"), 1))
-        leading, trailing = (second, second_left - 2), (first, first_left - 3)
-    return F.when(on_map(), F.concat(*characters))
+    if not 1 <= length <= _MAX_GEOHASH_LENGTH:
+        raise ValueError(f"a geohash has 1 to {_MAX_GEOHASH_LENGTH} characters, not {length}")
+    bits = 5 * _MAX_GEOHASH_LENGTH // 2
+    # Reading binary digits in base 4 leaves room between them for those of the other axis.
+    lon, lat = (
+        F.conv(F.bin(_bisect(F.col(axis), span, bits)), 4, 10).cast("bigint")
+        for axis, span in (("lon", 360.0), ("lat", 180.0))
+    )
+    digits = F.lpad(F.conv((lon * 2 + lat).cast("string"), 10, 32), _MAX_GEOHASH_LENGTH, "0")
+    letters = F.translate(F.substring(digits, 1, length), _BASE_32_DIGITS, _GEOHASH_ALPHABET)
+    return F.when(on_map(), letters)
 
 
 def _bisect(angle: Column, span: float, bits: int) -> Column:
@@ -87,9 +87,3 @@ def _bisect(angle: Column, span: float, bits: int) -> Column:
     # The quotient can land on a dividing line from just below it; the product is exact.
     exact = guess - (guess * width > angle).cast("long")
     return F.least(exact, F.lit(2 ** (bits - 1) - 1)) + 2 ** (bits - 1)
-
-
-def _alphabet_by_axis_bits() -> str:
-    """The geohash alphabet indexed by ``abc de`` rather than by the interleaved ``adbec``."""
-    patterns = (f"{index:05b}" for index in range(32))
-    return "".join(_GEOHASH_ALPHABET[int(a + d + b + e + c, 2)] for a, b, c, d, e in patterns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 
 # A contracted graph with this few edges is finished by one task.
 LAST_PASS_EDGES = 250_000
+EDGES_AT_ONCE = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,25 +30,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
     """
     passes = []
-    edges = _by_neighbourhood(edges.toDF("node", "root"))
+    # The first pass takes the edges where they lie, since neighbours are usually found together.
+    edges = edges.toDF("node", "root").where("node != root")
     while True:
-        roots = pin(edges.mapInPandas(_contraction(len(passes)), edges.schema))
-        labels = roots.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(labels)
-        ties = roots.join(labels, "node").where("root != component")
-        edges, remaining = pin_and_count(ties.selectExpr("component AS node", "root").distinct())
+        # A node has one root per contraction that saw it, however many edges it has.
+        seen = _contract(edges, len(passes)).groupBy("node")
+        roots = pin(seen.agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        passes.append(roots.selectExpr("node", "roots[0] AS component"))
+        ties = roots.selectExpr("roots[0] AS node", "explode(roots) AS root").where("node != root")
+        edges, remaining = pin_and_count(ties.distinct())
         if remaining <= LAST_PASS_EDGES:
             break
         edges = _by_neighbourhood(edges)
     if remaining:
-        last = edges.coalesce(1).mapInPandas(_contraction(len(passes)), edges.schema)
-        passes.append(last.toDF("node", "component"))
+        passes.append(pin(_contract(edges.coalesce(1), len(passes)).toDF("node", "component")))
 
     result = passes.pop()
     while passes:
         merged = lookup_join(passes.pop(), result.toDF("component", "merged"), ["component"])
-        result = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return pin(result)
+        result = pin(merged.select("node", F.coalesce("merged", "component").alias("component")))
+    return result
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -62,20 +64,35 @@ def _by_neighbourhood(edges: DataFrame) -> DataFrame:
     return edges.where("node != root").select(F.inline(both_ways)).hint("rebalance", "node")
 
 
-def _contraction(pass_no: int):
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(batches)
-        if not held:
-            return
-        edges = pd.concat(held)
-        ends, nodes = pd.factorize(np.concatenate([edges["node"], edges["root"]]))
-        priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(pass_no))
-        order = np.argsort(priority)
-        one, other = np.argsort(order)[ends].reshape(2, -1)
-        roots = order[_smallest_reachable(one, other, len(nodes))]
-        yield pd.DataFrame({"node": nodes[order], "root": nodes[roots]})
-
-    return contract
+def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Give each ``node`` the ``root`` of its component among the edges that lie with it."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _in_portions(batches):
+            ends = pa.chunked_array(held["node"].chunks + held["root"].chunks).combine_chunks()
+            encoded = ends.dictionary_encode()
+            nodes, numbers = encoded.dictionary, encoded.indices.to_numpy()
+            priority = np.empty(len(nodes), dtype=np.int64)
+            priority[numbers] = np.append(held["node_priority"], held["root_priority"])
+            order = np.argsort(priority)
+            one, other = np.argsort(order)[numbers].reshape(2, -1)
+            roots = order[_smallest_reachable(one, other, len(nodes))]
+            yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(roots)})
+
+    priorities = {f"{end}_priority": F.xxhash64(end, F.lit(pass_no)) for end in edges.columns}
+    return edges.withColumns(priorities).mapInArrow(contract, edges.schema.toNullable())
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= EDGES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
 
 
 def _smallest_reachable(one: np.ndarray, other: np.ndarray, node_count: int) -> np.ndarray:

@@ -18,9 +18,8 @@ from placeweave.functions.geo import EARTH_RADIUS_M, has_position
 
 AXES = ["_x", "_y", "_z"]
 
-# A cube's number packs its three grid positions into 21 bits each, which sets the smallest side.
-AXIS_WEIGHTS = (2**42, 2**21, 1)
-MIN_SIDE_M = 8.0
+# A cube's number packs its three grid positions into 21 bits each: enough for sides of 8 m.
+_AXIS_WEIGHTS = {"_x": 2**42, "_y": 2**21, "_z": 1}
 
 
 def with_axes(points: DataFrame) -> DataFrame:
@@ -35,14 +34,23 @@ def with_axes(points: DataFrame) -> DataFrame:
 
 def cube_of(side_m: float) -> Column:
     """The number of the cube that holds the row's point."""
-    return F.expr(" + ".join(_grid_positions(side_m)))
+    return F.expr(" + ".join(_grid_position(axis, side_m) for axis in AXES))
 
 
-def cubes_around(side_m: float, reach_m: float) -> Column:
-    """The one to eight cubes within ``reach_m``, at most half a side, of the row's point."""
-    ends = zip(_grid_positions(side_m, -reach_m), _grid_positions(side_m, reach_m))
-    corners = ", ".join(" + ".join(corner) for corner in product(*ends))
-    return F.expr(f"array_distinct(array({corners}))")
+def in_cubes_around(points: DataFrame, side_m: float, reach_m: float) -> DataFrame:
+    """Copy each point to the one to eight ``_cube`` within ``reach_m``, at most half a side."""
+    ends = {}
+    for axis in AXES:
+        # Other points lie on the ground too, which barely extends along an axis that points up.
+        level = f"sqrt(abs(1 - {axis} * {axis} * {EARTH_RADIUS_M**-2}d))"
+        along = f"least({level} + {reach_m / EARTH_RADIUS_M}d, 1) * {reach_m}d"
+        ends[f"{axis}_low"] = _grid_position(axis, side_m, f"- {along}")
+        ends[f"{axis}_high"] = _grid_position(axis, side_m, f"+ {along}")
+    corners = product(*((f"{axis}_low", f"{axis}_high") for axis in AXES))
+    cubes = f"array_distinct(array({', '.join(map(' + '.join, corners))}))"
+    # As columns of their own, the ends are computed once; inside the generator, once per corner.
+    with_ends = points.selectExpr("*", *(f"{value} AS {name}" for name, value in ends.items()))
+    return with_ends.selectExpr("*", f"explode_outer({cubes}) AS _cube").drop(*ends)
 
 
 def chord_m(distance_m: float) -> float:
@@ -59,10 +67,5 @@ def extent_m() -> Column:
     return F.expr(f"asin(least(hypot(hypot({x}, {y}), {z}) / {diameter}, 1)) * {diameter}")
 
 
-def _grid_positions(side_m: float, shift_m: float = 0.0) -> list[str]:
-    if side_m < MIN_SIDE_M:
-        raise ValueError(f"a cube's side must be at least {MIN_SIDE_M} m, not {side_m}")
-    return [
-        f"floor(({axis} + {shift_m}d) / {side_m}d) * {weight}"
-        for axis, weight in zip(AXES, AXIS_WEIGHTS)
-    ]
+def _grid_position(axis: str, side_m: float, shift: str = "") -> str:
+    return f"floor(({axis} {shift}) / {side_m}d) * {_AXIS_WEIGHTS[axis]}"

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import EARTH_RADIUS_M, haversine_m
-from placeweave.operators.cubes import AXES, MIN_SIDE_M, chord_m, cube_of, cubes_around, with_axes
+from placeweave.operators.cubes import AXES, chord_m, cube_of, in_cubes_around, with_axes
 from placeweave.operators.skew import balanced_join
 
-# Larger cubes copy fewer rows to their neighbours, but test more pairs.
-SIDE_IN_RADII = 6
+# Larger cubes copy fewer rows to their neighbours, but test more pairs. Up to the size of a few
+# street blocks, they hold so few rows that only the copies matter.
+SIDE_IN_RADII = 3
+SPARSE_SIDE_M = 400.0
 # The grid reaches this much further than asked, so that only the haversine decides a close call.
 SLACK_M = 0.5
 
@@ -35,12 +37,11 @@ def radius_join(
     reach_m, side_m = _grid(radius_m)
     left = with_axes(left).withColumn("_cube", cube_of(side_m))
     near_axes = [f"_near{axis}" for axis in AXES]
-    right = (
-        with_axes(right)
-        .withColumn("_cube", F.explode(cubes_around(side_m, reach_m)))
-        .withColumnsRenamed({"lat": "near_lat", "lon": "near_lon", **dict(zip(AXES, near_axes))})
+    right = in_cubes_around(with_axes(right), side_m, reach_m).withColumnsRenamed(
+        {"lat": "near_lat", "lon": "near_lon", **dict(zip(AXES, near_axes))}
     )
-    chord = F.sqrt(F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in zip(AXES, near_axes))))
+    squares = (f"({a} - {b}) * ({a} - {b})" for a, b in zip(AXES, near_axes))
+    chord = F.sqrt(F.expr(" + ".join(squares)))
     distance = haversine_m("lat", "lon", "near_lat", "near_lon")
     surely_inside = chord <= chord_m(radius_m) - SLACK_M
     return (
@@ -58,7 +59,7 @@ def in_vicinity(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFram
     Spark's broadcast threshold, the table is filtered as it is scanned and never shuffled.
     """
     reach_m, side_m = _grid(radius_m)
-    cubes = with_axes(points).select(F.explode(cubes_around(side_m, reach_m)).alias("_cube"))
+    cubes = in_cubes_around(with_axes(points), side_m, reach_m).select("_cube")
     located = with_axes(rows).withColumn("_cube", cube_of(side_m))
     return located.join(cubes, "_cube", "left_semi").select(*rows.columns)
 
@@ -83,4 +84,4 @@ def in_extent(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
 
 def _grid(radius_m: float) -> tuple[float, float]:
     reach_m = chord_m(radius_m) + SLACK_M
-    return reach_m, max(SIDE_IN_RADII * reach_m, MIN_SIDE_M)
+    return reach_m, max(SIDE_IN_RADII * reach_m, SPARSE_SIDE_M)

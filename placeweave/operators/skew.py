@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -145,8 +146,8 @@ def _key_loads(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFra
 def _hottest(loads: DataFrame, blocks: str, *slices: str) -> DataFrame | None:
     hot = loads.where(f"{blocks} > 1").orderBy(F.expr(blocks).desc())
     top = hot.limit(MAX_HOT_KEYS).selectExpr("_key", *slices)
-    found = top.collect()
-    return F.broadcast(loads.sparkSession.createDataFrame(found, top.schema)) if found else None
+    found = pa.Table.from_pylist([row.asDict() for row in top.collect()])
+    return F.broadcast(loads.sparkSession.createDataFrame(found)) if len(found) else None
 
 
 def _in_slices(
@@ -159,14 +160,12 @@ def _in_slices(
 ) -> DataFrame:
     """Put each hot row in one ``own`` slice and copy it to every ``other`` slice."""
     content = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
-    keyed = _with_key(side, keys)
-    calm = keyed.join(hot, "_key", "left_anti").withColumns({own: F.lit(0), other: F.lit(0)})
-    crowded = keyed.join(hot, "_key")
+    rows = _with_key(side, keys).join(hot, "_key", "left").drop("_key")
     if collapse is not None:
-        crowded = collapse(crowded)
-    sliced = crowded.withColumn(own, F.pmod(F.xxhash64(*content), F.col(own)))
-    copied = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-    return calm.unionByName(copied).drop("_key")
+        rows = rows.where(F.isnull(own)).unionByName(collapse(rows.where(F.isnotnull(own))))
+    own_slices, other_slices = (F.coalesce(name, F.lit(1)) for name in (own, other))
+    sliced = rows.withColumn(own, F.pmod(F.xxhash64(*content), own_slices))
+    return sliced.withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
 
 
 def _with_key(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import (
@@ -13,7 +13,7 @@ from placeweave.conflation.matches import (
     first_of_copies,
     identified,
 )
-from placeweave.conflation.sites import match_sites
+from placeweave.conflation.sites import match_sites, match_sites_widely
 from placeweave.functions.text import non_empty, or_empty, strip
 from placeweave.operators.radius_join import radius_join
 from placeweave.operators.ranking import first_rows, most_frequent
@@ -28,10 +28,10 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def coverage(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row: the share of place rows with a match, matches per row, and the POIs used."""
     sites = match_sites(places, pois, radius_m)
-    # Both ends of the matches are counted in one pass, so the spatial join runs once.
-    ends = sites.matches.groupingSets([["site"], ["osm_id"]], "site", "osm_id").count()
     counts = (
-        ends.unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
+        _by_either_end(sites.matches)
+        .count()
+        .unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
         .groupBy("site", "osm_id")
         .agg(F.sum("count").alias("matches"), F.sum("weight").alias("weight"))
     )
@@ -96,38 +96,32 @@ def coverage_by_city_and_category(
 def radius_sweep(
     places: DataFrame, pois: DataFrame, radii_m: Sequence[int] = CANDIDATE_RADII_M
 ) -> DataFrame:
-    """Pairs, matched and ambiguous places and matched POIs per radius, from one spatial join."""
-    sites = match_sites(places, pois, max(radii_m))
-    radii = F.explode(F.lit(sorted(set(radii_m)))).alias("radius_m")
-
-    def matches_per_radius(key: str) -> DataFrame:
-        counts = (
-            F.struct(
-                F.lit(radius).alias("radius_m"),
-                F.count_if(F.col("distance_m") <= radius).alias("matches"),
-            )
-            for radius in set(radii_m)
-        )
-        counted = sites.matches.groupBy(key).agg(F.array(*counts).alias("counts"))
-        return counted.select(key, F.inline("counts"))
-
-    of_places = (
-        matches_per_radius("site")
-        .join(sites.id_weights(), "site")
-        .selectExpr(
-            "radius_m",
-            "matches * weight AS pair_count",
-            "IF(matches >= 1, weight, 0) AS matched_places",
-            "IF(matches >= 2, weight, 0) AS ambiguous_places",
-        )
+    """Pairs, matched and ambiguous places and matched POIs per radius, from the widest join."""
+    radii = sorted(set(radii_m))
+    sites = match_sites_widely(places, pois, radii[-1])
+    per_radius = (
+        F.expr(f"struct({radius} AS radius_m, sum(`in {radius}`) AS matches)") for radius in radii
     )
-    of_pois = matches_per_radius("osm_id").selectExpr(
-        "radius_m", "least(matches, 1) AS matched_pois"
+    ends = (
+        _by_either_end(sites.matches)
+        .agg(*(F.expr(f"count_if(distance_m <= {radius}) AS `in {radius}`") for radius in radii))
+        .unionByName(sites.ids().selectExpr("site", "1 AS weight"), allowMissingColumns=True)
+        .groupBy("site", "osm_id")
+        .agg(F.sum("weight").alias("weight"), F.array(*per_radius).alias("counts"))
+        .select("weight", F.inline("counts"))
     )
-    parts = of_places.unionByName(of_pois, allowMissingColumns=True).unionByName(
-        places.sparkSession.range(1).select(radii), allowMissingColumns=True
+    unmatched = places.sparkSession.range(1).select(F.lit(0), F.explode(F.lit(radii)), F.lit(0))
+    matches, weight = F.col("matches"), F.col("weight")
+    return (
+        ends.union(unmatched)
+        .groupBy("radius_m")
+        .agg(
+            _total(matches * weight).alias("pair_count"),
+            _total(F.when(matches >= 1, weight)).alias("matched_places"),
+            _total(F.when(matches >= 2, weight)).alias("ambiguous_places"),
+            F.count_if((matches >= 1) & weight.isNull()).alias("matched_pois"),
+        )
     )
-    return parts.groupBy("radius_m").agg(*(_total(name).alias(name) for name in parts.columns[1:]))
 
 
 def unmatched_pois(
@@ -152,7 +146,7 @@ def neighbourhood_profile(
     places: DataFrame, pois: DataFrame, radius_m: float = NEIGHBOURHOOD_RADIUS_M
 ) -> DataFrame:
     """Per place, how many POIs surround it, how many welcome dogs, and of which kinds they are."""
-    sites = match_sites(places, pois, radius_m, "amenity", "dog_friendly")
+    sites = match_sites_widely(places, pois, radius_m, "amenity", "dog_friendly")
     profiles = (
         sites.matches.groupBy("site", non_empty("amenity").alias("amenity"))
         .agg(F.count("*").alias("pois"), F.count_if("dog_friendly").alias("dog_friendly"))
@@ -167,6 +161,11 @@ def neighbourhood_profile(
     return lookup_join(sites.ids(), profiles, ["site"]).drop("site").fillna(0)
 
 
+def _by_either_end(matches: DataFrame) -> GroupedData:
+    """Group by site and, apart from that, by POI. Doing both at once runs the join only once."""
+    return matches.groupingSets([["site"], ["osm_id"]], "site", "osm_id")
+
+
 def _summarize(counts: DataFrame) -> DataFrame:
     """Summarise rows that give either the ``matches`` of ``weight`` places or a used ``osm_id``.
 

@@ -116,7 +116,7 @@ def test_jaro_winkler_equals_plain_python_and_stays_under_its_ceiling(frame):
     draw = random.Random(2)
 
     def name() -> str:
-        return "".join(draw.choices("aab z1é🐾", k=draw.choice([1, 2, 3, 5, 9, 40, 300])))
+        return "".join(draw.choices("aab z1é🐾", k=draw.choice([1, 2, 3, 5, 9, 40, 64, 65, 300])))
 
     pairs = frame([(name(), name()) for _ in range(2_000)], "a string, b string")
     outlined = pairs.withColumns({f"of_{side}": similarity.outline(side) for side in "ab"})

@@ -22,7 +22,8 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(frame, monkeypatch):
     hub = ((5_000, spoke) for spoke in range(4_000, 5_000))
     small = ((draw.randrange(6_000, 7_000), draw.randrange(6_000, 7_000)) for _ in range(400))
     edges = [*chain, *hub, *small, (9_000, 9_000)]
-    labels = rows_of(components.connected_components(frame(edges, "one long, other long")))
+    scattered = frame(edges, "one long, other long").repartition(4)
+    labels = rows_of(components.connected_components(scattered))
     assert groups_of(labels) == groups_of(edges)
     assert len(dict(labels)) == len(labels)
     assert len({label for _, label in labels}) == len(groups_of(edges))
