@@ -27,7 +27,7 @@ from placeweave.sources.scratch import pin
 
 
 class SiteMatches(NamedTuple):
-    """Standardised place rows with their ``site``, and the radius matches of each site."""
+    """Place rows with their ``site``, and the radius matches of each site."""
 
     places: DataFrame
     matches: DataFrame
@@ -83,17 +83,15 @@ def match_sites_widely(
 
 def with_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> DataFrame:
     """Add ``site``: the position, or the ``key`` itself if that ``is_scattered`` over several."""
-    places = places.withColumn("site", F.concat_ws(",", "lat", "lon"))
-    position = F.xxhash64("site")
+    position = F.xxhash64(F.isnull("lat"), *POINT)
     scattered = pin(
         identified(places, *key)
         .groupBy(*key)
         .agg((F.min(position) != F.max(position)).alias("is_scattered"))
         .where("is_scattered")
     )
-    site = F.when(F.col("is_scattered"), F.to_json(F.array(*key))).when(
-        F.isnotnull(key[0]), F.col("site")
-    )
-    return lookup_join(places, scattered, key).withColumns(
-        {"site": site, "is_scattered": F.isnotnull("is_scattered")}
-    )
+    # The hash takes the two signs of zero for one, so the text must as well.
+    spot = F.concat_ws(",", *(F.expr(f"IF({axis} = 0, 0, {axis})") for axis in POINT))
+    site = F.when(F.col("is_scattered"), F.to_json(F.array(*key))).when(F.isnotnull(key[0]), spot)
+    marked = lookup_join(places.select("gers_id", *POINT, "city", "category"), scattered, key)
+    return pin(marked.withColumns({"site": site, "is_scattered": F.isnotnull("is_scattered")}))

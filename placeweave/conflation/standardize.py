@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from placeweave.functions.text import is_true_word, normalize_id, or_empty
 from placeweave.schemas import require_columns, with_optional_columns
 from placeweave.sources.scratch import pin
 
+_TAGS = "map<string,string>"
+
 OPTIONAL_PLACE_COLUMNS = dict.fromkeys(["name", "category", "city", "theme"], "string")
 OPTIONAL_POI_COLUMNS = {
     "amenity": "string",
     "dog_friendly": "string",
-    "osm_tags": "map<string,string>",
+    "osm_tags": _TAGS,
 }
 
 
@@ -33,7 +36,7 @@ def standardize_places(places: DataFrame) -> DataFrame:
 
 
 def standardize_pois(pois: DataFrame) -> DataFrame:
-    """Make the coordinates doubles and ``dog_friendly`` a boolean that is never null.
+    """Make the coordinates doubles, ``osm_tags`` a map, and ``dog_friendly`` true or false.
 
     ``row_no`` identifies a row and decides which of an element's rows comes first. An input
     without it is numbered in the order in which Spark reads it.
@@ -41,11 +44,13 @@ def standardize_pois(pois: DataFrame) -> DataFrame:
     require_columns(pois, ["osm_id", "lat", "lon"], "the POI input")
     if "row_no" not in pois.columns:
         pois = pin(pois.withColumn("row_no", F.monotonically_increasing_id()))
-    return with_optional_columns(pois, OPTIONAL_POI_COLUMNS).withColumns(
+    pois = with_optional_columns(pois, OPTIONAL_POI_COLUMNS)
+    return pois.withColumns(
         {
             "osm_id": F.col("osm_id").cast("bigint"),
             "amenity": _text("amenity"),
             "dog_friendly": is_true_word(_text("dog_friendly")),
+            "osm_tags": _tags(pois),
             **_coordinates(),
         }
     )
@@ -55,5 +60,14 @@ def _text(column: str) -> Column:
     return F.col(column).cast("string")
 
 
+def _tags(pois: DataFrame) -> Column:
+    """Tags may also come as JSON text, or as the struct that pandas stores a column of dicts as."""
+    tags, kind = F.col("osm_tags"), pois.schema["osm_tags"].dataType
+    if isinstance(kind, MapType):
+        return tags.cast(_TAGS)
+    text = F.to_json(tags) if isinstance(kind, StructType) else tags.cast("string")
+    return F.from_json(text, _TAGS)
+
+
 def _coordinates() -> dict[str, Column]:
     return {axis: F.col(axis).try_cast("double") for axis in ("lat", "lon")}

@@ -8,7 +8,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placeweave.functions.geo import midpoint
+from placeweave.functions.geo import POINT, midpoint
 from placeweave.functions.text import WHITE_SPACE
 
 EDGES = ["south", "west", "north", "east"]
@@ -40,7 +40,7 @@ class Box:
 
     def contains_point(self) -> Column:
         """Whether the row's ``lat``, ``lon`` lies in the box."""
-        return self._contains(F.col("lat"), F.col("lon"))
+        return self._contains(*(F.col(axis).try_cast("double") for axis in POINT))
 
     def contains_midpoint(self) -> Column:
         """Whether the midpoint of the row's ``bbox`` lies in the box.

@@ -48,7 +48,7 @@ def classify_matches(
     examples = pin(
         pairs.join(place_traits, "gers_id", "left")
         .join(poi_traits, "osm_id", "left")
-        .repartition(shuffle_width(labels.sparkSession), *PAIR)
+        .repartition(shuffle_width(places, pois), *PAIR)
         .withColumns({**evidence, "held_out": binary.is_held_out()})
         .drop("place", "poi")
     )

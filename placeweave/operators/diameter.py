@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.geo import POINT, has_position, haversine_m
 from placeweave.operators.cubes import AXES, extent_m, with_axes
 from placeweave.operators.ranking import first_rows
-from placeweave.operators.skew import lookup_join
+from placeweave.operators.skew import lookup_join, semi_join
 from placeweave.sources.scratch import pin, pin_and_count
 
 # Up to this many positions, a group is measured inside one row.
@@ -38,7 +38,7 @@ def diameters(points: DataFrame, key: str) -> DataFrame:
     large = listed.where(~is_small).select(key)
     if large.isEmpty():
         return of_small
-    return of_small.union(_of_large_groups(pin(points.join(large, key, "left_semi")), key))
+    return of_small.union(_of_large_groups(pin(semi_join(points, large, [key])), key))
 
 
 def _of_large_groups(points: DataFrame, key: str) -> DataFrame:

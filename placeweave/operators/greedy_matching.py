@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.components import connected_components
 from placeweave.operators.ranking import first_rows
+from placeweave.operators.skew import anti_join
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin, pin_and_count
 
@@ -38,7 +39,7 @@ def greedy_matching(
     for settle in cycle(steps):
         won = pin(settle(open_pairs))
         chosen.append(won)
-        free = open_pairs.join(won, "left", "left_anti").join(won, "right", "left_anti")
+        free = anti_join(anti_join(open_pairs, won, ["left"]), won, ["right"])
         open_pairs, remaining = pin_and_count(free.select(*_ORDER))
         if not remaining:
             break

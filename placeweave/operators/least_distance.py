@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.geo import POINT, has_position, haversine_m
 from placeweave.operators.nearest import nearest
-from placeweave.operators.skew import lookup_join
-from placeweave.sources.scratch import pin_and_count
+from placeweave.operators.skew import anti_join, balanced_join, lookup_join
+from placeweave.sources.scratch import pin, pin_and_count
 
 # Up to this many rows of a key, it is cheapest to measure to them all.
 FEW_ROWS = 16
@@ -24,33 +24,43 @@ def with_least_distance(
     Where a key has many rows, the rows of the pair's smaller side search for their nearest among
     them. A key with many pairs and many rows thus costs the sum of the two, not the product.
     """
-    sides = {
-        key: rows.where(has_position() & F.isnotnull(key)).select(key, *POINT)
-        for key, rows in ((left_key, left), (right_key, right))
-    }
-    sized, crowded = pairs, set()
-    for key, rows in sides.items():
-        large, count = pin_and_count(rows.groupBy(key).count().where(f"count > {FEW_ROWS}"))
-        sized = lookup_join(sized, large, [key])
-        sized = sized.withColumn(f"{key}_rows", F.coalesce("count", F.lit(0))).drop("count")
-        if count:
-            crowded.add(key)
-    left_rows, right_rows = F.col(f"{left_key}_rows"), F.col(f"{right_key}_rows")
+    one, other = _Side(left, left_key), _Side(right, right_key)
+    sized = other.with_size(one.with_size(pairs, "_left_rows"), "_right_rows")
+    left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
     searched = F.when(left_rows > right_rows, left_key).when(right_rows > 0, right_key)
 
-    direct = lookup_join(sized.where(searched.isNull()), sides[left_key], [left_key], "inner")
-    others = sides[right_key].toDF(right_key, "near_lat", "near_lon")
+    direct = lookup_join(sized.where(searched.isNull()), one.of_small_keys, [left_key], "inner")
+    ends = other.of_small_keys.toDF(right_key, "near_lat", "near_lon")
     distance = haversine_m(*POINT, "near_lat", "near_lon")
     measured = [
         pairs.withColumn("distance_m", F.lit(None)),
-        lookup_join(direct, others, [right_key], "inner").withColumn("distance_m", distance),
+        lookup_join(direct, ends, [right_key], "inner").withColumn("distance_m", distance),
     ]
-    for key, asking in ((left_key, right_key), (right_key, left_key)):
-        if key in crowded:
-            chosen = sized.where(searched == key).select(*pairs.columns)
-            points = lookup_join(chosen, sides[asking].distinct(), [asking], "inner")
-            targets = sides[key].withColumn("_any", F.lit(0))
-            measured.append(nearest(points, targets, "_any", 1, on=key))
+    for side, asking in ((one, other), (other, one)):
+        if side.has_large_keys:
+            chosen = sized.where(searched == side.key).select(*pairs.columns)
+            points = balanced_join(chosen, asking.rows.distinct(), [asking.key])
+            targets = side.rows.withColumn("_any", F.lit(0))
+            measured.append(nearest(points, targets, "_any", 1, on=side.key))
     parts = (part.select(*pairs.columns, "distance_m") for part in measured)
     distances = reduce(DataFrame.union, parts)
     return distances.groupBy(*pairs.columns).agg(F.min("distance_m").alias("distance_m"))
+
+
+class _Side:
+    """The positions of one side's keys, of which a few large ones may have very many."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.key = key
+        self.rows = rows.where(has_position() & F.isnotnull(key)).select(key, *POINT)
+        large = self.rows.groupBy(key).count().where(F.col("count") > FEW_ROWS)
+        self._large, count = pin_and_count(large)
+        self.has_large_keys = count > 0
+        self.of_small_keys = anti_join(self.rows, self._large, [key]) if count else self.rows
+
+    def with_size(self, pairs: DataFrame, column: str) -> DataFrame:
+        """Add the number of rows of each pair's key if that is large, and else 0."""
+        if not self.has_large_keys:
+            return pairs.withColumn(column, F.lit(0))
+        sized = lookup_join(pairs, self._large.toDF(self.key, column), [self.key])
+        return pin(sized.fillna({column: 0}))

@@ -28,7 +28,9 @@ from placeweave.sources.scratch import pin, pin_and_count
 
 ship_with_tasks(__name__)
 
-TARGETS_PER_REGION = 8_192
+TARGETS_PER_REGION = 2_048
+# A region is cut into blocks if it attracts this many times its share of the rows.
+REGIONS_PER_BLOCK = 4
 MAX_BLOCK_ROWS = 1_000_000
 MAX_SAMPLE = 2**20
 # A region is drawn around two to the power of this many sampled targets.
@@ -101,7 +103,8 @@ def search_around(
     points = with_axes(points).withColumns({"_group": group, "_reach": F.lit(_ANY_DISTANCE_M)})
     targets, size = pin_and_count(with_axes(targets).withColumn("_group", group))
     region_rows = max(TARGETS_PER_REGION, (size << SAMPLE_BITS) // MAX_SAMPLE)
-    samples = _sample_large_groups(targets, region_rows) if size > 2 * region_rows else {}
+    block_rows = min(REGIONS_PER_BLOCK * region_rows, MAX_BLOCK_ROWS)
+    samples = _sample_large_groups(targets, region_rows) if size > block_rows else {}
 
     # Small groups need no regions, and share their blocks with others.
     shared = F.pmod(F.xxhash64("_group"), F.lit(math.ceil((size + 1) / region_rows)))
@@ -114,7 +117,7 @@ def search_around(
             return pa.table({})
         return search(Block(filed), asking).select(schema.names)
 
-    blocks = balanced_cogroup(points, targets, "_block", min(3 * region_rows, MAX_BLOCK_ROWS))
+    blocks = balanced_cogroup(points, targets, "_block", block_rows)
     return blocks.applyInArrow(search_block, schema)
 
 

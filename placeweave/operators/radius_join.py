@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.geo import EARTH_RADIUS_M, haversine_m
 from placeweave.operators.cubes import AXES, chord_m, cube_of, in_cubes_around, with_axes
-from placeweave.operators.skew import balanced_join
+from placeweave.operators.skew import balanced_join, semi_join
 
 # Larger cubes copy fewer rows to their neighbours, but test more pairs. Up to the size of a few
 # street blocks, they hold so few rows that only the copies matter.
@@ -59,9 +59,9 @@ def in_vicinity(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFram
     Spark's broadcast threshold, the table is filtered as it is scanned and never shuffled.
     """
     reach_m, side_m = _grid(radius_m)
-    cubes = in_cubes_around(with_axes(points), side_m, reach_m).select("_cube")
+    cubes = in_cubes_around(with_axes(points), side_m, reach_m)
     located = with_axes(rows).withColumn("_cube", cube_of(side_m))
-    return located.join(cubes, "_cube", "left_semi").select(*rows.columns)
+    return semi_join(located, cubes, ["_cube"]).select(*rows.columns)
 
 
 def in_extent(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:

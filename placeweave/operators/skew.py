@@ -45,7 +45,7 @@ def balanced_join(
     Equal rows share a slice. If the inputs may hold many copies, pass a ``collapse`` function
     that merges them; only the rows of hot keys pay for it.
     """
-    most = shuffle_width(left.sparkSession) * BLOCKS_PER_TASK
+    most = shuffle_width(left, right) * BLOCKS_PER_TASK
     left, right, block = _in_blocks(left, right, keys, block_rows, most, collapse)
     return left.join(right.hint("merge"), block).drop("_left", "_right")
 
@@ -78,6 +78,7 @@ def lookup_join(
     """
     columns = [*rows.columns, *(name for name in table.columns if name not in keys)]
     on = list(keys)
+    rows, table = _with_same_key_types(rows, table, keys)
     hot = None if _needs_no_splitting(rows, table) else _hot_lookups(rows, keys, block_rows)
     if hot is not None:
         slices = F.coalesce("_slices", F.lit(1))
@@ -86,7 +87,22 @@ def lookup_join(
         table = _with_key(table, keys).join(hot, "_key", "left")
         table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         on.append("_slice")
-    return rows.join(table, on, how).select(*columns)
+    joined = rows.join(table, on, how)
+    return joined.select(*(name for name in columns if name in joined.columns))
+
+
+def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others. A key may be very frequent on both sides."""
+    return _filter_by_keys(rows, others.select(*keys), "left_semi")
+
+
+def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`semi_join` leaves out."""
+    return _filter_by_keys(rows, others.select(*keys), "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup_join(rows, keys if is_small(keys) else keys.distinct(), keys.columns, how)
 
 
 def _in_blocks(
@@ -98,13 +114,14 @@ def _in_blocks(
     collapse: Callable[[DataFrame], DataFrame] | None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides partitioned by block, at ``most`` so many per key, and the block's columns."""
+    left, right = _with_same_key_types(left, right, keys)
     hot = _hot_pairings(left, right, keys, block_rows, most)
     block = list(keys)
     if hot is not None:
         left = _in_slices(left, keys, hot, "_left", "_right", collapse)
         right = _in_slices(right, keys, hot, "_right", "_left", collapse)
         block += ["_left", "_right"]
-    width = shuffle_width(left.sparkSession)
+    width = shuffle_width(left, right)
     return left.repartition(width, *block), right.repartition(width, *block), block
 
 
@@ -131,7 +148,7 @@ def _needs_no_splitting(rows: DataFrame, table: DataFrame) -> bool:
 
 def _hot_lookups(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:
     """The hot keys among the rows of a lookup, with the number of slices of each."""
-    most = shuffle_width(rows.sparkSession) * BLOCKS_PER_TASK
+    most = shuffle_width(rows) * BLOCKS_PER_TASK
     loads = _key_loads(rows, keys, block_rows).groupBy("_key").agg(F.sum("load").alias("load"))
     return _hottest(loads, "load", f"least(ceil(load), {most}) AS _slices")
 
@@ -168,5 +185,16 @@ def _in_slices(
     return sliced.withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
 
 
+def _with_same_key_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Hot keys are known by their hash, which differs between equal numbers of different types."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return left, right
+    common = left.select(*keys).union(right.select(*keys)).schema
+    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(widened), right.withColumns(widened)
+
+
 def _with_key(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.withColumn("_key", F.xxhash64(*keys))

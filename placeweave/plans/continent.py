@@ -57,9 +57,9 @@ class ContinentJob:
 
     @property
     def recipe(self) -> str:
-        """The options that decide what a tile holds."""
-        sources = f"{self.release_source} with {self.poi_source}"
-        return f"{sources} in {self.box} at {self.radius_m:g} m, limit {self.places_per_tile}"
+        """The options that decide what a tile holds, apart from the POIs."""
+        places = f"{self.release_source} in {self.box}, limit {self.places_per_tile}"
+        return f"{places}, radius {self.radius_m:g}"
 
 
 def plan_tiles(spark: SparkSession, job: ContinentJob) -> dict[Tile, int]:
@@ -78,19 +78,21 @@ def conflate_tiles(
     """Store the silver of every unfinished tile and of those in ``redo``; return these tiles.
 
     ``first_tiles`` restricts the run to the start of the plan. All other tiles stay untouched,
-    and once all are finished, a run writes nothing.
+    and once all are finished, a run writes nothing. Another POI source makes every tile
+    unfinished, unless ``redo`` names the tiles that it changes.
     """
     pois = layers.read_parquet(spark, job.poi_source, "POI source")
     plan = plan_tiles(spark, job)
-    ledger = _Ledger(spark, job)
+    ledger = _Ledger(spark, job, any_pois=bool(redo))
     due = [tile for tile in list(plan)[:first_tiles] if tile not in ledger.finished or tile in redo]
     if due or ledger.unfinished or plan.keys() - ledger.finished:
         ledger.begin_run(plan, due)
     for wave in _waves({tile: plan[tile] for tile in due}, job.places_per_wave):
         with temporary_pins(spark):
-            silver = pin(_conflate_wave(spark, job, pois, wave))
-            stamped = silver.withColumn("run_no", F.lit(ledger.run_no))
-            layers.write_tiles(stamped, job.tiles_folder, ["gers_id"], keep_other_tiles=True)
+            silver = _conflate_wave(spark, job, pois, wave)
+            # Rebalancing splits a dense tile over many tasks and leaves a sparse one a single file.
+            stamped = silver.withColumn("run_no", F.lit(ledger.run_no)).hint("rebalance", *TILE)
+            layers.write_tiles(stamped, job.tiles_folder, keep_other_tiles=True)
         ledger.finish(wave)
         log.info("finished %d of %d tiles", len(ledger.finished), len(plan))
     return due
@@ -99,7 +101,7 @@ def conflate_tiles(
 def read_tiles(spark: SparkSession, job: ContinentJob) -> DataFrame:
     """The stored tiles of the job's release, each row with its tile and the run that wrote it."""
     if not files.exists(spark, job.tiles_folder):
-        return spark.createDataFrame([], _TILE_SILVER)
+        return spark.createDataFrame([], _TILE_SILVER).limit(0)
     return spark.read.schema(_TILE_SILVER).parquet(job.tiles_folder, pathGlobFilter="*.parquet")
 
 
@@ -128,10 +130,14 @@ def merge_tiles(spark: SparkSession, job: ContinentJob, *, partial: bool = False
 
 
 def run_continent(
-    spark: SparkSession, job: ContinentJob, *, first_tiles: int | None = None
+    spark: SparkSession,
+    job: ContinentJob,
+    *,
+    first_tiles: int | None = None,
+    redo: Collection[Tile] = (),
 ) -> DataFrame:
     """Conflate the remaining tiles, merge all of them, and return the stored gold."""
-    conflate_tiles(spark, job, first_tiles=first_tiles)
+    conflate_tiles(spark, job, first_tiles=first_tiles, redo=redo)
     return merge_tiles(spark, job, partial=first_tiles is not None)
 
 
@@ -178,17 +184,17 @@ class _Ledger:
     that were built from other sources or with other options, as in a trial, are not finished.
     """
 
-    def __init__(self, spark: SparkSession, job: ContinentJob) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, job: ContinentJob, *, any_pois: bool = False) -> None:
+        self._spark, self._job = spark, job
         self._folder = files.join(job.output, "silver", job.release, "ledger")
         paths = files.matching(spark, files.join(self._folder, "*.json"))
         self._notes = len(paths)
         notes = (files.read_note(spark, path) for path in reversed(paths))
         note = next(filter(None, notes), {})
         self.run_no: int = note.get("run_no", 0)
-        self._recipe = job.recipe
-        tiles = note if note.get("recipe") == job.recipe else {}
-        self.finished: set[Tile] = set(map(tuple, tiles.get("finished", [])))
+        same_pois = any_pois or note.get("pois") == str(job.poi_source)
+        is_valid = same_pois and note.get("recipe") == job.recipe
+        self.finished: set[Tile] = set(map(tuple, note["finished"] if is_valid else []))
         self.unfinished: set[Tile] = set(map(tuple, note.get("planned", []))) - self.finished
 
     def begin_run(self, plan: Collection[Tile], due: Collection[Tile]) -> None:
@@ -206,7 +212,8 @@ class _Ledger:
         self._notes += 1
         note = {
             "run_no": self.run_no,
-            "recipe": self._recipe,
+            "recipe": self._job.recipe,
+            "pois": str(self._job.poi_source),
             "planned": sorted(self.finished | self.unfinished),
             "finished": sorted(self.finished),
         }

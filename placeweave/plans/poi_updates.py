@@ -11,6 +11,7 @@ from placeweave.functions.geo import POINT, TILE, on_map, tile_of_point
 from placeweave.functions.text import is_true_word
 from placeweave.operators.neighbours import sum_nearby
 from placeweave.operators.radius_join import in_vicinity, radius_join
+from placeweave.operators.skew import anti_join, semi_join
 from placeweave.schemas import require_columns, with_optional_columns
 from placeweave.sources import files
 from placeweave.sources.scratch import pin, pin_and_count
@@ -51,7 +52,7 @@ def stale_tiles(
     may be in a neighbouring tile.
     """
     latest = pin(latest_changes(changes))
-    old, new = pois.join(latest, ELEMENT, "left_semi"), _existing(latest)
+    old, new = semi_join(pois, latest, ELEMENT), _existing(latest)
     touched = old.select(*POINT).union(new.select(*POINT)).groupBy(*POINT).count()
     spots = pin(places.where(on_map()).groupBy(*POINT).agg(F.count("*").alias("places")))
     affected = sum_nearby(spots, touched, radius_m, "count")
@@ -132,7 +133,7 @@ class LiveMatches:
         if not count:
             return _differences(self.read().limit(0), self.read().limit(0))
         places, pois, edited = self._places.read(), self._pois.read(), _existing(news)
-        old_and_new = pois.join(news, ELEMENT, "left_semi").unionByName(edited)
+        old_and_new = semi_join(pois, news, ELEMENT).unionByName(edited)
         touched = pin(old_and_new.select("lat", "lon"))
         near = radius_join(
             in_vicinity(places, touched, self._radius_m),
@@ -140,8 +141,8 @@ class LiveMatches:
             self._radius_m,
             collapse=first_of_copies,
         )
-        affected = pin(places.join(pin(near.select("gers_id").distinct()), "gers_id", "left_semi"))
-        current = pois.join(news, ELEMENT, "left_anti").unionByName(edited)
+        affected = pin(semi_join(places, pin(near.select("gers_id").distinct()), ["gers_id"]))
+        current = anti_join(pois, news, ELEMENT).unionByName(edited)
         before = self._matches.read(only=affected)
         after = pin(self._match(affected, pin(in_vicinity(current, affected, self._radius_m))))
         self._matches.upsert(after)

@@ -41,9 +41,9 @@ STANDARDIZED_POIS = f"""
 INPUT_QUARANTINE = f"""
     SELECT *, list_filter([
         if(coalesce({sql.strip("record_id")}, '') = '', 'missing_id', NULL),
-        if(lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon), 'missing_coordinate', NULL),
-        if(abs(lat) > 90 AND NOT isnan(lat) OR abs(lon) > 180 AND NOT isnan(lon),
-           'out_of_range', NULL),
+        if({sql.is_missing("lat")} OR {sql.is_missing("lon")}, 'missing_coordinate', NULL),
+        if(abs(lat) > 90 AND NOT {sql.is_missing("lat")}
+           OR abs(lon) > 180 AND NOT {sql.is_missing("lon")}, 'out_of_range', NULL),
         if(lat = 0 AND lon = 0, 'zero_point', NULL)], lambda reason: reason IS NOT NULL) AS reasons
     FROM (SELECT 'places' AS source_table, gers_id AS record_id, lat, lon FROM places
           UNION ALL SELECT 'pois', osm_id::VARCHAR, lat, lon FROM pois)

@@ -47,6 +47,11 @@ def says_yes(text: str) -> str:
     return f"coalesce(lower({strip(text)}) IN ('1', 'true', 'yes', 'y'), false)"
 
 
+def is_missing(number: str) -> str:
+    """Whether a number is null or NaN. DuckDB would answer ``isnan`` from the file's statistics."""
+    return f"coalesce({number}::VARCHAR LIKE '%nan', true)"
+
+
 def distance(a: str, b: str) -> str:
     """Metres between two rows' points; null if either lacks a finite one."""
     return f"""CASE WHEN isfinite({a}.lat + {a}.lon + {b}.lat + {b}.lon) THEN
@@ -117,7 +122,7 @@ def reachable(nodes: str, edges: str) -> str:
 
 
 def _coordinate(axis: str) -> str:
-    known = f"if({axis} IS NULL OR isnan({axis}), 0, {axis})"
+    known = f"if({is_missing(axis)}, 0, {axis})"
     return f"""if(isinf({axis}), {axis}::VARCHAR,
         printf('%.5f', round_even({known} * 1e5, 0) / 1e5))"""
 

@@ -9,6 +9,7 @@ from placeweave.conflation.matches import identified
 from placeweave.functions.geo import has_position
 from placeweave.functions.text import normalize_id, or_empty, strip
 from placeweave.operators.diameter import diameters
+from placeweave.operators.skew import semi_join
 from placeweave.schemas import require_columns
 from placeweave.sources.scratch import pin
 
@@ -87,7 +88,7 @@ def poi_id_conflicts(pois: DataFrame) -> DataFrame:
 def _with_repeated(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs again. Finding these first keeps the wide columns unshuffled."""
     repeated = pin(identified(rows, key).groupBy(key).count().where("count > 1").select(key))
-    return rows.join(repeated, key, "left_semi")
+    return semi_join(rows, repeated, [key])
 
 
 def _count_combinations(*columns: str) -> Column:

@@ -12,12 +12,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+MIN_TASK_BYTES = 2**20
 BYTES_PER_CORE = 16 * 2**20
 SMALL_INPUT_BYTES = 8 * 2**20
 
@@ -27,10 +29,17 @@ def session_builder(app_name: str = "placeweave") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost does not show in its size in bytes."""
+def shuffle_width(*frames: DataFrame) -> int:
+    """How many tasks to spread work over when it costs more than the frames' size suggests.
+
+    That is one per core at least, and for large frames as many as the session's shuffles have.
+    """
+    spark = frames[0].sparkSession
+    cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    if configured <= cores:
+        return cores
+    return max(cores, min(configured, sum(map(estimated_bytes, frames)) // MIN_TASK_BYTES))
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -1,21 +1,20 @@
-"""Readers and writers of the stored layers. Every writer replaces and returns what it stored."""
+"""Readers and writers of the stored layers. Every writer replaces its earlier output."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave import schemas
 from placeweave.functions.geo import TILE, is_finite
-from placeweave.session import shuffle_width
 from placeweave.sources import files
 
 # Each output format, with the names under which it stores silver and gold.
 SILVER_NAMES = {"parquet": "venues.parquet", "text": "venues.jsonl"}
 GOLD_NAMES = {"parquet": "venues.parquet", "text": "venues.txt"}
 
+_SIGNS_OF_OUTPUT = "{part-*,tile_lat=*}"
+
 
 def check_format(output_format: str) -> None:
     """Raise ``ValueError`` unless the format is ``parquet`` or ``text``."""
@@ -42,7 +41,7 @@ def read_parquet(spark: SparkSession, path: str, what: str = "source") -> DataFr
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Store a frame as Parquet."""
-    frame.write.mode("overwrite").parquet(str(path))
+    _replacing(frame, path).parquet(str(path))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
@@ -53,22 +52,11 @@ def write_and_count(frame: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
-def write_tiles(
-    frame: DataFrame, path: str, order: Sequence[str], *, keep_other_tiles: bool = False
-) -> None:
-    """Store one folder per tile.
-
-    Ranges of tile and ``order`` give each task an equal share of the rows: a dense tile is written
-    by many tasks, while a sparse one stays a single file. Tiles are ordered by hash, which shares
-    out the small files too.
-    """
-    (
-        frame.repartitionByRange(shuffle_width(frame.sparkSession), F.xxhash64(*TILE), *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_tiles else "static")
-        .partitionBy(*TILE)
-        .parquet(str(path))
-    )
+def write_tiles(frame: DataFrame, path: str, *, keep_other_tiles: bool = False) -> None:
+    """Store one folder per tile, with a file for each partition that holds rows of it."""
+    writer = _replacing(frame, path).partitionBy(*TILE)
+    mode = "dynamic" if keep_other_tiles else "static"
+    writer.option("partitionOverwriteMode", mode).parquet(str(path))
 
 
 def write_silver(silver: DataFrame, path: str, output_format: str = "parquet") -> DataFrame:
@@ -80,7 +68,7 @@ def write_silver(silver: DataFrame, path: str, output_format: str = "parquet") -
     check_format(output_format)
     if output_format == "parquet":
         return write_parquet(silver, path)
-    silver.write.mode("overwrite").option("ignoreNullFields", "false").json(str(path))
+    _replacing(silver, path).option("ignoreNullFields", "false").json(str(path))
     return read_silver(silver.sparkSession, path, output_format)
 
 
@@ -105,7 +93,7 @@ def write_gold(gold: DataFrame, path: str, output_format: str = "parquet") -> Da
     check_format(output_format)
     if output_format == "parquet":
         return write_parquet(gold, path)
-    gold.select(F.translate("gold_text", "\r\n", "  ")).write.mode("overwrite").text(str(path))
+    _replacing(gold.select(F.translate("gold_text", "\r\n", "  ")), path).text(str(path))
     return read_gold(gold.sparkSession, path, output_format)
 
 
@@ -116,3 +104,12 @@ def read_gold(spark: SparkSession, path: str, stored_format: str = "parquet") ->
     if stored_format == "text":
         return spark.read.text(str(path), lineSep="\n").toDF("gold_text")
     return spark.read.schema(schemas.GOLD).parquet(str(path))
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but not a folder that a mistyped path names."""
+    spark = frame.sparkSession
+    is_occupied = files.exists(spark, files.join(path, "[!._]*"))
+    if is_occupied and not files.exists(spark, files.join(path, _SIGNS_OF_OUTPUT)):
+        raise ValueError(f"refusing to replace {path}, which is not an earlier output")
+    return frame.write.mode("overwrite")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeweave.operators.skew import anti_join, semi_join
 from placeweave.sources import files
 
 _MARKER = "_committed"
@@ -113,19 +114,23 @@ class KeyedTable(_Table):
         snapshot, upserts = self._current(before)
         rows, newer = self._scan(snapshot), self._scan(upserts)
         if only is not None:
-            rows, newer = (part.join(only, self.keys, "left_semi") for part in (rows, newer))
+            rows, newer = (semi_join(part, only, self.keys) for part in (rows, newer))
         if upserts:
-            rows = rows.join(newer, self.keys, "left_anti")
+            rows = anti_join(rows, newer, self.keys)
             if len(upserts) > 1:
                 last = newer.groupBy(*self.keys).agg(F.max("_step").alias("_step"))
                 newer = newer.join(last, [*self.keys, "_step"], "left_semi")
             rows = rows.unionByName(newer.where("_removed IS NULL"))
         return rows.select(*self.columns)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only reads of earlier states need, for a retention policy to expire."""
+    def superseded_files(self) -> list[str]:
+        """Globs of the data files that only earlier states need, for a retention job to expire.
+
+        The markers beside them must stay, since they record which steps have been applied.
+        """
         snapshot, upserts = self._current(None)
-        return [step.folder for step in self._steps() if step not in snapshot + upserts]
+        earlier = (step for step in self._steps() if step not in snapshot + upserts)
+        return [files.join(step.folder, "*.parquet") for step in earlier]
 
     def _current(self, before: str | None) -> tuple[list[_Step], list[_Step]]:
         """The last snapshot, if there is one, and the upserts since."""

@@ -19,7 +19,7 @@ def write_ordered(places: DataFrame, output: str, file_count: int | None = None)
     ranges are disjoint, except that a geohash with more rows than fit one file runs on over
     several, as do the rows without a geohash.
     """
-    file_count = file_count or shuffle_width(places.sparkSession)
+    file_count = file_count or shuffle_width(places)
     keyed = places.withColumn("geohash", geohash(9))
     # Fewer than file_count geohashes can be this frequent.
     oversized = keyed.groupBy("geohash").count().where(F.col("count") * file_count > places.count())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import TILE, on_map, tile_of_point
+from placeweave.session import shuffle_width
 from placeweave.sources import files
 from placeweave.sources.layers import write_tiles
 
@@ -86,7 +87,10 @@ def with_border_tiles(pois: DataFrame, border_degrees: float = BORDER_DEGREES) -
 def store_pois_by_tile(pois: DataFrame, output: str) -> DataFrame:
     """Store POIs by tile with a border strip, so that one tile's files hold all its matches."""
     tiled = with_border_tiles(pois)
-    write_tiles(tiled, output, ["row_no"])
+    # Ranges give each task an equal share of the rows: a dense tile is written by many, while a
+    # sparse one stays a single file. Ordering the tiles by hash shares out the small files too.
+    balanced = tiled.repartitionByRange(shuffle_width(pois), F.xxhash64(*TILE), "row_no")
+    write_tiles(balanced, output)
     return pois.sparkSession.read.schema(tiled.schema).parquet(str(output))
 
 

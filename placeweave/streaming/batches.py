@@ -7,7 +7,7 @@ would drop the latest ones, and keep their state on disk: in RocksDB or in the s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,8 +21,12 @@ from placeweave.sources.scratch import pin, scratch_folder, temporary_pins
 
 REPLAY_FILE_BYTES = 64 * 2**20
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -79,18 +83,19 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(spark):
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _defaults(spark, _STATE_ON_DISK | one_store_per_core):
         return writer.option("checkpointLocation", files.join(output, "checkpoint")).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB for the queries started inside, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the queries started inside those of the settings that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)

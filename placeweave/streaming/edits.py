@@ -11,6 +11,7 @@ from placeweave import schemas
 from placeweave.conflation.matches import BY_ELEMENT, MATCH_RADIUS_M
 from placeweave.functions.geo import TILE, distance_or_null, has_position, on_map, tile_of_point
 from placeweave.functions.times import micros, period_of
+from placeweave.operators.skew import semi_join
 from placeweave.sources import files
 from placeweave.sources.tables import AppendTable, KeyedTable
 from placeweave.streaming.batches import StreamJob, for_each_batch
@@ -131,7 +132,7 @@ def track_moves(
 
     def apply(batch: DataFrame, label: str) -> None:
         versions.append(batch, label)
-        history = versions.read().join(batch, _ELEMENT, "left_semi")
+        history = semi_join(versions.read(), batch, _ELEMENT)
         elements.upsert(summarize_moves(history, far_m), label)
 
     query = for_each_batch(changes.select(*versions.columns), output, apply, every=every)

@@ -53,6 +53,20 @@ def test_dog_flag_is_never_null(frame, kind, yes, no):
     assert found == [(37.0, True)] * len(yes) + [(37.0, False)] * len(no)
 
 
+@pytest.mark.parametrize(
+    ("kind", "tags"),
+    [
+        ("map<string,string>", {"addr:city": "Oakby"}),
+        ("struct<`addr:city`:string,wifi:string>", ("Oakby", None)),
+        ("string", '{"addr:city": "Oakby"}'),
+    ],
+)
+def test_tags_become_a_map(frame, kind, tags):
+    pois = frame([(1, 0.0, 0.0, tags), (2, 0.0, 0.0, None)], f"{POI}, osm_tags {kind}")
+    found = rows_of(standardize_pois(pois).select("osm_tags"))
+    assert found == [({"addr:city": "Oakby"},), (None,)]
+
+
 def test_silver_counts_each_pois_first_matching_row(frame):
     places = [("a", 0.0, 0.0), (" A", 10.0, 0.0), ("far", 20.0, 0.0), (None, 0.0, 0.0)]
     pois = [

@@ -14,6 +14,8 @@ from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE
 from placeweave.sources import files
 from tests.helpers import Interruption, assert_same_rows, interrupt, snapshot, write_rows
 
+POI = "row_no bigint, osm_id bigint, lat double, lon double"
+
 PLACES = [(44.9999, -100.0001), (44.5, -100.5), (45.0001, -100.0), (50.5, -70.5)]
 TILES = [(44, -101), (45, -100), (50, -71)]
 # The first POI lies in a tile without places, at the corner that it shares with two others.
@@ -28,12 +30,11 @@ def job(spark, tmp_path) -> continent.ContinentJob:
         for key, (lat, lon) in zip("abcd", PLACES)
         for release in (PREVIOUS_RELEASE, RELEASE)
     ]
-    poi = "row_no bigint, osm_id bigint, lat double, lon double"
     return continent.ContinentJob(
         output=str(tmp_path / "output"),
         release="2026-01-21",
         release_source=write_rows(tmp_path / "features", features, schemas.RELEASE_FEATURES),
-        poi_source=write_rows(tmp_path / "pois", POIS, poi),
+        poi_source=write_rows(tmp_path / "pois", POIS, POI),
     )
 
 
@@ -75,13 +76,13 @@ def test_tiles_of_a_limited_trial_do_not_count_as_finished_for_the_full_run(spar
     assert_same_rows(northern.select("gers_id"), [("D",)])
 
 
-def test_redoing_a_tile_leaves_the_others(spark, job):
+def test_redoing_a_tile_with_edited_pois_leaves_the_others(spark, job, tmp_path):
     continent.conflate_tiles(spark, job)
-    before = [snapshot(tile_folder(job, tile)) for tile in TILES]
-    assert continent.conflate_tiles(spark, job, redo=TILES[:1]) == TILES[:1]
-    after = [snapshot(tile_folder(job, tile)) for tile in TILES]
-    assert after[0] != before[0] and after[1:] == before[1:]
-    assert_same_rows(continent.read_tiles(spark, job).select("gers_id", "osm_ids"), MATCHES)
+    before = [snapshot(tile_folder(job, tile)) for tile in TILES[:2]]
+    job = replace(job, poi_source=write_rows(tmp_path / "edited", POIS[:1], POI))
+    gold = continent.run_continent(spark, job, redo=TILES[2:])
+    assert [snapshot(tile_folder(job, tile)) for tile in TILES[:2]] == before
+    assert_same_rows(gold.select("gers_id", "osm_ids"), [*MATCHES[:3], ("D", [])])
 
 
 def test_the_merge_takes_only_the_data_files_of_its_own_release(spark, job):

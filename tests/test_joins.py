@@ -72,21 +72,28 @@ def test_matching_reads_only_ids_and_positions(spark, awkward_dir):
 
 def test_balanced_join_spreads_a_hot_key_and_keeps_all_pairs(frame):
     left = frame([(max(n - 200, 0), n) for n in range(260)] + [(None, 0)], "key int, a int")
-    right = frame([(max(n - 100, 0), n % 90) for n in range(140)] + [(None, 0)], "key int, b int")
+    right = frame([(max(n - 100, 0), n % 90) for n in range(140)] + [(None, 0)], "key long, b int")
     joined = skew.balanced_join(left, right, ["key"], block_rows=10)
     assert_same_rows(joined, left.join(right, "key"))
     assert largest_share(joined) < 0.5
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_with_hot_keys_equals_a_plain_join(spark, frame, monkeypatch, how):
     monkeypatch.setattr(skew, "_needs_no_splitting", lambda *_: False)
-    rows = spark.range(0, 300, 1, 6).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS key")
-    table = frame([(0, "hot"), (0, "too"), (2, "calm"), (None, "no")], "key long, value string")
-    expected = rows.join(table, "key", how).select("id", "key", "value")
+    rows = spark.range(0, 300, 1, 6).selectExpr("array(0, NULL, id)[int(id % 3)] AS key", "id")
+    table = frame([(0, "hot"), (0, "too"), (2, "calm"), (None, "no")], "key int, value string")
+    expected = rows.join(table, "key", how)
     assert_same_rows(skew.lookup_join(rows, table, ["key"], how, block_rows=20), expected)
 
 
+def test_semi_and_anti_join_divide_the_rows(frame):
+    rows = frame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, value string")
+    others = frame([(1, "x"), (1, "y"), (None, "z")], "key int, value string")
+    assert_same_rows(skew.semi_join(rows, others, ["key"]), [(1, "a"), (1, "a")])
+    assert_same_rows(skew.anti_join(rows, others, ["key"]), [(2, "b"), (None, "c")])
+
+
 def test_box_join_handles_boxes_of_every_size(frame):
     draw, points = random.Random(5), scatter(300, 6)
     located = [(a, y, x) for a, y, x in points if haversine(y, x, 0, 0) < math.inf]

@@ -10,7 +10,7 @@ import pytest
 from placeweave.functions.box import DEFAULT_BOX
 from placeweave.queries import spatial
 from placeweave.queries.data import places_and_pois, table
-from placeweave.sources import files
+from placeweave.sources import files, layers
 from placeweave.sources.scratch import pin, temporary_pins
 from placeweave.sources.tables import AppendTable, KeyedTable
 from placeweave.spatial import ordered_store, tiles
@@ -39,7 +39,7 @@ def test_upserts_replace_all_rows_of_their_keys(spark, frame, tmp_path, max_upse
     assert_same_rows(stored.read(), [(1, "c"), (2, "d"), (2, "e"), (4, "f"), (None, "a")])
     assert_same_rows(stored.read(only=frame([(3,), (4,)], "key int")), [(4, "f")])
     assert before.items() <= snapshot(tmp_path).items()
-    assert len(stored.superseded_folders()) == (3 if max_upserts == 2 else 0)
+    assert len(stored.superseded_files()) == (3 if max_upserts == 2 else 0)
 
 
 def test_an_interrupted_upsert_leaves_the_old_rows(spark, frame, tmp_path, monkeypatch):
@@ -71,6 +71,13 @@ def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_writer_refuses_to_replace_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "places.parquet").write_text("somebody's input")
+    with pytest.raises(ValueError, match="not an earlier output"):
+        layers.write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / "places.parquet").exists()
+
+
 def test_ordered_files_are_even_and_disjoint_and_a_box_reads_few(spark, data_dir, tmp_path):
     places = table(spark, data_dir, "places")
     ordered_store.write_ordered(places, str(tmp_path), file_count=16)
