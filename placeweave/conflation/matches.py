@@ -56,5 +56,8 @@ def radius_matches(
 
 
 def with_poi_columns(matches: DataFrame, pois: DataFrame, *columns: str) -> DataFrame:
-    """Add attributes of the POI row that counts for each match."""
+    """Add attributes of the POI row that counts for each match.
+
+    Both sides are shuffled for this join alone, so Spark itself splits a much-matched POI's rows.
+    """
     return matches.join(pois.select("row_no", *columns), "row_no")

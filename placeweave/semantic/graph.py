@@ -6,7 +6,8 @@ All functions take a table of ``gers_id`` and ``tokens``, and work on each disti
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from collections.abc import Iterable, Sequence
+from itertools import chain, combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,16 @@ from placeweave.operators.components import connected_components, with_component
 from placeweave.operators.ranking import number_rows
 from placeweave.operators.skew import balanced_join, lookup_join
 from placeweave.semantic.quantizer import SUBSPACES, TOKENS
-from placeweave.sources.scratch import pin
+from placeweave.sources.scratch import pin, pin_and_count
 
 MIN_JACCARD = 0.5
 
+# Signatures are chosen by cost: shuffling one takes as long as so many comparisons, and unrelated
+# ids share about one token in eight.
+COMPARISONS_PER_SIGNATURE = 100
+CHANCE_OF_SHARED_TOKEN = 1 / 8
+MAX_SLACK = 4
+
 _TOKEN_BITS = range((TOKENS - 1).bit_length())
 
 
@@ -94,26 +101,70 @@ def graph_islands(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame
     )
 
 
+class Signatures:
+    """Sets of subspaces such that two ids with at most ``differences`` agree on one of the sets.
+
+    Of ``differences // (slack + 1) + 1`` blocks of subspaces, one holds at most ``slack`` of the
+    differences, so the ids agree on that block with ``slack`` subspaces left out. More slack gives
+    more sets but longer ones, on which far fewer ids agree by chance.
+    """
+
+    def __init__(self, differences: int, slack: int) -> None:
+        if not 0 <= differences < SUBSPACES // 2:
+            raise ValueError("ids that agree in at most half their tokens cannot be searched for")
+        self._slack = slack
+        self._blocks = np.array_split(np.arange(SUBSPACES), differences // (slack + 1) + 1)
+
+    @classmethod
+    def cheapest(cls, differences: int, id_count: int) -> Signatures:
+        """The signatures for so many ids. They grow with these, so that buckets stay small."""
+        options = (cls(differences, slack) for slack in range(MAX_SLACK + 1))
+        return min(options, key=lambda option: option.cost_per_id(id_count))
+
+    @property
+    def subspace_sets(self) -> list[tuple[int, ...]]:
+        """Each block, with each choice of subspaces left out."""
+        choices = (combinations(block, len(block) - self._slack) for block in self._blocks)
+        return list(chain.from_iterable(choices))
+
+    def cost_per_id(self, id_count: int) -> float:
+        """The expected work, in comparisons."""
+        sizes = np.array([len(block) for block in self._blocks])
+        by_chance = id_count * CHANCE_OF_SHARED_TOKEN ** (sizes - self._slack)
+        sets = [math.comb(size, self._slack) for size in sizes]
+        return float(np.dot(sets, COMPARISONS_PER_SIGNATURE + by_chance))
+
+    def is_first_shared(self) -> Column:
+        """True for exactly one ``mask`` on which two ids with ``differing`` subspaces agree.
+
+        It is in the first block that qualifies, and leaves out no equal subspace but the lowest.
+        """
+        cases = (
+            f"WHEN bit_count(differing & {block}) <= {self._slack} THEN {block}"
+            for block in _masks(self._blocks)
+        )
+        equal = f"(CASE {' '.join(cases)} END & ~differing)"
+        return F.expr(f"mask = ({equal} & (mask | ~(mask - 1)))")
+
+
 class _Groups:
     """The distinct ``codes``, each named by its smallest place, and the ``members`` of each."""
 
     def __init__(self, ids: DataFrame) -> None:
         ids = pin(ids.select("gers_id", packed().alias("code")))
         size = F.count("*").alias("group_size")
-        self.codes = pin(ids.groupBy("code").agg(F.min("gers_id").alias("group_id"), size))
+        codes = ids.groupBy("code").agg(F.min("gers_id").alias("group_id"), size)
+        self.codes, self._count = pin_and_count(codes)
         self.members = pin(lookup_join(ids, self.codes, ["code"]).drop("code"))
 
     def links(self, min_jaccard: float) -> DataFrame:
         """The pairs of groups, ``one`` and ``other``, that are similar enough. None is missed.
 
-        If two ids differ in at most d subspaces, then of d // 2 + 1 blocks of subspaces one holds
-        at most a single difference, so they agree on that block with one subspace left out. Only
-        ids that share such a signature are compared, and only the first that they share counts.
+        Only ids that share one of the :class:`Signatures` are compared.
         """
         least = math.ceil(2 * SUBSPACES * min_jaccard / (1 + min_jaccard) - 1e-9)
-        blocks = np.array_split(np.arange(SUBSPACES), (SUBSPACES - least) // 2 + 1)
-        sets = [rest for block in blocks for rest in combinations(block, len(block) - 1)]
-        signed = with_signatures(self.codes, sets)
+        signatures = Signatures.cheapest(SUBSPACES - least, self._count)
+        signed = with_signatures(self.codes, signatures.subspace_sets)
         candidates = balanced_join(
             signed.selectExpr("signature", "mask", "group_id AS one", "code AS one_code"),
             signed.selectExpr("signature", "group_id AS other", "code AS other_code"),
@@ -121,10 +172,9 @@ class _Groups:
         )
         shared = shared_tokens("one_code", "other_code")
         similar = candidates.where((shared >= least) & (F.col("one") < F.col("other")))
-        agreeing = " ".join(f"WHEN differing & {mask} = 0 THEN {mask}" for mask in _masks(sets))
         # Filters are not pushed through a generator, so this one is paid only by similar pairs.
         differing = F.expr(f"explode(array({_differing('one_code', 'other_code')}))")
-        once = similar.withColumn("differing", differing).where(f"mask = CASE {agreeing} END")
+        once = similar.withColumn("differing", differing).where(signatures.is_first_shared())
         return once.select("one", "other", shared.alias("shared_tokens"))
 
 
@@ -132,5 +182,5 @@ def _differing(one: str, other: str) -> str:
     return " | ".join(f"({one}.w{bit} ^ {other}.w{bit})" for bit in _TOKEN_BITS)
 
 
-def _masks(subspace_sets: list[tuple[int, ...]]) -> list[str]:
+def _masks(subspace_sets: Iterable[Sequence[int]]) -> list[str]:
     return [f"{np.left_shift(1, np.array(chosen, np.int64)).sum()}L" for chosen in subspace_sets]

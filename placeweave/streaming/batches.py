@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,6 +63,19 @@ def replay(spark: SparkSession, table_path: str, schema: str, batches: int = 3)
     return read_feed(spark, folder, schema, files_per_batch)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each numeric ``key``, however far apart the deliveries are.
+
+    Spark's own deduplication sends all copies of a row to one task, so most are removed before.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def for_each_batch(
     stream: DataFrame,
     output: str,

@@ -14,7 +14,7 @@ from placeweave.functions.times import micros, period_of
 from placeweave.operators.skew import semi_join
 from placeweave.sources import files
 from placeweave.sources.tables import AppendTable, KeyedTable
-from placeweave.streaming.batches import StreamJob, for_each_batch
+from placeweave.streaming.batches import StreamJob, for_each_batch, once_each
 
 LATE_AFTER = timedelta(hours=24)
 BURST_GAP = timedelta(minutes=30)
@@ -33,7 +33,7 @@ def land_changes(
         for route in ("on_time", "late")
     )
     delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
-    routed = changes.dropDuplicates(["change_id"]).withColumns(
+    routed = once_each(changes, "change_id").withColumns(
         {
             "delay_seconds": F.floor(delay.cast("decimal(19)") / 1_000_000).cast("bigint"),
             "route": F.when(delay > micros(late_after), "late").otherwise("on_time"),
@@ -189,8 +189,7 @@ def _chain(parts: DataFrame, keys: list[str], far_m: float) -> DataFrame:
 
 def _once_by_tile(changes: DataFrame) -> DataFrame:
     located = changes.where(on_map()).withColumns(tile_of_point())
-    edits = located.select("change_id", *TILE, "change_kind", "edited_at")
-    return edits.dropDuplicates(["change_id"])
+    return once_each(located.select("change_id", *TILE, "change_kind", "edited_at"), "change_id")
 
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:

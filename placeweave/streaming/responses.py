@@ -19,7 +19,7 @@ from placeweave.sources.responses import (
     unreadable_responses,
 )
 from placeweave.sources.tables import AppendTable, KeyedTable
-from placeweave.streaming.batches import StreamJob, for_each_batch
+from placeweave.streaming.batches import StreamJob, for_each_batch, once_each
 
 _SIGHTING = ["last_seen", "response_id", "element_no", "lat", "lon", "name", "amenity"]
 
@@ -108,7 +108,7 @@ def find_stale_responses(
         edits.append(new_edits, label)
 
     both = responses.select(*boxes.columns).unionByName(
-        changes.select(*edits.columns).dropDuplicates(["change_id"]), allowMissingColumns=True
+        once_each(changes.select(*edits.columns), "change_id"), allowMissingColumns=True
     )
     return StreamJob(for_each_batch(both, output, apply, every=every), stale.read)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from placeweave.operators import matrices, vector_search
 from placeweave.queries import semantic
 from placeweave.queries.data import table
-from placeweave.semantic import embedding, quantizer, search, training
+from placeweave.semantic import embedding, graph, quantizer, search, training
 from placeweave.sources import files
 from placeweave.sources.tables import AppendTable
 from tests.helpers import Interruption, assert_same_rows, interrupt, read_rows, snapshot
@@ -114,6 +115,24 @@ def test_neighbours_are_mostly_the_best(spark, request, monkeypatch, tables, que
     assert (reported >= np.sort(scores)[own, -count] - 1e-6).mean() >= 0.9
 
 
+@pytest.mark.parametrize("slack", range(graph.MAX_SLACK + 1))
+def test_signatures_of_any_slack_find_each_similar_pair_once(frame, monkeypatch, slack):
+    monkeypatch.setattr(graph.Signatures, "cheapest", lambda most, _: graph.Signatures(most, slack))
+    draw = np.random.default_rng(slack)
+    tokens = np.zeros((40, 64), dtype=int)
+    for row, changed in zip(tokens[2:], draw.choice([1, 10, 11, 20, 21, 21, 22], size=38)):
+        row[draw.permutation(64)[:changed]] = draw.integers(1, 16, size=changed)
+    ids = [(f"{number:02d}", row.tolist()) for number, row in enumerate(tokens)]
+    shared = ((a, b, np.equal(x, y).sum().item()) for (a, x), (b, y) in combinations(ids, 2))
+    found = graph.similarity_graph(frame(ids, "gers_id string, tokens array<int>"))
+    assert_same_rows(found.drop("jaccard"), [pair for pair in shared if pair[2] >= 43])
+
+
+def test_signatures_grow_with_the_number_of_ids():
+    sets = [len(graph.Signatures.cheapest(21, 10**power).subspace_sets) for power in (3, 6, 9)]
+    assert sets[0] < sets[1] < sets[2]
+
+
 @pytest.mark.parametrize("max_broadcast", [5, 4_096])
 def test_exact_search_by_broadcast_and_by_blocks(frame, monkeypatch, max_broadcast):
     monkeypatch.setattr(vector_search, "MAX_BROADCAST_QUERIES", max_broadcast)
