@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.operators.skew import balanced_join
+from placeweave.session import fits_broadcast, use_all_cores
+from placeweave.sources.scratch import pin
 
 # Cell sides are powers of this, in degrees, and a box covers at most this many cells a side.
 GROWTH = 8
@@ -22,22 +24,26 @@ def box_join(points: DataFrame, boxes: DataFrame, *, on: Sequence[str] = ()) ->
     Points have ``lat`` and ``lon``; boxes have ``south``, ``west``, ``north`` and ``east`` and do
     not wrap. Each box is filed on a grid that suits its size, and each point is looked up on the
     few grids that are in use, so neither a street nor a continent is copied more than 81 times.
+    While the filed boxes are under Spark's broadcast threshold, the points stay where they are.
     """
     ordered = "south <= north AND west <= east AND NOT isnan(north) AND NOT isnan(east)"
     span = F.greatest(_clamp("north") - _clamp("south"), _clamp("east") - _clamp("west"))
     level = F.greatest(F.floor(F.log(float(GROWTH), span)), F.lit(FINEST_LEVEL)).cast("int")
     boxes = boxes.where(ordered).withColumn("_level", level)
+    boxes = boxes.withColumn("_row", F.explode(F.sequence(_cell("south"), _cell("north"))))
+    boxes = pin(boxes.withColumn("_column", F.explode(F.sequence(_cell("west"), _cell("east")))))
     levels = [row[0] for row in boxes.select("_level").distinct().collect()]
 
-    boxes = boxes.withColumn("_row", F.explode(F.sequence(_cell("south"), _cell("north"))))
-    boxes = boxes.withColumn("_column", F.explode(F.sequence(_cell("west"), _cell("east"))))
+    join = balanced_join
+    if fits_broadcast(boxes):
+        points, join = use_all_cores(points), DataFrame.join
     points = (
         points.dropna(subset=["lat", "lon"])
         .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
         .withColumns({"_row": _cell("lat"), "_column": _cell("lon")})
     )
     cell = ["_level", "_row", "_column"]
-    pairs = balanced_join(points, boxes, [*cell, *on])
+    pairs = join(points, boxes, [*cell, *on])
     return pairs.where("lat BETWEEN south AND north AND lon BETWEEN west AND east").drop(*cell)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from placeweave.session import broadcast_limit, estimated_bytes, is_small, shuffle_width
+from placeweave.session import fits_broadcast, is_small, shuffle_width
 
 MAX_HOT_KEYS = 100_000
 # More blocks of one key than a few per task would only copy more rows.
@@ -143,7 +143,7 @@ def _hot_pairings(
 
 def _needs_no_splitting(rows: DataFrame, table: DataFrame) -> bool:
     """Whether the rows are few, or the table so small that Spark will broadcast it."""
-    return is_small(rows) or estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return is_small(rows) or fits_broadcast(table)
 
 
 def _hot_lookups(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame | None:

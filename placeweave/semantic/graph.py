@@ -6,53 +6,20 @@ All functions take a table of ``gers_id`` and ``tokens``, and work on each disti
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from itertools import chain, combinations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.operators.components import connected_components, with_component
 from placeweave.operators.ranking import number_rows
 from placeweave.operators.skew import balanced_join, lookup_join
-from placeweave.semantic.quantizer import SUBSPACES, TOKENS
+from placeweave.semantic.crowds import links_within, with_crowds
+from placeweave.semantic.quantizer import SUBSPACES
+from placeweave.semantic.signatures import packed, similar_pairs
 from placeweave.sources.scratch import pin, pin_and_count
 
 MIN_JACCARD = 0.5
 
-# Signatures are chosen by cost: shuffling one takes as long as so many comparisons, and unrelated
-# ids share about one token in eight.
-COMPARISONS_PER_SIGNATURE = 100
-CHANCE_OF_SHARED_TOKEN = 1 / 8
-MAX_SLACK = 4
-
-_TOKEN_BITS = range((TOKENS - 1).bit_length())
-
-
-def packed(tokens: str = "tokens") -> Column:
-    """The tokens as one 64-bit word per token bit, in which bit s belongs to subspace s."""
-
-    def word(bit: int) -> Column:
-        def push(bits: Column, token: Column) -> Column:
-            return F.shiftleft(bits, 1).bitwiseOR(F.getbit(token, F.lit(bit)))
-
-        return F.aggregate(F.reverse(tokens), F.lit(0).cast("bigint"), push).alias(f"w{bit}")
-
-    return F.struct(*map(word, _TOKEN_BITS))
-
-
-def shared_tokens(one: str, other: str) -> Column:
-    """In how many subspaces two :func:`packed` ids agree, in a few machine instructions."""
-    return F.expr(f"{SUBSPACES} - bit_count({_differing(one, other)})")
-
-
-def with_signatures(ids: DataFrame, subspace_sets: list[tuple[int, ...]]) -> DataFrame:
-    """One row per packed ``code`` and set of subspaces, with its ``mask`` and a ``signature``."""
-    signature = F.xxhash64("mask", *(F.expr(f"code.w{bit} & mask") for bit in _TOKEN_BITS))
-    masked = ids.withColumn("mask", F.expr(f"explode(array({', '.join(_masks(subspace_sets))}))"))
-    return masked.withColumn("signature", signature)
-
 
 def collisions(ids: DataFrame) -> DataFrame:
     """The places that share their whole id with another, numbered from 0 within each group."""
@@ -66,7 +33,8 @@ def similarity_graph(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFr
     """Every pair of places whose token sets have at least the given Jaccard similarity."""
     groups = _Groups(ids)
     equal = groups.codes.where("group_size > 1").select("group_id", "group_id", F.lit(SUBSPACES))
-    pairs = groups.links(min_jaccard).union(equal)
+    codes = groups.codes.withColumn("crowd", F.lit(0))
+    pairs = similar_pairs(codes, groups.count, _most_differences(min_jaccard)).union(equal)
     for side in ("one", "other"):
         members = groups.members.selectExpr(f"group_id AS {side}", f"gers_id AS {side}_id")
         pairs = balanced_join(pin(pairs), members, [side])
@@ -80,18 +48,21 @@ def similarity_graph(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFr
 
 def graph_islands(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Per place, its ``degree`` in the similarity graph and the component that it lies in."""
-    groups = _Groups(ids)
-    links = pin(groups.links(min_jaccard))
+    groups, differences = _Groups(ids), _most_differences(min_jaccard)
+    codes = with_crowds(groups.codes, groups.count, differences)
+    links = pin(similar_pairs(codes, groups.count, differences).select("one", "other"))
     sizes = groups.codes.select("group_id", "group_size")
-    neighbours = links.select("one", "other").union(links.select("other", "one"))
+    neighbours = links.union(links.select("other", "one"))
     degrees = (
-        neighbours.join(sizes.toDF("other", "links"), "other")
+        lookup_join(neighbours, sizes.toDF("other", "links"), ["other"])
         .selectExpr("one AS group_id", "links")
         .union(sizes.selectExpr("group_id", "group_size - 1"))
+        .union(links_within(codes, differences))
         .groupBy("group_id")
         .agg(F.sum("links").alias("degree"))
     )
-    placed = with_component(sizes, connected_components(links.select("one", "other")), "group_id")
+    spokes = codes.where("crowd > 0").select("group_id", "centre")
+    placed = with_component(sizes, connected_components(links.union(spokes)), "group_id")
     islands = placed.groupBy("component").agg(
         F.min("group_id").alias("component_id"), F.sum("group_size").alias("component_size")
     )
@@ -101,52 +72,6 @@ def graph_islands(ids: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame
     )
 
 
-class Signatures:
-    """Sets of subspaces such that two ids with at most ``differences`` agree on one of the sets.
-
-    Of ``differences // (slack + 1) + 1`` blocks of subspaces, one holds at most ``slack`` of the
-    differences, so the ids agree on that block with ``slack`` subspaces left out. More slack gives
-    more sets but longer ones, on which far fewer ids agree by chance.
-    """
-
-    def __init__(self, differences: int, slack: int) -> None:
-        if not 0 <= differences < SUBSPACES // 2:
-            raise ValueError("ids that agree in at most half their tokens cannot be searched for")
-        self._slack = slack
-        self._blocks = np.array_split(np.arange(SUBSPACES), differences // (slack + 1) + 1)
-
-    @classmethod
-    def cheapest(cls, differences: int, id_count: int) -> Signatures:
-        """The signatures for so many ids. They grow with these, so that buckets stay small."""
-        options = (cls(differences, slack) for slack in range(MAX_SLACK + 1))
-        return min(options, key=lambda option: option.cost_per_id(id_count))
-
-    @property
-    def subspace_sets(self) -> list[tuple[int, ...]]:
-        """Each block, with each choice of subspaces left out."""
-        choices = (combinations(block, len(block) - self._slack) for block in self._blocks)
-        return list(chain.from_iterable(choices))
-
-    def cost_per_id(self, id_count: int) -> float:
-        """The expected work, in comparisons."""
-        sizes = np.array([len(block) for block in self._blocks])
-        by_chance = id_count * CHANCE_OF_SHARED_TOKEN ** (sizes - self._slack)
-        sets = [math.comb(size, self._slack) for size in sizes]
-        return float(np.dot(sets, COMPARISONS_PER_SIGNATURE + by_chance))
-
-    def is_first_shared(self) -> Column:
-        """True for exactly one ``mask`` on which two ids with ``differing`` subspaces agree.
-
-        It is in the first block that qualifies, and leaves out no equal subspace but the lowest.
-        """
-        cases = (
-            f"WHEN bit_count(differing & {block}) <= {self._slack} THEN {block}"
-            for block in _masks(self._blocks)
-        )
-        equal = f"(CASE {' '.join(cases)} END & ~differing)"
-        return F.expr(f"mask = ({equal} & (mask | ~(mask - 1)))")
-
-
 class _Groups:
     """The distinct ``codes``, each named by its smallest place, and the ``members`` of each."""
 
@@ -154,33 +79,10 @@ class _Groups:
         ids = pin(ids.select("gers_id", packed().alias("code")))
         size = F.count("*").alias("group_size")
         codes = ids.groupBy("code").agg(F.min("gers_id").alias("group_id"), size)
-        self.codes, self._count = pin_and_count(codes)
+        self.codes, self.count = pin_and_count(codes)
         self.members = pin(lookup_join(ids, self.codes, ["code"]).drop("code"))
 
-    def links(self, min_jaccard: float) -> DataFrame:
-        """The pairs of groups, ``one`` and ``other``, that are similar enough. None is missed.
-
-        Only ids that share one of the :class:`Signatures` are compared.
-        """
-        least = math.ceil(2 * SUBSPACES * min_jaccard / (1 + min_jaccard) - 1e-9)
-        signatures = Signatures.cheapest(SUBSPACES - least, self._count)
-        signed = with_signatures(self.codes, signatures.subspace_sets)
-        candidates = balanced_join(
-            signed.selectExpr("signature", "mask", "group_id AS one", "code AS one_code"),
-            signed.selectExpr("signature", "group_id AS other", "code AS other_code"),
-            ["signature"],
-        )
-        shared = shared_tokens("one_code", "other_code")
-        similar = candidates.where((shared >= least) & (F.col("one") < F.col("other")))
-        # Filters are not pushed through a generator, so this one is paid only by similar pairs.
-        differing = F.expr(f"explode(array({_differing('one_code', 'other_code')}))")
-        once = similar.withColumn("differing", differing).where(signatures.is_first_shared())
-        return once.select("one", "other", shared.alias("shared_tokens"))
-
-
-def _differing(one: str, other: str) -> str:
-    return " | ".join(f"({one}.w{bit} ^ {other}.w{bit})" for bit in _TOKEN_BITS)
-
-
-def _masks(subspace_sets: Iterable[Sequence[int]]) -> list[str]:
-    return [f"{np.left_shift(1, np.array(chosen, np.int64)).sum()}L" for chosen in subspace_sets]
+
+def _most_differences(min_jaccard: float) -> int:
+    """In how many subspaces two ids may differ and still reach the similarity."""
+    return SUBSPACES - math.ceil(2 * SUBSPACES * min_jaccard / (1 + min_jaccard) - 1e-9)

@@ -58,9 +58,10 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes(frame) < cores * BYTES_PER_CORE else frame
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which Spark broadcasts a join side of its own accord."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark will broadcast the frame in a join of its own accord, by its size."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def ship_with_tasks(module_name: str) -> None:

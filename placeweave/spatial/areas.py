@@ -13,7 +13,7 @@ from placeweave.operators.neighbours import least_nearby
 from placeweave.operators.skew import lookup_join
 from placeweave.operators.spreading import spread_labels
 from placeweave.sources.scratch import pin
-from placeweave.spatial.tiles import count_by_source, rows_of_both, sum_by_source
+from placeweave.spatial.tiles import count_by_source, rows_of_both
 
 CITY_LINK_M = 100.0
 
@@ -33,9 +33,8 @@ def count_by_region(regions: DataFrame, places: DataFrame, pois: DataFrame) -> D
     )
     parsed = regions.withColumn("box", parse_box("bbox_text"))
     regions = pin(parsed.select("region_id", status.alias("status"), *edges))
-    points = rows_of_both(places, pois).groupBy(*POINT).agg(*count_by_source())
-    inside = box_join(points, regions.select(*EDGES).distinct())
-    counted = lookup_join(regions, inside.groupBy(*EDGES).agg(*sum_by_source()), EDGES)
+    inside = box_join(rows_of_both(places, pois), regions.select(*EDGES).distinct())
+    counted = lookup_join(regions, inside.groupBy(*EDGES).agg(*count_by_source()), EDGES)
     is_valid = F.col("status") != "invalid"
     return counted.withColumns(
         {name: F.when(is_valid, F.coalesce(name, F.lit(0))) for name in ("place_rows", "poi_rows")}

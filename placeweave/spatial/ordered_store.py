@@ -11,6 +11,9 @@ from placeweave.session import shuffle_width
 from placeweave.sources import files
 from placeweave.sources.layers import write_parquet
 
+GEOHASH_LENGTH = 9
+_COUNTED_PER_FILE = 1_000
+
 
 def write_ordered(places: DataFrame, output: str, file_count: int | None = None) -> DataFrame:
     """Store the rows with a ``geohash``, sorted by it, in ``rows``, and an ``index`` of the files.
@@ -20,10 +23,8 @@ def write_ordered(places: DataFrame, output: str, file_count: int | None = None)
     several, as do the rows without a geohash.
     """
     file_count = file_count or shuffle_width(places)
-    keyed = places.withColumn("geohash", geohash(9))
-    # Fewer than file_count geohashes can be this frequent.
-    oversized = keyed.groupBy("geohash").count().where(F.col("count") * file_count > places.count())
-    runs_on = F.isnull("geohash") | F.col("geohash").isin([row[0] for row in oversized.collect()])
+    keyed = places.withColumn("geohash", geohash(GEOHASH_LENGTH))
+    runs_on = F.isnull("geohash") | F.col("geohash").isin(_oversized(places, file_count))
     spread = F.when(runs_on, F.xxhash64("gers_id", F.spark_partition_id()))
     keyed = keyed.withColumn("_spread", spread)
     ranges = keyed.repartitionByRange(file_count, "geohash", "_spread")
@@ -55,3 +56,11 @@ def read_box(spark: SparkSession, store: str, box: Box) -> DataFrame:
     index = spark.read.parquet(files.join(store, "index"))
     paths = [files.join(folder, row.file) for row in index.where(meets).select("file").collect()]
     return spark.read.parquet(*paths or [folder]).where(box.contains_point() & F.lit(bool(paths)))
+
+
+def _oversized(places: DataFrame, file_count: int) -> list[str]:
+    """The geohashes that fill more than a file, by estimate. There are fewer than files."""
+    per_file = max(places.count() / file_count, 1)
+    counted = min(per_file, _COUNTED_PER_FILE)
+    loads = places.sample(counted / per_file, seed=0).groupBy(geohash(GEOHASH_LENGTH)).count()
+    return [row[0] for row in loads.where(F.col("count") > counted).collect()]

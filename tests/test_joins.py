@@ -94,7 +94,9 @@ def test_semi_and_anti_join_divide_the_rows(frame):
     assert_same_rows(skew.anti_join(rows, others, ["key"]), [(2, "b"), (None, "c")])
 
 
-def test_box_join_handles_boxes_of_every_size(frame):
+@pytest.mark.parametrize("are_few", [True, False])
+def test_box_join_handles_boxes_of_every_size(frame, monkeypatch, are_few):
+    monkeypatch.setattr("placeweave.operators.box_join.fits_broadcast", lambda _: are_few)
     draw, points = random.Random(5), scatter(300, 6)
     located = [(a, y, x) for a, y, x in points if haversine(y, x, 0, 0) < math.inf]
     sides = [0, 1e-4, 0.01, 3, 400, -1]

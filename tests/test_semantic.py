@@ -11,10 +11,11 @@ import pytest
 from placeweave.operators import matrices, vector_search
 from placeweave.queries import semantic
 from placeweave.queries.data import table
-from placeweave.semantic import embedding, graph, quantizer, search, training
+from placeweave.semantic import crowds, embedding, graph, quantizer, search, training
+from placeweave.semantic.signatures import MAX_SLACK, Signatures
 from placeweave.sources import files
 from placeweave.sources.tables import AppendTable
-from tests.helpers import Interruption, assert_same_rows, interrupt, read_rows, snapshot
+from tests.helpers import Interruption, assert_same_rows, groups_of, interrupt, read_rows, snapshot
 
 
 def read_vectors(folder: str, name: str = "place_vectors") -> tuple[list[str], np.ndarray]:
@@ -115,9 +116,9 @@ def test_neighbours_are_mostly_the_best(spark, request, monkeypatch, tables, que
     assert (reported >= np.sort(scores)[own, -count] - 1e-6).mean() >= 0.9
 
 
-@pytest.mark.parametrize("slack", range(graph.MAX_SLACK + 1))
+@pytest.mark.parametrize("slack", range(MAX_SLACK + 1))
 def test_signatures_of_any_slack_find_each_similar_pair_once(frame, monkeypatch, slack):
-    monkeypatch.setattr(graph.Signatures, "cheapest", lambda most, _: graph.Signatures(most, slack))
+    monkeypatch.setattr(Signatures, "cheapest", lambda most, _: Signatures(most, slack))
     draw = np.random.default_rng(slack)
     tokens = np.zeros((40, 64), dtype=int)
     for row, changed in zip(tokens[2:], draw.choice([1, 10, 11, 20, 21, 21, 22], size=38)):
@@ -128,8 +129,27 @@ def test_signatures_of_any_slack_find_each_similar_pair_once(frame, monkeypatch,
     assert_same_rows(found.drop("jaccard"), [pair for pair in shared if pair[2] >= 43])
 
 
+def test_islands_count_the_links_of_crowds_exactly(frame, monkeypatch):
+    monkeypatch.setattr(crowds, "MIN_CROWD", 20)
+    draw = np.random.default_rng(3)
+    # Two overlapping crowds and a distant one, each with copies, outer rings and outsiders.
+    tokens = np.repeat([[0] * 64, [0] * 44 + [1] * 20, [2] * 64], 100, axis=0)
+    for row, changed in zip(tokens, draw.integers(26, size=len(tokens))):
+        row[draw.permutation(64)[:changed]] = draw.integers(3, 16, size=changed)
+    ids = [f"{number:03d}" for number in range(len(tokens))]
+    linked = (tokens[:, None] == tokens).sum(axis=2) >= 43
+    islands = groups_of((ids[one], ids[other]) for one, other in np.argwhere(linked))
+    own = (next((island for island in islands if key in island), {key}) for key in ids)
+    expected = [
+        (key, links - 1, min(island), len(island))
+        for key, links, island in zip(ids, linked.sum(axis=1).tolist(), own)
+    ]
+    rows = frame(zip(ids, tokens.tolist()), "gers_id string, tokens array<int>")
+    assert_same_rows(graph.graph_islands(rows), expected)
+
+
 def test_signatures_grow_with_the_number_of_ids():
-    sets = [len(graph.Signatures.cheapest(21, 10**power).subspace_sets) for power in (3, 6, 9)]
+    sets = [len(Signatures.cheapest(21, 10**power).subspace_sets) for power in (3, 6, 9)]
     assert sets[0] < sets[1] < sets[2]
 
 
