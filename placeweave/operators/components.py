@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("node", "root").where("node != root")
     while True:
         # A node has one root per contraction that saw it, however many edges it has.
-        seen = _contract(edges, len(passes)).groupBy("node")
+        seen = _local_roots(edges, len(passes)).groupBy("node")
         roots = pin(seen.agg(F.sort_array(F.collect_set("root")).alias("roots")))
         passes.append(roots.selectExpr("node", "roots[0] AS component"))
         ties = roots.selectExpr("roots[0] AS node", "explode(roots) AS root").where("node != root")
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         edges = _by_neighbourhood(edges)
     if remaining:
-        passes.append(pin(_contract(edges.coalesce(1), len(passes)).toDF("node", "component")))
+        passes.append(_local_roots(edges.coalesce(1), len(passes)).toDF("node", "component"))
 
     result = passes.pop()
     while passes:
@@ -64,10 +64,14 @@ def _by_neighbourhood(edges: DataFrame) -> DataFrame:
     return edges.where("node != root").select(F.inline(both_ways)).hint("rebalance", "node")
 
 
-def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Give each ``node`` the ``root`` of its component among the edges that lie with it."""
+def _local_roots(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Give each ``node`` the ``root`` of its component among the edges that lie with it.
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A retried task may portion its edges differently. The result is therefore pinned before it is
+    shuffled, so that the outputs of two attempts are never mixed.
+    """
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _in_portions(batches):
             ends = pa.chunked_array(held["node"].chunks + held["root"].chunks).combine_chunks()
             encoded = ends.dictionary_encode()
@@ -80,7 +84,7 @@ def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
             yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(roots)})
 
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(pass_no)) for end in edges.columns}
-    return edges.withColumns(priorities).mapInArrow(contract, edges.schema.toNullable())
+    return pin(edges.withColumns(priorities).mapInArrow(find_roots, edges.schema.toNullable()))
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

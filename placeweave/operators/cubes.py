@@ -49,6 +49,7 @@ def in_cubes_around(points: DataFrame, side_m: float, reach_m: float) -> DataFra
     corners = product(*((f"{axis}_low", f"{axis}_high") for axis in AXES))
     cubes = f"array_distinct(array({', '.join(map(' + '.join, corners))}))"
     # As columns of their own, the ends are computed once; inside the generator, once per corner.
+    # A plain explode would also compute them again, in a filter for empty lists.
     with_ends = points.selectExpr("*", *(f"{value} AS {name}" for name, value in ends.items()))
     return with_ends.selectExpr("*", f"explode_outer({cubes}) AS _cube").drop(*ends)
 

@@ -28,6 +28,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def coverage(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row: the share of place rows with a match, matches per row, and the POIs used."""
     sites = match_sites(places, pois, radius_m)
+    # One row per site, weighted by its place rows, and one without a weight per matched POI.
     counts = (
         _by_either_end(sites.matches)
         .count()
@@ -102,6 +103,7 @@ def radius_sweep(
     per_radius = (
         F.expr(f"struct({radius} AS radius_m, sum(`in {radius}`) AS matches)") for radius in radii
     )
+    # Per radius, one row per site, weighted by its places, and one without a weight per POI.
     ends = (
         _by_either_end(sites.matches)
         .agg(*(F.expr(f"count_if(distance_m <= {radius}) AS `in {radius}`") for radius in radii))
@@ -110,10 +112,10 @@ def radius_sweep(
         .agg(F.sum("weight").alias("weight"), F.array(*per_radius).alias("counts"))
         .select("weight", F.inline("counts"))
     )
-    unmatched = places.sparkSession.range(1).select(F.lit(0), F.explode(F.lit(radii)), F.lit(0))
+    all_radii = places.sparkSession.range(1).select(F.lit(0), F.explode(F.lit(radii)), F.lit(0))
     matches, weight = F.col("matches"), F.col("weight")
     return (
-        ends.union(unmatched)
+        ends.union(all_radii)
         .groupBy("radius_m")
         .agg(
             _total(matches * weight).alias("pair_count"),
