@@ -80,7 +80,7 @@ def _local_roots(edges: DataFrame, pass_no: int) -> DataFrame:
             priority[numbers] = np.append(held["node_priority"], held["root_priority"])
             order = np.argsort(priority)
             one, other = np.argsort(order)[numbers].reshape(2, -1)
-            roots = order[_smallest_reachable(one, other, len(nodes))]
+            roots = order[smallest_reachable(one, other, len(nodes))]
             yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(roots)})
 
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(pass_no)) for end in edges.columns}
@@ -99,7 +99,7 @@ def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _smallest_reachable(one: np.ndarray, other: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_reachable(one: np.ndarray, other: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest node that each is connected to."""
     root = np.arange(node_count)
     while len(one):
