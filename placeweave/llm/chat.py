@@ -24,7 +24,7 @@ MAX_TURNS = 1_024
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The text around a message. The defaults give ``<|im_start|>user name=ann\\n...<|im_end|>``."""
+    """The text around a message, by default ``<|im_start|>user name=ann\\n...<|im_end|>``."""
 
     before_role: str = "<|im_start|>"
     before_name: str = " name="

@@ -134,5 +134,6 @@ def _verify(docs: DataFrame, winners: DataFrame, templates: DataFrame) -> DataFr
 
 def _spelt(words: Column) -> Column:
     """One character per word, by its place in the template, so that string edits are word edits."""
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position("wording", word)), 4, "0"))
+    places = F.transform(words, lambda word: F.array_position("wording", word))
+    codes = F.transform(places, lambda place: F.lpad(F.hex(place), 4, "0"))
     return F.decode(F.unhex(F.concat_ws("", codes)), "UTF-16BE")

@@ -56,7 +56,7 @@ def _events(rows: DataFrame, at: Column, step: int, payload: Column) -> DataFram
 
 
 def _reopened(ends: DataFrame) -> DataFrame:
-    """A further push for each stretch that an interval enters. It sorts before the stretch's own."""
+    """A further push for each stretch that an interval enters. It sorts before all else there."""
     reach = ends.groupBy("prefix").agg(
         F.min("at").alias("at"), F.min("stretch").alias("first"), F.max("stretch").alias("last")
     )

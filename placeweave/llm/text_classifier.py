@@ -31,9 +31,10 @@ class TextClassifier:
 
     def log_odds(self) -> Column:
         """The log odds that the column ``text`` is good, where ``base_rate`` of all texts are."""
-        weights = self.weights
-        score = sliced_udf(lambda texts: pa.array((text_features(texts) * weights).sum(1)), "double")
-        return score(valid_text())
+        return sliced_udf(self._weigh, "double")(valid_text())
+
+    def _weigh(self, texts: pa.Array) -> pa.Array:
+        return pa.array((text_features(texts) * self.weights).sum(axis=1))
 
 
 def train_classifier(

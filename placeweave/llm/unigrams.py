@@ -96,7 +96,8 @@ def score_unigrams(
 
 
 def _token_rows(docs: DataFrame, *carried: Column) -> DataFrame:
-    lists = docs.select(*carried, sliced_udf(_token_lists, "array<long>")(valid_text()).alias("all"))
+    tokens = sliced_udf(_token_lists, "array<long>")(valid_text())
+    lists = docs.select(*carried, tokens.alias("all"))
     return lists.withColumn("token", F.explode_outer("all")).drop("all")
 
 

@@ -57,7 +57,8 @@ def test_hits_equal_a_plain_search(frame, hashes_per_scan):
     findings = find_contamination(docs, frame(BENCHMARK, ITEMS), hashes_per_scan=hashes_per_scan)
     marked = mark_contamination(docs, findings)
     wanted = [(doc_id, *plain_hits(text)) for doc_id, text in rows]
-    assert_same_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), wanted)
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert_same_rows(marked.select(*columns), wanted)
     clean = [row for row, found in zip(rows, wanted) if not found[-1]]
     assert_same_rows(drop_contaminated(docs, findings).select("doc_id", "text"), clean)
     assert_passes_through(marked)

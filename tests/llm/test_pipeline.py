@@ -13,7 +13,8 @@ from tests.llm.texts import junk, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(500, 20)
-CLEAN = [(n, prose(n, 100 + 60 * n)) for n in range(30)] + [(None, prose(30)), (31, prose(31, 30_000))]
+CLEAN = [(n, prose(n, 100 + 60 * n)) for n in range(30)]
+CLEAN += [(None, prose(30)), (31, prose(31, 30_000))]
 # What each stage is the first to remove.
 REMOVED = {
     "quality_classifier": [*((n, junk(n)) for n in range(100, 115)), (115, None), (116, "")],

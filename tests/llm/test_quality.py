@@ -46,8 +46,8 @@ def plain_counts(text):
 
 
 def test_rule_counts_equal_plain_counting(frame):
-    texts = ["a a a a a", "a a a a a a", "x\nx\n \n \nx \nX\r\nx", "<b> 50% & #1 | $*", "la " * 30_000]
-    texts += [f"1 2 3 4 5 {prose(1, words)} 1 2 3 4 5" for words in (39, 40)]
+    texts = ["a a a a a", "a a a a a a", "x\nx\n \n \nx \nX\r\nx", "<b> 50% & #1 | $*"]
+    texts += [f"1 2 3 4 5 {prose(1, words)} 1 2 3 4 5" for words in (39, 40)] + ["la " * 30_000]
     rows = [*enumerate(texts), *odd_rows("a b c d e f a b c d e f A b c d e")]
     result = apply_rules(with_clashing_columns(frame(rows, DOCS), "n_words", "kept"), [0.0])
     assert_same_rows(result.select("doc_id", *COUNTS), [(n, *plain_counts(t)) for n, t in rows])
@@ -92,7 +92,7 @@ def undecided(frame, rows):
 
 def test_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(frame):
     shares = {("fine", "a"): 38, ("fine", "b"): 30, ("spam", "a"): 2, ("spam", "b"): 10}
-    rows = [(*site, text) for site, good in shares.items() for text in "g" * good + "b" * (40 - good)]
+    rows = [(*site, text) for site, n in shares.items() for text in "g" * n + "b" * (40 - n)]
     rows += [(*site, "x") for site in [*shares, ("fine", "new"), ("tiny", "a"), (None, None)]]
     found = undecided(frame, [*rows, ("tiny", "a", "b"), ("lone", "a", "g")])
     quality = {site: row.quality for site, row in found.items()}
@@ -115,7 +115,8 @@ def test_classifier_on_odd_rows_and_labels(frame):
     result = with_quality(docs, frame(labels, LABELS))
     wanted = [(n, n % 2 == 0) for n in range(60)] + [(n, False) for n in (900, 901, 902, None)]
     wanted += [(n, True) for n in (904, 904, 904, None)]
-    assert_same_rows(result.where("nvl(doc_id, 0) NOT IN (903, 905)").select("doc_id", "kept"), wanted)
+    like_the_examples = result.where("nvl(doc_id, 0) NOT IN (903, 905)")
+    assert_same_rows(like_the_examples.select("doc_id", "kept"), wanted)
     assert result.where("quality BETWEEN 0 AND 1").count() == len(rows)
     assert_passes_through(result)
 

@@ -68,7 +68,7 @@ def test_classes_equal_brute_force(frame):
 
 def test_buckets_cut_into_many_runs_lose_no_link(frame, several_tasks):
     prints = wandering_fingerprints(0, 1500)
-    labelled = with_components(frame([(bits,) for bits in prints], "fingerprint long"), 4, run_size=9)
+    labelled = with_components(frame(zip(prints), "fingerprint long"), 4, run_size=9)
     groups = labelled.groupBy("component").agg(F.collect_set("fingerprint")).collect()
     assert {frozenset(group) for _, group in groups if len(group) > 1} == plain_groups(prints, 4)
 
@@ -102,7 +102,8 @@ def test_gray_rank_undoes_the_gray_code(frame):
 
 
 def test_exactly_one_row_of_each_class_stays(frame):
-    rows = [*odd_rows(prose(1)), (None, prose(2)), (None, prose(2)), (7, prose(3)), (7, prose(3) + " ")]
+    rows = [*odd_rows(prose(1)), (None, prose(2)), (None, prose(2))]
+    rows += [(7, prose(3)), (7, prose(3) + " ")]
     docs = with_clashing_columns(frame(rows, DOCS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
