@@ -62,34 +62,39 @@ def enrich(
 
 
 def _match_lists(matches: DataFrame, pois: DataFrame, key: str) -> DataFrame:
-    """Fold each place's matches, in POI order. A group is no longer than its own output row."""
+    """Fold each place's matches, in POI order, after a single shuffle.
+
+    A match gives one entry for itself and one per tag. Equal tags are merged before anything is
+    collected, so a group is no longer than its own output row.
+    """
     tags = F.filter(F.map_entries("osm_tags"), lambda tag: tag.value.isNotNull())
-    pois = pois.withColumn("tags", F.coalesce(tags, F.array()))
-    match = F.struct("row_no", "osm_id", "amenity", "tags")
+    pois = pois.withColumn("tags", F.concat(F.array(F.lit(None)), F.coalesce(tags, F.array())))
+    match = F.when(F.isnull("key"), F.struct("row_no", "osm_id", "amenity", "dog_friendly"))
+    tag = F.when(F.isnotnull("key"), F.struct("row_no", F.struct("key", "values").alias("entry")))
     return (
         with_poi_columns(matches, pois, "amenity", "dog_friendly", "tags")
-        .groupBy(key)
+        .repartition(key)
+        .select("*", F.inline_outer("tags"))
+        .groupBy(key, "key", "value", match.alias("match"))
+        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("rows"))
+        .where("IF(match IS NULL OR rows = 1, true, raise_error('POI rows share a row_no'))")
+        .groupBy(key, "key")
         .agg(
-            F.sort_array(F.collect_list(match)).alias("matches"),
-            F.bool_or("dog_friendly").alias("has_dog_friendly"),
+            F.min("row_no").alias("row_no"),
+            _sorted_list(F.struct("row_no", "value")).value.alias("values"),
+            _sorted_list(F.col("match")).alias("matches"),
         )
-        .withColumn("tags", F.flatten("matches.tags"))
-        .select(
+        .groupBy(key)
+        .agg(F.flatten(F.collect_list("matches")).alias("matches"), _sorted_list(tag).alias("tags"))
+        .selectExpr(
             key,
-            F.col("matches.osm_id").alias("osm_ids"),
-            F.array_compact("matches.amenity").alias("osm_amenities"),
-            "has_dog_friendly",
-            _values_by_key(F.col("tags")).alias("osm_tags"),
+            "matches.osm_id AS osm_ids",
+            "array_compact(matches.amenity) AS osm_amenities",
+            "array_max(matches.dog_friendly) AS has_dog_friendly",
+            "IF(size(tags) > 0, map_from_entries(tags.entry), NULL) AS osm_tags",
         )
     )
 
 
-def _values_by_key(tags: Column) -> Column:
-    """Turn a list of tags into a map of each key's distinct values; null if the list is empty."""
-
-    def entry(key: Column) -> Column:
-        return F.struct(key, F.array_distinct(F.filter(tags, lambda tag: tag.key == key).value))
-
-    return F.when(
-        F.size(tags) > 0, F.map_from_entries(F.transform(F.array_distinct(tags.key), entry))
-    )
+def _sorted_list(value: Column) -> Column:
+    return F.sort_array(F.collect_list(value))

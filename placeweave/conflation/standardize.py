@@ -12,6 +12,7 @@ from placeweave.sources.scratch import pin
 
 _TAGS = "map<string,string>"
 
+FIRST_EDITED_ROW = 2**62
 OPTIONAL_PLACE_COLUMNS = dict.fromkeys(["name", "category", "city", "theme"], "string")
 OPTIONAL_POI_COLUMNS = {
     "amenity": "string",
@@ -35,16 +36,23 @@ def standardize_places(places: DataFrame) -> DataFrame:
     )
 
 
-def standardize_pois(pois: DataFrame) -> DataFrame:
-    """Make the coordinates doubles, ``osm_tags`` a map, and ``dog_friendly`` true or false.
+def with_row_order(pois: DataFrame) -> DataFrame:
+    """Fill ``row_no``, which identifies a row and decides which of an element's rows comes first.
 
-    ``row_no`` identifies a row and decides which of an element's rows comes first. An input
-    without it is numbered in the order in which Spark reads it.
+    An input without it is numbered in the order in which Spark reads it. Rows that came from edits
+    follow all others, by ``change_id``. A row with neither fails the job rather than get lost.
     """
-    require_columns(pois, ["osm_id", "lat", "lon"], "the POI input")
     if "row_no" not in pois.columns:
-        pois = pin(pois.withColumn("row_no", F.monotonically_increasing_id()))
-    pois = with_optional_columns(pois, OPTIONAL_POI_COLUMNS)
+        return pin(pois.withColumn("row_no", F.monotonically_increasing_id()))
+    edited = [F.col("change_id") + FIRST_EDITED_ROW] if "change_id" in pois.columns else []
+    unnumbered = F.raise_error("a POI row has neither a row_no nor a change_id")
+    return pois.withColumn("row_no", F.coalesce("row_no", *edited, unnumbered))
+
+
+def standardize_pois(pois: DataFrame) -> DataFrame:
+    """Order the rows; make coordinates doubles, ``osm_tags`` a map and ``dog_friendly`` a flag."""
+    require_columns(pois, ["osm_id", "lat", "lon"], "the POI input")
+    pois = with_optional_columns(with_row_order(pois), OPTIONAL_POI_COLUMNS)
     return pois.withColumns(
         {
             "osm_id": F.col("osm_id").cast("bigint"),

@@ -34,7 +34,7 @@ def radius_join(
     ``distance_m``. Right rows are copied about twice, so put the wider side on the left.
     ``collapse`` merges copies in crowded cubes, as in :func:`balanced_join`.
     """
-    reach_m, side_m = _grid(radius_m)
+    reach_m, side_m = grid_for(radius_m)
     left = with_axes(left).withColumn("_cube", cube_of(side_m))
     near_axes = [f"_near{axis}" for axis in AXES]
     right = in_cubes_around(with_axes(right), side_m, reach_m).withColumnsRenamed(
@@ -58,7 +58,7 @@ def in_vicinity(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFram
     This narrows a large table before it is joined to a small batch. While the batch is under
     Spark's broadcast threshold, the table is filtered as it is scanned and never shuffled.
     """
-    reach_m, side_m = _grid(radius_m)
+    reach_m, side_m = grid_for(radius_m)
     cubes = in_cubes_around(with_axes(points), side_m, reach_m)
     located = with_axes(rows).withColumn("_cube", cube_of(side_m))
     return semi_join(located, cubes, ["_cube"]).select(*rows.columns)
@@ -70,7 +70,7 @@ def in_extent(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     This keeps the rest of the world out of a regional join. The box's band of latitudes is stated
     as well, because the scan can skip files by it.
     """
-    reach_m, _ = _grid(radius_m)
+    reach_m, _ = grid_for(radius_m)
     ends = (F.array(F.min(axis) - reach_m, F.max(axis) + reach_m).alias(axis) for axis in AXES)
     extent = with_axes(points).select(*ends).first()
     sines = (F.lit(z).cast("double") / EARTH_RADIUS_M for z in extent["_z"])
@@ -82,6 +82,7 @@ def in_extent(rows: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     return inside.drop(*AXES)
 
 
-def _grid(radius_m: float) -> tuple[float, float]:
+def grid_for(radius_m: float) -> tuple[float, float]:
+    """How far a search within the radius must reach in a straight line, and its cubes' side."""
     reach_m = chord_m(radius_m) + SLACK_M
     return reach_m, max(SIDE_IN_RADII * reach_m, SPARSE_SIDE_M)

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import BY_ELEMENT, MATCH_RADIUS_M, first_of_copies, identified
-from placeweave.conflation.standardize import standardize_places
+from placeweave.conflation.standardize import standardize_places, with_row_order
 from placeweave.functions.geo import POINT, TILE, on_map, tile_of_point
 from placeweave.functions.text import is_true_word
 from placeweave.operators.neighbours import sum_nearby
-from placeweave.operators.radius_join import in_vicinity, radius_join
+from placeweave.operators.radius_join import radius_join
 from placeweave.operators.skew import anti_join, semi_join
 from placeweave.schemas import require_columns, with_optional_columns
 from placeweave.sources import files
+from placeweave.sources.point_table import PointTable
 from placeweave.sources.scratch import pin, pin_and_count
-from placeweave.sources.tables import AppendTable, KeyedTable
+from placeweave.sources.tables import KeyedTable
 
 ELEMENT = list(BY_ELEMENT)
 
 _FIRST_STEP = "extract"
+_COLUMNS_NOTE = "_columns.json"
 _VERSION = ["osm_version", "change_id"]
 _POI_TYPES = {
     "osm_type": "string",
@@ -34,6 +39,9 @@ _POI_TYPES = {
     "osm_version": "int",
     "is_deleted": "boolean",
 }
+_PLACE = "gers_id string, lat double, lon double"
+_POI = "osm_type string, osm_id bigint, lat double, lon double, dog_friendly string"
+_MATCHES = "gers_id string, osm_ids array<bigint>, has_dog_friendly boolean"
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -74,13 +82,25 @@ class LivePois:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _POI_TYPES.items())
-        self._table = KeyedTable(spark, path, schema, ELEMENT)
+        self._spark, self._path = spark, path
+        note = files.read_note(spark, files.join(path, _COLUMNS_NOTE))
+        self._open(dict(note["further"]) if note else {})
+
+    def is_loaded(self) -> bool:
+        """Whether an extract is stored."""
+        has_note = files.exists(self._spark, files.join(self._path, _COLUMNS_NOTE))
+        return has_note and _FIRST_STEP in self._table.labels()
 
     def load(self, pois: DataFrame) -> None:
-        """Store the extract that edits apply to, unless one is stored already."""
+        """Store the extract that edits apply to, with all its columns, unless one is stored."""
         require_columns(pois, [*ELEMENT, "lat", "lon"], "the POI extract")
-        self._table.replace(_as_stored(pois), _FIRST_STEP)
+        if not self.is_loaded():
+            further = pois.drop(*_POI_TYPES).dtypes
+            note = files.join(self._path, _COLUMNS_NOTE)
+            files.write_note(self._spark, note, {"further": further})
+            self._open(dict(further))
+            numbered = pois if "row_no" in pois.columns else with_row_order(pois)
+            self._table.replace(_as_stored(numbered, self._types), _FIRST_STEP)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of edits as a whole. If none is news, nothing is written."""
@@ -90,38 +110,53 @@ class LivePois:
 
     def news(self, changes: DataFrame) -> DataFrame:
         """Each element's winning change, if it is newer than what is stored."""
-        edited = self._table.read().where("change_id IS NOT NULL")
+        edited = self._table.read(only=changes).where("change_id IS NOT NULL")
         known = edited.select(*ELEMENT, F.struct(*_VERSION).alias("known"))
         is_newer = F.isnull("known") | (F.struct(*_VERSION) > F.col("known"))
         return latest_changes(changes).join(known, ELEMENT, "left").where(is_newer).drop("known")
 
     def store(self, news: DataFrame) -> None:
         """Store the result of :meth:`news`."""
-        self._table.upsert(news)
+        self._table.upsert(_as_stored(news, self._types))
 
-    def read(self) -> DataFrame:
-        """The current rows. Edited ones have a ``change_id``, the others their ``row_no``."""
-        return _existing(self._table.read())
+    def read(self, *, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all elements or ``only`` some.
+
+        An edited row has a ``change_id`` in place of its ``row_no``, and holds just what the edit
+        gave. The others are as they were loaded.
+        """
+        return _existing(self._table.read(only=only))
+
+    def _open(self, further_types: Mapping[str, str]) -> None:
+        self._types = _POI_TYPES | further_types
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in self._types.items())
+        self._table = KeyedTable(self._spark, self._path, schema, ELEMENT, bucket_by=ELEMENT)
 
 
 class LiveMatches:
-    """Each place's matching POIs, kept equal to a full rebuild while the POIs are edited."""
+    """Each place's matching POIs, kept equal to a full rebuild while the POIs are edited.
+
+    Places and POIs are stored both by id and by area, so a batch reads only what it touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, radius_m: float = MATCH_RADIUS_M) -> None:
+        folder, key = partial(files.join, path), ["gers_id"]
         self._radius_m = radius_m
-        self._pois = LivePois(spark, files.join(path, "pois"))
-        self._places = AppendTable(
-            spark, files.join(path, "places"), "gers_id string, lat double, lon double"
-        )
-        schema = "gers_id string, osm_ids array<bigint>, has_dog_friendly boolean"
-        self._matches = KeyedTable(spark, files.join(path, "matches"), schema, ["gers_id"])
+        self._pois = LivePois(spark, folder("pois"))
+        self._poi_map = PointTable(spark, folder("poi_map"), _POI, ELEMENT, radius_m)
+        self._places = KeyedTable(spark, folder("places"), _PLACE, key, bucket_by=key)
+        self._place_map = PointTable(spark, folder("place_map"), _PLACE, key, radius_m)
+        self._matches = KeyedTable(spark, folder("matches"), _MATCHES, key, bucket_by=key)
 
     def load(self, places: DataFrame, pois: DataFrame) -> None:
         """Store both inputs and their matches, unless they are stored already."""
         if _FIRST_STEP not in self._matches.labels():
-            self._pois.load(pois)
-            self._places.append(identified(standardize_places(places), "gers_id"), _FIRST_STEP)
-            self._matches.replace(self._match(self._places.read(), self._pois.read()), _FIRST_STEP)
+            self._pois.load(pois.select(*(name for name in pois.columns if name in _POI_TYPES)))
+            self._places.replace(identified(standardize_places(places), "gers_id"), _FIRST_STEP)
+            places, pois = self._places.read(), self._pois.read()
+            self._poi_map.replace(pois, _FIRST_STEP)
+            self._place_map.replace(places, _FIRST_STEP)
+            self._matches.replace(self._match(places, pois), _FIRST_STEP)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Rematch the places near an edited element's old or new position.
@@ -132,20 +167,17 @@ class LiveMatches:
         news, count = pin_and_count(self._pois.news(changes))
         if not count:
             return _differences(self.read().limit(0), self.read().limit(0))
-        places, pois, edited = self._places.read(), self._pois.read(), _existing(news)
-        old_and_new = semi_join(pois, news, ELEMENT).unionByName(edited)
-        touched = pin(old_and_new.select("lat", "lon"))
+        edited = _existing(news)
+        touched = pin(self._pois.read(only=news).unionByName(edited).select(*POINT))
         near = radius_join(
-            in_vicinity(places, touched, self._radius_m),
-            touched,
-            self._radius_m,
-            collapse=first_of_copies,
+            pin(self._place_map.around(touched)), touched, self._radius_m, collapse=first_of_copies
         )
-        affected = pin(semi_join(places, pin(near.select("gers_id").distinct()), ["gers_id"]))
-        current = anti_join(pois, news, ELEMENT).unionByName(edited)
+        affected = pin(self._places.read(only=pin(near.select("gers_id").distinct())))
+        unedited = anti_join(self._poi_map.around(affected), news, ELEMENT)
+        after = pin(self._match(affected, pin(unedited.union(edited.select(*unedited.columns)))))
         before = self._matches.read(only=affected)
-        after = pin(self._match(affected, pin(in_vicinity(current, affected, self._radius_m))))
         self._matches.upsert(after)
+        self._poi_map.upsert(edited, remove=news)
         self._pois.store(news)
         return _differences(before, after)
 
@@ -170,9 +202,9 @@ class LiveMatches:
         )
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
-    full = with_optional_columns(rows, _POI_TYPES)
-    return full.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in _POI_TYPES.items()))
+def _as_stored(rows: DataFrame, types: Mapping[str, str] = _POI_TYPES) -> DataFrame:
+    full = with_optional_columns(rows, types)
+    return full.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in types.items()))
 
 
 def _existing(stored: DataFrame) -> DataFrame:

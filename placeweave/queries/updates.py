@@ -48,7 +48,8 @@ def poi_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     pois = LivePois(spark, scratch_folder(spark, "live-pois"))
     pois.load(table(spark, data_dir, "pois"))
     pois.merge(table(spark, data_dir, "poi_changes"))
-    return pois.read()
+    state = "lat", "lon", "amenity", "name", "dog_friendly"
+    return pois.read().select("osm_type", "osm_id", *state, "row_no", "change_id")
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

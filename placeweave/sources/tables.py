@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeweave.operators.skew import anti_join, semi_join
+from placeweave.session import shuffle_width
 from placeweave.sources import files
 
+MIN_BUCKETS = 16
+
 _MARKER = "_committed"
 
 
@@ -33,34 +36,41 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, str(path), schema
         self.columns = StructType.fromDDL(schema).names
+        self._known: list[_Step] = []
 
     def labels(self) -> list[str]:
         """The labels of the finished steps, oldest first."""
         return [step.label for step in self._steps() if step.label]
 
     def _steps(self, before: str | None = None) -> list[_Step]:
+        """All markers are listed once. After that, only the next one is looked for."""
+        while found := self._marked(f"{self._known[-1].number + 1:010d}-*" if self._known else "*"):
+            self._known = sorted({*self._known, *found})
+        return list(takewhile(lambda step: step.label != before, self._known))
+
+    def _marked(self, pattern: str) -> list[_Step]:
         steps = []
-        for marker in files.matching(self.spark, files.join(self.path, "*", _MARKER)):
+        for marker in files.matching(self.spark, files.join(self.path, pattern, _MARKER)):
             folder = marker.rpartition("/")[0]
             number, kind, label = folder.rpartition("/")[2].split("-", 2)
             steps.append(_Step(int(number), kind, label, folder))
-        return list(takewhile(lambda step: step.label != before, steps))
+        return steps
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, label: str | None, *folders_by: str) -> None:
         steps = self._steps()
         if label and any(step.label == label for step in steps):
             return
         number = steps[-1].number + 1 if steps else 0
         name = f"{number:010d}-{kind}-{uuid.uuid4().hex if label is None else label}"
         folder = files.join(self.path, name)
-        rows.withColumn("_step", F.lit(number)).write.mode("overwrite").parquet(folder)
+        writer = rows.withColumn("_step", F.lit(number)).write.partitionBy(*folders_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         files.write_note(self.spark, files.join(folder, _MARKER), {})
 
     def _scan(self, steps: Sequence[_Step]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _step int, _removed boolean")
-        if steps:
-            return reader.parquet(*(step.folder for step in steps))
-        return reader.parquet().limit(0)
+        rows = reader.parquet(*(step.folder for step in steps), recursiveFileLookup=True)
+        return rows if steps else rows.limit(0)
 
 
 class AppendTable(_Table):
@@ -79,7 +89,8 @@ class KeyedTable(_Table):
     """A table in which a step replaces or removes all rows of the keys that it names.
 
     A step stores only its own rows, and they are laid over the last snapshot on reading. After
-    ``max_upserts`` of them, a new snapshot is written.
+    ``max_upserts`` of them, a new snapshot is written. With ``bucket_by`` columns, a snapshot lies
+    in folders by their hash, so that a read for a few values opens only a few files.
     """
 
     def __init__(
@@ -89,13 +100,20 @@ class KeyedTable(_Table):
         schema: str,
         keys: Sequence[str],
         max_upserts: int = 50,
+        *,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys, self.max_upserts = list(keys), max_upserts
+        self.keys, self.max_upserts, self.bucket_by = list(keys), max_upserts, list(bucket_by)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table. Rows with a null key can only be added this way."""
-        self._commit(rows.select(*self.columns), "snapshot", label)
+        rows = rows.select(*self.columns)
+        if self.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket(max(shuffle_width(rows), MIN_BUCKETS)))
+            self._commit(rows.hint("rebalance", "bucket"), "snapshot", label, "bucket")
+        else:
+            self._commit(rows, "snapshot", label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, *, remove: DataFrame | None = None
@@ -110,17 +128,22 @@ class KeyedTable(_Table):
             self.replace(self.read(), label="")
 
     def read(self, before: str | None = None, *, only: DataFrame | None = None) -> DataFrame:
-        """The rows now, or before the step with the given label; ``only`` selects some keys."""
+        """The rows now, or before the step with the given label.
+
+        ``only`` selects some values of the ``bucket_by`` columns or, without those, some keys.
+        """
         snapshot, upserts = self._current(before)
+        if only is not None and snapshot:
+            snapshot = self._buckets_with(only, *snapshot)
         rows, newer = self._scan(snapshot), self._scan(upserts)
-        if only is not None:
-            rows, newer = (semi_join(part, only, self.keys) for part in (rows, newer))
         if upserts:
             rows = anti_join(rows, newer, self.keys)
             if len(upserts) > 1:
                 last = newer.groupBy(*self.keys).agg(F.max("_step").alias("_step"))
                 newer = newer.join(last, [*self.keys, "_step"], "left_semi")
             rows = rows.unionByName(newer.where("_removed IS NULL"))
+        if only is not None:
+            rows = semi_join(rows, only, self.bucket_by or self.keys)
         return rows.select(*self.columns)
 
     def superseded_files(self) -> list[str]:
@@ -130,7 +153,24 @@ class KeyedTable(_Table):
         """
         snapshot, upserts = self._current(None)
         earlier = (step for step in self._steps() if step not in snapshot + upserts)
-        return [files.join(step.folder, "*.parquet") for step in earlier]
+        data = {"snapshot": "bucket=*/*.parquet"} if self.bucket_by else {}
+        return [files.join(step.folder, data.get(step.kind, "*.parquet")) for step in earlier]
+
+    def _bucket(self, count: int) -> Column:
+        """A name like ``3of16``."""
+        fields = StructType.fromDDL(self.schema)
+        typed = (F.col(name).cast(fields[name].dataType) for name in self.bucket_by)
+        return F.concat(F.pmod(F.xxhash64(*typed), F.lit(count)), F.lit(f"of{count}"))
+
+    def _buckets_with(self, values: DataFrame, snapshot: _Step) -> list[_Step]:
+        """The parts of a snapshot in which rows with these values would lie."""
+        folders = files.matching(self.spark, files.join(snapshot.folder, "bucket=*"))
+        if not folders:
+            return [snapshot]
+        bucket = self._bucket(int(folders[0].rpartition("of")[2]))
+        wanted = set(values.select(F.collect_set(bucket)).first()[0])
+        chosen = (folder for folder in folders if folder.rpartition("=")[2] in wanted)
+        return [snapshot._replace(folder=folder) for folder in chosen]
 
     def _current(self, before: str | None) -> tuple[list[_Step], list[_Step]]:
         """The last snapshot, if there is one, and the upserts since."""

@@ -11,7 +11,6 @@ from placeweave import schemas
 from placeweave.conflation.matches import BY_ELEMENT, MATCH_RADIUS_M
 from placeweave.functions.geo import TILE, distance_or_null, has_position, on_map, tile_of_point
 from placeweave.functions.times import micros, period_of
-from placeweave.operators.skew import semi_join
 from placeweave.sources import files
 from placeweave.sources.tables import AppendTable, KeyedTable
 from placeweave.streaming.batches import StreamJob, for_each_batch, once_each
@@ -113,14 +112,16 @@ def track_moves(
     """Keep each element's versions, current state and moves summarised.
 
     A late version may fall between two known ones, so the versions are kept in a table and the
-    elements of each batch are summarised from it anew.
+    elements of each batch are summarised anew from their buckets of it.
     """
     spark = changes.sparkSession
-    versions = AppendTable(
+    versions = KeyedTable(
         spark,
         files.join(output, "versions"),
         "osm_type string, osm_id bigint, osm_version int, change_id bigint, change_kind string, "
         "lat double, lon double",
+        ["change_id"],
+        bucket_by=_ELEMENT,
     )
     elements = KeyedTable(
         spark,
@@ -131,9 +132,8 @@ def track_moves(
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        versions.append(batch, label)
-        history = semi_join(versions.read(), batch, _ELEMENT)
-        elements.upsert(summarize_moves(history, far_m), label)
+        versions.upsert(batch.distinct(), label)
+        elements.upsert(summarize_moves(versions.read(only=batch), far_m), label)
 
     query = for_each_batch(changes.select(*versions.columns), output, apply, every=every)
     return StreamJob(query, elements.read)

@@ -9,10 +9,10 @@ from placeweave import schemas
 from placeweave.conflation.matches import MATCH_RADIUS_M
 from placeweave.conflation.silver import POI_COLUMNS, enrich
 from placeweave.conflation.standardize import standardize_places, standardize_pois
-from placeweave.operators.radius_join import in_vicinity
 from placeweave.plans.poi_updates import LiveMatches
 from placeweave.sources import files
-from placeweave.sources.scratch import pin
+from placeweave.sources.point_table import PointTable
+from placeweave.sources.scratch import pin, scratch_folder
 from placeweave.sources.tables import AppendTable
 from placeweave.streaming.batches import StreamJob, for_each_batch
 
@@ -28,13 +28,17 @@ def enrich_arrivals(
     """Append a silver row for each arriving place, matched against POIs at rest.
 
     A stream cannot wait for the other rows of an id, so each row is matched on its own point.
+    The POIs are stored by area when the job starts, so a batch reads only those around it.
     """
-    silver = AppendTable(places.sparkSession, files.join(output, "silver"), schemas.SILVER)
+    spark = places.sparkSession
+    silver = AppendTable(spark, files.join(output, "silver"), schemas.SILVER)
     pois = standardize_pois(pois).select(*POI_COLUMNS)
+    schema = pois.schema.toNullable().toDDL()
+    poi_map = PointTable(spark, scratch_folder(spark, "poi-map"), schema, ["row_no"], radius_m)
+    poi_map.replace(pois)
 
     def apply(batch: DataFrame, label: str) -> None:
-        nearby = pin(in_vicinity(pois, batch, radius_m))
-        silver.append(enrich(batch, nearby, radius_m, key="point"), label)
+        silver.append(enrich(batch, pin(poi_map.around(batch)), radius_m, key="point"), label)
 
     arrivals = standardize_places(places).withColumn("point", F.concat_ws(",", "lat", "lon"))
     return StreamJob(for_each_batch(arrivals, output, apply, every=every), silver.read)

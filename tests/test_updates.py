@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from placeweave import schemas
+from placeweave.conflation.silver import build_silver
 from placeweave.plans.poi_updates import LiveMatches, LivePois
 from placeweave.plans.release_updates import FeatureHistory, ReleaseGold
 from placeweave.queries import streams_sql, updates_sql
 from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE, places_and_pois, table
+from placeweave.sources.tables import KeyedTable
 from tests.helpers import Interruption, assert_same_rows, interrupt, rows_of, run_sql, snapshot
 
+PLACE = "gers_id string, lat double, lon double"
+POI = "row_no bigint, change_id bigint, osm_id bigint, lat double, lon double"
+POI_ELEMENT = f"{POI}, osm_type string"
+
 
 def test_history_takes_each_release_once_and_in_order(spark, awkward_dir, tmp_path):
     features = table(spark, awkward_dir, "release_features")
@@ -46,7 +55,41 @@ def test_edits_may_come_newest_first_and_twice(spark, awkward_dir, tmp_path):
     stored = snapshot(tmp_path)
     pois.merge(changes)
     assert snapshot(tmp_path) == stored
-    assert_same_rows(pois.read(), run_sql(updates_sql.POI_CHANGES_MERGE, awkward_dir))
+    expected = run_sql(updates_sql.POI_CHANGES_MERGE, awkward_dir)
+    assert_same_rows(pois.read().select(expected.column_names), expected)
+    unedited = run_sql("FROM pois ANTI JOIN poi_changes USING (osm_type, osm_id)", awkward_dir)
+    assert_same_rows(pois.read().where("change_id IS NULL").select(unedited.column_names), unedited)
+
+
+def test_edited_pois_match_last_and_unordered_ones_fail_loudly(frame):
+    def silver_of(*rows):
+        pois = frame([(*row, 1.0, 2.0) for row in rows], POI)
+        return build_silver(frame([("a", 1.0, 2.0)], PLACE), pois).first()
+
+    assert silver_of((None, 9, 1), (None, 3, 2), (70, None, 3)).osm_ids == [3, 2, 1]
+    with pytest.raises((PySparkException, Py4JJavaError), match="neither a row_no nor"):
+        silver_of((None, None, 1))
+    with pytest.raises((PySparkException, Py4JJavaError), match="share a row_no"):
+        silver_of((5, None, 1), (5, None, 2))
+
+
+def test_one_edit_reads_a_small_share_of_the_files(spark, frame, tmp_path, monkeypatch):
+    grid = [(n, n // 20 + 0.5, n % 20 + 0.5) for n in range(400)]
+    places = frame([(str(n), *at) for n, *at in grid], PLACE)
+    matches = LiveMatches(spark, tmp_path)
+    matches.load(places, frame([(n, None, n, *at, "node") for n, *at in grid], POI_ELEMENT))
+    stored, opened, scan = list(tmp_path.rglob("*.parquet")), set(), KeyedTable._scan
+
+    def recording(*arguments):
+        rows = scan(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording)
+    move = 1, "node", 0, 2, "modify", None, None, 0.5, 1.5, None, None, None
+    changed = matches.apply(frame([move], schemas.POI_CHANGES))
+    assert_same_rows(changed, [("0", [], [], [0]), ("1", [0, 1], [0], [])])
+    assert len(opened) <= len(stored) / 6
 
 
 def test_an_interrupted_refresh_still_ends_as_a_rebuild(spark, awkward_dir, tmp_path, monkeypatch):
