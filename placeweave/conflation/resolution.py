@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M, identified, radius_matches
+from placeweave.conflation.sites import find_sites, with_sites
 from placeweave.conflation.standardize import standardize_places, standardize_pois
 from placeweave.functions.geo import POINT, millimetres
 from placeweave.functions.text import fold
@@ -20,8 +21,13 @@ def match_one_to_one(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """Give each place at most one POI and each POI at most one place, closest pairs first."""
-    matches = radius_matches(standardize_places(places), standardize_pois(pois), radius_m)
-    return greedy_matching(matches.drop("row_no"), "gers_id", "osm_id", millimetres("distance_m"))
+    sites = find_sites(places)
+    pois = identified(standardize_pois(pois), "osm_id").select("osm_id", "row_no", *POINT)
+    pois = with_sites(pois, ["osm_id"]).withColumnRenamed("site", "poi_site")
+    pairs = radius_matches(sites.places, pois, radius_m, key="site", poi_key=["poi_site"])
+    pairs = pairs.selectExpr("site AS gers_id", "poi_site AS osm_id", "distance_m")
+    members = sites.ids().select("site", "gers_id"), pois.select("poi_site", "osm_id").distinct()
+    return greedy_matching(pairs, "gers_id", "osm_id", millimetres("distance_m"), members=members)
 
 
 def group_matches(

@@ -13,24 +13,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import (
-    MATCH_RADIUS_M,
-    identified,
-    radius_matches,
-    with_poi_columns,
-)
+from placeweave.conflation.matches import identified, radius_matches, with_poi_columns
 from placeweave.conflation.standardize import standardize_places, standardize_pois
 from placeweave.functions.geo import POINT
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.match_counts import as_spots, count_matches, scattered_keys
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
 
-class SiteMatches(NamedTuple):
-    """Place rows with their ``site``, and the radius matches of each site."""
+class Sites(NamedTuple):
+    """Place rows with their ``site``."""
 
     places: DataFrame
-    matches: DataFrame
 
     def ids(self) -> DataFrame:
         """Each distinct ``gers_id`` with its ``site``."""
@@ -44,54 +38,33 @@ class SiteMatches(NamedTuple):
         """Each ``site`` with its number of distinct places as ``weight``."""
         return self.ids().groupBy("site").agg(F.count("*").alias("weight"))
 
+    def spots(self) -> DataFrame:
+        """The sites' positions, in the form in which matches are counted."""
+        return identified(self.places, "site").select("site", *POINT, "is_scattered").distinct()
 
-def match_sites(
-    places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M, *poi_columns: str
-) -> SiteMatches:
-    """Match raw places to raw POIs site by site, carrying the given POI columns."""
-    places, pois = with_sites(standardize_places(places)), standardize_pois(pois)
-    matches = radius_matches(places, pois, radius_m, key="site")
-    if poi_columns:
-        matches = with_poi_columns(matches, pois, *poi_columns)
-    return SiteMatches(places, matches)
-
-
-def match_sites_widely(
-    places: DataFrame, pois: DataFrame, radius_m: float, *poi_columns: str
-) -> SiteMatches:
-    """Like :func:`match_sites`, for a radius at which pairs outnumber the rows by far.
-
-    A site with one position meets a POI with one row only once. Such pairs, which are nearly all,
-    need no shuffle to be told apart, so a report counts them in the task that finds them.
-    """
-    places, pois = with_sites(standardize_places(places)), standardize_pois(pois)
-    spots = pin(identified(places, "site").select("site", "is_scattered", *POINT).distinct())
-    pois = identified(pois, "osm_id").select("osm_id", "row_no", *POINT, *poi_columns)
-    repeated = pin(pois.groupBy("osm_id").count().where("count > 1"))
-    pois = pin(lookup_join(pois, repeated, ["osm_id"]))
-    single = radius_join(spots.where("NOT is_scattered"), pois.where("count IS NULL"), radius_m)
-
-    # Scattered sites meet all POIs here, and the other sites only the repeated POIs.
-    meets = F.explode(F.expr("IF(count IS NULL, array(true), array(true, false))"))
-    others = radius_matches(
-        spots, pois.withColumn("is_scattered", meets), radius_m, key="site", on=["is_scattered"]
-    )
-    if poi_columns:
-        others = with_poi_columns(others, pois, *poi_columns)
-    return SiteMatches(places, single.select(*others.columns).union(others))
-
-
-def with_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> DataFrame:
+    def matches(self, pois: DataFrame, radius_m: float, *poi_columns: str) -> DataFrame:
+        """List the radius matches of each site with raw POIs, carrying the given POI columns."""
+        pois = standardize_pois(pois)
+        matches = radius_matches(self.places, pois, radius_m, key="site")
+        return with_poi_columns(matches, pois, *poi_columns)
+
+    def counts(self, pois: DataFrame, radius_m: float, *poi_columns: str) -> DataFrame:
+        """Rows whose ``count`` adds up to those matches by site and POI columns."""
+        others = as_spots(standardize_pois(pois), "osm_id", poi_columns)
+        return count_matches(self.spots(), others, [radius_m], poi_columns)
+
+
+def find_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> Sites:
+    """The sites of raw places, whose rows are one place if they are equal in ``key``."""
+    places = standardize_places(places).select("gers_id", *POINT, "city", "category")
+    return Sites(with_sites(places, key))
+
+
+def with_sites(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``site``: the position, or the ``key`` itself if that ``is_scattered`` over several."""
-    position = F.xxhash64(F.isnull("lat"), *POINT)
-    scattered = pin(
-        identified(places, *key)
-        .groupBy(*key)
-        .agg((F.min(position) != F.max(position)).alias("is_scattered"))
-        .where("is_scattered")
-    )
+    scattered = pin(scattered_keys(identified(rows, *key), key))
     # The hash takes the two signs of zero for one, so the text must as well.
     spot = F.concat_ws(",", *(F.expr(f"IF({axis} = 0, 0, {axis})") for axis in POINT))
     site = F.when(F.col("is_scattered"), F.to_json(F.array(*key))).when(F.isnotnull(key[0]), spot)
-    marked = lookup_join(places.select("gers_id", *POINT, "city", "category"), scattered, key)
+    marked = lookup_join(rows, scattered, key)
     return pin(marked.withColumns({"site": site, "is_scattered": F.isnotnull("is_scattered")}))

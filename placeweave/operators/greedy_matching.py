@@ -1,77 +1,164 @@
-"""Greedy one-to-one matching, with the result of a sequential pass but computed in parallel."""
+"""Greedy one-to-one matching, with the result of a sequential pass but computed in parallel.
+
+Things that have the same candidates at the same costs, such as places on one spot, are matched in
+the order of their ids. They wait in a queue and only the queues are paired, so a pile costs its
+size rather than the square of it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+import heapq
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import cycle
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.operators.components import connected_components
-from placeweave.operators.ranking import first_rows
-from placeweave.operators.skew import anti_join
+from placeweave.operators.ranking import first_rows, number_rows
+from placeweave.operators.skew import anti_join, lookup_join
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin, pin_and_count
 
 ship_with_tasks(__name__)
 
-_ORDER = ["cost", "left", "right"]
+_SIDES = ["left", "right"]
+_QUEUES = ["left_queue", "right_queue"]
+_ORDER = ["cost", *_SIDES]
 
 
 def greedy_matching(
-    pairs: DataFrame, left: str, right: str, cost: Column, *, pairs_per_task: int = 1_000_000
+    pairs: DataFrame,
+    left: str,
+    right: str,
+    cost: Column,
+    *,
+    members: Sequence[DataFrame] | None = None,
+    pairs_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Keep each pair unless a kept pair before it, by cost and then ids, has one of its sides.
 
+    If ``members`` gives, for each side, rows of a queue and an id in it, then ``pairs`` names
+    queues and stands for all pairs of their ids. The result names ids in either case.
+
     Two exact steps alternate until no pair is left. Pairs that are the best of both their sides
     win at once, which settles most of the graph and breaks up the rest. Then the best
     ``pairs_per_task`` of each remaining component are played through in order, which settles the
     long chains and ties that the first step would only nibble at.
     """
-    sides = F.col(left).alias("left"), F.col(right).alias("right")
-    pairs = pin(pairs)
-    open_pairs = pairs.select(cost.alias("cost"), *sides)
-    steps = (_best_of_both_sides, lambda rest: _best_of_components(rest, pairs_per_task))
+    given = pin(pairs.withColumnsRenamed(dict(zip((left, right), _QUEUES))))
+    members = members or [given.select(queue, queue).distinct() for queue in _QUEUES]
+    waiting = [number_rows(rows.toDF("queue", "id"), ["queue"], ["id"]) for rows in members]
+    waiting = [pin(rows.drop("group_size")) for rows in waiting]
+    open_pairs = pin(_with_heads(given.withColumn("cost", cost), waiting))
     chosen = []
-    for settle in cycle(steps):
-        won = pin(settle(open_pairs))
+    for settle in cycle((_best_of_both_sides, partial(_best_of_components, most=pairs_per_task))):
+        won = pin(settle(open_pairs, waiting))
         chosen.append(won)
-        free = anti_join(anti_join(open_pairs, won, ["left"]), won, ["right"])
-        open_pairs, remaining = pin_and_count(free.select(*_ORDER))
+        taken = (won.select(F.col(side).alias("id")) for side in _SIDES)
+        waiting = [pin(anti_join(rows, ids, ["id"])) for rows, ids in zip(waiting, taken)]
+        open_pairs, remaining = pin_and_count(_with_heads(open_pairs, waiting))
         if not remaining:
             break
-    winners = reduce(DataFrame.unionByName, chosen).select("left", "right").toDF(left, right)
-    return pairs.join(winners, [left, right], "left_semi").select(*pairs.columns)
+    winners = lookup_join(reduce(DataFrame.unionByName, chosen), given, _QUEUES, "inner")
+    return winners.withColumnsRenamed({"left": left, "right": right}).select(*pairs.columns)
+
+
+def _with_heads(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataFrame:
+    """The pairs in whose queues ids still wait, with each side's first id, its rank and size."""
+    pairs = pairs.select("cost", *_QUEUES)
+    for side, rows in zip(_SIDES, waiting):
+        heads = rows.groupBy("queue").agg(F.min("id"), F.min("rank_no"), F.count("*"))
+        heads = heads.toDF(f"{side}_queue", side, f"{side}_rank", f"{side}_size")
+        pairs = lookup_join(pairs, heads, [f"{side}_queue"], "inner")
+    return pairs
 
 
-def _best_of_both_sides(pairs: DataFrame) -> DataFrame:
+def _best_of_both_sides(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataFrame:
+    """Two queues that have no rival at the same cost pair off entirely, others just their heads."""
+    pair = F.struct(*_ORDER, *pairs.drop(*_ORDER).columns)
     of_left, of_right = (
-        pairs.groupBy(side).agg(F.min(F.struct(*_ORDER)).alias("best")).select("best.*")
-        for side in ("left", "right")
+        pairs.groupBy(f"{side}_queue", "cost")
+        .agg(F.min(pair).alias("pair"), F.count("*").alias(f"{side}_ties"))
+        .groupBy(f"{side}_queue")
+        .agg(F.min(F.struct("pair", f"{side}_ties")).alias("best"))
+        .select("best.*")
+        for side in _SIDES
     )
-    return of_left.join(of_right, _ORDER, "left_semi")
+    turns = "IF(left_ties + right_ties = 2, least(left_size, right_size), 1) AS turns"
+    best = pin(of_left.join(of_right, "pair").selectExpr("pair.*", turns).drop(*_SIDES))
+    lefts, rights = (
+        lookup_join(rows.toDF(f"{side}_queue", side, "rank_no"), best, [f"{side}_queue"], "inner")
+        .withColumn("turn", F.col("rank_no") - F.col(f"{side}_rank"))
+        .where("turn < turns")
+        .select(*_QUEUES, "turn", side)
+        for side, rows in zip(_SIDES, waiting)
+    )
+    return lefts.join(rights, [*_QUEUES, "turn"]).drop("turn")
 
 
-def _best_of_components(pairs: DataFrame, pairs_per_task: int) -> DataFrame:
+def _best_of_components(pairs: DataFrame, waiting: Sequence[DataFrame], most: int) -> DataFrame:
+    """A task gets a component's best pairs and the ids next in line, ``most`` of each."""
     # Nodes are hashes: should two collide, their components are merely played through together.
-    node, other = (F.xxhash64(F.lit(side), side) for side in ("left", "right"))
-    components = connected_components(pairs.select(node, other))
-    labelled = pairs.withColumn("node", node).join(components, "node", "left").drop("node")
-    best = first_rows(labelled, ["component"], _ORDER, pairs_per_task)
-    in_order = best.repartition("component").sortWithinPartitions(*_ORDER).select(*_ORDER)
-    return in_order.mapInPandas(_take_free_pairs, in_order.schema)
-
-
-def _take_free_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    taken_left, taken_right = set(), set()
-    for batch in batches:
-        kept = []
-        for row, (left, right) in enumerate(zip(batch["left"].tolist(), batch["right"].tolist())):
-            if left not in taken_left and right not in taken_right:
-                taken_left.add(left)
-                taken_right.add(right)
-                kept.append(row)
-        yield batch.iloc[kept]
+    nodes = [F.xxhash64(F.lit(side), f"{side}_queue").alias("node") for side in _SIDES]
+    components = connected_components(pairs.select(*nodes))
+
+    def first_of_components(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        labelled, count = pin_and_count(lookup_join(rows, components, ["node"], "inner"))
+        return first_rows(labelled, ["component"], order, most) if count > most else labelled
+
+    def behind_heads(side: str, node: Column, rows: DataFrame) -> DataFrame:
+        heads = pairs.select(f"{side}_queue", f"{side}_rank").where(f"{side}_size > 1").distinct()
+        named = rows.toDF(f"{side}_queue", side, "rank_no")
+        queued = lookup_join(named, heads, [f"{side}_queue"], "inner")
+        turn = F.expr(f"rank_no - {side}_rank AS turn")
+        return queued.select(f"{side}_queue", side, node, turn).where("turn > 0")
+
+    def play(some_pairs: pa.Table, in_line: pa.Table) -> pa.Table:
+        return _play(some_pairs, in_line, is_whole=len(some_pairs) < most)
+
+    lefts, rights = map(behind_heads, _SIDES, nodes, waiting)
+    in_line = first_of_components(lefts.unionByName(rights, True), ["turn", "node"])
+    best = first_of_components(pairs.select("*", nodes[0]), _ORDER)
+    games = best.groupBy("component").cogroup(in_line.groupBy("component"))
+    return games.applyInArrow(play, pairs.select(*_SIDES, *_QUEUES).schema)
+
+
+def _play(pairs: pa.Table, in_line: pa.Table, is_whole: bool) -> pa.Table:
+    """Match in order, for as long as no pair or id that was left out could have a say."""
+    lefts, rights = (_Queues(side, pairs, in_line) for side in _SIDES)
+    heap = sorted(zip(*pairs.select([*_ORDER, *_QUEUES]).to_pydict().values()))
+    horizon, won = None if is_whole else heap[-1], []
+    while heap and (is_whole or heap[0] <= horizon):
+        cost, *ids, one, other = heap[0]
+        if not lefts.sizes[one] or not rights.sizes[other]:
+            heapq.heappop(heap)
+        elif not lefts.ids[one] or not rights.ids[other]:
+            break
+        elif ids != (heads := [lefts.ids[one][-1], rights.ids[other][-1]]):
+            heapq.heapreplace(heap, (cost, *heads, one, other))
+        else:
+            won.append((lefts.take(one), rights.take(other), one, other))
+    schema = pairs.select([*_SIDES, *_QUEUES]).schema
+    return pa.table(list(zip(*won)), schema=schema) if won else schema.empty_table()
+
+
+class _Queues:
+    """One side's queues in a task: their full ``sizes``, and the ``ids`` at hand, first last."""
+
+    def __init__(self, side: str, pairs: pa.Table, in_line: pa.Table) -> None:
+        self.sizes, self.ids = Counter(), defaultdict(list)
+        behind = in_line.select([f"{side}_queue", side, "turn"]).drop_null()
+        for queue, member, _ in zip(*behind.sort_by([("turn", "descending")]).to_pydict().values()):
+            self.ids[queue].append(member)
+        heads = pairs.select([f"{side}_queue", side, f"{side}_size"]).to_pydict()
+        for queue, head, size in set(zip(*heads.values())):
+            self.ids[queue].append(head)
+            self.sizes[queue] = size
+
+    def take(self, queue: object) -> object:
+        self.sizes[queue] -= 1
+        return self.ids[queue].pop()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from placeweave.operators.cubes import chord_m
 from placeweave.operators.point_search import Block, fixed_reach, search_around
-from placeweave.operators.point_tree import distinct_stretches
+from placeweave.operators.point_tree import distinct_stretches, spread
 from placeweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,6 +36,33 @@ def sum_nearby(points: DataFrame, targets: DataFrame, radius_m: float, weight: s
     return parts.groupBy(*points.columns).agg(F.sum(weight).alias(weight))
 
 
+def count_nearby(
+    points: DataFrame, targets: DataFrame, radii_m: Sequence[float], kinds: Sequence[str] = ()
+) -> DataFrame:
+    """The points with a ``radius_m``, values of the targets' ``kinds``, and a positive ``count``.
+
+    The counts of a point's rows add up to the targets of those kinds within that radius of it.
+    """
+    chords, columns = {float(radius_m): chord_m(radius_m) for radius_m in radii_m}, points.columns
+
+    def search(block: Block, asking: pa.Table) -> pa.Table:
+        ranks, found = block.ranks("_kind"), []
+        by_rank = block.targets.select(kinds).take(np.unique(ranks, return_index=True)[1])
+        for batch, at in block.visit(asking):
+            for radius_m, chord in chords.items():
+                query, rank, count = _count_in_stretches(ranks, *block.tree.within(at, chord))
+                rows = {name: batch[name].take(query) for name in columns}
+                rows |= {name: by_rank[name].take(rank) for name in kinds}
+                rows |= {"radius_m": np.full(len(count), radius_m), "count": count}
+                found.append(pa.table(rows))
+        return pa.concat_tables(found)
+
+    schema = StructType([*points.schema, *targets.select(*kinds).schema])
+    schema = schema.add("radius_m", "double").add("count", "long")
+    labelled = targets.withColumn("_kind", F.to_json(F.struct(F.lit(0), *kinds)))
+    return search_around(points, labelled, fixed_reach(max(chords)), search, schema)
+
+
 def least_nearby(points: DataFrame, targets: DataFrame, radius_m: float, label: str) -> DataFrame:
     """The distinct points that have targets nearby, with the least of their non-null ``label``."""
 
@@ -94,6 +121,19 @@ def _search_within(
     return search_around(points, targets, fixed_reach(radius_m), search, schema, on)
 
 
+def _count_in_stretches(
+    ranks: np.ndarray, query: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query with each rank in its stretches and how often, counting a stretch only once."""
+    start, stop, which = distinct_stretches(start, stop)
+    stretch, position = spread(start, stop)
+    cells, counts = np.unique(stretch << 32 | ranks[position], return_counts=True)
+    first_cell = np.searchsorted(cells >> 32, np.arange(len(start) + 1))
+    use, cell = spread(first_cell[which], first_cell[which + 1])
+    found, where = np.unique(query[use] << 32 | cells[cell] & 0xFFFFFFFF, return_inverse=True)
+    return *np.divmod(found, 1 << 32), np.bincount(where, counts[cell]).astype(np.int64)
+
+
 def _least_of_stretches(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """The least value of each stretch, reading a stretch once however many points share it."""
     start, stop, which = distinct_stretches(start, stop)

@@ -126,6 +126,12 @@ def distinct_stretches(
     return *np.divmod(distinct, 1 << 32), which
 
 
+def spread(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of every stretch: the number of its stretch, and the position itself."""
+    stretch = np.repeat(np.arange(len(start)), stop - start)
+    return stretch, np.arange(len(stretch)) + (stop - np.cumsum(stop - start))[stretch]
+
+
 def _length(offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->j", offsets, offsets))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.geo import POINT
 from placeweave.operators.cubes import AXES, chord_m
 from placeweave.operators.point_search import Block, fixed_reach, search_around
-from placeweave.operators.point_tree import distinct_stretches
+from placeweave.operators.point_tree import distinct_stretches, spread
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin, pin_and_count
 
@@ -26,6 +26,7 @@ def spread_labels(spots: DataFrame, link_m: float) -> DataFrame:
     Spots are distinct points, linked if they are at most ``link_m`` apart. The sources have their
     ``hops`` and ``label`` already; both stay null where no source can be reached. A task follows
     chains to their end within its region, so a pass is needed per region crossed, not per hop.
+    Only the spots that the last pass improved set out again.
     """
     chord = chord_m(link_m)
 
@@ -34,9 +35,10 @@ def spread_labels(spots: DataFrame, link_m: float) -> DataFrame:
         return _follow_chains(Block(pa.concat_tables(both)), chord)
 
     spots = pin(spots.select(*_COLUMNS))
+    improved = spots.where("label IS NOT NULL")
     while True:
         improved, count = pin_and_count(
-            search_around(spots, spots, fixed_reach(link_m), search, spots.schema)
+            search_around(improved, spots, fixed_reach(link_m), search, spots.schema)
         )
         if not count:
             return spots
@@ -71,6 +73,5 @@ def _lower_stretches(
     start, stop, which = distinct_stretches(start, stop)
     lowest = np.full(len(start), np.iinfo(np.int64).max)
     np.minimum.at(lowest, which, limits)
-    sizes = stop - start
-    covered = np.arange(sizes.sum()) + np.repeat(stop - np.cumsum(sizes), sizes)
-    np.minimum.at(values, covered, np.repeat(lowest, sizes))
+    stretch, covered = spread(start, stop)
+    np.minimum.at(values, covered, lowest[stretch])

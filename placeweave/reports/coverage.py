@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import (
-    MATCH_RADIUS_M,
-    NEIGHBOURHOOD_RADIUS_M,
-    first_of_copies,
-    identified,
-)
-from placeweave.conflation.sites import match_sites, match_sites_widely
+from placeweave.conflation.matches import MATCH_RADIUS_M, NEIGHBOURHOOD_RADIUS_M, identified
+from placeweave.conflation.sites import find_sites
+from placeweave.conflation.standardize import standardize_places, standardize_pois, with_row_order
+from placeweave.functions.geo import POINT
 from placeweave.functions.text import non_empty, or_empty, strip
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.match_counts import any_matches, as_spots, count_matches
 from placeweave.operators.ranking import first_rows, most_frequent
 from placeweave.operators.skew import lookup_join
+from placeweave.sources.scratch import pin
 
 CANDIDATE_RADII_M = (10, 25, 50, 100, 500)
 TOP_AMENITIES = 10
@@ -27,16 +25,16 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def coverage(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row: the share of place rows with a match, matches per row, and the POIs used."""
-    sites = match_sites(places, pois, radius_m)
-    # One row per site, weighted by its place rows, and one without a weight per matched POI.
-    counts = (
-        _by_either_end(sites.matches)
-        .count()
+    sites, pois = find_sites(places), as_spots(standardize_pois(pois), "osm_id")
+    spots = pin(sites.spots())
+    per_site = (
+        count_matches(spots, pois, [radius_m])
         .unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
-        .groupBy("site", "osm_id")
+        .groupBy("site")
         .agg(F.sum("count").alias("matches"), F.sum("weight").alias("weight"))
     )
-    return _summarize(counts)
+    used = any_matches(pois, spots, [radius_m])
+    return _summarize(per_site.unionByName(used, allowMissingColumns=True))
 
 
 def silver_coverage(silver: DataFrame) -> DataFrame:
@@ -51,8 +49,8 @@ def top_amenities(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M, count: int = TOP_AMENITIES
 ) -> DataFrame:
     """The amenities that are attached to the most place rows."""
-    sites = match_sites(places, pois, radius_m, "amenity")
-    per_site = sites.matches.groupBy("site", "amenity").count().join(sites.row_weights(), "site")
+    sites = find_sites(places)
+    per_site = sites.counts(pois, radius_m, "amenity").join(sites.row_weights(), "site")
     return _rank_amenities(per_site, F.col("count") * F.col("weight"), count)
 
 
@@ -66,8 +64,9 @@ def coverage_by_city_and_category(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """Matched and dog-friendly place rows per city and category, per city, and in total."""
-    sites = match_sites(places, pois, radius_m, "dog_friendly")
-    flags = sites.matches.groupBy("site").agg(F.bool_or("dog_friendly").alias("dog_friendly"))
+    sites = find_sites(places)
+    by_site = sites.counts(pois, radius_m, "dog_friendly").groupBy("site")
+    flags = by_site.agg(F.bool_or("dog_friendly").alias("dog_friendly"))
     rows = sites.places.select(
         "site", strip("city").alias("city"), or_empty("category").alias("category")
     )
@@ -97,31 +96,27 @@ def coverage_by_city_and_category(
 def radius_sweep(
     places: DataFrame, pois: DataFrame, radii_m: Sequence[int] = CANDIDATE_RADII_M
 ) -> DataFrame:
-    """Pairs, matched and ambiguous places and matched POIs per radius, from the widest join."""
+    """Pairs, matched and ambiguous places and matched POIs for each of several radii."""
     radii = sorted(set(radii_m))
-    sites = match_sites_widely(places, pois, radii[-1])
-    per_radius = (
-        F.expr(f"struct({radius} AS radius_m, sum(`in {radius}`) AS matches)") for radius in radii
-    )
-    # Per radius, one row per site, weighted by its places, and one without a weight per POI.
-    ends = (
-        _by_either_end(sites.matches)
-        .agg(*(F.expr(f"count_if(distance_m <= {radius}) AS `in {radius}`") for radius in radii))
-        .unionByName(sites.ids().selectExpr("site", "1 AS weight"), allowMissingColumns=True)
-        .groupBy("site", "osm_id")
-        .agg(F.sum("weight").alias("weight"), F.array(*per_radius).alias("counts"))
-        .select("weight", F.inline("counts"))
+    sites, pois = find_sites(places), as_spots(standardize_pois(pois), "osm_id")
+    spots = pin(sites.spots())
+    per_site = (
+        count_matches(spots, pois, radii)
+        .groupBy("site", "radius_m")
+        .agg(F.sum("count").alias("matches"))
+        .join(sites.id_weights(), "site")
     )
-    all_radii = places.sparkSession.range(1).select(F.lit(0), F.explode(F.lit(radii)), F.lit(0))
+    all_radii = places.sparkSession.range(1).select(F.explode(F.lit(radii)).alias("radius_m"))
     matches, weight = F.col("matches"), F.col("weight")
     return (
-        ends.union(all_radii)
-        .groupBy("radius_m")
+        per_site.unionByName(any_matches(pois, spots, radii), allowMissingColumns=True)
+        .unionByName(all_radii, allowMissingColumns=True)
+        .groupBy(F.col("radius_m").cast("int").alias("radius_m"))
         .agg(
             _total(matches * weight).alias("pair_count"),
-            _total(F.when(matches >= 1, weight)).alias("matched_places"),
+            _total(weight).alias("matched_places"),
             _total(F.when(matches >= 2, weight)).alias("ambiguous_places"),
-            F.count_if((matches >= 1) & weight.isNull()).alias("matched_pois"),
+            F.count("osm_id").alias("matched_pois"),
         )
     )
 
@@ -130,15 +125,12 @@ def unmatched_pois(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """The first row of each POI that no place matches: venues that the place data may lack."""
-    pois = identified(pois, "osm_id")
-    matched = radius_join(
-        pois.select("osm_id", "lat", "lon"),
-        identified(places, "gers_id").select("lat", "lon"),
-        radius_m,
-        collapse=first_of_copies,
-    )
+    pois = with_row_order(identified(pois, "osm_id"))
+    spots = pin(identified(standardize_places(places), "gers_id").select(*POINT).distinct())
+    poi_spots = pin(standardize_pois(pois).select("osm_id", *POINT).distinct())
+    matched = any_matches(poi_spots, spots, [radius_m])
     first = pois.groupBy("osm_id").agg(F.min("row_no").alias("row_no"))
-    unmatched = first.join(matched.select("osm_id").distinct(), "osm_id", "left_anti")
+    unmatched = first.join(matched, "osm_id", "left_anti")
     return pois.join(unmatched, "row_no", "left_semi").select(
         "osm_id", "row_no", "lat", "lon", "amenity", "name"
     )
@@ -148,10 +140,11 @@ def neighbourhood_profile(
     places: DataFrame, pois: DataFrame, radius_m: float = NEIGHBOURHOOD_RADIUS_M
 ) -> DataFrame:
     """Per place, how many POIs surround it, how many welcome dogs, and of which kinds they are."""
-    sites = match_sites_widely(places, pois, radius_m, "amenity", "dog_friendly")
+    sites = find_sites(places)
     profiles = (
-        sites.matches.groupBy("site", non_empty("amenity").alias("amenity"))
-        .agg(F.count("*").alias("pois"), F.count_if("dog_friendly").alias("dog_friendly"))
+        sites.counts(pois, radius_m, "amenity", "dog_friendly")
+        .groupBy("site", non_empty("amenity").alias("amenity"))
+        .agg(F.expr("sum(count) AS pois"), F.expr("sum(count * int(dog_friendly)) AS dog_friendly"))
         .groupBy("site")
         .agg(
             F.sum("pois").alias("poi_count"),
@@ -163,11 +156,6 @@ def neighbourhood_profile(
     return lookup_join(sites.ids(), profiles, ["site"]).drop("site").fillna(0)
 
 
-def _by_either_end(matches: DataFrame) -> GroupedData:
-    """Group by site and, apart from that, by POI. Doing both at once runs the join only once."""
-    return matches.groupingSets([["site"], ["osm_id"]], "site", "osm_id")
-
-
 def _summarize(counts: DataFrame) -> DataFrame:
     """Summarise rows that give either the ``matches`` of ``weight`` places or a used ``osm_id``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M
-from placeweave.conflation.sites import match_sites
+from placeweave.conflation.sites import find_sites
 from placeweave.conflation.standardize import standardize_places, standardize_pois
 from placeweave.conflation.verdicts import judged_pairs
 from placeweave.functions.text import or_empty
@@ -57,10 +57,11 @@ def distance_quantiles(
     and, unlike a sketch of single values, can count a crowded site once with a weight. A quantile
     is the least distance in its bin; at 50 m, it is off by at most half a millimetre.
     """
-    sites = match_sites(places, pois, radius_m, "amenity")
+    sites = find_sites(places)
+    matches = sites.matches(pois, radius_m, "amenity")
     bin_no = F.floor(F.try_divide("distance_m", F.lit(radius_m / HISTOGRAM_BINS)))
     histogram = (
-        sites.matches.join(sites.id_weights(), "site")
+        matches.join(sites.id_weights(), "site")
         .groupBy(or_empty("amenity").alias("amenity"), bin_no.alias("bin_no"))
         .agg(F.sum("weight").alias("pairs"), F.min("distance_m").alias("distance_m"))
     )

@@ -7,17 +7,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import (
-    MATCH_RADIUS_M,
-    first_of_copies,
-    identified,
-    radius_matches,
-)
-from placeweave.conflation.sites import match_sites, with_sites
-from placeweave.conflation.standardize import standardize_places, standardize_pois
+from placeweave.conflation.matches import MATCH_RADIUS_M, identified
+from placeweave.conflation.sites import find_sites
+from placeweave.conflation.standardize import standardize_pois
+from placeweave.functions.geo import POINT
 from placeweave.functions.strict_json import with_json_object
 from placeweave.functions.text import lower, non_empty, strip
-from placeweave.operators.radius_join import radius_join
+from placeweave.operators.match_counts import any_matches, as_spots, count_matches
 from placeweave.operators.ranking import first_rows, most_frequent
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
@@ -29,10 +25,11 @@ _SKETCH_MERGERS = 64
 
 def merge_tags(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row per place and tag key: the distinct values in POI order, and the POIs having one."""
-    sites = match_sites(places, pois, radius_m, "osm_tags")
+    sites = find_sites(places)
+    matches = sites.matches(pois, radius_m, "osm_tags").repartition("site")
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "tag_value"))).tag_value
     merged = (
-        _tags(sites.matches, "site", "row_no")
+        _tags(matches, "site", "row_no")
         .where("tag_value IS NOT NULL")
         .groupBy("site", "tag_key", "tag_value")
         .agg(F.min("row_no").alias("row_no"), F.count("*").alias("pois"))
@@ -46,10 +43,11 @@ def tag_conflicts(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """Per tag key, at how many places the matched POIs give it different values."""
-    sites = match_sites(places, pois, radius_m, "osm_tags")
+    sites = find_sites(places)
+    matches = sites.matches(pois, radius_m, "osm_tags").repartition("site")
     conflicts = F.sum(F.when(F.col("values") > 1, F.col("weight")).otherwise(0))
     return (
-        _tags(sites.matches, "site")
+        _tags(matches, "site")
         .where("tag_value != ''")
         .groupBy("site", "tag_key")
         .agg(F.count_distinct("tag_value").alias("values"))
@@ -132,15 +130,14 @@ def category_crosswalk(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """Which amenities are found at places of which category, and how much more than by chance."""
-    entry = ["gers_id", "category"]
-    places = identified(standardize_places(places), "gers_id").where("category != ''")
-    places = with_sites(places, entry)
-    pois = standardize_pois(pois).where("amenity != ''")
-    matches = radius_matches(places, pois, radius_m, key="site", poi_key=["osm_id", "amenity"])
-    weights = places.groupBy("site", "category").agg(F.count_distinct("gers_id").alias("weight"))
+    places = identified(places, "gers_id").where("category != ''")
+    sites = find_sites(places, ["gers_id", "category"])
+    pois = identified(standardize_pois(pois), "osm_id").where("amenity != ''")
+    offers = as_spots(pois.withColumn("offer", F.struct("osm_id", "amenity")), "offer", ["amenity"])
+    entries = sites.places.groupBy("site", "category")
+    weights = entries.agg(F.count_distinct("gers_id").alias("weight"))
     counts = pin(
-        matches.groupBy("site", "amenity")
-        .count()
+        count_matches(sites.spots(), offers, [radius_m], ["amenity"])
         .join(weights, "site")
         .groupBy("category", "amenity")
         .agg(F.sum(F.col("count") * F.col("weight")).alias("pair_count"))
@@ -159,14 +156,12 @@ def top_cuisines(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M, count: int = 5
 ) -> DataFrame:
     """Per city, the cuisines served by the most POIs around its places."""
-    near = radius_join(
-        identified(pois, "osm_id").where("cuisine != ''").select("osm_id", "cuisine", "lat", "lon"),
-        places.select(strip("city").alias("city"), "lat", "lon").where("city != ''"),
-        radius_m,
-        collapse=first_of_copies,
-    )
+    menus = identified(pois, "osm_id").where("cuisine != ''")
+    menus = menus.select(F.struct("osm_id", "cuisine").alias("menu"), *POINT)
+    cities = places.select(strip("city").alias("city"), *POINT).where("city != ''")
+    near = any_matches(pin(menus.distinct()), pin(cities.distinct()), [radius_m], ["city"])
     served = (
-        near.select("city", "osm_id", F.explode(F.split("cuisine", ";")).alias("cuisine"))
+        near.select("city", "menu.osm_id", F.explode(F.split("menu.cuisine", ";")).alias("cuisine"))
         .withColumn("cuisine", lower(strip("cuisine")))
         .where("cuisine != ''")
         .groupBy("city", "cuisine")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +39,19 @@ def test_greedy_matching_equals_a_sequential_pass(frame, pairs_per_task):
     rows = frame(pairs, "a int, b int, price int")
     found = greedy_matching(rows, "a", "b", F.col("price"), pairs_per_task=pairs_per_task)
     assert_same_rows(found, greedy(sorted(pairs, key=lambda pair: (pair[2], pair))))
+
+
+@pytest.mark.parametrize("pairs_per_task", [60, 1_000_000])
+def test_matching_queues_equals_matching_all_their_members(frame, pairs_per_task):
+    draw = random.Random(3)
+    sides = [[(int(draw.expovariate(0.2)), member) for member in range(90)] for _ in "ab"]
+    pairs = [(a, b, draw.randrange(3)) for a in range(20) for b in range(20) if draw.random() < 0.3]
+    members = [frame(side, "queue int, id int") for side in sides]
+    rows, options = frame(pairs, "a int, b int, price int"), {"pairs_per_task": pairs_per_task}
+    found = greedy_matching(rows, "a", "b", F.col("price"), members=members, **options)
+    listed = [
+        (one, other, price)
+        for (a, b, price), (left, one), (right, other) in product(pairs, *sides)
+        if (a, b) == (left, right)
+    ]
+    assert_same_rows(found, greedy(sorted(listed, key=lambda pair: (pair[2], pair))))
