@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import MATCH_RADIUS_M, NEIGHBOURHOOD_RADIUS_M
-from placeweave.conflation.names import nearest_namesakes
+from placeweave.conflation.matches import NEIGHBOURHOOD_RADIUS_M
+from placeweave.conflation.standardize import with_row_order
 from placeweave.functions.geo import (
     EARTH_RADIUS_M,
     POINT,
     TILE,
     has_position,
+    millimetres,
     on_map,
     tile_of_point,
 )
+from placeweave.functions.text import fold
+from placeweave.operators.nearest import nearest
 from placeweave.operators.neighbours import sum_nearby
+from placeweave.operators.ranking import first_rows
 from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
@@ -56,25 +60,37 @@ def propose_repairs(
     return lookup_join(places.select("gers_id", *POINT), pin(repairs), POINT, "inner")
 
 
-def offsets_by_tile(
-    places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
-) -> DataFrame:
-    """Per tile, how far north and east of released places their namesake POIs lie on average.
+def offsets_by_tile(places: DataFrame, pois: DataFrame) -> DataFrame:
+    """Per tile with released places, the median of how far north and east their POIs lie.
 
-    Random errors cancel out. An offset close to ``mean_distance_m`` means that one source is
-    shifted there as a whole, and that the match radius loses pairs on one side.
+    A place is paired with its nearest namesake at any distance, unless another place is closer to
+    that one. An offset near ``median_distance_m`` means that one source is shifted there as a
+    whole, and that the match radius loses pairs. A tile without pairs has null medians.
     """
-    places, pois = places.where(on_map()), pois.where(on_map())
-    pairs = nearest_namesakes(places, "id", pois, "row_no", radius_m)
+    places, pois = (
+        rows.where(on_map()).select(key, *POINT, fold("name").alias("name"))
+        for rows, key in ((places, "id"), (with_row_order(pois), "row_no"))
+    )
+    named = (rows.where("name != ''") for rows in (places, pois))
+    found = nearest(*named, "row_no", 1, on="name")
+    pairs = first_rows(found, ["row_no"], [millimetres("distance_m"), "id"], 1).join(
+        pois.selectExpr("row_no", "lat AS near_lat", "lon AS near_lon"), "row_no"
+    )
     north = F.radians(F.col("near_lat") - F.col("lat"))
     east = F.sin(F.radians(F.col("near_lon") - F.col("lon"))) * F.cos(F.radians("near_lat"))
     return (
-        pairs.withColumns(tile_of_point())
+        pairs.unionByName(places, allowMissingColumns=True)
+        .withColumns(tile_of_point())
         .groupBy(*TILE)
         .agg(
-            F.count("*").alias("pair_count"),
-            F.avg(north * EARTH_RADIUS_M).alias("north_m"),
-            F.avg(east * EARTH_RADIUS_M).alias("east_m"),
-            F.avg("distance_m").alias("mean_distance_m"),
+            F.count("row_no").alias("pair_count"),
+            _median(north * EARTH_RADIUS_M).alias("north_m"),
+            _median(east * EARTH_RADIUS_M).alias("east_m"),
+            _median(F.col("distance_m")).alias("median_distance_m"),
         )
     )
+
+
+def _median(metres: Column) -> Column:
+    """In decimetres, and in kilometres from 1 km on, a tile has few distinct values to hold."""
+    return F.median(F.when(F.abs(metres) < 1000, F.round(metres, 1)).otherwise(F.round(metres, -3)))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.conflation.matches import MATCH_RADIUS_M, first_of_copies
+from placeweave.conflation.matches import MATCH_RADIUS_M
+from placeweave.functions.geo import POINT
 from placeweave.functions.text import fold, lower, or_empty
-from placeweave.learning.binary import Predictions, record, words
-from placeweave.operators.radius_join import radius_join
+from placeweave.learning.binary import HASHED_TERMS, Predictions, record, words
+from placeweave.operators.nearest import nearest
 from placeweave.sources import files
 from placeweave.sources.scratch import pin
 
@@ -19,7 +20,8 @@ from placeweave.sources.scratch import pin
 HELD_OUT_ENDINGS = ("0", "1", "2")
 # The model is sent to every task, so it has at most this many weights, over all categories.
 MAX_WEIGHTS = 2**23
-MIN_TERM_COUNT = 3
+# Each category is smoothed as if it had seen so many more terms, spread evenly.
+PRIOR_TERMS = 30
 
 
 def predict_categories(
@@ -32,17 +34,16 @@ def predict_categories(
     """
     is_known = or_empty("category") != ""
     held_out = is_known & F.right("id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    # Every place has the first term, so the vocabulary is never empty.
-    terms = F.concat(F.lit(["place"]), words("name", "name "), F.coalesce("poi_terms", F.array()))
+    terms = F.concat(words("name", "name "), F.coalesce("poi_terms", F.array()))
     examples = pin(
         places.join(_poi_terms(places, pois, radius_m), "id", "left").select(
             "id", "category", held_out.alias("held_out"), terms.alias("terms")
         )
     )
     taught = examples.where(is_known & ~F.col("held_out"))
-    count, categories = taught.select(F.count("*"), F.count_distinct("category")).first()
-    if count:
-        model = _train(taught, count, categories)
+    categories = taught.select("category").distinct().count()
+    if categories:
+        model = _train(taught, categories)
         model.write().overwrite().save(files.join(output, "model"))
         predicted = model.transform(examples)
     else:
@@ -55,36 +56,32 @@ def predict_categories(
 
 
 def _poi_terms(places: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame:
-    pois = pois.where("amenity != ''").withColumn("amenity", lower("amenity"))
-    near = radius_join(
-        places.select("id", "lat", "lon", fold("name").alias("name")),
-        pois.select("lat", "lon", fold("name").alias("poi_name"), "amenity"),
-        radius_m,
-        collapse=first_of_copies,
-    )
-    by_distance = F.struct("distance_m", "amenity")
-    namesake = F.when(F.expr("name = poi_name AND name != ''"), by_distance)
-    found = F.array(
-        F.concat(F.lit("nearest "), F.min(by_distance).amenity),
-        F.concat(F.lit("namesake "), F.min(namesake).amenity),
-    )
-    return near.groupBy("id").agg(F.array_compact(found).alias("poi_terms"))
+    """Per place, the amenities of the nearest POI and the nearest namesake within the radius."""
+    places = places.select("id", *POINT, fold("name").alias("name"))
+    pois = pois.where("amenity != ''")
+    pois = pois.withColumns({"amenity": lower("amenity"), "name": fold("name")})
+
+    def terms(prefix: str, found: DataFrame) -> DataFrame:
+        close = found.where(F.col("distance_m") <= radius_m)
+        return close.select("id", F.concat(F.lit(prefix), "amenity").alias("term"))
+
+    anyone = nearest(places.drop("name"), pois, "amenity", 1)
+    named = (rows.where("name != ''") for rows in (places, pois))
+    namesake = nearest(*named, "amenity", 1, on="name")
+    both = terms("nearest ", anyone).union(terms("namesake ", namesake))
+    return both.groupBy("id").agg(F.collect_list("term").alias("poi_terms"))
 
 
-def _train(taught: DataFrame, count: int, categories: int) -> PipelineModel:
-    """A model from ``terms`` to ``predicted_category``."""
+def _train(taught: DataFrame, categories: int) -> PipelineModel:
+    """A model from ``terms`` to ``predicted_category``. Every term counts, by its hash."""
+    slots = max(min(HASHED_TERMS, MAX_WEIGHTS // categories), 1)
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            vocabSize=max(MAX_WEIGHTS // categories, 1),
-            minDF=min(MIN_TERM_COUNT, count),
-        ),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots),
+        NaiveBayes(smoothing=PRIOR_TERMS / slots),
     ]
-    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(taught).stages
+    indexer, hasher, classifier = Pipeline(stages=stages).fit(taught).stages
     spelling = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
     )
-    return PipelineModel([vectorizer, classifier, spelling])
+    return PipelineModel([hasher, classifier, spelling])

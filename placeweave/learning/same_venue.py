@@ -44,15 +44,20 @@ def classify_matches(
 
     place_traits = _traits(places, "gers_id", "place", kind=F.col("category"), **place_address())
     poi_traits = _traits(pois, "osm_id", "poi", kind=F.col("amenity"), **poi_address())
-    evidence = _measures() | _kinds()
-    examples = pin(
+    measures, kinds = _measures(), _kinds()
+    compared = (
         pairs.join(place_traits, "gers_id", "left")
         .join(poi_traits, "osm_id", "left")
-        .repartition(shuffle_width(places, pois), *PAIR)
-        .withColumns({**evidence, "held_out": binary.is_held_out()})
-        .drop("place", "poi")
+        .repartition(shuffle_width(places, pois), *PAIR, "place", "poi")
+        .withColumns(measures | kinds)
     )
-    model = binary.train(examples, FeatureHasher(inputCols=list(evidence)), output)
+    # Of a pair's descriptions, each measure takes its best, and the kinds those of the best names.
+    best = compared.groupBy(*pairs.columns).agg(
+        *(F.max(name).alias(name) for name in measures),
+        *(F.max(F.struct("name_spelling", name))[name].alias(name) for name in kinds),
+    )
+    examples = pin(best.withColumn("held_out", binary.is_held_out()))
+    model = binary.train(examples, FeatureHasher(inputCols=[*measures, *kinds]), output)
     scored = binary.with_score(model, examples).withColumn(
         "predicted", F.col("score") >= binary.DECISION_THRESHOLD
     )
@@ -63,10 +68,10 @@ def classify_matches(
 
 
 def _traits(rows: DataFrame, key: str, alias: str, **traits: Column) -> DataFrame:
-    """One description per id, from a named row if it has one."""
+    """Each id's distinct descriptions."""
     traits = {"name": fold("name"), **traits}
     described = F.struct(*(non_empty(value).alias(name) for name, value in traits.items()))
-    return pin(identified(rows, key).groupBy(key).agg(F.max(described).alias(alias)))
+    return pin(identified(rows, key).select(key, described.alias(alias)).distinct())
 
 
 def _measures() -> dict[str, Column]:

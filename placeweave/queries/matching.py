@@ -71,7 +71,7 @@ def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_offset_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tile, the average shift between released places and the POIs of the same name."""
+    """Per tile, the median shift between released places and the POIs of the same name."""
     pois = table(spark, data_dir, "pois")
     return positions.offsets_by_tile(current_places(spark, data_dir), pois)
 

@@ -108,14 +108,20 @@ COORDINATE_REPAIRS = f"""
       ON places.lat = y AND places.lon = x
     WHERE best.lat != y OR best.lon != x"""
 
+_MEDIAN = "median(if(abs({0}) < 1000, round({0}, 1), round({0}, -3)))"
+
 SOURCE_OFFSET_BY_TILE = f"""
     WITH {sql.FEATURES},
-    mapped_places AS (FROM released WHERE {sql.ON_MAP}),
-    mapped_pois AS (FROM pois WHERE {sql.ON_MAP})
-    SELECT {sql.TILE}, count(*) AS pair_count, avg(radians(b.lat - lat)) * 6371000 AS north_m,
-           avg(sin(radians(b.lon - lon)) * cos(radians(b.lat))) * 6371000 AS east_m,
-           avg(distance_m) AS mean_distance_m
-    FROM (SELECT a.lat, a.lon, b, distance_m FROM {sql.pairs("mapped_places", "mapped_pois", 50)}
-          WHERE {_SAME_NAME} QUALIFY row_number() OVER (
-              PARTITION BY a.id ORDER BY round(distance_m, 3), b.row_no) = 1)
-    GROUP BY 1, 2"""
+    mapped AS (SELECT *, {sql.TILE} FROM released WHERE {sql.ON_MAP}),
+    namesakes AS (
+        SELECT a.id, b.row_no, {sql.distance("a", "b")} AS distance_m,
+               radians(b.lat - a.lat) * 6371000 AS north,
+               sin(radians(b.lon - a.lon)) * cos(radians(b.lat)) * 6371000 AS east
+        FROM mapped a JOIN (FROM pois WHERE {sql.ON_MAP}) b ON {_SAME_NAME}
+        QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY round(distance_m, 3), b.row_no) = 1),
+    pairs AS (
+        FROM namesakes
+        QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY round(distance_m, 3), id) = 1)
+    SELECT tile_lat, tile_lon, count(row_no) AS pair_count, {_MEDIAN.format("north")} AS north_m,
+           {_MEDIAN.format("east")} AS east_m, {_MEDIAN.format("distance_m")} AS median_distance_m
+    FROM mapped LEFT JOIN pairs USING (id) GROUP BY 1, 2"""
