@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.box import Box
 from placeweave.functions.geo import geohash, has_position
+from placeweave.functions.text import or_empty
 from placeweave.session import shuffle_width
 from placeweave.sources import files
 from placeweave.sources.layers import write_parquet
 
 GEOHASH_LENGTH = 9
-_COUNTED_PER_FILE = 1_000
 
 
 def write_ordered(places: DataFrame, output: str, file_count: int | None = None) -> DataFrame:
     """Store the rows with a ``geohash``, sorted by it, in ``rows``, and an ``index`` of the files.
 
     Files are cut at quantiles rather than at cell borders, so a dense city fills many. Their
-    ranges are disjoint, except that a geohash with more rows than fit one file runs on over
-    several, as do the rows without a geohash.
+    ranges are disjoint, except that a geohash with more rows than the average file runs on over
+    adjacent ones. The rows without a geohash come first, and count as one geohash.
     """
     file_count = file_count or shuffle_width(places)
     keyed = places.withColumn("geohash", geohash(GEOHASH_LENGTH))
-    runs_on = F.isnull("geohash") | F.col("geohash").isin(_oversized(places, file_count))
+    runs_on = or_empty("geohash").isin(_oversized(keyed, file_count))
     spread = F.when(runs_on, F.xxhash64("gers_id", F.spark_partition_id()))
     keyed = keyed.withColumn("_spread", spread)
     ranges = keyed.repartitionByRange(file_count, "geohash", "_spread")
@@ -58,9 +58,7 @@ def read_box(spark: SparkSession, store: str, box: Box) -> DataFrame:
     return spark.read.parquet(*paths or [folder]).where(box.contains_point() & F.lit(bool(paths)))
 
 
-def _oversized(places: DataFrame, file_count: int) -> list[str]:
-    """The geohashes that fill more than a file, by estimate. There are fewer than files."""
-    per_file = max(places.count() / file_count, 1)
-    counted = min(per_file, _COUNTED_PER_FILE)
-    loads = places.sample(counted / per_file, seed=0).groupBy(geohash(GEOHASH_LENGTH)).count()
-    return [row[0] for row in loads.where(F.col("count") > counted).collect()]
+def _oversized(keyed: DataFrame, file_count: int) -> list[str]:
+    """Exactly the geohashes that fill more than a file. There are fewer of them than files."""
+    loads = keyed.groupBy(or_empty("geohash")).count()
+    return [row[0] for row in loads.where(F.col("count") * file_count > keyed.count()).collect()]

@@ -28,9 +28,10 @@ def test_a_repeated_append_adds_nothing(spark, frame, tmp_path):
     assert_same_rows(stored.read(before="second"), [(1, "first")])
 
 
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
 @pytest.mark.parametrize("max_upserts", [2, 50])
-def test_upserts_replace_all_rows_of_their_keys(spark, frame, tmp_path, max_upserts):
-    stored = KeyedTable(spark, tmp_path, ENTRY, ["key"], max_upserts)
+def test_upserts_replace_all_rows_of_their_keys(spark, frame, tmp_path, max_upserts, bucket_by):
+    stored = KeyedTable(spark, tmp_path, ENTRY, ["key"], max_upserts, bucket_by=bucket_by)
     stored.replace(frame([(1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")], ENTRY))
     before = snapshot(tmp_path)
     stored.upsert(frame([(1, "c"), (4, "c")], ENTRY), remove=frame([(2,), (3,)], "key int"))
@@ -91,6 +92,16 @@ def test_ordered_files_are_even_and_disjoint_and_a_box_reads_few(spark, data_dir
     assert_same_rows(inside.drop("geohash"), places.where(DEFAULT_BOX.contains_point()))
 
 
+def test_only_an_oversized_geohash_lies_in_several_files(spark, frame, tmp_path):
+    spots = [None] * 95 + [1.0] * 100 + [2.0] * 400 + [n / 50 + 0.01 for n in range(205)]
+    rows = [(str(n), lat, 5.0) for n, lat in enumerate(spots)]
+    places = frame(rows, "gers_id string, lat double, lon double")
+    stored = ordered_store.write_ordered(places, str(tmp_path), file_count=8)
+    held = stored.groupBy("lat", "_metadata.file_name").count()
+    assert_same_rows(held.groupBy("lat").count().where("count > 1").drop("count"), [(2.0,)])
+    assert max(row["count"] for row in held.collect()) < 150
+
+
 def test_a_tile_is_read_alone_and_includes_its_border(spark, frame, tmp_path):
     rows = [(1, 10.5, -179.5), (2, 10.9999, 179.9999), (3, 10.5, 179.9)]
     tiles.store_pois_by_tile(frame(rows, "row_no long, lat double, lon double"), str(tmp_path))
