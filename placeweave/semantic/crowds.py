@@ -6,18 +6,23 @@ Rows have a ``group_id``, a packed ``code`` and the number of places with it as
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from placeweave.operators.ranking import first_rows
 from placeweave.operators.skew import balanced_join, lookup_join
 from placeweave.semantic.quantizer import SUBSPACES
-from placeweave.semantic.signatures import shared_tokens
-from placeweave.sources.scratch import pin
+from placeweave.semantic.signatures import Signatures, shared_tokens, with_signatures
+from placeweave.sources.scratch import pin, pin_and_count
 
-MIN_CROWD = 1_000
-# Centres are looked for among so many codes, of which a crowd must have at least a few.
-SAMPLE_SIZE = 1_024
+# A crowd shows in the signature buckets that it overfills, however small its share of all codes.
+MIN_BUCKET = 250
+# Centres are looked for among so many codes from each of so many of the fullest buckets.
+SAMPLED_BUCKETS = 1_000
+SAMPLE_PER_BUCKET = 64
 MIN_SAMPLED = 16
 
 
@@ -75,18 +80,31 @@ def links_within(codes: DataFrame, differences: int) -> DataFrame:
 
 
 def _find_centres(codes: DataFrame, count: int, differences: int) -> list[Row]:
-    """The most central code of each crowd that shows in a sample."""
-    if count < MIN_CROWD:
+    """The most central sampled code of each crowd, fullest buckets first."""
+    signatures = Signatures.cheapest(differences, count)
+    signed = with_signatures(codes, signatures.one_set_per_block)
+    loads = signed.groupBy("signature").count().where(F.col("count") >= MIN_BUCKET)
+    fullest, found = pin_and_count(loads.orderBy(F.desc("count")).limit(SAMPLED_BUCKETS))
+    if not found:
         return []
-    sample = codes.orderBy(F.xxhash64("group_id")).limit(SAMPLE_SIZE).collect()
-    words = np.array([row.code for row in sample], dtype=np.int64).view(np.uint64)
-    distances = np.bitwise_count(np.bitwise_or.reduce(words[:, None] ^ words, axis=2))
-    closeness = np.maximum(differences + 1 - distances.astype(int), 0)
+    members = signed.join(F.broadcast(fullest), "signature")
+    sample = first_rows(members, ["signature"], [F.xxhash64("group_id")], SAMPLE_PER_BUCKET)
+    buckets = sample.groupBy("count", "signature").agg(F.collect_list(F.struct("group_id", "code")))
+
     centres = []
-    while True:
-        best = closeness.sum(axis=1).argmax()
-        is_member = closeness[best] > 0
-        if is_member.sum() < max(MIN_SAMPLED, MIN_CROWD * len(sample) / count):
-            return centres
-        centres.append(sample[best])
-        closeness[is_member] = closeness[:, is_member] = 0
+    for _, _, rows in buckets.orderBy(F.desc("count"), "signature").collect():
+        is_free = (_distances(rows, centres) > differences).all(axis=1)
+        rows = list(itertools.compress(rows, is_free))
+        if len(rows) >= MIN_SAMPLED:
+            closeness = np.maximum(differences + 1 - _distances(rows, rows), 0)
+            best = closeness.sum(axis=1).argmax()
+            if np.count_nonzero(closeness[best]) >= MIN_SAMPLED:
+                centres.append(rows[best])
+    return centres
+
+
+def _distances(rows: list[Row], others: list[Row]) -> np.ndarray:
+    """In how many subspaces each row's code differs from each other's."""
+    words = np.array([row.code for row in (*rows, *others)], np.int64).view(np.uint64)
+    differing = np.bitwise_or.reduce(words[: len(rows), None] ^ words[len(rows) :], axis=2)
+    return np.bitwise_count(differing).astype(int)

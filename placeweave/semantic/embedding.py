@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.text import lower
 from placeweave.operators.matrices import as_lists
 from placeweave.operators.skew import lookup_join
 from placeweave.semantic.quantizer import DIMENSIONS
@@ -21,29 +19,60 @@ from placeweave.sources.tables import AppendTable
 
 ship_with_tasks(__name__)
 
-Encoder = Callable[[list[str]], np.ndarray]
+Encoder = Callable[[Column], Column]
 
 # The words that every description has, and that therefore say nothing about a place.
-TEMPLATE_WORDS = frozenset("is a in it features and located at".split())
+TEMPLATE_WORDS = "is a in it features and located at".split()
+# Where a place lies counts for less than any one word about what it is.
+CITY_WEIGHT = 0.5
+POSITION_WEIGHT = 0.25
 
-_WORD = re.compile(r"[^\W_]+")
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+_CITY = r" in (?:(?! in | is a |\. It ).)*+(?=\. It )"
+_POSITION = r"\([^()]*\)\.$"
 
 
-def embed_words(texts: list[str]) -> np.ndarray:
-    """The encoder that needs no model: a random projection of each text's set of words.
+def embed_words(text: Column) -> Column:
+    """The encoder that needs no model: a random projection of a description's set of terms.
 
-    Each word stands for a fixed vector of signs drawn from its hash, so the cosine of two texts
-    estimates their overlap in words. It knows nothing of synonyms.
+    Each term stands for a fixed vector of signs drawn from its hash, so the cosine of two texts
+    estimates their overlap. The city and the coordinates are one light term each, and the other
+    terms are words. It knows nothing of synonyms.
     """
 
-    @cache
-    def signs(word: str) -> np.ndarray:
-        digest = hashlib.blake2b(word.encode(), digest_size=DIMENSIONS // 8).digest()
-        return np.unpackbits(np.frombuffer(digest, dtype=np.uint8)) * np.float32(2) - 1
+    def term(value: Column, weight: float = 1.0) -> Column:
+        signs = (F.xxhash64(value, F.lit(part)) for part in range(DIMENSIONS // 64))
+        return F.struct(F.array(*signs).alias("signs"), F.lit(weight).alias("weight"))
 
-    words = (set(_WORD.findall(text.lower())) - TEMPLATE_WORDS or {""} for text in texts)
-    sums = np.array([sum(map(signs, found)) for found in words])
-    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    def add(sums: Column, term: Column) -> Column:
+        def sign(axis: Column) -> Column:
+            return F.getbit(term.signs[F.shiftright(axis, 6)], axis % 64) * 2 - 1
+
+        return F.transform(sums, lambda total, axis: total + term.weight * sign(axis))
+
+    def unit_length(sums: Column) -> Column:
+        length = F.sqrt(F.aggregate(sums, F.lit(0.0), lambda total, value: total + value * value))
+        lengths = F.array_repeat(length, DIMENSIONS)
+        return F.zip_with(sums, lengths, lambda value, length: (value / length).cast("float"))
+
+    about = lower(F.regexp_replace(text, f"{_CITY}|{_POSITION}", ""))
+    words = F.array_except(F.regexp_extract_all(about, F.lit(_WORD), 0), F.lit(TEMPLATE_WORDS))
+    where = F.array(
+        term(F.regexp_extract(text, _CITY, 0), CITY_WEIGHT),
+        term(F.regexp_extract(text, _POSITION, 0), POSITION_WEIGHT),
+    )
+    terms = F.concat(F.transform(words, lambda word: term(word)), where)
+    return F.aggregate(terms, F.array_repeat(F.lit(0.0), DIMENSIONS), add, unit_length)
+
+
+def model_encoder(model: Callable[[list[str]], np.ndarray]) -> Encoder:
+    """An encoder that calls a model of your own inside the tasks, on a batch of texts at a time."""
+
+    @F.arrow_udf("array<float>")
+    def embedding(texts: pa.Array) -> pa.Array:
+        return as_lists(model(texts.to_pylist()).astype(np.float32), len(texts))
+
+    return embedding
 
 
 def embed_descriptions(
@@ -53,19 +82,14 @@ def embed_descriptions(
 
     Embeddings are kept under ``store`` by the digest of their text, one batch at a time. A run
     that is resumed, or that sees the next release, embeds only the texts that are still missing.
-    ``encode`` runs inside the tasks and may wrap any model; give each model a store of its own.
+    Give each encoder a store of its own.
     """
     table = AppendTable(gold.sparkSession, store, "digest binary, embedding array<float>")
     gold = gold.withColumn("digest", F.unhex(F.sha2("gold_text", 256)))
     missing = gold.select("digest", "gold_text").dropna().join(table.read(), "digest", "left_anti")
     batched = missing.distinct().selectExpr("*", f"pmod(xxhash64(digest), {batches}) AS batch_no")
     pending, count = pin_and_count(batched.sortWithinPartitions("batch_no"))
-
-    @F.arrow_udf("array<float>")
-    def embedding(texts: pa.Array) -> pa.Array:
-        return as_lists(encode(texts.to_pylist()).astype(np.float32), len(texts))
-
     for batch_no in range(batches if count else 0):
         batch = use_all_cores(pending.where(F.col("batch_no") == batch_no))
-        table.append(batch.withColumn("embedding", embedding("gold_text")))
+        table.append(batch.withColumn("embedding", encode(F.col("gold_text"))))
     return lookup_join(gold, table.read(), ["digest"]).drop("digest")

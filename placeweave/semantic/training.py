@@ -82,12 +82,18 @@ def train_rotation(
     return model, distortions
 
 
-def publish_rotation(vectors: DataFrame, start: Quantizer, output: str) -> DataFrame:
-    """Train a rotation; store the ``model``, its distortions and all ``ids``; return the model."""
+def store_rotation(vectors: DataFrame, start: Quantizer, output: str) -> DataFrame:
+    """Train a rotation; store the ``model`` and its distortions; return the model."""
     spark = vectors.sparkSession
     trained, distortions = train_rotation(vectors, start)
     model = write_parquet(to_model(spark, trained), files.join(output, "model"))
     files.write_note(spark, files.join(output, "training.json"), {"distortions": distortions})
+    return model
+
+
+def publish_rotation(vectors: DataFrame, start: Quantizer, output: str) -> DataFrame:
+    """Like :func:`store_rotation`, and also store all ``ids`` under the new model."""
+    model = store_rotation(vectors, start, output)
     store_ids(vectors, from_model(model), files.join(output, "ids"))
     return model
 
