@@ -7,8 +7,9 @@ Spark job, a wave, so a dense tile is spread over the cluster like any other row
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +20,29 @@ from placeweave.conflation.silver import build_silver
 from placeweave.functions.box import NORTH_AMERICA, Box
 from placeweave.functions.geo import TILE, on_map, tile_of_point
 from placeweave.operators.ranking import smallest_rows
+from placeweave.operators.skew import semi_join
+from placeweave.plans.poi_updates import LivePois, stale_tiles
 from placeweave.plans.publish import publish_gold
 from placeweave.sources import files, layers, releases
-from placeweave.sources.scratch import pin, temporary_pins
+from placeweave.sources.scratch import pin, pin_and_count, temporary_pins
 
 log = logging.getLogger(__name__)
 
 Tile = tuple[int, int]
 
+# Each wave scans the POIs of its latitudes, so a small job gets two waves and a large one more.
+WAVES = 16
+MIN_WAVE_PLACES, MAX_WAVE_PLACES = 1_000_000, 100_000_000
+
 _TILE_SILVER = f"{schemas.SILVER}, run_no int, tile_lat int, tile_lon int"
 
 
 @dataclass(frozen=True)
 class ContinentJob:
-    """What to build. An interruption costs at most one wave of ``places_per_wave`` places."""
+    """What to build. ``poi_source`` is a POI extract, or the store of a :class:`LivePois`.
+
+    An interruption costs one wave at most, whose size follows the plan unless it is given.
+    """
 
     output: str
     release: str
@@ -41,10 +51,13 @@ class ContinentJob:
     box: Box = NORTH_AMERICA
     radius_m: float = MATCH_RADIUS_M
     places_per_tile: int | None = None
-    places_per_wave: int = 1_000_000_000
+    places_per_wave: int | None = None
+    theme: str = "places"
+    feature_type: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "release", releases.release_id(self.release))
+        releases.check_themes([self.theme])
         if not self.release_source:
             raise ValueError("a tiled run needs a release source")
         if not self.poi_source:
@@ -59,13 +72,13 @@ class ContinentJob:
     def recipe(self) -> str:
         """The options that decide what a tile holds, apart from the POIs."""
         places = f"{self.release_source} in {self.box}, limit {self.places_per_tile}"
-        return f"{places}, radius {self.radius_m:g}"
+        kind = self.feature_type or releases.THEME_TYPES[self.theme]
+        return f"{self.theme}/{kind} of {places}, radius {self.radius_m:g}"
 
 
 def plan_tiles(spark: SparkSession, job: ContinentJob) -> dict[Tile, int]:
     """The tiles that hold places, in order, with their loads. The globe has some 65,000."""
-    loads = _places(spark, job, job.box).groupBy(*TILE).count().collect()
-    return {(lat, lon): count for lat, lon, count in sorted(loads)}
+    return _loads(_places(_features(spark, job), job, job.box))
 
 
 def conflate_tiles(
@@ -81,15 +94,16 @@ def conflate_tiles(
     and once all are finished, a run writes nothing. Another POI source makes every tile
     unfinished, unless ``redo`` names the tiles that it changes.
     """
-    pois = layers.read_parquet(spark, job.poi_source, "POI source")
-    plan = plan_tiles(spark, job)
+    pois, features = _pois(spark, job), _features(spark, job)
+    plan = _loads(_places(features, job, job.box))
     ledger = _Ledger(spark, job, any_pois=bool(redo))
     due = [tile for tile in list(plan)[:first_tiles] if tile not in ledger.finished or tile in redo]
     if due or ledger.unfinished or plan.keys() - ledger.finished:
         ledger.begin_run(plan, due)
-    for wave in _waves({tile: plan[tile] for tile in due}, job.places_per_wave):
+    wave_size = job.places_per_wave or _wave_size(sum(plan.values()))
+    for wave in _waves({tile: plan[tile] for tile in due}, wave_size):
         with temporary_pins(spark):
-            silver = _conflate_wave(spark, job, pois, wave)
+            silver = _conflate_wave(features, pois, job, wave)
             # Rebalancing splits a dense tile over many tasks and leaves a sparse one a single file.
             stamped = silver.withColumn("run_no", F.lit(ledger.run_no)).hint("rebalance", *TILE)
             layers.write_tiles(stamped, job.tiles_folder, keep_other_tiles=True)
@@ -115,18 +129,22 @@ def summarize_tiles(tiles: DataFrame) -> DataFrame:
     )
 
 
-def merge_tiles(spark: SparkSession, job: ContinentJob, *, partial: bool = False) -> DataFrame:
+def merge_tiles(spark: SparkSession, job: ContinentJob) -> DataFrame:
     """Merge the tiles into the release's silver, publish its gold, and return that.
 
-    Unfinished tiles are an error, unless a ``partial`` result is asked for.
+    Only a whole release is ever published: unfinished or limited tiles are an error.
     """
+    if job.places_per_tile is not None:
+        raise ValueError("tiles with a limit on their places are not merged into a release")
     ledger = _Ledger(spark, job)
-    if ledger.unfinished and not partial:
+    if ledger.unfinished:
         raise RuntimeError(f"{len(ledger.unfinished)} tiles of {job.release} are not finished")
     tiles = read_tiles(spark, job).where(_in_tiles(ledger.finished))
     silver = layers.silver_path(job.output, release=job.release)
     layers.write_silver(tiles.drop("run_no", *TILE), silver)
-    return publish_gold(spark, silver, layers.gold_path(job.output, release=job.release))
+    gold = publish_gold(spark, silver, layers.gold_path(job.output, release=job.release))
+    ledger.mark_published()
+    return gold
 
 
 def run_continent(
@@ -135,41 +153,93 @@ def run_continent(
     *,
     first_tiles: int | None = None,
     redo: Collection[Tile] = (),
-) -> DataFrame:
-    """Conflate the remaining tiles, merge all of them, and return the stored gold."""
+) -> DataFrame | None:
+    """Conflate the remaining tiles, merge all of them, and return the stored gold.
+
+    A trial with a limit on tiles or places stores its tiles, but leaves the release's silver and
+    gold as they are and returns ``None``.
+    """
     conflate_tiles(spark, job, first_tiles=first_tiles, redo=redo)
-    return merge_tiles(spark, job, partial=first_tiles is not None)
+    if first_tiles is not None or job.places_per_tile is not None:
+        log.info("a limited run is not merged; its tiles are in %s", job.tiles_folder)
+        return None
+    return merge_tiles(spark, job)
+
 
+def refresh_continent(spark: SparkSession, job: ContinentJob, changes: DataFrame) -> DataFrame:
+    """Apply POI edits, redo the tiles that they put out of date, and return the stored gold.
 
-def _places(spark: SparkSession, job: ContinentJob, box: Box) -> DataFrame:
-    features = releases.read_theme(spark, job.release_source, job.release, "places")
-    places = releases.sample_places(features, box, "places")
+    The first call copies the job's POI extract to a store under its output and builds all tiles
+    from it. Tiles are struck off before the edits are stored, so a call that stops midway is
+    finished by repeating it. Edits that are known already change nothing.
+    """
+    live_job = replace(job, poi_source=files.join(job.output, "pois", job.release))
+    pois = LivePois(spark, live_job.poi_source)
+    if not pois.is_loaded():
+        pois.load(_pois(spark, job))
+    conflate_tiles(spark, live_job)
+
+    news, count = pin_and_count(pois.news(changes))
+    if count:
+        places = _places(_features(spark, job), job, job.box)
+        edits = semi_join(changes, news, ["change_id"])
+        stale = stale_tiles(places, pois.read(only=news), edits, job.radius_m)
+        _Ledger(spark, live_job).strike_off(set(map(tuple, stale.select(*TILE).collect())))
+        pois.store(news)
+        conflate_tiles(spark, live_job)
+    if _Ledger(spark, live_job).is_published:
+        return layers.read_gold(spark, layers.gold_path(job.output, release=job.release))
+    return merge_tiles(spark, live_job)
+
+
+def _pois(spark: SparkSession, job: ContinentJob) -> DataFrame:
+    live = LivePois(spark, job.poi_source)
+    if live.is_loaded():
+        return live.read()
+    return layers.read_parquet(spark, job.poi_source, "POI source")
+
+
+def _features(spark: SparkSession, job: ContinentJob) -> DataFrame:
+    return releases.read_theme(spark, job.release_source, job.release, job.theme, job.feature_type)
+
+
+def _places(features: DataFrame, job: ContinentJob, box: Box) -> DataFrame:
+    places = releases.sample_places(features, box, job.theme)
     return places.where(on_map()).withColumns(tile_of_point())
 
 
+def _loads(places: DataFrame) -> dict[Tile, int]:
+    loads = places.groupBy(*TILE).count().collect()
+    return {(lat, lon): count for lat, lon, count in sorted(loads)}
+
+
+def _wave_size(places: int) -> int:
+    return min(max(places // WAVES, MIN_WAVE_PLACES), math.ceil(places / 2), MAX_WAVE_PLACES)
+
+
 def _waves(loads: dict[Tile, int], places_per_wave: int) -> Iterator[list[Tile]]:
     wave: list[Tile] = []
     load = 0
     for tile, places in loads.items():
-        if wave and load + places > places_per_wave:
-            yield wave
-            wave, load = [], 0
         wave.append(tile)
         load += places
+        if load >= places_per_wave:
+            yield wave
+            wave, load = [], 0
     if wave:
         yield wave
 
 
 def _conflate_wave(
-    spark: SparkSession, job: ContinentJob, pois: DataFrame, wave: list[Tile]
+    features: DataFrame, pois: DataFrame, job: ContinentJob, wave: list[Tile]
 ) -> DataFrame:
     """A wave is a band of latitudes, which is pushed down to the scans of both inputs."""
     south, north = max(wave[0][0], job.box.south), min(wave[-1][0] + 1, job.box.north)
     band = Box(south, job.box.west, north, job.box.east)
-    places = _places(spark, job, band).where(_in_tiles(wave))
+    places = _places(features, job, band).where(_in_tiles(wave))
     if job.places_per_tile is not None:
-        places = pin(smallest_rows(places, TILE, ["gers_id"], job.places_per_tile))
-    return build_silver(places, pois, job.radius_m).withColumns(tile_of_point())
+        places = smallest_rows(places, TILE, ["gers_id"], job.places_per_tile)
+    return build_silver(pin(places), pois, job.radius_m).withColumns(tile_of_point())
 
 
 def _in_tiles(tiles: Collection[Tile]) -> Column:
@@ -196,11 +266,21 @@ class _Ledger:
         is_valid = same_pois and note.get("recipe") == job.recipe
         self.finished: set[Tile] = set(map(tuple, note["finished"] if is_valid else []))
         self.unfinished: set[Tile] = set(map(tuple, note.get("planned", []))) - self.finished
+        self.is_published: bool = is_valid and note.get("published", False)
 
     def begin_run(self, plan: Collection[Tile], due: Collection[Tile]) -> None:
         self.run_no += 1
-        self.finished -= set(due)
         self.unfinished = set(plan) - self.finished
+        self.strike_off(due)
+
+    def strike_off(self, tiles: Collection[Tile]) -> None:
+        self.finished -= set(tiles)
+        self.unfinished |= set(tiles)
+        self.is_published &= not self.unfinished
+        self._store()
+
+    def mark_published(self) -> None:
+        self.is_published = True
         self._store()
 
     def finish(self, tiles: Collection[Tile]) -> None:
@@ -216,5 +296,6 @@ class _Ledger:
             "pois": str(self._job.poi_source),
             "planned": sorted(self.finished | self.unfinished),
             "finished": sorted(self.finished),
+            "published": self.is_published,
         }
         files.write_note(self._spark, files.join(self._folder, f"{self._notes:08d}.json"), note)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import timedelta
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 
 SAMPLE_REUSE_PERIOD = timedelta(hours=24)
 _SAMPLE_NOTE = "_sample.json"
+_CATALOG = (
+    "theme string, feature_type string, is_default boolean, feature_count bigint, "
+    "sample_count bigint, south double, west double, north double, east double"
+)
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,11 @@ class Sample:
     reused: bool
 
 
-def sample_folder(samples: str, theme: str) -> str:
-    """Where the sample of a theme lies under the folder of all samples."""
-    return files.join(samples, theme)
+def sample_folder(samples: str, theme: str, feature_type: str | None = None) -> str:
+    """Where a sample lies under the folder of all. That of a theme's default type has its name."""
+    if not feature_type or feature_type == releases.THEME_TYPES[theme]:
+        return files.join(samples, theme)
+    return files.join(samples, f"{theme}.{quote(feature_type, safe='')}")
 
 
 def ingest_theme(
@@ -47,12 +54,13 @@ def ingest_theme(
     *,
     release_source: str | None = None,
     release: str | None = None,
+    feature_type: str | None = None,
     source: str | None = None,
     box: Box = DEFAULT_BOX,
     limit: int | None = None,
     reuse_period: timedelta = SAMPLE_REUSE_PERIOD,
 ) -> Sample:
-    """Store one theme's places inside the box, leaving the other themes' samples alone.
+    """Store one theme's places inside the box, leaving other themes' and types' samples alone.
 
     An explicit ``source`` file overrides the release. Since a release never changes, a stored
     sample of the same request is reused within the reuse period; a user's file is always read.
@@ -60,7 +68,7 @@ def ingest_theme(
     releases.check_themes([theme])
     if not source and not release_source:
         raise ValueError(f"theme {theme!r} needs a release source or a source file of its own")
-    folder = sample_folder(samples, theme)
+    folder = sample_folder(samples, theme, feature_type)
     note_path = files.join(folder, _SAMPLE_NOTE)
     origin = [str(source)] if source else [str(release_source), releases.release_id(release)]
     request = {"origin": origin, "box": list(astuple(box)), "limit": limit}
@@ -73,7 +81,7 @@ def ingest_theme(
         if source:
             rows = read_parquet(spark, source, "place source")
         else:
-            rows = releases.read_theme(spark, release_source, release, theme)
+            rows = releases.read_theme(spark, release_source, release, theme, feature_type)
         stored, kept = write_and_count(releases.sample_places(rows, box, theme, limit), folder)
         sample = Sample(stored, rows.count(), kept, False)
         facts = {"rows_read": sample.rows_read, "rows_kept": kept, "written_at": time.time()}
@@ -82,11 +90,29 @@ def ingest_theme(
     return sample
 
 
+def catalog_feature_types(
+    spark: SparkSession, samples: str, release_source: str, release: str, box: Box = DEFAULT_BOX
+) -> DataFrame:
+    """Store a sample of every feature type of a release, and list the sizes and extents."""
+    catalog = spark.createDataFrame([], _CATALOG).limit(0)
+    for theme, kind in releases.list_feature_types(spark, release_source, release):
+        origin = {"release_source": release_source, "release": release, "feature_type": kind}
+        sample = ingest_theme(spark, samples, theme, box=box, **origin)
+        facts = map(F.lit, (theme, kind, kind == releases.THEME_TYPES[theme], sample.rows_read))
+        extent = F.min("lat"), F.min("lon"), F.max("lat"), F.max("lon")
+        catalog = catalog.union(sample.rows.select(*facts, F.count("*"), *extent))
+    return catalog
+
+
 def combine_samples(
-    spark: SparkSession, samples: str, themes: Sequence[str] = releases.THEMES
+    spark: SparkSession,
+    samples: str,
+    themes: Sequence[str] = releases.THEMES,
+    feature_types: Mapping[str, str] | None = None,
 ) -> DataFrame | None:
     """The stored samples as one table, aligned by column name; ``None`` if there is none."""
-    folders = {theme: sample_folder(samples, theme) for theme in themes}
+    types = feature_types or {}
+    folders = {theme: sample_folder(samples, theme, types.get(theme)) for theme in themes}
     found = [
         spark.read.parquet(folder).withColumn("theme", F.lit(theme))
         for theme, folder in folders.items()
@@ -105,10 +131,11 @@ def ingest_responses(
     Given a box, only what the map service would return for that box is kept. If the responses
     hold no located element at all, nothing is written and ``ValueError`` is raised.
     """
-    parsed = pin(responses.parse_responses(saved))
-    elements = responses.located_elements(parsed)
-    if elements.isEmpty():
+    parsed = responses.parse_responses(saved).withColumn("is_located", responses.any_located())
+    parsed = pin(parsed if box is None else responses.within_box(parsed, box))
+    if parsed.where("is_located").isEmpty():
         raise ValueError("no elements with a position in the map responses; check the box")
+    elements = responses.located_elements(parsed)
     if box is not None:
         elements = select_pois(elements, box)
     _, unreadable = write_and_count(responses.unreadable_responses(parsed), unreadable_output)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -67,10 +67,11 @@ def publish_silver_of_samples(
     output_format: str = "parquet",
     *,
     themes: Sequence[str] = THEMES,
+    feature_types: Mapping[str, str] | None = None,
     report: bool = True,
 ) -> PublishedSilver | None:
     """Combine whichever theme samples exist and conflate them; without any, do nothing."""
-    combined = combine_samples(spark, samples, themes)
+    combined = combine_samples(spark, samples, themes, feature_types)
     if combined is None:
         log.warning("no theme sample under %s; skipping conflation", samples)
         return None

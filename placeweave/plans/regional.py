@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from placeweave.conflation.matches import MATCH_RADIUS_M
 from placeweave.functions.box import DEFAULT_BOX, Box
 from placeweave.plans import ingest, publish
+from placeweave.plans.progress import Progress
 from placeweave.reports.datasets import count_or_none
 from placeweave.sources import files, layers, releases
+from placeweave.sources.releases import THEMES
 from placeweave.sources.responses import read_responses
-from placeweave.sources.scratch import temporary_pins
 
 log = logging.getLogger(__name__)
 
-STEPS = ("samples", "responses", "extract", "silver", "gold")
+STEPS = ("samples", "responses", "extract", "silver", "gold", "cleanup")
+
+# The raw folders that this application has created, by its id and the job's raw layer.
+_created: dict[tuple[str, str], files.TemporaryOutputs] = {}
 
 
 @dataclass(frozen=True)
@@ -55,8 +59,9 @@ class RegionalJob:
     """What to build. Wrong options are rejected here, before any work.
 
     Each theme comes from ``place_sources`` if it is listed there, else from ``release`` under
-    ``release_source``. POIs come from ``poi_source`` if given, else from saved ``responses``.
-    ``limit`` caps the places per theme, for development runs.
+    ``release_source``, in its default type or that in ``feature_types``. POIs come from
+    ``poi_source`` if given, else from saved ``responses``. ``limit`` caps the places per theme, for
+    development runs.
     """
 
     output: str
@@ -67,12 +72,13 @@ class RegionalJob:
     poi_source: str | None = None
     box: Box = DEFAULT_BOX
     themes: Sequence[str] = ("places",)
+    feature_types: Mapping[str, str] = field(default_factory=dict)
     limit: int | None = None
     radius_m: float = MATCH_RADIUS_M
     output_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        releases.check_themes([*self.themes, *self.place_sources])
+        releases.check_themes([*self.themes, *self.place_sources, *self.feature_types])
         layers.check_format(self.output_format)
 
     @property
@@ -83,11 +89,12 @@ class RegionalJob:
 
 @dataclass
 class RegionalResult:
-    """What a run did. ``report`` and ``gold`` are set by the steps that produce them."""
+    """What a run did. The other fields are set by the steps that produce them."""
 
     steps: list[str] = field(default_factory=list)
     report: publish.ConflationReport | None = None
     gold: DataFrame | None = None
+    left_over: list[str] = field(default_factory=list)
 
 
 def run_regional(
@@ -102,46 +109,72 @@ def run_regional(
     """Run the chosen steps in their fixed order, each reading what the one before it stored.
 
     The first failure stops the run and leaves the finished steps' outputs in place; ``resume``
-    then skips the steps that the same job has finished. Once gold is published, the raw outputs
-    that this run created are removed, unless ``keep_raw`` is set.
+    then skips the steps that the same job has finished.
+
+    The last step, which ``keep_raw`` switches off, removes the samples, the combined places and
+    the extract. It removes only folders that this Spark application created, in this call or an
+    earlier one. Those of other applications are listed as ``left_over``, for their owner to remove.
     """
-    unknown = [step for step in steps if step not in STEPS]
-    if unknown:
-        raise ValueError(f"unknown step {unknown[0]!r}; choose from {list(STEPS)}")
-    progress = _Progress(spark, job)
-    chosen = [step for step in STEPS if step in steps and not (resume and progress.has(step))]
+    progress = Progress(spark, job.layout.progress, repr(job), STEPS)
+    chosen = progress.due(set(steps) - {"cleanup"} if keep_raw else steps, resume)
     _check_sources(spark, job, chosen)
 
     run = _Run(spark, job, report)
     for step in chosen:
-        log.info("running step %s", step)
-        progress.start(step)
-        with temporary_pins(spark):
+        with progress.running(step):
             getattr(run, step)()
-        progress.finish(step)
         run.result.steps.append(step)
-    if run.result.gold is not None and not keep_raw:
-        run.temporary.remove()
     return run.result
 
 
-def check_layers(spark: SparkSession, output: str, output_format: str = "parquet") -> DataFrame:
+def count_layers(
+    spark: SparkSession,
+    output: str,
+    output_format: str = "parquet",
+    feature_types: Mapping[str, str] | None = None,
+) -> dict[str, int | None]:
+    """The stored rows of each layer; ``None`` for one that is missing or unreadable."""
+    layout = Layout.under(output, output_format)
+    readers = {
+        "samples": lambda: ingest.combine_samples(spark, layout.samples, THEMES, feature_types),
+        "combined": lambda: layers.read_parquet(spark, layout.combined),
+        "raw_pois": lambda: layers.read_parquet(spark, layout.raw_pois),
+        "poi_extract": lambda: layers.read_parquet(spark, layout.extract),
+        "silver": lambda: layers.read_silver(spark, layout.silver),
+        "gold": lambda: layers.read_gold(spark, layout.gold, output_format),
+    }
+    return {layer: count_or_none(layer, read) for layer, read in readers.items()}
+
+
+def clean_up(spark: SparkSession, job: RegionalJob) -> DataFrame:
+    """Run the clean-up alone, and list each layer's stored rows before and after it."""
+    stored = spark, job.output, job.output_format, job.feature_types
+    before = count_layers(*stored)
+    run_regional(spark, job, ["cleanup"])
+    rows = [(layer, before[layer], n is None, n) for layer, n in count_layers(*stored).items()]
+    columns = "layer string, rows_before bigint, removed boolean, rows_after bigint"
+    return spark.createDataFrame(rows, columns)
+
+
+def check_layers(
+    spark: SparkSession,
+    output: str,
+    output_format: str = "parquet",
+    feature_types: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Count a finished run's stored layers and check that no place was lost or doubled.
 
     A missing or unreadable layer has a null count, and so have the checks that need it.
     """
-    layout = Layout.under(output, output_format)
-    readers = {
-        "sample_rows": lambda: ingest.combine_samples(spark, layout.samples),
-        "combined_rows": lambda: layers.read_parquet(spark, layout.combined),
-        "poi_rows": lambda: layers.read_parquet(spark, layout.extract),
-        "silver_rows": lambda: layers.read_silver(spark, layout.silver),
-        "gold_rows": lambda: layers.read_gold(spark, layout.gold, output_format),
+    names = {
+        "samples": "sample_rows",
+        "combined": "combined_rows",
+        "poi_extract": "poi_rows",
+        "silver": "silver_rows",
+        "gold": "gold_rows",
     }
-    counts = (
-        F.lit(count_or_none(name, read)).cast("bigint").alias(name)
-        for name, read in readers.items()
-    )
+    found = count_layers(spark, output, output_format, feature_types)
+    counts = (F.lit(found[layer]).cast("bigint").alias(name) for layer, name in names.items())
     checks = {
         "silver_equals_sample": F.col("silver_rows") == F.col("sample_rows"),
         "gold_equals_silver": F.col("gold_rows") == F.col("silver_rows"),
@@ -166,6 +199,8 @@ def _check_sources(spark: SparkSession, job: RegionalJob, steps: Sequence[str])
             raise ValueError(f"no {what} given")
         if not files.exists(spark, path):
             raise FileNotFoundError(f"{what} not found: {path}")
+    if "samples" in steps and set(job.themes) - set(job.place_sources):
+        releases.check_release(spark, job.release_source, job.release)
 
 
 class _Run:
@@ -173,18 +208,21 @@ class _Run:
 
     def __init__(self, spark: SparkSession, job: RegionalJob, report: bool) -> None:
         self.spark, self.job, self.layout, self.report = spark, job, job.layout, report
-        self.temporary = files.TemporaryOutputs(spark)
+        owner = spark.sparkContext.applicationId, self.layout.samples
+        self.temporary = _created.setdefault(owner, files.TemporaryOutputs(spark))
         self.result = RegionalResult()
 
     def samples(self) -> None:
         for theme in self.job.themes:
-            self.temporary.claim(ingest.sample_folder(self.layout.samples, theme))
+            feature_type = self.job.feature_types.get(theme)
+            self.temporary.claim(ingest.sample_folder(self.layout.samples, theme, feature_type))
             ingest.ingest_theme(
                 self.spark,
                 self.layout.samples,
                 theme,
                 release_source=self.job.release_source,
                 release=self.job.release,
+                feature_type=feature_type,
                 source=self.job.place_sources.get(theme),
                 box=self.job.box,
                 limit=self.job.limit,
@@ -193,8 +231,8 @@ class _Run:
     def responses(self) -> None:
         if not self.job.poi_source:
             saved = read_responses(self.spark, self.job.responses)
-            output = self.temporary.claim(self.layout.raw_pois)
-            ingest.ingest_responses(saved, output, self.layout.unreadable, self.job.box)
+            outputs = self.layout.raw_pois, self.layout.unreadable
+            ingest.ingest_responses(saved, *outputs, self.job.box)
 
     def extract(self) -> None:
         source = self.job.poi_source or self.layout.raw_pois
@@ -210,34 +248,21 @@ class _Run:
             self.job.radius_m,
             self.job.output_format,
             themes=self.job.themes,
+            feature_types=self.job.feature_types,
             report=self.report,
         )
-        self.result.report = published.report if published else None
+        if published is None:
+            raise FileNotFoundError(f"no sample under {self.layout.samples}; run that step first")
+        self.result.report = published.report
 
     def gold(self) -> None:
         self.result.gold = publish.publish_gold(
             self.spark, self.layout.silver, self.layout.gold, self.job.output_format
         )
 
-
-class _Progress:
-    """The stored list of steps that a job with these very options has finished."""
-
-    def __init__(self, spark: SparkSession, job: RegionalJob) -> None:
-        self._spark, self._path, self._job = spark, job.layout.progress, repr(job)
-        note = files.read_note(spark, self._path)
-        self._finished = note["finished"] if note and note["job"] == self._job else []
-
-    def has(self, step: str) -> bool:
-        return step in self._finished
-
-    def start(self, step: str) -> None:
-        """Running a step again makes it and all later ones unfinished."""
-        self._store([done for done in self._finished if STEPS.index(done) < STEPS.index(step)])
-
-    def finish(self, step: str) -> None:
-        self._store([*self._finished, step])
-
-    def _store(self, finished: list[str]) -> None:
-        self._finished = finished
-        files.write_note(self._spark, self._path, {"job": self._job, "finished": finished})
+    def cleanup(self) -> None:
+        self.temporary.remove()
+        raw = files.join(self.layout.samples, "*"), self.layout.combined, self.layout.extract
+        self.result.left_over = [path for glob in raw for path in files.matching(self.spark, glob)]
+        for path in self.result.left_over:
+            log.warning("not created by this application, so left in place: %s", path)

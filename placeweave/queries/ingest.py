@@ -24,6 +24,12 @@ def release_theme_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.select("gers_id", "theme", "lat", "lon", *releases.LABELS)
 
 
+def release_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature type of the release, with the size and extent of its stored sample."""
+    source, samples = path_of(data_dir, "release_features"), scratch_folder(spark, "samples")
+    return ingest.catalog_feature_types(spark, samples, source, RELEASE)
+
+
 def place_file_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the user's place file inside the default box, with all their columns."""
     samples = scratch_folder(spark, "samples")

@@ -8,6 +8,15 @@ RELEASE_THEME_SAMPLE = f"""
     SELECT id AS gers_id, theme, lat, lon, name, category, city FROM features
     WHERE {sql.CURRENT} AND {sql.IS_SAMPLED} AND {sql.IN_DEFAULT_BOX}"""
 
+RELEASE_TYPE_CATALOG = f"""
+    WITH {sql.FEATURES}
+    SELECT theme, feature_type, {sql.IS_SAMPLED} AS is_default, count(*) AS feature_count,
+           count(*) FILTER (inside) AS sample_count,
+           min(lat) FILTER (inside) AS south, min(lon) FILTER (inside) AS west,
+           max(lat) FILTER (inside) AS north, max(lon) FILTER (inside) AS east
+    FROM (SELECT *, {sql.IN_DEFAULT_BOX} AS inside FROM features)
+    WHERE {sql.CURRENT} AND theme IN ('places', 'divisions', 'base') GROUP BY 1, 2"""
+
 PLACE_FILE_SAMPLE = f"SELECT * REPLACE ('places' AS theme) FROM places WHERE {sql.IN_DEFAULT_BOX}"
 
 POI_RESPONSE_INGEST = f"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from placeweave.conflation.silver import build_silver
 from placeweave.functions.box import WORLD
-from placeweave.functions.geo import TILE, midpoint
+from placeweave.functions.geo import TILE, midpoint, tile_of_point
 from placeweave.plans import continent, ingest, publish
-from placeweave.plans.regional import Layout, RegionalJob, check_layers, run_regional
+from placeweave.plans.regional import Layout, RegionalJob, check_layers, clean_up, run_regional
+from placeweave.plans.semantic_ids import build_semantic_ids
 from placeweave.queries.data import RELEASE, path_of, places_and_pois, table
 from placeweave.sources import layers, releases
 from placeweave.sources.scratch import scratch_folder
@@ -19,17 +20,17 @@ _MATCHES = ["osm_ids", "osm_amenities", "has_dog_friendly"]
 
 def regional_venue_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold for the default box, from three themes of the release and the saved map responses."""
-    job = RegionalJob(
-        output=scratch_folder(spark, "regional"),
-        release=RELEASE,
-        release_source=path_of(data_dir, "release_features"),
-        responses=path_of(data_dir, "map_responses"),
-        themes=releases.THEMES,
-    )
-    gold = run_regional(spark, job).gold
+    gold = run_regional(spark, _regional_job(spark, data_dir)).gold
     return gold.select("gers_id", "theme", "lat", "lon", *releases.LABELS, *_MATCHES, "gold_text")
 
 
+def raw_layer_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the regional job with its raw layer kept, clean up afterwards, and list what went."""
+    job = _regional_job(spark, data_dir)
+    run_regional(spark, job, keep_raw=True, report=False)
+    return clean_up(spark, job)
+
+
 def own_files_venue_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold for the default box, from the user's own place file and POI extract."""
     job = RegionalJob(
@@ -37,7 +38,7 @@ def own_files_venue_build(spark: SparkSession, data_dir: str) -> DataFrame:
         place_sources={"places": path_of(data_dir, "places")},
         poi_source=path_of(data_dir, "pois"),
     )
-    gold = run_regional(spark, job).gold
+    gold = run_regional(spark, job, keep_raw=True).gold
     return gold.select("gers_id", "theme", "lat", "lon", "osm_ids", "has_dog_friendly", "gold_text")
 
 
@@ -118,6 +119,32 @@ def continent_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return continent.summarize_tiles(continent.read_tiles(spark, job))
 
 
+def continent_edit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continent's gold after the edit feed, and whether each place's tile was built again."""
+    job = _continent_job(spark, data_dir)
+    gold = continent.refresh_continent(spark, job, table(spark, data_dir, "poi_changes"))
+    runs = continent.read_tiles(spark, job).groupBy(*TILE).agg(F.max("run_no").alias("run_no"))
+    columns = "osm_ids", "has_dog_friendly", "osm_tags", "gold_text", "run_no > 1 AS rebuilt"
+    # The globe has some 65,000 tiles.
+    tiled = gold.withColumns(tile_of_point()).join(F.broadcast(runs), TILE)
+    return tiled.selectExpr("gers_id", *TILE, *columns)
+
+
+def venue_semantic_id_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continent's descriptions, each with its rotated embedding and its 64 learnt tokens."""
+    return build_semantic_ids(spark, _continent_job(spark, data_dir))
+
+
+def _regional_job(spark: SparkSession, data_dir: str) -> RegionalJob:
+    return RegionalJob(
+        output=scratch_folder(spark, "regional"),
+        release=RELEASE,
+        release_source=path_of(data_dir, "release_features"),
+        responses=path_of(data_dir, "map_responses"),
+        themes=releases.THEMES,
+    )
+
+
 def _publish_both(spark: SparkSession, data_dir: str, output_format: str) -> DataFrame:
     layout = Layout.under(scratch_folder(spark, "venues"), output_format)
     inputs = path_of(data_dir, "places"), path_of(data_dir, "pois")

@@ -1,26 +1,35 @@
 """What the silver and gold queries return, in DuckDB SQL."""
 
 from placeweave.queries import sql_parts as sql
+from placeweave.queries.updates_sql import TILE_REBUILD_PLAN
 
 _OF_PLACE_FILE = f"{sql.PLACE_ROWS}, {sql.gold()}"
 _OF_CONTINENT = f"""{sql.FEATURES},
     inside AS (SELECT *, {sql.TILE} FROM released WHERE {sql.IN_CONTINENT}),
     {sql.gold("inside")}"""
-
-REGIONAL_VENUE_BUILD = f"""
-    WITH {sql.FEATURES}, {sql.ELEMENTS},
+_REGIONAL_INPUTS = f"""{sql.FEATURES}, {sql.ELEMENTS},
     sampled AS (
         SELECT * FROM features WHERE {sql.CURRENT} AND {sql.IS_SAMPLED} AND {sql.IN_DEFAULT_BOX}),
     served AS (
         SELECT *, tags AS osm_tags, row_number() OVER (ORDER BY response_id, element_no) AS row_no
         FROM elements
         WHERE osm_type IN ('node', 'way') AND {sql.IN_DEFAULT_BOX}
-          AND list_has_any(map_keys(tags), ['amenity', 'shop', 'leisure', 'tourism'])),
-    {sql.gold("sampled", "served")}
+          AND list_has_any(map_keys(tags), ['amenity', 'shop', 'leisure', 'tourism']))"""
+
+REGIONAL_VENUE_BUILD = f"""
+    WITH {_REGIONAL_INPUTS}, {sql.gold("sampled", "served")}
     SELECT gers_id, theme, lat, lon, name, category, city, osm_ids, osm_amenities,
            has_dog_friendly, gold_text
     FROM gold"""
 
+RAW_LAYER_CLEANUP = f"""
+    WITH {_REGIONAL_INPUTS}
+    SELECT layer, rows_before, layer IN ('samples', 'combined', 'poi_extract') AS removed,
+           if(removed, NULL, rows_before) AS rows_after
+    FROM (SELECT unnest(['samples', 'combined', 'silver', 'gold']), count(*) FROM sampled
+          UNION ALL SELECT unnest(['raw_pois', 'poi_extract']), count(*) FROM served)
+        AS layers(layer, rows_before)"""
+
 OWN_FILES_VENUE_BUILD = f"""
     WITH {sql.PLACE_ROWS},
     sampled AS (SELECT * REPLACE ('places' AS theme) FROM place_rows WHERE {sql.IN_DEFAULT_BOX}),
@@ -74,3 +83,15 @@ CONTINENT_RESTART = f"""
            count(*) AS place_count, count(*) FILTER (len(osm_ids) > 0) AS matched_places,
            sum(len(osm_ids))::BIGINT AS match_count
     FROM silver GROUP BY tile_lat, tile_lon"""
+
+CONTINENT_EDIT_REFRESH = f"""
+    WITH {sql.FEATURES}, {sql.EDITED_POIS},
+    inside AS (SELECT *, {sql.TILE} FROM released WHERE {sql.IN_CONTINENT}),
+    in_order AS (
+        SELECT e.* REPLACE (row_number() OVER (ORDER BY row_no NULLS LAST, change_id) AS row_no),
+               osm_tags
+        FROM edited_pois e LEFT JOIN pois USING (row_no)),
+    {sql.gold("inside", "in_order")}
+    SELECT gers_id, tile_lat, tile_lon, osm_ids, has_dog_friendly, osm_tags, gold_text,
+           affected_places IS NOT NULL AS rebuilt
+    FROM gold LEFT JOIN ({TILE_REBUILD_PLAN}) USING (tile_lat, tile_lon)"""

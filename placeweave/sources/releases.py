@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave import schemas
 from placeweave.functions.box import Box
-from placeweave.functions.geo import midpoint
+from placeweave.functions.geo import midpoint, tile_of_point
 from placeweave.operators.ranking import smallest_rows
 from placeweave.sources import files
 
-# The themes that can be conflated, each with the feature type that is read from it.
+# The themes that can be conflated, each with the feature type that is read from it by default.
 THEME_TYPES = {"places": "place", "divisions": "division", "base": "bathymetry"}
 THEMES = tuple(THEME_TYPES)
 
@@ -46,23 +47,50 @@ def release_folder(root: str, release: str, theme: str, feature_type: str | None
 
 
 def store_releases(features: DataFrame, root: str) -> None:
-    """Store features in folders by release, theme and type, so that a job reads only its own."""
-    balanced = features.hint("rebalance", *_FOLDERS)
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*_FOLDERS).parquet(str(root))
+    """Store features in folders by release, theme and type, so that a job reads only its own.
 
+    Within a folder they lie tile by tile, so that a box skips most files by their statistics.
+    """
+    located = features.withColumns(midpoint()).orderBy(*_FOLDERS, *tile_of_point().values(), "id")
+    writer = located.select(*features.columns).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*_FOLDERS).parquet(str(root))
 
-def read_theme(spark: SparkSession, source: str, release: str, theme: str) -> DataFrame:
-    """One theme of one release, from a copy of the publisher's folders or from a feature table."""
-    if not files.exists(spark, source):
-        raise FileNotFoundError(f"release source not found: {source}")
-    if not files.exists(spark, files.join(source, "release")):
-        table = spark.read.schema(schemas.RELEASE_FEATURES).parquet(str(source))
-        return select_themes(table, release, [theme])
-    folder = release_folder(source, release, theme)
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"release folder not found: {folder}")
-    return spark.read.parquet(folder)
+
+def check_release(spark: SparkSession, source: str, release: str) -> None:
+    """Raise ``FileNotFoundError`` if the source is missing, or holds other releases only."""
+    if _has_folders(spark, source):
+        is_missing = not files.exists(spark, files.join(source, "release", release_id(release)))
+    else:
+        table = _feature_table(spark, source)
+        is_missing = of_release(table, release).isEmpty() and not table.isEmpty()
+    if is_missing:
+        raise FileNotFoundError(f"release {release_id(release)} not found in {source}")
+
+
+def read_theme(
+    spark: SparkSession, source: str, release: str, theme: str, feature_type: str | None = None
+) -> DataFrame:
+    """One feature type of one release, from a copy of the publisher's folders or from a table."""
+    folder = release_folder(source, release, theme, feature_type)
+    if _has_folders(spark, source):
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"release folder not found: {folder}")
+        return spark.read.parquet(folder)
+    check_release(spark, source, release)
+    return of_release(_feature_table(spark, source), release).where(_is_of(theme, feature_type))
+
+
+def list_feature_types(spark: SparkSession, source: str, release: str) -> list[tuple[str, str]]:
+    """Each theme that can be conflated, with each of the few types that the release has of it."""
+    check_release(spark, source, release)
+    if _has_folders(spark, source):
+        return sorted(
+            (theme, unquote(folder.rpartition("/type=")[2]))
+            for theme in THEMES
+            for folder in files.matching(spark, release_folder(source, release, theme, "*"))
+        )
+    kinds = of_release(_feature_table(spark, source), release).select("theme", "feature_type")
+    return sorted(map(tuple, kinds.where(kinds.theme.isin(*THEMES)).dropna().distinct().collect()))
 
 
 def list_releases(features: DataFrame) -> list[str]:
@@ -80,11 +108,7 @@ def select_themes(features: DataFrame, release: str | None, themes: Sequence[str
     check_themes(themes)
     if release is not None:
         features = of_release(features, release)
-    wanted = (
-        (F.col("theme") == theme) & (F.col("feature_type") == THEME_TYPES[theme])
-        for theme in themes
-    )
-    return features.where(reduce(or_, wanted, F.lit(False)))
+    return features.where(reduce(or_, map(_is_of, themes), F.lit(False)))
 
 
 def released_places(features: DataFrame, release: str | None) -> DataFrame:
@@ -120,3 +144,18 @@ def sample_places(source: DataFrame, box: Box, theme: str, limit: int | None = N
     if limit is not None:
         inside = smallest_rows(inside, [], [F.isnull("gers_id"), "gers_id", "lat", "lon"], limit)
     return inside.withColumn("theme", F.lit(theme))
+
+
+def _has_folders(spark: SparkSession, source: str) -> bool:
+    if not files.exists(spark, source):
+        raise FileNotFoundError(f"release source not found: {source}")
+    return files.exists(spark, files.join(source, "release"))
+
+
+def _feature_table(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.schema(schemas.RELEASE_FEATURES).parquet(str(source))
+
+
+def _is_of(theme: str, feature_type: str | None = None) -> Column:
+    kind = feature_type or THEME_TYPES[theme]
+    return (F.col("theme") == theme) & (F.col("feature_type") == kind)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.functions.box import EDGES
+from placeweave.functions.box import EDGES, Box
 from placeweave.functions.strict_json import with_json_object
 from placeweave.functions.text import lower, non_empty
 from placeweave.functions.times import micros
@@ -76,15 +76,26 @@ def unreadable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_readable")).select("response_id", "body")
 
 
+def any_located() -> Column:
+    """Whether a parsed response has an element with a position."""
+    return F.exists("elements", lambda element: _position(element).isNotNull())
+
+
+def within_box(parsed: DataFrame, box: Box) -> DataFrame:
+    """Blank out the elements outside a box, so that the others keep their numbers."""
+
+    def if_inside(element: Column) -> Column:
+        at = _position(element)
+        is_inside = at.lat.between(box.south, box.north) & at.lon.between(box.west, box.east)
+        return F.when(is_inside, element)
+
+    return parsed.withColumn("elements", F.transform("elements", if_inside))
+
+
 def located_elements(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per element that has a position of its own or, failing that, a centre."""
     element = F.col("element")
-
-    def point(source: Column) -> Column:
-        both = source.lat.isNotNull() & source.lon.isNotNull()
-        return F.when(both, F.struct(source.lat.alias("lat"), source.lon.alias("lon")))
-
-    position = F.coalesce(point(element), point(element.center))
+    position = _position(element)
     return (
         parsed.select("*", F.posexplode("elements").alias("element_no", "element"))
         .where(position.isNotNull())
@@ -146,3 +157,11 @@ def refetch_plan(responses: DataFrame, reuse_period: timedelta = REUSE_PERIOD) -
         .otherwise("expired")
         .alias("status"),
     )
+
+
+def _position(element: Column) -> Column:
+    def point(source: Column) -> Column:
+        both = source.lat.isNotNull() & source.lon.isNotNull()
+        return F.when(both, F.struct(source.lat.alias("lat"), source.lon.alias("lon")))
+
+    return F.coalesce(point(element), point(element.center))

@@ -10,9 +10,10 @@ import pytest
 from placeweave import schemas
 from placeweave.functions.box import Box
 from placeweave.plans import continent
-from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE
-from placeweave.sources import files
-from tests.helpers import Interruption, assert_same_rows, interrupt, snapshot, write_rows
+from placeweave.queries import venues_sql
+from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE, path_of, table
+from placeweave.sources import files, layers
+from tests.helpers import Interruption, assert_same_rows, interrupt, run_sql, snapshot, write_rows
 
 POI = "row_no bigint, osm_id bigint, lat double, lon double"
 
@@ -51,7 +52,7 @@ def test_a_run_needs_a_release_and_pois(job, option, named):
 def test_a_restart_replaces_only_what_was_not_finished(spark, job, monkeypatch):
     interrupt(monkeypatch, files, "write_note", call_no=3)
     with pytest.raises(Interruption):
-        continent.conflate_tiles(spark, replace(job, places_per_wave=2))
+        continent.conflate_tiles(spark, job)
     with pytest.raises(RuntimeError, match="2 tiles .* not finished"):
         continent.merge_tiles(spark, job)
     # A made-up remnant of a write that was cut off.
@@ -69,8 +70,8 @@ def test_a_restart_replaces_only_what_was_not_finished(spark, job, monkeypatch):
 
 
 def test_tiles_of_a_limited_trial_do_not_count_as_finished_for_the_full_run(spark, job):
-    trial = continent.run_continent(spark, replace(job, places_per_tile=1), first_tiles=2)
-    assert_same_rows(trial.select("gers_id"), [("A",), ("C",)])
+    continent.run_continent(spark, replace(job, places_per_tile=1), first_tiles=2)
+    assert_same_rows(continent.read_tiles(spark, job).select("gers_id"), [("A",), ("C",)])
     assert_same_rows(continent.run_continent(spark, job).select("gers_id", "osm_ids"), MATCHES)
     northern = continent.run_continent(spark, replace(job, box=Box(50, -80, 60, -60)))
     assert_same_rows(northern.select("gers_id"), [("D",)])
@@ -95,3 +96,31 @@ def test_the_merge_takes_only_the_data_files_of_its_own_release(spark, job):
     gold = continent.merge_tiles(spark, job).select("gers_id", "osm_ids", "name")
     assert_same_rows(gold, [(*row, RELEASE) for row in MATCHES])
     assert earlier.items() <= snapshot(job.output).items()
+
+
+def test_a_limited_trial_or_a_mistyped_release_leaves_gold_untouched(spark, job):
+    continent.run_continent(spark, job)
+    gold = snapshot(Path(job.output, "gold"))
+    assert continent.run_continent(spark, replace(job, radius_m=5), first_tiles=1) is None
+    with pytest.raises(ValueError, match="limit"):
+        continent.merge_tiles(spark, replace(job, places_per_tile=1))
+    with pytest.raises(FileNotFoundError, match="not found"):
+        continent.run_continent(spark, replace(job, release="2026-01-22"))
+    assert snapshot(Path(job.output, "gold")) == gold
+
+
+def test_an_interrupted_refresh_ends_as_a_full_build(spark, awkward_dir, tmp_path, monkeypatch):
+    sources = path_of(awkward_dir, "release_features"), path_of(awkward_dir, "pois")
+    job = continent.ContinentJob(str(tmp_path), RELEASE, *sources, places_per_wave=10**6)
+    changes = table(spark, awkward_dir, "poi_changes")
+    interrupt(monkeypatch, layers, "write_tiles", call_no=2)
+    with pytest.raises(Interruption):
+        continent.refresh_continent(spark, job, changes)
+    gold = continent.refresh_continent(spark, job, changes)
+    columns = ["gers_id", "osm_ids", "osm_tags", "gold_text"]
+    expected = run_sql(venues_sql.CONTINENT_EDIT_REFRESH, awkward_dir)
+    assert_same_rows(gold.select(columns), expected.select(columns))
+
+    everything = snapshot(tmp_path)
+    continent.refresh_continent(spark, job, changes)
+    assert snapshot(tmp_path) == everything

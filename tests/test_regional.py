@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from placeweave.plans import publish
+from placeweave import schemas
+from placeweave.functions.box import WORLD
+from placeweave.plans import publish, regional
 from placeweave.plans.regional import RegionalJob, check_layers, run_regional
-from placeweave.queries.data import path_of
-from tests.helpers import Interruption, assert_same_rows, interrupt, rows_of, snapshot
+from placeweave.queries.data import RELEASE, path_of
+from placeweave.sources.releases import list_feature_types, release_folder
+from tests.helpers import Interruption, assert_same_rows, interrupt, rows_of, snapshot, write_rows
 
 
 @pytest.fixture
@@ -49,9 +52,12 @@ def test_a_restart_runs_only_the_remaining_steps(spark, job, monkeypatch):
     assert (unfinished.gold_rows, unfinished.silver_equals_sample) == (None, None)
 
     samples = snapshot(job.layout.samples)
-    assert run_regional(spark, job, resume=True, report=False).steps == ["silver", "gold"]
+    resumed = run_regional(spark, job, resume=True, keep_raw=True, report=False)
+    assert resumed.steps == ["silver", "gold"]
     assert snapshot(job.layout.samples) == samples
     assert check_layers(spark, job.output).first()[-2:] == (True, True)
+    assert run_regional(spark, job, resume=True).steps == ["cleanup"]
+    assert not snapshot(Path(job.output, "raw"))
     assert run_regional(spark, job, resume=True).steps == []
 
 
@@ -67,3 +73,47 @@ def test_raw_outputs_go_after_success_and_gold_can_be_rebuilt_alone(spark, job):
 
     assert_same_rows(run_regional(spark, job, ["gold"]).gold, lines)
     assert snapshot(job.layout.silver) == silver
+
+
+def test_silver_is_rebuilt_alone_from_kept_layers_and_fails_without_them(spark, job):
+    def matches(result) -> int:
+        return sum(len(row.osm_ids) for row in result.gold.collect())
+
+    wide = matches(run_regional(spark, job, keep_raw=True, report=False))
+    job = replace(job, radius_m=5)
+    assert matches(run_regional(spark, job, ["silver", "gold", "cleanup"], report=False)) < wide
+
+    gold = snapshot(job.layout.gold)
+    with pytest.raises(FileNotFoundError, match="no sample"):
+        run_regional(spark, replace(job, radius_m=9), ["silver", "gold"])
+    assert snapshot(job.layout.gold) == gold
+
+
+def test_cleanup_only_lists_what_another_application_created(spark, job, monkeypatch):
+    run_regional(spark, job, ["samples", "extract"])
+    raw = snapshot(Path(job.output, "raw"))
+    monkeypatch.setattr(regional, "_created", {})
+    left_over = run_regional(spark, job, ["cleanup"]).left_over
+    assert [Path(path).name for path in left_over] == ["places", "poi_extract"]
+    assert snapshot(Path(job.output, "raw")) == raw
+
+
+def test_a_mistyped_release_fails_before_any_write(spark, job, awkward_dir):
+    job = replace(job, place_sources={}, release_source=path_of(awkward_dir, "release_features"))
+    with pytest.raises(FileNotFoundError, match="release 2026-01-22.0 not found"):
+        run_regional(spark, replace(job, release="2026-01-22"))
+    assert not snapshot(job.output)
+
+
+@pytest.mark.parametrize("layout", ["table", "folders"])
+def test_another_feature_type_is_conflated_from_either_layout(spark, job, tmp_path_factory, layout):
+    source, kinds = tmp_path_factory.mktemp(layout), ("bathymetry", "land_use")
+    for kind in kinds:
+        folder = release_folder(source, RELEASE, "base", kind) if layout == "folders" else source
+        feature = kind, RELEASE, "base", kind, (1.0, 1.0, 2.0, 2.0), None, None, None
+        write_rows(Path(folder, f"{kind}.parquet"), [feature], schemas.RELEASE_FEATURES)
+    assert list_feature_types(spark, str(source), RELEASE) == [("base", kind) for kind in kinds]
+
+    job = replace(job, release=RELEASE, release_source=str(source), box=WORLD, themes=["base"])
+    gold = run_regional(spark, replace(job, feature_types={"base": "land_use"}), report=False).gold
+    assert_same_rows(gold.select("gers_id", "theme"), [("LAND_USE", "base")])

@@ -7,15 +7,25 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from placeweave.operators import matrices, vector_search
-from placeweave.queries import semantic
+from placeweave.operators import matrices, vector_index, vector_search
+from placeweave.queries import semantic, venues
 from placeweave.queries.data import table
 from placeweave.semantic import crowds, embedding, graph, quantizer, search, training
-from placeweave.semantic.signatures import MAX_SLACK, Signatures
+from placeweave.semantic.signatures import MAX_SLACK, Signatures, packed, similar_pairs
 from placeweave.sources import files
+from placeweave.sources.scratch import pin
 from placeweave.sources.tables import AppendTable
-from tests.helpers import Interruption, assert_same_rows, groups_of, interrupt, read_rows, snapshot
+from tests.helpers import (
+    Interruption,
+    assert_same_rows,
+    groups_of,
+    interrupt,
+    plan_of,
+    read_rows,
+    snapshot,
+)
 
 
 def read_vectors(folder: str, name: str = "place_vectors") -> tuple[list[str], np.ndarray]:
@@ -91,7 +101,7 @@ def test_rotation_is_orthogonal_and_as_good_as_plain_training(spark, data_dir, t
     assert_same_rows(written, list(zip(ids, distances.argmin(axis=2).tolist())))
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])
+@pytest.mark.parametrize(("tables", "parts"), [("awkward_dir", 1_000), ("data_dir", 5)])
 @pytest.mark.parametrize(
     ("query", "score", "count"),
     [
@@ -99,9 +109,12 @@ def test_rotation_is_orthogonal_and_as_good_as_plain_training(spark, data_dir, t
         (semantic.semantic_top_neighbours, shared_tokens, 100),
     ],
 )
-def test_neighbours_are_mostly_the_best(spark, request, monkeypatch, tables, query, score, count):
+def test_neighbours_are_mostly_the_best(
+    spark, request, monkeypatch, tables, parts, query, score, count
+):
     folder = request.getfixturevalue(tables)
-    monkeypatch.setattr(vector_search, "MIN_ITEMS_PER_LIST", 50)
+    monkeypatch.setattr(vector_index, "ITEMS_PER_LIST", 50)
+    monkeypatch.setattr(vector_index, "MAX_PARTS", parts)
     ids, vectors = read_vectors(folder)
     scores, index = score(folder, vectors, vectors), {key: at for at, key in enumerate(ids)}
     np.fill_diagonal(scores, -np.inf)
@@ -116,6 +129,16 @@ def test_neighbours_are_mostly_the_best(spark, request, monkeypatch, tables, que
     assert (reported >= np.sort(scores)[own, -count] - 1e-6).mean() >= 0.9
 
 
+def test_homes_too_small_for_an_answer_ask_the_list_above(frame, monkeypatch):
+    monkeypatch.setattr(vector_index, "ITEMS_PER_LIST", 5)
+    vectors = np.random.default_rng(0).normal(size=(60, 8))
+    rows = frame(zip(map(str, range(60)), vectors.tolist()), "item string, vector array<double>")
+    found = vector_index.nearest_others(rows, search.unit_length, 30, recall=0)
+    best = np.argsort(-cosines("", vectors, vectors))[:, 1:31]
+    expected = [(str(item), str(other)) for item, others in enumerate(best) for other in others]
+    assert_same_rows(found.select("item", "other"), expected)
+
+
 @pytest.mark.parametrize("slack", range(MAX_SLACK + 1))
 def test_signatures_of_any_slack_find_each_similar_pair_once(frame, monkeypatch, slack):
     monkeypatch.setattr(Signatures, "cheapest", lambda most, _: Signatures(most, slack))
@@ -130,7 +153,7 @@ def test_signatures_of_any_slack_find_each_similar_pair_once(frame, monkeypatch,
 
 
 def test_islands_count_the_links_of_crowds_exactly(frame, monkeypatch):
-    monkeypatch.setattr(crowds, "MIN_CROWD", 20)
+    monkeypatch.setattr(crowds, "MIN_BUCKET", 20)
     draw = np.random.default_rng(3)
     # Two overlapping crowds and a distant one, each with copies, outer rings and outsiders.
     tokens = np.repeat([[0] * 64, [0] * 44 + [1] * 20, [2] * 64], 100, axis=0)
@@ -148,6 +171,13 @@ def test_islands_count_the_links_of_crowds_exactly(frame, monkeypatch):
     assert_same_rows(graph.graph_islands(rows), expected)
 
 
+def test_a_crowd_of_under_a_hundredth_of_the_ids_stores_no_pairs(spark):
+    token = "IF(id < 500 AND pmod(hash(id, n), 16) > 0, 0, pmod(hash(n, id), 16))"
+    ids = spark.sql(f"SELECT id, transform(sequence(1, 64), n -> {token}) tokens FROM range(60000)")
+    codes = ids.select(F.col("id").cast("string").alias("group_id"), packed().alias("code"))
+    assert similar_pairs(crowds.with_crowds(pin(codes), 60_000, 21), 60_000, 21).count() == 0
+
+
 def test_signatures_grow_with_the_number_of_ids():
     sets = [len(Signatures.cheapest(21, 10**power).subspace_sets) for power in (3, 6, 9)]
     assert sets[0] < sets[1] < sets[2]
@@ -183,15 +213,51 @@ def test_decoding_mostly_reaches_the_best_place(spark, request, tables):
     assert np.mean(reached) >= 0.9
 
 
-def test_embeddings_weigh_whole_texts_by_their_shared_words():
+def embed(frame, texts: list[str]) -> np.ndarray:
+    vectors = frame(zip(texts), "text string").select(embedding.embed_words(F.col("text")))
+    assert "Python" not in plan_of(vectors)
+    return np.array([vector for (vector,) in vectors.collect()])
+
+
+def test_embeddings_weigh_whole_texts_by_their_shared_words(frame):
     long = " ".join(f"word{number}" for number in range(2_000))
     texts = ["Cup is a cafe in Oakby.", "Mug is a cafe in Oakby.", "Den is a park.", ""]
-    vectors = embedding.embed_words([*texts, long, f"{long} ending"])
+    vectors = embed(frame, [*texts, f"a in {long}", f"a in {long} ending"])
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
     assert vectors[0] @ vectors[1] > vectors[0] @ vectors[2] + 0.3
     assert not np.allclose(vectors[-1], vectors[-2])
 
 
+def test_a_like_venue_elsewhere_is_closer_than_an_unlike_neighbour(frame):
+    texts = [
+        "Cup is a cafe in Oakby. It is located at (37.12345, -122.54321).",
+        "Cup is a cafe in Port St. Elm. It is located at (45.98765, -70.11111).",
+        "Lift is a gym in Oakby. It is located at (37.12345, -122.54321).",
+    ]
+    here, elsewhere, neighbour = embed(frame, texts)
+    assert 1 > here @ elsewhere > 0.75 and here @ neighbour < 0.35
+
+
+def test_a_model_of_ones_own_can_be_the_encoder(frame, tmp_path):
+    encode = embedding.model_encoder(lambda texts: np.array([[len(text), 1] for text in texts]))
+    gold = frame([("abc",)], "gold_text string")
+    embedded = embedding.embed_descriptions(gold, str(tmp_path), encode, batches=1)
+    assert_same_rows(embedded, [("abc", [3, 1])])
+
+
+def test_gold_becomes_semantic_ids_that_keep_most_of_the_variance(spark, data_dir):
+    ids = venues.venue_semantic_id_build(spark, data_dir).toArrow()
+    vectors, tokens = (matrices.as_matrix(ids[name]) for name in ("vector", "tokens"))
+    assert len(ids) == len(set(ids["gers_id"])) > 1_000
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-4)
+    lost = sum(
+        pieces[chosen == token].var(axis=0).sum() * np.mean(chosen == token)
+        for pieces, chosen in zip(np.hsplit(vectors, 64), tokens.T)
+        for token in np.unique(chosen)
+    )
+    assert lost <= 0.15 * vectors.var(axis=0).sum()
+
+
 def test_embedding_resumes_and_embeds_no_text_twice(spark, frame, tmp_path, monkeypatch):
     texts = [f"Place {number % 30} is a cafe." for number in range(60)]
     gold = frame([(text,) for text in [*texts, None]], "gold_text string")
@@ -199,7 +265,7 @@ def test_embedding_resumes_and_embeds_no_text_twice(spark, frame, tmp_path, monk
     with pytest.raises(Interruption):
         embedding.embed_descriptions(gold, str(tmp_path), batches=2)
     embedded = embedding.embed_descriptions(gold, str(tmp_path), batches=2)
-    assert_same_rows(embedded, [*zip(texts, embedding.embed_words(texts).tolist()), (None, None)])
+    assert_same_rows(embedded, [*zip(texts, embed(frame, texts).tolist()), (None, None)])
     assert spark.read.parquet(f"{tmp_path}/*").count() == 30
 
     stored = snapshot(tmp_path)
