@@ -8,14 +8,17 @@ be null, texts of any length are read in full, and no rows in give no rows out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placeweave.llm.decontamination import drop_contaminated, find_contamination
 from placeweave.llm.queries import with_quality, with_rule_verdicts, with_tokens
 from placeweave.llm.simhash import drop_near_duplicates
 from placeweave.queries.data import table
-from placeweave.session import use_all_cores
-from placeweave.sources.scratch import pin
+from placeweave.session import session_builder, use_all_cores
+from placeweave.sources.layers import write_parquet
+from placeweave.sources.scratch import pin, temporary_pins
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,9 +66,23 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and store the tokenised documents."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder of the result")
+    options, spark = parser.parse_args(), session_builder("corpus-pipeline").getOrCreate()
+    with temporary_pins(spark):
+        write_parquet(run(spark, options.data), options.output)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return use_all_cores(docs.select(*DOCUMENT_COLUMNS))
 
 
 def _kept(judged: DataFrame) -> DataFrame:
     return judged.where("kept").select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
