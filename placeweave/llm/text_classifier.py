@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave.llm.batches import as_lists, bytes_of, sliced_udf, spaced_words, valid_text
 from placeweave.llm.frames import broadcast_if_few
+from placeweave.operators.ranking import smallest_rows
 from placeweave.schemas import require_columns
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin
@@ -47,14 +48,13 @@ def train_classifier(
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     require_columns(labels, ["doc_id", "quality"], "labels")
-    chosen = (
+    usable = pin(
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = smallest_rows(usable, [], [F.xxhash64("doc_id")], max_examples)
     features = sliced_udf(_feature_lists, "array<float>")(valid_text())
     labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
     # An id gives one example, however many rows carry it.
