@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from placeweave.operators.ranking import first_rows
 from placeweave.operators.skew import balanced_join, lookup_join
 from placeweave.semantic.quantizer import SUBSPACES
-from placeweave.semantic.signatures import Signatures, shared_tokens, with_signatures
+from placeweave.semantic.signatures import CROWD_BITS, Signatures, shared_tokens, with_signatures
 from placeweave.sources.scratch import pin, pin_and_count
 
 # A crowd shows in the signature buckets that it overfills, however small its share of all codes.
 MIN_BUCKET = 250
 # Centres are looked for among so many codes from each of so many of the fullest buckets.
-SAMPLED_BUCKETS = 1_000
+SAMPLED_BUCKETS = 2**CROWD_BITS - 1
 SAMPLE_PER_BUCKET = 64
 MIN_SAMPLED = 16
 
