@@ -60,7 +60,8 @@ def count_nearby(
     schema = StructType([*points.schema, *targets.select(*kinds).schema])
     schema = schema.add("radius_m", "double").add("count", "long")
     labelled = targets.withColumn("_kind", F.to_json(F.struct(F.lit(0), *kinds)))
-    return search_around(points, labelled, fixed_reach(max(chords)), search, schema)
+    reach = fixed_reach(max(chords))
+    return search_around(points, labelled, reach, search, schema, region_scale=16 if kinds else 1)
 
 
 def least_nearby(points: DataFrame, targets: DataFrame, radius_m: float, label: str) -> DataFrame:

@@ -92,17 +92,19 @@ def search_around(
     search: Callable[[Block, pa.Table], pa.Table],
     schema: StructType,
     on: str | None = None,
+    region_scale: int = 1,
 ) -> DataFrame:
     """What ``search`` finds in every block for the points that reach it.
 
     ``reach`` is given a block of sampled targets, queries and a distance for each, and lowers
     these to the straight-line distances within which their answers lie; ``search`` gets them as
     column ``_reach``. Points meet only targets that are equal in the non-null column ``on``.
+    A search that answers at length for every region may ask for ``region_scale`` times larger ones.
     """
     group = F.lit(0) if on is None else F.col(on)
     points = with_axes(points).withColumns({"_group": group, "_reach": F.lit(_ANY_DISTANCE_M)})
     targets, size = pin_and_count(with_axes(targets).withColumn("_group", group))
-    region_rows = max(TARGETS_PER_REGION, (size << SAMPLE_BITS) // MAX_SAMPLE)
+    region_rows = max(TARGETS_PER_REGION * region_scale, (size << SAMPLE_BITS) // MAX_SAMPLE)
     block_rows = min(REGIONS_PER_BLOCK * region_rows, MAX_BLOCK_ROWS)
     samples = _sample_large_groups(targets, region_rows) if size > block_rows else {}
 

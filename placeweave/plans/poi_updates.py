@@ -16,6 +16,7 @@ from placeweave.operators.neighbours import sum_nearby
 from placeweave.operators.radius_join import radius_join
 from placeweave.operators.skew import anti_join, semi_join
 from placeweave.schemas import require_columns, with_optional_columns
+from placeweave.session import side_by_side
 from placeweave.sources import files
 from placeweave.sources.point_table import PointTable
 from placeweave.sources.scratch import pin, pin_and_count
@@ -150,13 +151,18 @@ class LiveMatches:
 
     def load(self, places: DataFrame, pois: DataFrame) -> None:
         """Store both inputs and their matches, unless they are stored already."""
-        if _FIRST_STEP not in self._matches.labels():
-            self._pois.load(pois.select(*(name for name in pois.columns if name in _POI_TYPES)))
-            self._places.replace(identified(standardize_places(places), "gers_id"), _FIRST_STEP)
-            places, pois = self._places.read(), self._pois.read()
-            self._poi_map.replace(pois, _FIRST_STEP)
-            self._place_map.replace(places, _FIRST_STEP)
-            self._matches.replace(self._match(places, pois), _FIRST_STEP)
+        if _FIRST_STEP in self._matches.labels():
+            return
+        pois = pois.select(*(name for name in pois.columns if name in _POI_TYPES))
+        places = identified(standardize_places(places), "gers_id")
+        side_by_side(
+            places.sparkSession,
+            lambda: self._pois.load(pois),
+            lambda: self._places.replace(places, _FIRST_STEP),
+            lambda: self._place_map.replace(places, _FIRST_STEP),
+        )
+        self._poi_map.replace(self._pois.read(), _FIRST_STEP)
+        self._matches.replace(self._match(self._places.read(), self._pois.read()), _FIRST_STEP)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Rematch the places near an edited element's old or new position.

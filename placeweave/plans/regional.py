@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from placeweave.functions.box import DEFAULT_BOX, Box
 from placeweave.plans import ingest, publish
 from placeweave.plans.progress import Progress
 from placeweave.reports.datasets import count_or_none
+from placeweave.session import side_by_side
 from placeweave.sources import files, layers, releases
 from placeweave.sources.releases import THEMES
 from placeweave.sources.responses import read_responses
@@ -213,20 +215,22 @@ class _Run:
         self.result = RegionalResult()
 
     def samples(self) -> None:
-        for theme in self.job.themes:
-            feature_type = self.job.feature_types.get(theme)
-            self.temporary.claim(ingest.sample_folder(self.layout.samples, theme, feature_type))
-            ingest.ingest_theme(
-                self.spark,
-                self.layout.samples,
-                theme,
-                release_source=self.job.release_source,
-                release=self.job.release,
-                feature_type=feature_type,
-                source=self.job.place_sources.get(theme),
-                box=self.job.box,
-                limit=self.job.limit,
-            )
+        side_by_side(self.spark, *(partial(self._sample, theme) for theme in set(self.job.themes)))
+
+    def _sample(self, theme: str) -> None:
+        feature_type = self.job.feature_types.get(theme)
+        self.temporary.claim(ingest.sample_folder(self.layout.samples, theme, feature_type))
+        ingest.ingest_theme(
+            self.spark,
+            self.layout.samples,
+            theme,
+            release_source=self.job.release_source,
+            release=self.job.release,
+            feature_type=feature_type,
+            source=self.job.place_sources.get(theme),
+            box=self.job.box,
+            limit=self.job.limit,
+        )
 
     def responses(self) -> None:
         if not self.job.poi_source:

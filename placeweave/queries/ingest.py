@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from placeweave.conflation.standardize import standardize_places, standardize_po
 from placeweave.functions.box import NORTH_AMERICA
 from placeweave.plans import ingest
 from placeweave.queries.data import RELEASE, current_places, path_of, table
+from placeweave.session import side_by_side
 from placeweave.sources import files, pois, releases, responses
 from placeweave.sources.scratch import scratch_folder
 from placeweave.spatial import sampling
@@ -18,8 +21,8 @@ def release_theme_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the releases in folders, and sample each theme's points inside the default box."""
     store, samples = scratch_folder(spark, "releases"), scratch_folder(spark, "samples")
     releases.store_releases(table(spark, data_dir, "release_features"), store)
-    for theme in releases.THEMES:
-        ingest.ingest_theme(spark, samples, theme, release_source=store, release=RELEASE)
+    sample = partial(ingest.ingest_theme, spark, samples, release_source=store, release=RELEASE)
+    side_by_side(spark, *(partial(sample, theme) for theme in releases.THEMES))
     combined = ingest.combine_samples(spark, samples)
     return combined.select("gers_id", "theme", "lat", "lon", *releases.LABELS)
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import MATCH_RADIUS_M, NEIGHBOURHOOD_RADIUS_M, identified
-from placeweave.conflation.sites import find_sites
+from placeweave.conflation.sites import Sites, find_sites
 from placeweave.conflation.standardize import standardize_places, standardize_pois, with_row_order
 from placeweave.functions.geo import POINT
 from placeweave.functions.text import non_empty, or_empty, strip
 from placeweave.operators.match_counts import any_matches, as_spots, count_matches
 from placeweave.operators.ranking import first_rows, most_frequent
 from placeweave.operators.skew import lookup_join
+from placeweave.session import side_by_side
 from placeweave.sources.scratch import pin
 
 CANDIDATE_RADII_M = (10, 25, 50, 100, 500)
@@ -25,15 +26,12 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def coverage(places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """One row: the share of place rows with a match, matches per row, and the POIs used."""
-    sites, pois = find_sites(places), as_spots(standardize_pois(pois), "osm_id")
-    spots = pin(sites.spots())
+    sites, counts, used = _count_both_ends(places, pois, [radius_m])
     per_site = (
-        count_matches(spots, pois, [radius_m])
-        .unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
+        counts.unionByName(sites.places.selectExpr("site", "1 AS weight"), allowMissingColumns=True)
         .groupBy("site")
         .agg(F.sum("count").alias("matches"), F.sum("weight").alias("weight"))
     )
-    used = any_matches(pois, spots, [radius_m])
     return _summarize(per_site.unionByName(used, allowMissingColumns=True))
 
 
@@ -98,18 +96,16 @@ def radius_sweep(
 ) -> DataFrame:
     """Pairs, matched and ambiguous places and matched POIs for each of several radii."""
     radii = sorted(set(radii_m))
-    sites, pois = find_sites(places), as_spots(standardize_pois(pois), "osm_id")
-    spots = pin(sites.spots())
+    sites, counts, used = _count_both_ends(places, pois, radii)
     per_site = (
-        count_matches(spots, pois, radii)
-        .groupBy("site", "radius_m")
+        counts.groupBy("site", "radius_m")
         .agg(F.sum("count").alias("matches"))
         .join(sites.id_weights(), "site")
     )
     all_radii = places.sparkSession.range(1).select(F.explode(F.lit(radii)).alias("radius_m"))
     matches, weight = F.col("matches"), F.col("weight")
     return (
-        per_site.unionByName(any_matches(pois, spots, radii), allowMissingColumns=True)
+        per_site.unionByName(used, allowMissingColumns=True)
         .unionByName(all_radii, allowMissingColumns=True)
         .groupBy(F.col("radius_m").cast("int").alias("radius_m"))
         .agg(
@@ -156,6 +152,22 @@ def neighbourhood_profile(
     return lookup_join(sites.ids(), profiles, ["site"]).drop("site").fillna(0)
 
 
+def _count_both_ends(
+    places: DataFrame, pois: DataFrame, radii_m: Sequence[float]
+) -> tuple[Sites, DataFrame, DataFrame]:
+    """The sites, and for each radius their match counts and the POIs that have any match."""
+    spark = places.sparkSession
+    sites, others = side_by_side(
+        spark, lambda: find_sites(places), lambda: as_spots(standardize_pois(pois), "osm_id")
+    )
+    spots = pin(sites.spots())
+    return sites, *side_by_side(
+        spark,
+        lambda: count_matches(spots, others, radii_m),
+        lambda: any_matches(others, spots, radii_m),
+    )
+
+
 def _summarize(counts: DataFrame) -> DataFrame:
     """Summarise rows that give either the ``matches`` of ``weight`` places or a used ``osm_id``.
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # None of these is needed for right results; they make the jobs start and run faster.
@@ -64,6 +68,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    All are waited for before the first failure, if there is one, is raised.
+    """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
