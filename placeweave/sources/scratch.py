@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,5 +65,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placeweave-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For a local session without a checkpoint folder. It goes when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="placeweave-", ignore_cleanup_errors=True)
