@@ -8,7 +8,7 @@ result by the number of places on it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from placeweave.operators.skew import lookup_join
 from placeweave.sources.scratch import pin
 
 
-class Sites(NamedTuple):
+@dataclass(frozen=True)
+class Sites:
     """Place rows with their ``site``."""
 
     places: DataFrame

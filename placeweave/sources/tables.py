@@ -133,17 +133,24 @@ class KeyedTable(_Table):
         ``only`` selects some values of the ``bucket_by`` columns or, without those, some keys.
         """
         snapshot, upserts = self._current(before)
+        by = self.bucket_by or self.keys
+
+        def selected(rows: DataFrame) -> DataFrame:
+            return rows if only is None else semi_join(rows, only, by)
+
         if only is not None and snapshot:
             snapshot = self._buckets_with(only, *snapshot)
-        rows, newer = self._scan(snapshot), self._scan(upserts)
+        rows = selected(self._scan(snapshot))
         if upserts:
+            # A key's newer rows may have moved out of a selection by other columns.
+            may_move = by != self.keys
+            newer = self._scan(upserts) if may_move else selected(self._scan(upserts))
             rows = anti_join(rows, newer, self.keys)
             if len(upserts) > 1:
                 last = newer.groupBy(*self.keys).agg(F.max("_step").alias("_step"))
                 newer = newer.join(last, [*self.keys, "_step"], "left_semi")
-            rows = rows.unionByName(newer.where("_removed IS NULL"))
-        if only is not None:
-            rows = semi_join(rows, only, self.bucket_by or self.keys)
+            newer = newer.where("_removed IS NULL")
+            rows = rows.unionByName(selected(newer) if may_move else newer)
         return rows.select(*self.columns)
 
     def superseded_files(self) -> list[str]:

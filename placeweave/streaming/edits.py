@@ -91,6 +91,7 @@ def track_bursts(
         "tile_lat int, tile_lon int, first_edit timestamp, last_edit timestamp, "
         "change_count bigint",
         TILE,
+        bucket_by=TILE,
     )
 
     def apply(batch: DataFrame, label: str) -> None:

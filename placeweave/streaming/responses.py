@@ -37,6 +37,7 @@ def track_sightings(responses: DataFrame, output: str, *, every: str | None = No
         "sightings bigint, first_seen timestamp, last_seen timestamp, "
         "response_id bigint, element_no int",
         BY_ELEMENT,
+        bucket_by=BY_ELEMENT,
     )
 
     def apply(parsed: DataFrame, label: str) -> None:

@@ -11,6 +11,7 @@ from placeweave.functions.box import DEFAULT_BOX
 from placeweave.queries import spatial
 from placeweave.queries.data import places_and_pois, table
 from placeweave.sources import files, layers
+from placeweave.sources.point_table import PointTable
 from placeweave.sources.scratch import pin, temporary_pins
 from placeweave.sources.tables import AppendTable, KeyedTable
 from placeweave.spatial import ordered_store, tiles
@@ -43,6 +44,16 @@ def test_upserts_replace_all_rows_of_their_keys(spark, frame, tmp_path, max_upse
     assert len(stored.superseded_files()) == (3 if max_upserts == 2 else 0)
 
 
+def test_a_point_that_moved_is_found_at_its_new_position_only(spark, frame, tmp_path):
+    schema = "key int, lat double, lon double"
+    rows, moved = [(1, 0.0, 179.9999), (2, 0.0, -179.9999), (3, None, 5.0)], [(1, 40.0, 40.0)]
+    stored = PointTable(spark, tmp_path, schema, ["key"], radius_m=50)
+    stored.replace(frame(rows, schema))
+    stored.upsert(frame(moved, schema), remove=frame(moved, schema))
+    assert_same_rows(stored.around(frame(rows[:1], schema)), rows[1:2])
+    assert_same_rows(stored.around(frame(moved, schema)), moved)
+
+
 def test_an_interrupted_upsert_leaves_the_old_rows(spark, frame, tmp_path, monkeypatch):
     stored = KeyedTable(spark, tmp_path, ENTRY, ["key"])
     stored.replace(frame([(1, "old")], ENTRY))
