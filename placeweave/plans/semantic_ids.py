@@ -13,6 +13,8 @@ from placeweave.semantic.embedding import Encoder, embed_descriptions, embed_wor
 from placeweave.sources import files, layers
 
 STEPS = ("gold", "embeddings", "model", "ids")
+# A training pass scans all embeddings, which a smaller relative gain does not pay for.
+MIN_GAIN_PER_PASS = 0.005
 
 
 def build_semantic_ids(
@@ -63,7 +65,8 @@ class _Run:
         layers.write_parquet(embedded, self.path("embeddings"))
 
     def model(self) -> None:
-        training.store_rotation(self.read("embeddings"), quantizer.even_grid(), self.path())
+        vectors = self.read("embeddings")
+        training.store_rotation(vectors, quantizer.even_grid(), self.path(), MIN_GAIN_PER_PASS)
 
     def ids(self) -> None:
         model = quantizer.from_model(self.read("model"))

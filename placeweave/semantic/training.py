@@ -30,6 +30,8 @@ from placeweave.sources.layers import write_parquet
 
 ship_with_tasks(__name__)
 
+TOLERANCE = 1e-4
+
 
 def train_codebook(vectors: DataFrame, start: Quantizer, passes: int = 10) -> DataFrame:
     """Run k-means in all subspaces at once, from the given centroids.
@@ -54,7 +56,7 @@ def train_codebook(vectors: DataFrame, start: Quantizer, passes: int = 10) -> Da
 
 
 def train_rotation(
-    vectors: DataFrame, start: Quantizer, max_passes: int = 50, tolerance: float = 1e-4
+    vectors: DataFrame, start: Quantizer, max_passes: int = 50, tolerance: float = TOLERANCE
 ) -> tuple[Quantizer, list[float]]:
     """Learn a rotation together with the centroids; also return the distortion before each pass.
 
@@ -82,10 +84,12 @@ def train_rotation(
     return model, distortions
 
 
-def store_rotation(vectors: DataFrame, start: Quantizer, output: str) -> DataFrame:
+def store_rotation(
+    vectors: DataFrame, start: Quantizer, output: str, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Train a rotation; store the ``model`` and its distortions; return the model."""
     spark = vectors.sparkSession
-    trained, distortions = train_rotation(vectors, start)
+    trained, distortions = train_rotation(vectors, start, tolerance=tolerance)
     model = write_parquet(to_model(spark, trained), files.join(output, "model"))
     files.write_note(spark, files.join(output, "training.json"), {"distortions": distortions})
     return model
