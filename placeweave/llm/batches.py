@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.session import ship_with_tasks
@@ -17,6 +17,17 @@ ship_with_tasks(__name__)
 
 SLICE_SIZE = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python a few slices at a time.
+
+    Both the JVM and the worker hold on to the memory of the largest batch that they have seen.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
+
 
 def in_slices(batches: Iterable[pa.Array], size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut batches of texts or lists between rows, after about ``size`` bytes or items."""
@@ -35,6 +46,7 @@ def sliced_udf(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, in_slices(batches, size))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

@@ -20,8 +20,7 @@ from placeweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Each distinct word of a slice is encoded once, so larger slices save work.
-ENCODED_BYTES_AT_ONCE = 2**22
+DECODED_IDS_AT_ONCE = 2**19
 
 
 class BpeTokenizer:
@@ -80,7 +79,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     it is a single word. Repeated rows are each encoded.
     """
     require_columns(docs, ["text"], "documents")
-    encoder = sliced_udf(tokenizer.encode_batch, "array<int>", ENCODED_BYTES_AT_ONCE)
+    encoder = sliced_udf(tokenizer.encode_batch, "array<int>")
     return with_fields(docs, F.struct(encoder(valid_text()).alias("token_ids")))
 
 
@@ -91,10 +90,23 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     no whole character become U+FFFD.
     """
     require_columns(encoded, ["token_ids"], "encoded documents")
-    decoder = sliced_udf(tokenizer.decode_batch, "string", 2**19)
+    decoder = sliced_udf(tokenizer.decode_batch, "string", DECODED_IDS_AT_ONCE)
     return encoded.withColumn("decoded_text", decoder(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task rather than two."""
+    require_columns(docs, ["text"], "documents")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_batch(texts)
+        both = [ids, tokenizer.decode_batch(ids)]
+        return pa.StructArray.from_arrays(both, ["token_ids", "decoded_text"])
+
+    coder = sliced_udf(there_and_back, "struct<token_ids:array<int>,decoded_text:string>")
+    return with_fields(docs, coder(valid_text()))
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -158,8 +158,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         "ids_sha256": _digest(F.col("token_ids").cast("array<string>")),
         "decoded_sha256": F.sha2("decoded_text", 256),
     }
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.withColumns(digests).drop("decoded_text")
+    return bpe.round_trip(docs, tokenizer).withColumns(digests).drop("decoded_text")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

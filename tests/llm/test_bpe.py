@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from placeweave.llm.bpe import BpeTokenizer, decode, encode
+from placeweave.llm.bpe import BpeTokenizer, decode, encode, round_trip
 from placeweave.llm.merges import MergeTable
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.texts import DOCS, assert_passes_through, odd_rows, with_clashing_columns
@@ -95,6 +95,7 @@ def test_odd_rows_go_there_and_back(frame, tokenizer, library):
     result = decode(encode(docs, tokenizer), tokenizer)
     wanted = [(doc_id, ids_by(library, [text or ""])[0], text or "") for doc_id, text in rows]
     assert_same_rows(result.select("doc_id", "token_ids", "decoded_text"), wanted)
+    assert_same_rows(round_trip(docs, tokenizer), result)
     assert_passes_through(result)
     assert "Exchange" not in plan_of(result)
 
