@@ -12,6 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeweave.llm.batches import prefer_small_batches
 from placeweave.llm.decontamination import drop_contaminated, find_contamination
 from placeweave.llm.queries import with_quality, with_rule_verdicts, with_tokens
 from placeweave.llm.simhash import drop_near_duplicates
@@ -77,6 +78,7 @@ def main() -> None:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     return use_all_cores(docs.select(*DOCUMENT_COLUMNS))
 
 
