@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.frames import attach, broadcast_if_few, with_fields
-from placeweave.llm.words import SPACED_WORD, bind, map_windows, whole_text, words_of
+from placeweave.llm.words import SPACED_WORD, bind, whole_text, words_of
 from placeweave.schemas import require_columns
 
 MIN_WORDS = 10
@@ -44,8 +44,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**14) ->
         broadcast_if_few(marks),
         lambda mark: {"trusted": mark.isNotNull()},
     )
-    grams = marked.select("trusted", F.explode(_gram_hashes(whole_text())).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(buckets))).agg(F.count("*"), F.count_if("trusted"))
+    tokens = marked.withColumn("tokens", words_of(whole_text(), _TOKEN))
+    tokens = tokens.selectExpr("trusted", "tokens", "posexplode_outer(tokens) AS (at, token)")
+    grams = F.array(*_buckets_of(F.col("token"), F.expr("get(tokens, at + 1)"), buckets))
+    hits = tokens.where("token IS NOT NULL").select("trusted", F.explode(grams).alias("bucket"))
+    counts = hits.groupBy("bucket").agg(F.count("*"), F.count_if("trusted"))
 
     raw, target = [1] * buckets, [0] * buckets
     for bucket, everywhere, in_trusted in counts.collect():
@@ -93,67 +96,71 @@ def apply_rules(
     return with_fields(docs, measures).withColumns({"base_failed": failed, "kept": kept})
 
 
-def _gram_hashes(text: Column) -> Column:
-    """A hash of each token, and of each with the next one or with the end of the text."""
-    return bind(
-        F.transform(words_of(text, _TOKEN), lambda token: F.hash(token)),
-        lambda hashes: F.concat(
-            hashes,
-            F.zip_with(hashes, _from_second(hashes), lambda one, other: F.hash(one, other)),
-        ),
-    )
+def _buckets_of(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The bucket of a token, and that of it with the next one, which is null at the end."""
+    hashes = F.hash(token), F.hash(token, F.coalesce(following, F.lit("")))
+    return [F.pmod(gram, F.lit(buckets)) for gram in hashes]
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # Passed as one string, which the optimiser folds into a constant array.
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
 
-    def add(total: Column, gram: Column) -> Column:
-        return total + F.get(table, F.pmod(gram, F.lit(len(log_ratios))))
+    def of_both_grams(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets_of(token, following, len(log_ratios))
+        return F.get(table, unigram) + F.get(table, bigram)
 
-    return bind(
-        _gram_hashes(text),
-        lambda grams: F.aggregate(grams, F.lit(0.0), add) / F.greatest(F.size(grams), F.lit(1)),
-    )
+    def mean(tokens: Column) -> Column:
+        ratios = _with_later(tokens, 1, of_both_grams)
+        total = F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
+
+    return bind(words_of(text, _TOKEN), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    return bind(lines, _surplus)
+    return bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
 def _repeated_words(words: Column) -> Column:
     def covered(starts: Column) -> Column:
-        steps = F.zip_with(starts, _from_second(starts), lambda start, later: later - start)
+        steps = _with_later(starts, 1, lambda start, later: later - start)
         return F.aggregate(
             steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WIDTH))
         )
 
-    # Most texts repeat no window, and are spared the sorting.
-    return bind(
-        map_windows(words, REPEAT_WIDTH, lambda window: window),
-        lambda windows: F.when(_surplus(windows) == 0, 0).otherwise(
-            bind(_repeated_positions(windows), covered)
-        ),
-    )
+    def window_at(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WIDTH))
+        return F.struct(window.alias("words"), at.alias("at"))
 
+    def repeated(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda bits, at: F.shiftleft(bits, 32).bitwiseOR(at))
+        suspects = _with_a_twin(entries, lambda entry: F.shiftright(entry, 32))
+        twins = _with_a_twin(F.transform(suspects, window_at), lambda window: window.words)
+        is_any_equal = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(is_any_equal, bind(F.sort_array(twins["at"]), covered)).otherwise(0)
 
-def _repeated_positions(values: Column) -> Column:
-    """Where the values stand that occur more than once, in order. Sorted, they are neighbours."""
+    # Only windows whose first four words share a hash are spelt out and compared.
+    pairs = _with_later(words, 1, F.xxhash64)
+    return bind(bind(pairs, lambda hashes: _with_later(hashes, 2, F.xxhash64)), repeated)
 
-    def with_a_twin(entries: Column) -> Column:
-        return F.filter(
-            entries,
-            lambda entry, n: entry.value.isin(*(F.get(entries, n + by).value for by in (-1, 1))),
-        )
 
-    placed = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
-    return F.sort_array(bind(F.sort_array(placed), with_a_twin)["at"])
+def _with_a_twin(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part occurs more than once. Sorted, these are neighbours."""
+
+    def among(ordered: Column) -> Column:
+        def equals_a_neighbour(value: Column, n: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, n + step)) for step in (-1, 1))
+            return leading_part(value).isin(before, after)
 
+        return F.filter(ordered, equals_a_neighbour)
 
-def _surplus(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+    return bind(F.sort_array(values), among)
 
 
-def _from_second(values: Column) -> Column:
-    return F.slice(values, 2, F.size(values))
+def _with_later(values: Column, steps: int, function: Callable[[Column, Column], Column]) -> Column:
+    """A function of each of the bound values and that so many steps on, or null past the end."""
+    later = F.slice(values, steps + 1, F.size(values))
+    return F.zip_with(values, later, lambda one, other: function(one, other))
