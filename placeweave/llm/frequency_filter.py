@@ -1,14 +1,16 @@
-"""One page of a log-frequency Bloom filter, which remembers roughly how often keys were seen.
+"""A log-frequency Bloom filter, which remembers roughly how often keys were seen.
 
 A count is quantised to its number of binary digits, and the key is entered once for each. To read
 it back, the levels are probed in turn until one is absent. A level is never too low, and is too
 high by n with a chance that falls exponentially in n. See Talbot and Osborne, "Smoothed Bloom
 Filter Language Models: Tera-Scale LMs on the Cheap" (2007).
+
+The filter consists of pages, each for one range of the 64-bit keys and as large as these need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -20,6 +22,8 @@ ship_with_tasks(__name__)
 # Together these make about one probe in eighty a false positive.
 BITS_PER_ENTRY = 10
 HASHES = 4
+# Few enough keys at a time for their hashes to stay in the processor's cache.
+PROBED_AT_ONCE = 2**15
 
 
 def build_page(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -33,16 +37,33 @@ def build_page(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def read_levels(page: bytes, keys: np.ndarray) -> np.ndarray:
+def page_of(keys: np.ndarray, page_count: int) -> np.ndarray:
+    """The page of each key. It rises with the key."""
+    return ((keys >> 32) * page_count >> 32).view(np.int64)
+
+
+def join_pages(pages: Iterable[tuple[int, bytes]], page_count: int) -> tuple[np.ndarray, ...]:
+    """Numbered pages end to end, with each one's first bit and size. Missing ones are empty."""
+    joined = bytearray(1)
+    first_bits, sizes = np.zeros(page_count, np.int64), np.full(page_count, 8, np.uint64)
+    for number, bits in pages:
+        first_bits[number], sizes[number] = 8 * len(joined), 8 * len(bits)
+        joined += bits
+    return np.frombuffer(joined, np.uint8), first_bits, sizes
+
+
+def read_levels(joined_pages: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
     """The quantised count of each key; 0 if it is absent."""
-    bits = np.frombuffer(page, np.uint8)
-    levels, asked, level = np.zeros(len(keys), np.int8), np.arange(len(keys)), 0
-    while len(asked):
-        present = np.ones(len(asked), np.uint8)
-        for place in _places(keys[asked], level, len(bits) * 8):
-            present &= bits[place >> 3] >> (place & 7).astype(np.uint8)
-        asked, level = asked[present.view(bool)], level + 1
-        levels[asked] = level
+    bits, first_bits, sizes = joined_pages
+    levels, page = np.zeros(len(keys), np.int8), page_of(keys, len(sizes))
+    for start in range(0, len(keys), PROBED_AT_ONCE):
+        asked, level = np.arange(start, min(start + PROBED_AT_ONCE, len(keys))), 0
+        while len(asked):
+            present, first = np.ones(len(asked), np.uint8), first_bits[page[asked]]
+            for place in _places(keys[asked], level, sizes[page[asked]]):
+                present &= bits[first + place >> 3] >> (place.astype(np.uint8) & 7)
+            asked, level = asked[present.view(bool)], level + 1
+            levels[asked] = level
     return levels
 
 
@@ -51,7 +72,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 0.75 * np.exp2(levels, dtype=float) - 0.5, 0.0)
 
 
-def _places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+def _places(keys: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
     """The bits of each key at one level, derived from the two halves of one hash."""
     mixed = scramble(keys + level)
     place, step = mixed & 0xFFFFFFFF, mixed >> 32

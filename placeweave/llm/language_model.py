@@ -1,6 +1,6 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Every n-gram of every training text is counted; none is pruned. The filter takes under two bytes
+Every n-gram of every training text is counted; none is pruned. The filter takes about two bytes
 for each, and consists of pages that separate tasks build from their share of the hashes. While it
 fits a stated size, it is broadcast and scoring shuffles nothing. Beyond that size, the n-grams
 travel to their pages instead, and get the same scores.
@@ -8,9 +8,8 @@ travel to their pages instead, and get the same scores.
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.batches import as_lists, in_slices, sliced_udf, valid_text
+from placeweave.llm.batches import SLICE_SIZE, as_lists, in_slices, sliced_udf, valid_text
 from placeweave.llm.frames import attach, document_key
-from placeweave.llm.frequency_filter import build_page, expected_counts, read_levels
+from placeweave.llm.frequency_filter import (
+    build_page,
+    expected_counts,
+    join_pages,
+    page_of,
+    read_levels,
+)
 from placeweave.llm.ngrams import gram_hashes, preceding, token_hashes
-from placeweave.operators.skew import balanced_cogroup, lookup_join
 from placeweave.schemas import require_columns
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin
@@ -37,8 +41,6 @@ COUNTED_AT_ONCE = 2**21
 CONTEXT_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 10
 
-_EMPTY_PAGE = bytes(1)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -64,8 +66,8 @@ def train_language_model(
     if order < 1:
         raise ValueError(f"the order must be 1 or more: {order}")
     texts = docs.select(valid_text().alias("text"))
-    text_count, text_bytes = texts.selectExpr("count(*)", "sum(octet_length(text) + 1)").first()
-    page_count = math.ceil((text_bytes or 1) * max(order - 1, 1) / text_bytes_per_page)
+    text_count, text_bytes = _size_of(texts)
+    page_count = math.ceil(text_bytes * max(order - 1, 1) / text_bytes_per_page)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -96,30 +98,31 @@ def score_documents(
     require_columns(docs, ["doc_id", "text"], "documents")
     if model.size_bytes > max_broadcast_bytes:
         return _score_at_the_pages(docs, model)
-    pages = {row.page: bytes(row.bits) for row in model.pages.toLocalIterator()}
+    pages = join_pages(model.pages.toLocalIterator(), model.page_count)
     shared = docs.sparkSession.sparkContext.broadcast(pages)
-    order, page_count, smoothing = model.order, model.page_count, _Smoothing.of(model)
+    scorer = _Scorer.of(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        tokens, offsets = token_hashes(texts)
-        grams, where = np.unique(gram_hashes(tokens, offsets, order), return_inverse=True)
-        return smoothing.scores(_levels(shared.value, page_count, grams)[where], offsets)
+        return scorer.score(texts, lambda grams: read_levels(shared.value, grams))
 
     return docs.withColumn("score", sliced_udf(score, "double")(valid_text()))
 
 
 @dataclass(frozen=True)
-class _Smoothing:
+class _Scorer:
+    order: int
     texts: int
     unigram_total: int
 
     @classmethod
-    def of(cls, model: LanguageModel) -> _Smoothing:
-        return cls(model.texts, model.tokens + model.distinct_tokens + 1)
+    def of(cls, model: LanguageModel) -> _Scorer:
+        return cls(model.order, model.texts, model.tokens + model.distinct_tokens + 1)
 
-    def scores(self, levels: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Each text's log probability, from a row of filter levels for each of its tokens."""
-        count, *longer = expected_counts(levels).T
+    def score(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+        """Each text's log probability, given the levels of their sorted distinct n-grams."""
+        tokens, offsets = token_hashes(texts)
+        grams, where = np.unique(gram_hashes(tokens, offsets, self.order), return_inverse=True)
+        count, *longer = expected_counts(levels_of(grams))[where].T
         chance = np.minimum((count + 1) / self.unigram_total, 1)
         for n, reading in enumerate(longer):
             context = preceding(count, offsets, 0 if n else self.texts)
@@ -131,51 +134,58 @@ class _Smoothing:
 
 
 def _score_at_the_pages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    order, page_count, smoothing = model.order, model.page_count, _Smoothing.of(model)
+    """Bundles of texts send their distinct n-grams to the pages, and get the levels back."""
+    scorer, page_count = _Scorer.of(model), model.page_count
 
-    def list_grams(texts: pa.Array) -> pa.Array:
-        tokens, offsets = token_hashes(texts)
-        return as_lists(gram_hashes(tokens, offsets, order).view(np.int64).ravel(), offsets * order)
-
-    def probe(asked: pa.Table, page: pa.Table) -> pa.Table:
-        bits = page["bits"][0].as_py() if len(page) else _EMPTY_PAGE
-        levels = read_levels(bits, asked["gram"].to_numpy().view(np.uint64))
-        return pa.table({"gram": asked["gram"], "level": levels})
-
-    def score(lists: pa.ListArray) -> pa.Array:
-        levels, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-        return smoothing.scores(levels.reshape(-1, order), (offsets - offsets[0]) // order)
-
-    grams = sliced_udf(list_grams, "array<long>")(valid_text())
-    listed = docs.select(document_key().alias("key"), grams.alias("grams"))
-    uses = pin(listed.dropDuplicates(["key"])).selectExpr("key", "posexplode(grams) AS (at, gram)")
-    page = F.expr(f"shiftright(shiftrightunsigned(gram, 32) * {page_count}, 32)")
-    asked = pin(uses.select("gram").distinct()).withColumn("page", page)
-    blocks = balanced_cogroup(asked, model.pages, "page", COUNTED_AT_ONCE)
-    answered = lookup_join(uses, pin(blocks.applyInArrow(probe, "gram long, level byte")), ["gram"])
-    in_order = F.sort_array(F.collect_list(F.struct("at", "level"))).level
-    levels = answered.groupBy("key").agg(in_order.alias("levels"))
-    scores = levels.select("key", sliced_udf(score, "double")(F.col("levels")).alias("score"))
+    def ask(bundle: pa.Table) -> pa.Table:
+        grams = gram_hashes(*token_hashes(bundle["text"].combine_chunks()), scorer.order)
+        grams, _ = np.unique(grams, return_counts=True)
+        pages, offsets = _by_page(grams, page_count)
+        sender = pa.repeat(bundle["bundle"][0], len(pages))
+        asked = as_lists(grams.view(np.int64), offsets)
+        return pa.table({"bundle": sender, "page": pages, "grams": asked})
+
+    def answer(requests: pa.Table, page: pa.Table) -> pa.Table:
+        grams = requests["grams"].combine_chunks()
+        alone = join_pages(enumerate(page["bits"].to_pylist()), 1)
+        levels = read_levels(alone, grams.flatten().to_numpy().view(np.uint64))
+        offsets = np.append(0, np.cumsum(grams.value_lengths()))
+        return requests.drop_columns("grams").append_column("levels", as_lists(levels, offsets))
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = answers.sort_by("page")["levels"].combine_chunks().flatten().to_numpy()
+        scores = scorer.score(bundle["text"].combine_chunks(), lambda _: levels)
+        return pa.table({"key": bundle["key"], "score": scores})
+
+    texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
+    bundles = math.ceil(_size_of(texts)[1] / SLICE_SIZE)
+    texts = texts.distinct().withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
+    bundled = texts.groupBy("bundle")
+    requests = bundled.applyInArrow(ask, "bundle long, page long, grams array<long>")
+    # A page that is asked for far more than it was built from is copied to several tasks.
+    shares = math.ceil(bundles * SLICE_SIZE / (4 * TEXT_BYTES_PER_PAGE * page_count))
+    requests = requests.selectExpr("*", f"bundle % {shares} AS share").groupBy("page", "share")
+    pages = model.pages.selectExpr("*", f"explode(sequence(0L, {shares - 1})) AS share")
+    answers = requests.cogroup(pages.groupBy("page", "share")).applyInArrow(
+        answer, "bundle long, page long, share long, levels array<byte>"
+    )
+    meetings = bundled.cogroup(answers.groupBy("bundle"))
+    scores = meetings.applyInArrow(score, texts.selectExpr("key", "0d AS score").schema)
     return attach(docs, document_key(), pin(scores), lambda found: {"score": found.score})
 
 
+def _size_of(texts: DataFrame) -> tuple[int, int]:
+    """The number of texts and about their bytes, which is never 0."""
+    return texts.selectExpr("count(*)", "coalesce(sum(octet_length(text) + 1), 1)").first()
+
+
 def _by_page(grams: np.ndarray, page_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The pages that sorted hashes fall on, and the offsets of each page's hashes."""
-    pages = ((grams >> 32) * page_count >> 32).view(np.int64)
+    pages = page_of(grams, page_count)
     starts = np.flatnonzero(np.diff(pages, prepend=-1))
     return pages[starts], np.append(starts, len(grams))
 
 
-def _levels(pages: Mapping[int, bytes], page_count: int, grams: np.ndarray) -> np.ndarray:
-    numbers, offsets = _by_page(grams, page_count)
-    return np.concatenate(
-        [
-            read_levels(pages.get(number, _EMPTY_PAGE), grams[start:end])
-            for number, (start, end) in zip(numbers.tolist(), itertools.pairwise(offsets))
-        ]
-    )
-
-
 def _counts_by_page(held: list[np.ndarray], page_count: int) -> Iterator[pa.RecordBatch]:
     for n, columns in enumerate(zip(*(grams.T for grams in held)), 1):
         grams, counts = np.unique(np.concatenate(columns), return_counts=True)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from placeweave.llm.frequency_filter import build_page, read_levels
+from placeweave.llm.frequency_filter import build_page, join_pages, read_levels
 from placeweave.llm.language_model import (
     CONTEXT_WEIGHT,
     HALF_WEIGHT_COUNT,
@@ -40,9 +40,10 @@ def test_filter_levels_are_never_too_low_and_rarely_too_high():
     keys, absent = chance.integers(2**64, size=(2, 50_000), dtype=np.uint64)
     counts = np.append(chance.zipf(2, len(keys) - 1), 10**13)
     page = build_page(keys, counts)
-    excess = read_levels(page, keys) - np.array([int(count).bit_length() for count in counts])
+    joined = join_pages([(0, page)], 1)
+    excess = read_levels(joined, keys) - np.array([int(count).bit_length() for count in counts])
     assert excess.min() == 0 and (excess > 0).mean() < 0.02
-    assert (read_levels(page, absent) > 0).mean() < 0.02
+    assert (read_levels(joined, absent) > 0).mean() < 0.02
     assert len(page) < 3 * len(keys)
 
 
