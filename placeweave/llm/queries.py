@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.llm import bpe, sharding
+from placeweave.llm.batches import prefer_small_batches
 from placeweave.llm.chat import rotate_perspectives
 from placeweave.llm.decontamination import find_contamination, mark_contamination
 from placeweave.llm.frames import literal_table
@@ -162,6 +163,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return use_all_cores(table(spark, data_dir, "documents"))
 
 
