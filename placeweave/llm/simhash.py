@@ -52,7 +52,7 @@ def duplicate_classes(
     class without any id has none. Copies are merged before the search and cost nothing there.
     """
     members, firsts = _classes(docs, shingle_words, max_distance)
-    ids = firsts.selectExpr("component", "key.doc_id AS component_id")
+    ids = pin(firsts.selectExpr("component", "key.doc_id AS component_id"))
     labelled = lookup_join(members, ids, ["component"])
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
