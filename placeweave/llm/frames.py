@@ -16,7 +16,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def document_key() -> Column:
     """What tells documents apart where ids are null or repeated: the id and a hash of the text."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Nullable as in a stored key, so that joining the two needs no cast and no further shuffle.
+    return F.expr("struct(doc_id, nvl2(text, xxhash64(text), NULL) AS text_hash)")
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.batches import sliced_udf
-from placeweave.llm.frames import document_key, filter_by_keys, spare_name, with_fields
+from placeweave.llm.frames import broadcast_if_few, document_key, spare_name, with_fields
 from placeweave.llm.gray_index import RUN_SIZE, spanning_links
 from placeweave.llm.words import SPACED_WORD, bind, folded_words, map_windows, whole_text
 from placeweave.operators.components import connected_components, with_component
@@ -65,9 +65,11 @@ def drop_near_duplicates(
     Among rows with one id the hash of the text decides, and of rows equal in both any one stays.
     """
     _, firsts = _classes(docs, shingle_words, max_distance)
-    kept = filter_by_keys(docs, document_key(), firsts.select("key"), "left_semi")
     key = spare_name(docs, "key")
-    return kept.withColumn(key, document_key()).dropDuplicates([key]).drop(key)
+    kept = broadcast_if_few(firsts.select(F.col("key").alias(key)))
+    # Both steps go by the same key, so the texts are shuffled once, with repeats merged before.
+    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(kept, key, "left_semi").drop(key)
 
 
 def with_components(rows: DataFrame, max_distance: int, run_size: int = RUN_SIZE) -> DataFrame:

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from placeweave import session
+from placeweave.llm import frames
 from placeweave.llm.queries import TOKENIZER_FILE
 from tests.llm.texts import DOCS
 
@@ -17,6 +19,18 @@ def documents(frame):
     return lambda texts: frame(list(enumerate(texts)), DOCS)
 
 
+@pytest.fixture(params=["small", "as if large"])
+def either_size(request, spark, monkeypatch):
+    """Run a test a second time without the shortcuts and broadcasts that small tables get."""
+    if request.param != "small":
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(session, "SMALL_INPUT_BYTES", -1)
+        monkeypatch.setattr(session, "BYTES_PER_CORE", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def tokenizer_path() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

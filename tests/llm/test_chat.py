@@ -55,7 +55,7 @@ def test_long_or_imitating_messages_do_not_move_the_mask(frame):
         assert trained(row) == [said[row.speaker] + "$"]
 
 
-def test_a_long_conversation_comes_in_parts_that_add_up(frame, several_tasks):
+def test_a_long_conversation_comes_in_parts_that_add_up(frame, several_tasks, either_size):
     turns = frame([(n // 95, n // 4 * 7, "ab"[n % 2], f"m{n}") for n in range(100)], TURNS)
     whole = rotate_perspectives(turns, BRIEF).collect()
     parts = rotate_perspectives(turns, BRIEF, max_turns=10).orderBy("part").collect()

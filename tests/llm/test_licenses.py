@@ -30,7 +30,7 @@ def plain_spans(text):
     )
 
 
-def test_exact_phrases_equal_a_plain_search(frame):
+def test_exact_phrases_equal_a_plain_search(frame, either_size):
     texts = ["CC BY-NC cc by nc; cc by", "under the MIT thing, the MIT License", "ha " * 6, "wtfpl"]
     rows = [*enumerate(texts), *odd_rows("Under\nthe MIT License or Apache License, Version 2.0")]
     result = scan_licenses(with_clashing_columns(frame(rows, DOCS), "licenses"), EXACT)

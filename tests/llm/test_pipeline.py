@@ -40,7 +40,7 @@ def folder(spark, tmp_path):
     return make
 
 
-def test_stage_by_stage(spark, folder, tokenizer_path):
+def test_stage_by_stage(spark, folder, tokenizer_path, either_size):
     rows = [*CLEAN, *(row for removed in REMOVED.values() for row in removed)]
     data_dir = folder(rows)
     docs = table(spark, data_dir, "documents")

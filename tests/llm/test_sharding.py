@@ -45,7 +45,7 @@ def test_a_trillion_equal_groups_take_few_steps():
     assert len(list(deal([(0, shard) for shard in range(40)], [(100, 10**12 + 1)]))) == 2
 
 
-def test_groups_stay_together_and_slots_have_no_gaps(frame, several_tasks):
+def test_groups_stay_together_and_slots_have_no_gaps(frame, several_tasks, either_size):
     chance = random.Random(0)
     texts = [prose(chance.randrange(20), chance.randrange(30)) for _ in range(600)] + ["hot"] * 300
     rows = [*enumerate(texts), *odd_rows("hot")]

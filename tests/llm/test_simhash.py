@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from placeweave.llm.gray_index import gray_rank, key_masks
 from placeweave.llm.gray_tree import linked_roots
 from placeweave.llm.simhash import drop_near_duplicates, duplicate_classes, with_components
-from tests.helpers import assert_same_rows, groups_of
+from tests.helpers import assert_same_rows, groups_of, plan_of
 from tests.llm.texts import (
     DOCS,
     assert_passes_through,
@@ -101,7 +102,7 @@ def test_gray_rank_undoes_the_gray_code(frame):
     assert_same_rows(codes.select(gray_rank(F.col("bits"))), [(rank - 2**63,) for rank in ranks])
 
 
-def test_exactly_one_row_of_each_class_stays(frame):
+def test_exactly_one_row_of_each_class_stays(frame, either_size):
     rows = [*odd_rows(prose(1)), (None, prose(2)), (None, prose(2))]
     rows += [(7, prose(3)), (7, prose(3) + " ")]
     docs = with_clashing_columns(frame(rows, DOCS))
@@ -109,6 +110,7 @@ def test_exactly_one_row_of_each_class_stays(frame):
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(n,) for n in (7, 900, 903, 904, 904, 905, None)])
     assert_passes_through(kept)
+    assert len(re.findall(r"\) Exchange\nInput .*(text|first)#", plan_of(kept))) == 1
 
 
 def test_no_documents(documents):

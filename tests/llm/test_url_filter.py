@@ -31,7 +31,7 @@ def test_hosts_paths_and_verdicts_of_odd_urls(spark, frame):
     assert_native(judged)
 
 
-def test_deeply_nested_rules_across_tasks_equal_brute_force(frame, several_tasks):
+def test_deeply_nested_rules_across_tasks_equal_brute_force(frame, several_tasks, either_size):
     chance = random.Random(0)
 
     def address():
