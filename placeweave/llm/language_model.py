@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.batches import SLICE_SIZE, as_lists, in_slices, sliced_udf, valid_text
-from placeweave.llm.frames import attach, document_key
+from placeweave.llm.frames import attach, broadcast_if_few, document_key
 from placeweave.llm.frequency_filter import (
     build_page,
     expected_counts,
@@ -159,7 +159,7 @@ def _score_at_the_pages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
     bundles = math.ceil(_size_of(texts)[1] / SLICE_SIZE)
-    texts = texts.distinct().withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
+    texts = _without_repeats(texts).withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
     bundled = texts.groupBy("bundle")
     requests = bundled.applyInArrow(ask, "bundle long, page long, grams array<long>")
     # A page that is asked for far more than it was built from is copied to several tasks.
@@ -174,6 +174,13 @@ def _score_at_the_pages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return attach(docs, document_key(), pin(scores), lambda found: {"score": found.score})
 
 
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """One row per ``key``. The keys are counted first, so that only repeated texts are shuffled."""
+    repeated = broadcast_if_few(texts.groupBy("key").count().where("count > 1").select("key"))
+    single, copies = (texts.join(repeated, "key", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
 def _size_of(texts: DataFrame) -> tuple[int, int]:
     """The number of texts and about their bytes, which is never 0."""
     return texts.selectExpr("count(*)", "coalesce(sum(octet_length(text) + 1), 1)").first()

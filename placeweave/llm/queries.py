@@ -15,7 +15,7 @@ from placeweave.llm import bpe, sharding
 from placeweave.llm.batches import prefer_small_batches
 from placeweave.llm.chat import rotate_perspectives
 from placeweave.llm.decontamination import find_contamination, mark_contamination
-from placeweave.llm.frames import literal_table
+from placeweave.llm.frames import document_key, literal_table
 from placeweave.llm.language_model import score_documents, train_language_model
 from placeweave.llm.license_templates import BASE_PHRASES
 from placeweave.llm.licenses import scan_licenses
@@ -23,7 +23,7 @@ from placeweave.llm.quality_classifier import classify
 from placeweave.llm.quality_rules import apply_rules, fit_log_ratios
 from placeweave.llm.simhash import duplicate_classes
 from placeweave.llm.text_classifier import train_classifier
-from placeweave.llm.unigrams import count_tokens, score_unigrams
+from placeweave.llm.unigrams import count_tokens, unigram_scores
 from placeweave.llm.url_filter import RULES, judge_urls
 from placeweave.queries.data import table
 from placeweave.session import use_all_cores
@@ -131,7 +131,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     training = docs.where("NOT held_out")
     counts = count_tokens(training)
-    scored = score_unigrams(score_documents(docs, train_language_model(training)), counts)
+    # With the key taken first, no text has to pass through a join with its scores.
+    scored = score_documents(docs.withColumn("key", document_key()), train_language_model(training))
+    scored = scored.join(unigram_scores(docs, counts), "key", "left")
     train_tokens = F.lit(counts.total).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"

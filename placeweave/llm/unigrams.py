@@ -55,9 +55,20 @@ def score_unigrams(
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` and ``base_score``, the add-one log10 probability of the text.
 
+    Rows are told apart by id and text, and repeated rows score alike.
+    """
+    scores = unigram_scores(docs, counts, max_common)
+    added = scores.drop("key").columns
+    return attach(docs, document_key(), scores, lambda found: {name: found[name] for name in added})
+
+
+def unigram_scores(
+    docs: DataFrame, counts: TokenCounts, max_common: int = MAX_COMMON_TOKENS
+) -> DataFrame:
+    """The columns that :func:`score_unigrams` adds, stored by each document's ``key``.
+
     The common tokens, which are the hot keys, are looked up where the texts are read. Only the
-    rare ones are shuffled to the table of counts, however large it is. Rows are told apart by id
-    and text, and repeated rows score alike.
+    rare ones are shuffled to the table of counts, however large it is.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     tokens = _token_rows(docs, document_key().alias("key")).select("key.*", "token")
@@ -83,15 +94,11 @@ def score_unigrams(
         )
     )
     log_total = math.log10(counts.total + counts.distinct() + 1)
-    return attach(
-        docs,
-        document_key(),
-        pin(sums),
-        lambda found: {
-            "n_tokens": found.tokens,
-            "n_known": found.known,
-            "base_score": found.logs - found.tokens * log_total,
-        },
+    return pin(sums).select(
+        "key",
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        (F.col("logs") - F.col("tokens") * log_total).alias("base_score"),
     )
 
 

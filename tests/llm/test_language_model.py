@@ -95,6 +95,13 @@ def test_a_filter_too_large_to_broadcast_scores_alike(documents, frame, several_
     assert_passes_through(far)
 
 
+def test_rows_keep_their_scores_when_nothing_at_all_is_broadcast(documents, frame, either_size):
+    model = train_language_model(documents(TRAINING), text_bytes_per_page=1_000)
+    docs = frame([(1, prose(0))] * 50 + [(1, prose(1)), (None, None), (None, None), (2, "")], DOCS)
+    near, far = (score_documents(docs, model, limit) for limit in (model.size_bytes, 0))
+    assert_same_rows(far.drop("text"), near.drop("text"))
+
+
 def test_word_order_matters(documents):
     model = train_language_model(documents(TRAINING))
     texts = prose(3), " ".join(prose(3).split()[::-1])
