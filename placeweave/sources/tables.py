@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from placeweave.sources import files
 MIN_BUCKETS = 16
 
 _MARKER = "_committed"
+_MERGED = "merged"
 
 
 class _Step(NamedTuple):
@@ -31,6 +32,10 @@ class _Step(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def merges(self) -> int:
+        return int(self.kind.partition(_MERGED)[2] or 0)
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -74,15 +79,38 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every ``merge_every`` steps are rewritten as one, and so are that many merged steps in turn.
+    The files that a read opens, and the rewrites of a row, grow with the logarithm of the steps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge_every: int = 32) -> None:
+        if merge_every < 2:
+            raise ValueError(f"a merge takes two steps at least: {merge_every}")
+        super().__init__(spark, path, schema)
+        self.merge_every = merge_every
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a step with this label is already finished."""
         self._commit(rows.select(*self.columns), "rows", label)
+        for merges in count():
+            due = [step for step in self._current(None) if step.merges <= merges]
+            if len(due) < self.merge_every:
+                return
+            merged = self._scan(due).select(*self.columns).hint("rebalance")
+            self._commit(merged, f"{_MERGED}{merges + 1}", label="")
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those from before the step with the given label."""
-        return self._scan(self._steps(before)).select(*self.columns)
+        return self._scan(self._current(before)).select(*self.columns)
+
+    def _current(self, before: str | None) -> list[_Step]:
+        """A merged step stands for all earlier ones that were merged less often."""
+        current = []
+        for step in self._steps(before):
+            current = [*(kept for kept in current if kept.merges >= step.merges), step]
+        return current
 
 
 class KeyedTable(_Table):
@@ -163,11 +191,11 @@ class KeyedTable(_Table):
         data = {"snapshot": "bucket=*/*.parquet"} if self.bucket_by else {}
         return [files.join(step.folder, data.get(step.kind, "*.parquet")) for step in earlier]
 
-    def _bucket(self, count: int) -> Column:
+    def _bucket(self, buckets: int) -> Column:
         """A name like ``3of16``."""
         fields = StructType.fromDDL(self.schema)
         typed = (F.col(name).cast(fields[name].dataType) for name in self.bucket_by)
-        return F.concat(F.pmod(F.xxhash64(*typed), F.lit(count)), F.lit(f"of{count}"))
+        return F.concat(F.pmod(F.xxhash64(*typed), F.lit(buckets)), F.lit(f"of{buckets}"))
 
     def _buckets_with(self, values: DataFrame, snapshot: _Step) -> list[_Step]:
         """The parts of a snapshot in which rows with these values would lie."""

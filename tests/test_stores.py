@@ -29,6 +29,31 @@ def test_a_repeated_append_adds_nothing(spark, frame, tmp_path):
     assert_same_rows(stored.read(before="second"), [(1, "first")])
 
 
+def test_appended_steps_are_merged_and_earlier_states_stay_readable(spark, frame, tmp_path):
+    rows = [(key, f"step{key}") for key in range(5)]
+    for row in rows:
+        AppendTable(spark, tmp_path, ENTRY, merge_every=2).append(frame([row], ENTRY), row[1])
+    stored = AppendTable(spark, tmp_path, ENTRY, merge_every=2)
+    stored.append(frame([(9, "again")], ENTRY), "step1")
+    assert_same_rows(stored.read(), rows)
+    assert len(stored.read().inputFiles()) == 2
+    assert_same_rows(stored.read(before="step3"), rows[:3])
+    assert stored.labels() == [label for _, label in rows]
+
+
+def test_an_interrupted_merge_neither_loses_nor_doubles_rows(spark, frame, tmp_path, monkeypatch):
+    rows = [(1, "a"), (2, "b"), (3, "c")]
+    stored = AppendTable(spark, tmp_path, ENTRY, merge_every=2)
+    stored.append(frame(rows[:1], ENTRY), "a")
+    interrupt(monkeypatch, files, "write_note", call_no=2)
+    with pytest.raises(Interruption):
+        stored.append(frame(rows[1:2], ENTRY), "b")
+    assert_same_rows(stored.read(), rows[:2])
+    stored.append(frame(rows[2:], ENTRY), "c")
+    assert_same_rows(stored.read(), rows)
+    assert len(stored.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("bucket_by", [[], ["key"]])
 @pytest.mark.parametrize("max_upserts", [2, 50])
 def test_upserts_replace_all_rows_of_their_keys(spark, frame, tmp_path, max_upserts, bucket_by):
