@@ -15,8 +15,9 @@ from placeweave.llm.language_model import (
     score_documents,
     train_language_model,
 )
+from placeweave.llm.queries import language_model_scores
 from placeweave.llm.unigrams import count_tokens, score_unigrams
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, write_rows
 from tests.llm.texts import (
     DOCS,
     assert_passes_through,
@@ -114,3 +115,11 @@ def test_an_empty_side(documents, training, texts):
     scored = score_documents(documents(texts), train_language_model(documents(training)))
     scored = score_unigrams(scored, count_tokens(documents(training)))
     assert_same_rows(scored.select("n_known", "base_score", "score"), [(0, 0.0, 0.0)] * len(texts))
+
+
+def test_the_job_scores_rows_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "a b c"), (None, None), (2, None), (3, "")]
+    write_rows(tmp_path / "documents.parquet", rows, DOCS)
+    scored = language_model_scores(spark, str(tmp_path)).where("score < 0 AND base_score < 0")
+    wanted = [(doc_id, len(tokens_of(text))) for doc_id, text in rows]
+    assert_same_rows(scored.select("doc_id", "n_tokens"), wanted)
