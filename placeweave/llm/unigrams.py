@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.batches import as_lists, sliced_udf, valid_text
+from placeweave.llm.batches import as_lists, in_slices, sliced_udf, valid_text
 from placeweave.llm.frames import attach, document_key
-from placeweave.llm.ngrams import END_TOKEN, token_hashes
+from placeweave.llm.ngrams import token_hashes
+from placeweave.operators.skew import lookup_join
 from placeweave.schemas import require_columns
 from placeweave.session import ship_with_tasks
 from placeweave.sources.scratch import pin
@@ -22,6 +25,8 @@ ship_with_tasks(__name__)
 
 MAX_COMMON_TOKENS = 500_000
 
+_LOOKED_UP = "struct<tokens: long, logs: double, rare: array<long>>"
+
 
 @dataclass(frozen=True)
 class TokenCounts:
@@ -44,7 +49,8 @@ class TokenCounts:
 def count_tokens(docs: DataFrame) -> TokenCounts:
     """Count the tokens of every row. A null or empty text has only its end token."""
     require_columns(docs, ["text"], "documents")
-    table = pin(_token_rows(docs).groupBy("token").count())
+    uses = docs.select(valid_text().alias("text")).mapInArrow(_count_uses, "token long, uses long")
+    table = pin(uses.groupBy("token").agg(F.sum("uses").alias("count")))
     magnitudes = table.groupBy(F.expr("length(bin(count)) - 1 AS magnitude"))
     rows = magnitudes.agg(F.count("*").alias("tokens"), F.sum("count").alias("uses")).collect()
     return TokenCounts(table, sum(row.uses for row in rows), dict(row[:2] for row in rows))
@@ -67,47 +73,48 @@ def unigram_scores(
 ) -> DataFrame:
     """The columns that :func:`score_unigrams` adds, stored by each document's ``key``.
 
-    The common tokens, which are the hot keys, are looked up where the texts are read. Only the
-    rare ones are shuffled to the table of counts, however large it is.
+    The ``max_common`` most common tokens at most are broadcast, and looked up where the texts are
+    read. Only the others are shuffled to the table of counts, however large it is.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
-    tokens = _token_rows(docs, document_key().alias("key")).select("key.*", "token")
-    # A document's common tokens become one row, under a key of its own that matches no token.
-    uses = (
-        tokens.join(F.broadcast(counts.most_common(max_common)), "token", "left")
-        .withColumn("is_end", F.col("token") == END_TOKEN)
-        .withColumn("token", F.nvl2("count", "text_hash", "token"))
-        .groupBy("doc_id", "text_hash", "token")
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if("is_end").alias("copies"),
-            F.sum(F.log10(F.col("count") + 1)).alias("common_logs"),
-        )
-    )
+    common = counts.most_common(max_common).toArrow()
+    logs = pd.Series(np.log10(common["count"].to_numpy() + 1), common["token"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(logs)
+    look_up = sliced_udf(lambda texts: _look_up(texts, shared.value), _LOOKED_UP)
+    texts = docs.select(document_key().alias("key"), look_up(valid_text()).alias("found"))
+    texts = pin(texts).select("key", "found.*")
+
+    rare = lookup_join(texts.selectExpr("key", "explode(rare) AS token"), counts.table, ["token"])
     sums = (
-        uses.join(counts.table, "token", "left")
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        texts.selectExpr("key", "1 AS copies", "tokens", "tokens - size(rare) AS known", "logs")
+        .union(rare.where("count > 0").selectExpr("key", "0", "0", "1", "log10(count + 1)"))
+        .groupBy("key")
         .agg(
-            F.expr("sum(uses) DIV sum(copies) AS tokens"),
-            F.expr("sum(nvl2(nvl(common_logs, count), uses, 0)) DIV sum(copies) AS known"),
-            F.expr("sum(coalesce(common_logs, uses * log10(count + 1), 0)) / sum(copies) AS logs"),
+            F.expr("sum(tokens) DIV sum(copies) AS n_tokens"),
+            F.expr("sum(known) DIV sum(copies) AS n_known"),
+            F.expr("sum(logs) / sum(copies) AS logs"),
         )
     )
     log_total = math.log10(counts.total + counts.distinct() + 1)
-    return pin(sums).select(
-        "key",
-        F.col("tokens").alias("n_tokens"),
-        F.col("known").alias("n_known"),
-        (F.col("logs") - F.col("tokens") * log_total).alias("base_score"),
-    )
+    base_score = F.col("logs") - F.col("n_tokens") * log_total
+    return pin(sums.withColumn("base_score", base_score).drop("logs"))
 
 
-def _token_rows(docs: DataFrame, *carried: Column) -> DataFrame:
-    tokens = sliced_udf(_token_lists, "array<long>")(valid_text())
-    lists = docs.select(*carried, tokens.alias("all"))
-    return lists.withColumn("token", F.explode_outer("all")).drop("all")
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in in_slices(batch["text"] for batch in batches):
+        tokens, uses = np.unique(token_hashes(texts)[0], return_counts=True)
+        yield pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
 
 
-def _token_lists(texts: pa.Array) -> pa.Array:
+def _look_up(texts: pa.Array, common_logs: pd.Series) -> pa.Array:
+    """For each text its number of tokens, the summed logs of the common ones, and the others."""
     tokens, offsets = token_hashes(texts)
-    return as_lists(tokens.view(np.int64), offsets)
+    tokens = tokens.view(np.int64)
+    logs = common_logs.reindex(tokens).to_numpy()
+    rare = np.flatnonzero(np.isnan(logs))
+    fields = {
+        "tokens": np.diff(offsets),
+        "logs": np.add.reduceat(np.nan_to_num(logs), offsets[:-1]),
+        "rare": as_lists(tokens[rare], np.searchsorted(rare, offsets)),
+    }
+    return pa.record_batch(fields).to_struct_array()

@@ -65,6 +65,15 @@ def test_unigram_scores_equal_plain_counting(documents, frame, max_common):
     assert_passes_through(scored)
 
 
+def test_many_copies_and_a_frequent_unknown_word_score_like_single_texts(documents, either_size):
+    counts = count_tokens(documents(TRAINING))
+    texts = [f"unheard {prose(1)} unheard", "unheard", prose(2)]
+    few, many = (score_unigrams(documents(texts * n), counts, 10) for n in (1, 500))
+    assert many.count() == 1_500
+    rounded = "text", "n_tokens", "n_known", "round(base_score, 6)"
+    assert_same_rows(many.selectExpr(*rounded).distinct(), few.selectExpr(*rounded))
+
+
 def test_bigram_scores_equal_those_from_plain_quantised_counts(documents):
     unigrams = Counter(token for text in TRAINING for token in tokens_of(text))
     bigrams = Counter(pair for text in TRAINING for pair in windows([END, *tokens_of(text)], 2))
