@@ -151,7 +151,7 @@ class LiveMatches:
 
     def load(self, places: DataFrame, pois: DataFrame) -> None:
         """Store both inputs and their matches, unless they are stored already."""
-        if _FIRST_STEP in self._matches.labels():
+        if all(_FIRST_STEP in table.labels() for table in (self._poi_map, self._matches)):
             return
         pois = pois.select(*(name for name in pois.columns if name in _POI_TYPES))
         places = identified(standardize_places(places), "gers_id")
@@ -161,8 +161,12 @@ class LiveMatches:
             lambda: self._places.replace(places, _FIRST_STEP),
             lambda: self._place_map.replace(places, _FIRST_STEP),
         )
-        self._poi_map.replace(self._pois.read(), _FIRST_STEP)
-        self._matches.replace(self._match(self._places.read(), self._pois.read()), _FIRST_STEP)
+        places, pois = self._places.read(), self._pois.read()
+        side_by_side(
+            places.sparkSession,
+            lambda: self._poi_map.replace(pois, _FIRST_STEP),
+            lambda: self._matches.replace(self._match(places, pois), _FIRST_STEP),
+        )
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Rematch the places near an edited element's old or new position.
@@ -173,17 +177,18 @@ class LiveMatches:
         news, count = pin_and_count(self._pois.news(changes))
         if not count:
             return _differences(self.read().limit(0), self.read().limit(0))
-        edited = _existing(news)
-        touched = pin(self._pois.read(only=news).unionByName(edited).select(*POINT))
-        near = radius_join(
-            pin(self._place_map.around(touched)), touched, self._radius_m, collapse=first_of_copies
+        spark = changes.sparkSession
+        affected, _ = side_by_side(
+            spark,
+            lambda: self._affected_by(news),
+            lambda: self._poi_map.upsert(_existing(news), remove=news),
+        )
+        before, after = side_by_side(
+            spark,
+            lambda: self._matches.read(only=affected),
+            lambda: pin(self._match(affected, pin(self._poi_map.around(affected)))),
         )
-        affected = pin(self._places.read(only=pin(near.select("gers_id").distinct())))
-        unedited = anti_join(self._poi_map.around(affected), news, ELEMENT)
-        after = pin(self._match(affected, pin(unedited.union(edited.select(*unedited.columns)))))
-        before = self._matches.read(only=affected)
         self._matches.upsert(after)
-        self._poi_map.upsert(edited, remove=news)
         self._pois.store(news)
         return _differences(before, after)
 
@@ -191,6 +196,14 @@ class LiveMatches:
         """Per place, its ascending ``osm_ids`` and whether any matching row welcomes dogs."""
         return self._matches.read()
 
+    def _affected_by(self, news: DataFrame) -> DataFrame:
+        """All rows of the places that lie near a stored or a new position of the elements."""
+        touched = pin(self._pois.read(only=news).unionByName(_existing(news)).select(*POINT))
+        near = radius_join(
+            pin(self._place_map.around(touched)), touched, self._radius_m, collapse=first_of_copies
+        )
+        return pin(self._places.read(only=pin(near.select("gers_id").distinct())))
+
     def _match(self, places: DataFrame, pois: DataFrame) -> DataFrame:
         pois = identified(pois, "osm_id").select(
             "osm_id", "lat", "lon", is_true_word("dog_friendly").alias("dog_friendly")

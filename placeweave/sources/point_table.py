@@ -23,6 +23,10 @@ class PointTable:
         self._radius_m, (self._reach_m, side_m) = radius_m, grid_for(radius_m)
         self._side_m = max(side_m, AREA_SIDE_M)
 
+    def labels(self) -> list[str]:
+        """The labels of the finished steps, oldest first."""
+        return self._table.labels()
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table."""
         self._table.replace(self._with_area(rows), label)

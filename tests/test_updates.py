@@ -104,3 +104,17 @@ def test_an_interrupted_refresh_still_ends_as_a_rebuild(spark, awkward_dir, tmp_
     stored = snapshot(tmp_path)
     assert matches.apply(changes).isEmpty()
     assert snapshot(tmp_path) == stored
+
+
+def test_a_failure_beside_a_finished_step_is_made_good(spark, awkward_dir, tmp_path, monkeypatch):
+    changes, matches = table(spark, awkward_dir, "poi_changes"), LiveMatches(spark, tmp_path)
+    inputs = places_and_pois(spark, awkward_dir)
+    interrupt(monkeypatch, matches._poi_map, "replace")
+    with pytest.raises(Interruption):
+        matches.load(*inputs)
+    matches.load(*inputs)
+    interrupt(monkeypatch, LiveMatches, "_affected_by")
+    with pytest.raises(Interruption):
+        matches.apply(changes)
+    matches.apply(changes)
+    assert_same_rows(matches.read(), run_sql(streams_sql.STREAM_SILVER_UPSERT, awkward_dir))
