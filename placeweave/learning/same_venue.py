@@ -19,7 +19,7 @@ from placeweave.functions.similarity import jaro_winkler, trigram_cosine
 from placeweave.functions.text import fold, non_empty
 from placeweave.learning import binary
 from placeweave.schemas import with_optional_columns
-from placeweave.session import shuffle_width
+from placeweave.session import shuffle_width, side_by_side
 from placeweave.sources import files
 from placeweave.sources.layers import write_parquet
 from placeweave.sources.scratch import pin
@@ -38,12 +38,13 @@ def classify_matches(
     """
     places = standardize_places(with_optional_columns(places, {"address": "string"}))
     pois = standardize_pois(with_optional_columns(pois, {"name": "string"}))
-    judged = judged_pairs(labels, places, pois)
-    nearby = radius_matches(places, pois, radius_m).drop("row_no")
-    pairs = judged.unionByName(nearby, allowMissingColumns=True)
-
-    place_traits = _traits(places, "gers_id", "place", kind=F.col("category"), **place_address())
-    poi_traits = _traits(pois, "osm_id", "poi", kind=F.col("amenity"), **poi_address())
+    spark = places.sparkSession
+    pairs, place_traits, poi_traits = side_by_side(
+        spark,
+        lambda: _pairs(labels, places, pois, radius_m),
+        lambda: _traits(places, "gers_id", "place", kind=F.col("category"), **place_address()),
+        lambda: _traits(pois, "osm_id", "poi", kind=F.col("amenity"), **poi_address()),
+    )
     measures, kinds = _measures(), _kinds()
     compared = (
         pairs.join(place_traits, "gers_id", "left")
@@ -62,9 +63,19 @@ def classify_matches(
         "predicted", F.col("score") >= binary.DECISION_THRESHOLD
     )
     scores = scored.where("label IS NULL").select(*PAIR, "distance_m", "score", "predicted")
-    write_parquet(scores, files.join(output, "scores"))
     rows = scored.select(*PAIR, "label", "held_out", "score", "predicted").dropna(subset="label")
-    return binary.Predictions(rows, binary.evaluate(rows, output))
+    metrics, _ = side_by_side(
+        spark,
+        lambda: binary.evaluate(rows, output),
+        lambda: write_parquet(scores, files.join(output, "scores")),
+    )
+    return binary.Predictions(rows, metrics)
+
+
+def _pairs(labels: DataFrame, places: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame:
+    """The judged pairs with their ``label``, and the radius matches without one."""
+    nearby = radius_matches(places, pois, radius_m).drop("row_no")
+    return pin(judged_pairs(labels, places, pois).unionByName(nearby, allowMissingColumns=True))
 
 
 def _traits(rows: DataFrame, key: str, alias: str, **traits: Column) -> DataFrame:
