@@ -5,8 +5,12 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -133,6 +137,29 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+@contextmanager
+def shuffled(spark) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, the ``rows`` and ``bytes`` that it wrote to shuffles.
+
+    Spark broadcasts nothing of its own accord meanwhile, as if every table were large.
+    """
+    context, group, total = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield total
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    for stage_id in filter(tracker.getStageInfo, {at for job in jobs for at in job.stageIds}):
+        stage = store.lastStageAttempt(stage_id)
+        total.rows += stage.shuffleWriteRecords()
+        total.bytes += stage.shuffleWriteBytes()
+
+
 def snapshot(folder) -> dict[str, int]:
     """Every file under a folder, with the time of its last change."""
     paths = filter(Path.is_file, Path(folder).rglob("*"))
