@@ -20,14 +20,23 @@ from placeweave.sources.scratch import pin
 def match_one_to_one(
     places: DataFrame, pois: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
-    """Give each place at most one POI and each POI at most one place, closest pairs first."""
-    sites = find_sites(places)
+    """Give each place at most one POI and each POI at most one place, closest pairs first.
+
+    The pairs are shuffled several times, so places and sites travel as numbers, not as text.
+    """
+    places = identified(find_sites(places).places, "gers_id").select("gers_id", "site", *POINT)
+    in_order = places.select("gers_id").distinct().orderBy("gers_id")
+    names = pin(in_order.withColumn("place_no", F.monotonically_increasing_id()))
+    places = pin(lookup_join(places, names, ["gers_id"]).drop("gers_id"))
+    places = _numbered_sites(places, "place_no")
     pois = identified(standardize_pois(pois), "osm_id").select("osm_id", "row_no", *POINT)
-    pois = with_sites(pois, ["osm_id"]).withColumnRenamed("site", "poi_site")
-    pairs = radius_matches(sites.places, pois, radius_m, key="site", poi_key=["poi_site"])
-    pairs = pairs.selectExpr("site AS gers_id", "poi_site AS osm_id", "distance_m")
-    members = sites.ids().select("site", "gers_id"), pois.select("poi_site", "osm_id").distinct()
-    return greedy_matching(pairs, "gers_id", "osm_id", millimetres("distance_m"), members=members)
+    pois = _numbered_sites(with_sites(pois, ["osm_id"]), "osm_id")
+    members = places.select("site", "place_no").distinct(), pois.select("site", "osm_id").distinct()
+    pois = pois.withColumnRenamed("site", "poi_site")
+    pairs = radius_matches(places, pois, radius_m, key="site", poi_key=["poi_site"])
+    pairs = pairs.selectExpr("site AS place_no", "poi_site AS osm_id", "distance_m")
+    won = greedy_matching(pairs, "place_no", "osm_id", millimetres("distance_m"), members=members)
+    return won.join(names, "place_no").select("gers_id", "osm_id", "distance_m")
 
 
 def group_matches(
@@ -66,6 +75,13 @@ def cluster_duplicates(places: DataFrame, radius_m: float = MATCH_RADIUS_M) -> D
     return _with_group(places, components, groups, "canonical_id").fillna({"cluster_size": 1})
 
 
+def _numbered_sites(rows: DataFrame, number: str) -> DataFrame:
+    """Name each ``site`` by the smallest ``number`` on it. Only shared sites are looked up."""
+    ends = rows.groupBy("site").agg(F.min(number).alias("least"), F.max(number).alias("most"))
+    marked = lookup_join(rows, pin(ends.where("least < most").drop("most")), ["site"])
+    return pin(marked.withColumn("site", F.coalesce("least", number)).drop("least"))
+
+
 def _with_group(
     places: DataFrame, components: DataFrame, groups: DataFrame, group_id: str
 ) -> DataFrame:

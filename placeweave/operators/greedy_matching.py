@@ -14,13 +14,13 @@ from functools import partial, reduce
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.operators.components import connected_components
 from placeweave.operators.ranking import first_rows, number_rows
-from placeweave.operators.skew import anti_join, lookup_join
-from placeweave.session import ship_with_tasks
+from placeweave.operators.skew import anti_join, lookup_join, semi_join
+from placeweave.session import ship_with_tasks, shuffle_width
 from placeweave.sources.scratch import pin, pin_and_count
 
 ship_with_tasks(__name__)
@@ -53,14 +53,16 @@ def greedy_matching(
     members = members or [given.select(queue, queue).distinct() for queue in _QUEUES]
     waiting = [number_rows(rows.toDF("queue", "id"), ["queue"], ["id"]) for rows in members]
     waiting = [pin(rows.drop("group_size")) for rows in waiting]
-    open_pairs = pin(_with_heads(given.withColumn("cost", cost), waiting))
+    open_pairs = given.select(cost.alias("cost"), *_QUEUES)
     chosen = []
     for settle in cycle((_best_of_both_sides, partial(_best_of_components, most=pairs_per_task))):
         won = pin(settle(open_pairs, waiting))
         chosen.append(won)
         taken = (won.select(F.col(side).alias("id")) for side in _SIDES)
         waiting = [pin(anti_join(rows, ids, ["id"])) for rows, ids in zip(waiting, taken)]
-        open_pairs, remaining = pin_and_count(_with_heads(open_pairs, waiting))
+        for queue, rows in zip(_QUEUES, waiting):
+            open_pairs = semi_join(open_pairs, rows.withColumnRenamed("queue", queue), [queue])
+        open_pairs, remaining = pin_and_count(open_pairs)
         if not remaining:
             break
     winners = lookup_join(reduce(DataFrame.unionByName, chosen), given, _QUEUES, "inner")
@@ -69,7 +71,6 @@ def greedy_matching(
 
 def _with_heads(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataFrame:
     """The pairs in whose queues ids still wait, with each side's first id, its rank and size."""
-    pairs = pairs.select("cost", *_QUEUES)
     for side, rows in zip(_SIDES, waiting):
         heads = rows.groupBy("queue").agg(F.min("id"), F.min("rank_no"), F.count("*"))
         heads = heads.toDF(f"{side}_queue", side, f"{side}_rank", f"{side}_size")
@@ -79,17 +80,11 @@ def _with_heads(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataFrame:
 
 def _best_of_both_sides(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataFrame:
     """Two queues that have no rival at the same cost pair off entirely, others just their heads."""
-    pair = F.struct(*_ORDER, *pairs.drop(*_ORDER).columns)
-    of_left, of_right = (
-        pairs.groupBy(f"{side}_queue", "cost")
-        .agg(F.min(pair).alias("pair"), F.count("*").alias(f"{side}_ties"))
-        .groupBy(f"{side}_queue")
-        .agg(F.min(F.struct("pair", f"{side}_ties")).alias("best"))
-        .select("best.*")
-        for side in _SIDES
-    )
-    turns = "IF(left_ties + right_ties = 2, least(left_size, right_size), 1) AS turns"
-    best = pin(of_left.join(of_right, "pair").selectExpr("pair.*", turns).drop(*_SIDES))
+    of_left = _best_of_queues(pairs, "left", "right", waiting[1])
+    of_right = _best_of_queues(pairs, "right", "left", waiting[0])
+    mutual = pin(of_left.join(of_right, _QUEUES))
+    turns = F.expr("IF(left_ties + right_ties = 2, least(left_size, right_size), 1) AS turns")
+    best = pin(_with_heads(mutual, waiting).select(*_QUEUES, "left_rank", "right_rank", turns))
     lefts, rights = (
         lookup_join(rows.toDF(f"{side}_queue", side, "rank_no"), best, [f"{side}_queue"], "inner")
         .withColumn("turn", F.col("rank_no") - F.col(f"{side}_rank"))
@@ -100,8 +95,19 @@ def _best_of_both_sides(pairs: DataFrame, waiting: Sequence[DataFrame]) -> DataF
     return lefts.join(rights, [*_QUEUES, "turn"]).drop("turn")
 
 
+def _best_of_queues(pairs: DataFrame, own: str, other: str, others: DataFrame) -> DataFrame:
+    """Each ``own`` queue's best pair and its ties. Only the cheapest pairs look up their heads."""
+    queue, partner = f"{own}_queue", f"{other}_queue"
+    place = F.rank().over(Window.partitionBy(queue).orderBy("cost"))
+    cheapest = pin(pairs.withColumn("place", place).where("place = 1").select(*_QUEUES))
+    heads = others.groupBy("queue").agg(F.min("id")).toDF(partner, "head")
+    best = F.min_by(partner, "head").alias(partner), F.count("*").alias(f"{own}_ties")
+    return lookup_join(cheapest, heads, [partner], "inner").groupBy(queue).agg(*best)
+
+
 def _best_of_components(pairs: DataFrame, waiting: Sequence[DataFrame], most: int) -> DataFrame:
     """A task gets a component's best pairs and the ids next in line, ``most`` of each."""
+    pairs = pin(_with_heads(pairs, waiting))
     # Nodes are hashes: should two collide, their components are merely played through together.
     nodes = [F.xxhash64(F.lit(side), f"{side}_queue").alias("node") for side in _SIDES]
     components = connected_components(pairs.select(*nodes))
@@ -123,6 +129,8 @@ def _best_of_components(pairs: DataFrame, waiting: Sequence[DataFrame], most: in
     lefts, rights = map(behind_heads, _SIDES, nodes, waiting)
     in_line = first_of_components(lefts.unionByName(rights, True), ["turn", "node"])
     best = first_of_components(pairs.select("*", nodes[0]), _ORDER)
+    width = shuffle_width(pairs)
+    best, in_line = (rows.repartition(width, "component") for rows in (best, in_line))
     games = best.groupBy("component").cogroup(in_line.groupBy("component"))
     return games.applyInArrow(play, pairs.select(*_SIDES, *_QUEUES).schema)
 
