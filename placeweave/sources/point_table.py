@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,8 @@ class PointTable:
     def around(self, points: DataFrame) -> DataFrame:
         """The rows within the radius of any of the points, and some more."""
         areas = in_cubes_around(with_axes(points), self._side_m, self._reach_m)
-        rows = self._table.read(only=areas.selectExpr("_cube AS area")).drop("area")
-        return in_vicinity(rows, points, self._radius_m)
+        near = partial(in_vicinity, points=points, radius_m=self._radius_m)
+        return self._table.read(only=areas.selectExpr("_cube AS area"), keep=near).drop("area")
 
     def _with_area(self, rows: DataFrame) -> DataFrame:
         return with_axes(rows).withColumn("area", cube_of(self._side_m))

@@ -8,7 +8,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count, takewhile
 from typing import NamedTuple
 
@@ -155,25 +155,35 @@ class KeyedTable(_Table):
         if len(self._current(None)[1]) >= self.max_upserts:
             self.replace(self.read(), label="")
 
-    def read(self, before: str | None = None, *, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: str | None = None,
+        *,
+        only: DataFrame | None = None,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The rows now, or before the step with the given label.
 
         ``only`` selects some values of the ``bucket_by`` columns or, without those, some keys.
+        With a finer filter as ``keep``, ``only`` just chooses the buckets that it is applied to.
         """
         snapshot, upserts = self._current(before)
         by = self.bucket_by or self.keys
 
         def selected(rows: DataFrame) -> DataFrame:
+            if keep is not None:
+                return keep(rows)
             return rows if only is None else semi_join(rows, only, by)
 
         if only is not None and snapshot:
             snapshot = self._buckets_with(only, *snapshot)
-        rows = selected(self._scan(snapshot))
+        stored = self._scan(snapshot)
+        rows = selected(stored)
         if upserts:
             # A key's newer rows may have moved out of a selection by other columns.
             may_move = by != self.keys
             newer = self._scan(upserts) if may_move else selected(self._scan(upserts))
-            rows = anti_join(rows, newer, self.keys)
+            rows = anti_join(rows, newer, self.keys, drawn_from=stored)
             if len(upserts) > 1:
                 last = newer.groupBy(*self.keys).agg(F.max("_step").alias("_step"))
                 newer = newer.join(last, [*self.keys, "_step"], "left_semi")
