@@ -27,7 +27,7 @@ from placeweave.llm.unigrams import count_tokens, unigram_scores
 from placeweave.llm.url_filter import RULES, judge_urls
 from placeweave.queries.data import table
 from placeweave.session import use_all_cores
-from placeweave.sources.scratch import pin
+from placeweave.sources.scratch import pin, spread_once
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 40
@@ -128,7 +128,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability by unigrams and by bigrams, learnt from six in seven."""
     held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
-    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    prefer_small_batches(spark)
+    docs = spread_once(table(spark, data_dir, "documents")).withColumn("held_out", held_out)
     training = docs.where("NOT held_out")
     counts = count_tokens(training)
     # With the key taken first, no text has to pass through a join with its scores.

@@ -17,7 +17,7 @@ from placeweave.llm.language_model import (
 )
 from placeweave.llm.queries import language_model_scores
 from placeweave.llm.unigrams import count_tokens, score_unigrams
-from tests.helpers import assert_same_rows, plan_of, write_rows
+from tests.helpers import assert_same_rows, plan_of, shuffled, write_rows
 from tests.llm.texts import (
     DOCS,
     assert_passes_through,
@@ -132,3 +132,10 @@ def test_the_job_scores_rows_with_null_and_repeated_ids(spark, tmp_path):
     scored = language_model_scores(spark, str(tmp_path)).where("score < 0 AND base_score < 0")
     wanted = [(doc_id, len(tokens_of(text))) for doc_id, text in rows]
     assert_same_rows(scored.select("doc_id", "n_tokens"), wanted)
+
+
+def test_the_job_spreads_a_small_corpus_once_for_all_its_scans(spark, tmp_path):
+    write_rows(tmp_path / "documents.parquet", [(n, "a b") for n in range(2_000)], DOCS)
+    with shuffled(spark) as moved:
+        language_model_scores(spark, str(tmp_path))
+    assert 2_000 <= moved.rows < 2.5 * 2_000
