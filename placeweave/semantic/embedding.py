@@ -31,6 +31,12 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _CITY = r" in (?:(?! in | is a |\. It ).)*+(?=\. It )"
 _POSITION = r"\([^()]*\)\.$"
 
+# Every weight is a multiple of this unit, and one byte holds the units of so many terms.
+_UNIT = POSITION_WEIGHT
+_PACKED_TERMS = int(127 * _UNIT)
+# For each byte, the number that has its eight bits in a byte each.
+_BITS_AS_BYTES = [sum((byte >> bit & 1) << 8 * bit for bit in range(8)) for byte in range(256)]
+
 
 def embed_words(text: Column) -> Column:
     """The encoder that needs no model: a random projection of a description's set of terms.
@@ -38,6 +44,8 @@ def embed_words(text: Column) -> Column:
     Each term stands for a fixed vector of signs drawn from its hash, so the cosine of two texts
     estimates their overlap. The city and the coordinates are one light term each, and the other
     terms are words. It knows nothing of synonyms.
+
+    The first terms, which are all that most texts have, are added up eight axes at a time.
     """
 
     def term(value: Column, weight: float = 1.0) -> Column:
@@ -55,14 +63,40 @@ def embed_words(text: Column) -> Column:
         lengths = F.array_repeat(length, DIMENSIONS)
         return F.zip_with(sums, lengths, lambda value, length: (value / length).cast("float"))
 
+    def project(terms: Column) -> Column:
+        sums = _packed_sums(F.slice(terms, 1, _PACKED_TERMS))
+        return F.aggregate(F.slice(terms, _PACKED_TERMS + 1, F.size(terms)), sums, add, unit_length)
+
     about = lower(F.regexp_replace(text, f"{_CITY}|{_POSITION}", ""))
     words = F.array_except(F.regexp_extract_all(about, F.lit(_WORD), 0), F.lit(TEMPLATE_WORDS))
     where = F.array(
         term(F.regexp_extract(text, _CITY, 0), CITY_WEIGHT),
         term(F.regexp_extract(text, _POSITION, 0), POSITION_WEIGHT),
     )
-    terms = F.concat(F.transform(words, lambda word: term(word)), where)
-    return F.aggregate(terms, F.array_repeat(F.lit(0.0), DIMENSIONS), add, unit_length)
+    terms = F.concat(where, F.transform(words, lambda word: term(word)))
+    # As the one element of an array, the terms are computed once however often they are read.
+    return F.transform(F.array(terms), project)[0]
+
+
+def _packed_sums(terms: Column) -> Column:
+    """The weighted signs of a few terms, summed with one byte of a number for each axis."""
+    spread = F.expr(f"array({', '.join(f'{number}L' for number in _BITS_AS_BYTES)})")
+
+    def add(counters: Column, term: Column) -> Column:
+        def positive(at: Column) -> Column:
+            signs = F.call_function("shiftright", term.signs[F.shiftright(at, 3)], at % 8 * 8)
+            return spread[signs.bitwiseAND(255)]
+
+        units = (term.weight / _UNIT).cast("bigint")
+        return F.transform(counters, lambda counter, at: counter + units * positive(at))
+
+    def unpack(counter: Column, weight: Column) -> Column:
+        units = (F.shiftright(counter, 8 * axis).bitwiseAND(255) for axis in range(8))
+        return F.array(*(positive * (2 * _UNIT) - weight for positive in units))
+
+    counters = F.aggregate(terms, F.array_repeat(F.lit(0).cast("bigint"), DIMENSIONS // 8), add)
+    weight = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.weight)
+    return F.flatten(F.zip_with(counters, F.array_repeat(weight, DIMENSIONS // 8), unpack))
 
 
 def model_encoder(model: Callable[[list[str]], np.ndarray]) -> Encoder:
