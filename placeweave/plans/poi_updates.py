@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placeweave.conflation.matches import BY_ELEMENT, MATCH_RADIUS_M, first_of_copies, identified
 from placeweave.conflation.standardize import standardize_places, with_row_order
-from placeweave.functions.geo import POINT, TILE, on_map, tile_of_point
+from placeweave.functions.geo import POINT, TILE, has_position, on_map, tile_of_point
 from placeweave.functions.text import is_true_word
 from placeweave.operators.neighbours import sum_nearby
 from placeweave.operators.radius_join import radius_join
@@ -151,7 +151,8 @@ class LiveMatches:
 
     def load(self, places: DataFrame, pois: DataFrame) -> None:
         """Store both inputs and their matches, unless they are stored already."""
-        if all(_FIRST_STEP in table.labels() for table in (self._poi_map, self._matches)):
+        stored_last = self._place_map, self._poi_map, self._matches
+        if all(_FIRST_STEP in table.labels() for table in stored_last):
             return
         pois = pois.select(*(name for name in pois.columns if name in _POI_TYPES))
         places = identified(standardize_places(places), "gers_id")
@@ -159,38 +160,41 @@ class LiveMatches:
             places.sparkSession,
             lambda: self._pois.load(pois),
             lambda: self._places.replace(places, _FIRST_STEP),
-            lambda: self._place_map.replace(places, _FIRST_STEP),
         )
         places, pois = self._places.read(), self._pois.read()
         side_by_side(
             places.sparkSession,
+            lambda: self._place_map.replace(places, _FIRST_STEP),
             lambda: self._poi_map.replace(pois, _FIRST_STEP),
             lambda: self._matches.replace(self._match(places, pois), _FIRST_STEP),
         )
 
-    def apply(self, changes: DataFrame) -> DataFrame:
+    def apply(self, changes: DataFrame, *, report: bool = True) -> DataFrame | None:
         """Rematch the places near an edited element's old or new position.
 
-        Returns the places whose ``osm_ids`` changed, with ``gained_ids`` and ``lost_ids``. The
-        POIs are stored last, so a batch that failed midway is simply applied again.
+        The ``report`` is the places whose ``osm_ids`` changed, with their ``gained_ids`` and
+        ``lost_ids``. The POIs are stored last, so a batch that failed midway is simply applied
+        again.
         """
         news, count = pin_and_count(self._pois.news(changes))
         if not count:
-            return _differences(self.read().limit(0), self.read().limit(0))
+            return _differences(self.read().limit(0), self.read().limit(0)) if report else None
         spark = changes.sparkSession
+        # The other elements get a new row on the map, which replaces their old ones.
+        off_map = news.where(F.col("is_deleted") | ~has_position().eqNullSafe(True))
         affected, _ = side_by_side(
             spark,
             lambda: self._affected_by(news),
-            lambda: self._poi_map.upsert(_existing(news), remove=news),
-        )
-        before, after = side_by_side(
-            spark,
-            lambda: self._matches.read(only=affected),
-            lambda: pin(self._match(affected, pin(self._poi_map.around(affected)))),
+            lambda: self._poi_map.upsert(_existing(news), remove=off_map),
         )
+        after = self._match(affected, pin(self._poi_map.around(affected)))
+        differences = None
+        if report:
+            after = pin(after)
+            differences = _differences(self._matches.read(only=affected), after)
         self._matches.upsert(after)
         self._pois.store(news)
-        return _differences(before, after)
+        return differences
 
     def read(self) -> DataFrame:
         """Per place, its ascending ``osm_ids`` and whether any matching row welcomes dogs."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeweave.operators.skew import anti_join, semi_join
+from placeweave.operators.skew import HotKeys, anti_join, semi_join
 from placeweave.session import shuffle_width
 from placeweave.sources import files
 
@@ -133,6 +133,7 @@ class KeyedTable(_Table):
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys, self.max_upserts, self.bucket_by = list(keys), max_upserts, list(bucket_by)
+        self._last_read: tuple[list[_Step], HotKeys] = [], {}
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table. Rows with a null key can only be added this way."""
@@ -160,30 +161,31 @@ class KeyedTable(_Table):
         before: str | None = None,
         *,
         only: DataFrame | None = None,
-        keep: Callable[[DataFrame], DataFrame] | None = None,
+        keep: Callable[..., DataFrame] | None = None,
     ) -> DataFrame:
         """The rows now, or before the step with the given label.
 
         ``only`` selects some values of the ``bucket_by`` columns or, without those, some keys.
         With a finer filter as ``keep``, ``only`` just chooses the buckets that it is applied to.
+        It takes rows and, like :func:`semi_join`, their ``hot_keys``.
         """
         snapshot, upserts = self._current(before)
         by = self.bucket_by or self.keys
 
-        def selected(rows: DataFrame) -> DataFrame:
+        def selected(rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
             if keep is not None:
-                return keep(rows)
-            return rows if only is None else semi_join(rows, only, by)
+                return keep(rows, hot_keys=hot_keys)
+            return rows if only is None else semi_join(rows, only, by, hot_keys=hot_keys)
 
         if only is not None and snapshot:
             snapshot = self._buckets_with(only, *snapshot)
-        stored = self._scan(snapshot)
-        rows = selected(stored)
+        stored, hot_keys = self._scan(snapshot), self._hot_keys_of(snapshot)
+        rows = selected(stored, hot_keys)
         if upserts:
             # A key's newer rows may have moved out of a selection by other columns.
             may_move = by != self.keys
             newer = self._scan(upserts) if may_move else selected(self._scan(upserts))
-            rows = anti_join(rows, newer, self.keys, drawn_from=stored)
+            rows = anti_join(rows, newer, self.keys, drawn_from=stored, hot_keys=hot_keys)
             if len(upserts) > 1:
                 last = newer.groupBy(*self.keys).agg(F.max("_step").alias("_step"))
                 newer = newer.join(last, [*self.keys, "_step"], "left_semi")
@@ -214,9 +216,19 @@ class KeyedTable(_Table):
             return [snapshot]
         bucket = self._bucket(int(folders[0].rpartition("of")[2]))
         wanted = set(values.select(F.collect_set(bucket)).first()[0])
-        chosen = (folder for folder in folders if folder.rpartition("=")[2] in wanted)
+        chosen = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+        if chosen == folders:
+            return [snapshot]
         return [snapshot._replace(folder=folder) for folder in chosen]
 
+    def _hot_keys_of(self, parts: list[_Step]) -> HotKeys:
+        """A snapshot never changes, so successive reads of the same parts share their hot keys."""
+        last_parts, hot_keys = self._last_read
+        if parts != last_parts:
+            hot_keys = {}
+            self._last_read = parts, hot_keys
+        return hot_keys
+
     def _current(self, before: str | None) -> tuple[list[_Step], list[_Step]]:
         """The last snapshot, if there is one, and the upserts since."""
         snapshot, upserts = [], []

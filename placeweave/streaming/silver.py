@@ -56,5 +56,7 @@ def keep_matches_current(
     """Store every place's matches once, then rematch only the places that each batch affects."""
     matches = LiveMatches(changes.sparkSession, output, radius_m)
     matches.load(places, pois)
-    query = for_each_batch(changes, output, lambda batch, _: matches.apply(batch), every=every)
+    query = for_each_batch(
+        changes, output, lambda batch, _: matches.apply(batch, report=False), every=every
+    )
     return StreamJob(query, matches.read)

@@ -141,9 +141,11 @@ def plan_of(frame: DataFrame) -> str:
 def shuffled(spark) -> Iterator[SimpleNamespace]:
     """Once the block has ended, the ``rows`` and ``bytes`` that it wrote to shuffles.
 
-    Spark broadcasts nothing of its own accord meanwhile, as if every table were large.
+    ``scanned`` is the number of rows that it read from files. Spark broadcasts nothing of its own
+    accord meanwhile, as if every table were large.
     """
-    context, group, total = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(rows=0, bytes=0)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    total = SimpleNamespace(rows=0, bytes=0, scanned=0)
     context.setLocalProperty("spark.jobGroup.id", group)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
@@ -158,6 +160,7 @@ def shuffled(spark) -> Iterator[SimpleNamespace]:
         stage = store.lastStageAttempt(stage_id)
         total.rows += stage.shuffleWriteRecords()
         total.bytes += stage.shuffleWriteBytes()
+        total.scanned += stage.inputRecords()
 
 
 def snapshot(folder) -> dict[str, int]:

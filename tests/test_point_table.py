@@ -1,4 +1,4 @@
-"""What a read from a stored table of points shuffles."""
+"""What a read from a stored table of points scans and shuffles."""
 
 from __future__ import annotations
 
@@ -18,3 +18,15 @@ def test_a_read_around_points_shuffles_the_stored_rows_once(spark, frame, tmp_pa
         found = {row.id for row in table.around(frame([(0, 10.0, 10.0)], POINTS)).collect()}
     assert found >= {0, *range(3, 50), 1_999} and not found & {1, 2, 1_998}
     assert 0 < moved.rows < 2_200
+
+
+def test_a_later_read_around_points_scans_the_stored_rows_once(spark, frame, tmp_path, monkeypatch):
+    table, here = PointTable(spark, str(tmp_path), POINTS, ["id"], 50), [(0, 10.0, 10.0)]
+    table.replace(frame([(n, 10 + n * METRE, 10.0) for n in range(2_000)], POINTS))
+    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", -1)
+    for gone in (1, 2):
+        table.upsert(frame(here, POINTS), remove=spark.range(gone, gone + 1))
+        with shuffled(spark) as work:
+            found = {row.id for row in table.around(frame(here, POINTS)).collect()}
+    assert found >= {0, *range(3, 50)} and not found & {1, 2}
+    assert 2_000 <= work.scanned < 2_100

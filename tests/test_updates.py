@@ -6,14 +6,23 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from placeweave import schemas
+from placeweave import schemas, session
 from placeweave.conflation.silver import build_silver
 from placeweave.plans.poi_updates import LiveMatches, LivePois
 from placeweave.plans.release_updates import FeatureHistory, ReleaseGold
 from placeweave.queries import streams_sql, updates_sql
 from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE, places_and_pois, table
 from placeweave.sources.tables import KeyedTable
-from tests.helpers import Interruption, assert_same_rows, interrupt, rows_of, run_sql, snapshot
+from tests.helpers import (
+    Interruption,
+    assert_same_rows,
+    interrupt,
+    plan_of,
+    rows_of,
+    run_sql,
+    shuffled,
+    snapshot,
+)
 
 PLACE = "gers_id string, lat double, lon double"
 POI = "row_no bigint, change_id bigint, osm_id bigint, lat double, lon double"
@@ -118,3 +127,38 @@ def test_a_failure_beside_a_finished_step_is_made_good(spark, awkward_dir, tmp_p
         matches.apply(changes)
     matches.apply(changes)
     assert_same_rows(matches.read(), run_sql(streams_sql.STREAM_SILVER_UPSERT, awkward_dir))
+
+
+def test_hot_keys_are_looked_for_once_per_snapshot_and_stay_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", -1)
+    stored, wanted = KeyedTable(spark, tmp_path, "id bigint", ["id"]), spark.range(1)
+    for key, matching in (("id", 1), ("0L", 120_000)):
+        stored.replace(spark.range(120_000).selectExpr(f"{key} AS id"))
+        for scans in (2, 1):
+            with shuffled(spark) as work:
+                rows = stored.read(only=wanted)
+                assert rows.count() == matching
+            assert work.scanned == scans * 120_000 + wanted.count()
+            assert ("_slice" in plan_of(rows)) == (matching > 1)
+
+
+def test_odd_edits_are_applied_without_reading_the_matches(spark, frame, tmp_path, monkeypatch):
+    places = [("a", 1.0, 2.0), (" A", 3.0, 4.0), ("b", None, 2.0), (None, 1.0, 2.0)]
+    pois = [(n, None, key, 1.0, 2.0, "node") for n, key in enumerate([1, 1, 2, 3, 4, 5, None])]
+    edits = [
+        (1, "node", 1, 2, "modify", None, None, None, 2.0, None, None, None),
+        (2, "node", 2, 2, "modify", None, None, float("nan"), 2.0, None, None, None),
+        (3, "node", 3, 2, "delete", None, None, 1.0, 2.0, None, None, None),
+        (4, "node", 4, 2, "modify", None, None, 9.0, 9.0, None, None, None),
+        (5, "node", 6, 1, "create", None, None, 3.0, 4.0, None, None, None),
+    ]
+    matches, inputs = LiveMatches(spark, tmp_path), (frame(places, PLACE), frame(pois, POI_ELEMENT))
+    interrupt(monkeypatch, matches._place_map, "replace")
+    with pytest.raises(Interruption):
+        matches.load(*inputs)
+    matches.load(*inputs)
+    with monkeypatch.context() as patch:
+        interrupt(patch, matches._matches, "read")
+        for batch in (edits * 2, []):
+            assert matches.apply(frame(batch, schemas.POI_CHANGES), report=False) is None
+    assert_same_rows(matches.read(), [("A", [5, 6], False), ("B", [], False)])
