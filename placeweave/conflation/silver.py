@@ -17,6 +17,7 @@ from placeweave.conflation.standardize import standardize_places, standardize_po
 from placeweave.operators.radius_join import in_extent
 from placeweave.operators.skew import lookup_join
 from placeweave.session import is_small
+from placeweave.sources.scratch import pin
 
 PLACE_COLUMNS = ["gers_id", "lat", "lon", "name", "category", "city", "theme"]
 POI_COLUMNS = ["row_no", "osm_id", "lat", "lon", "amenity", "dog_friendly", "osm_tags"]
@@ -28,15 +29,22 @@ def build_silver(
     radius_m: float = MATCH_RADIUS_M,
     *,
     poi_key: Sequence[str] = BY_NUMBER,
+    pin_nearby: bool = False,
 ) -> DataFrame:
     """Conflate raw places with raw POIs into one silver row per place row.
 
     Rows that share a ``gers_id`` share the matches of all of them. Rows without an id or without
     matches stay, with empty lists.
+
+    Matching reads the POIs three times. If the places cover only part of a large extract, or it is
+    costly to read, ``pin_nearby`` picks out the POIs around them just once.
     """
     places, pois = standardize_places(places).select(*PLACE_COLUMNS), standardize_pois(pois)
-    nearby = pois if is_small(pois) else in_extent(pois, places, radius_m)
-    return enrich(places, nearby, radius_m, poi_key=poi_key)
+    if not is_small(pois):
+        pois = in_extent(pois, places, radius_m)
+        if pin_nearby:
+            pois = pin(pois.select(*dict.fromkeys([*POI_COLUMNS, *poi_key])))
+    return enrich(places, pois, radius_m, poi_key=poi_key)
 
 
 def enrich(

@@ -20,7 +20,6 @@ from placeweave.conflation.silver import build_silver
 from placeweave.functions.box import NORTH_AMERICA, Box
 from placeweave.functions.geo import TILE, on_map, tile_of_point
 from placeweave.operators.ranking import smallest_rows
-from placeweave.operators.skew import semi_join
 from placeweave.plans.poi_updates import LivePois, stale_tiles
 from placeweave.plans.publish import publish_gold
 from placeweave.sources import files, layers, releases
@@ -76,6 +75,15 @@ class ContinentJob:
         return f"{self.theme}/{kind} of {places}, radius {self.radius_m:g}"
 
 
+@dataclass(frozen=True)
+class TileInputs:
+    """What a job's tiles are built from, with the ``plan`` that :func:`plan_tiles` gives."""
+
+    pois: DataFrame
+    features: DataFrame
+    plan: dict[Tile, int]
+
+
 def plan_tiles(spark: SparkSession, job: ContinentJob) -> dict[Tile, int]:
     """The tiles that hold places, in order, with their loads. The globe has some 65,000."""
     return _loads(_places(_features(spark, job), job, job.box))
@@ -87,15 +95,17 @@ def conflate_tiles(
     *,
     first_tiles: int | None = None,
     redo: Collection[Tile] = (),
+    inputs: TileInputs | None = None,
 ) -> list[Tile]:
     """Store the silver of every unfinished tile and of those in ``redo``; return these tiles.
 
     ``first_tiles`` restricts the run to the start of the plan. All other tiles stay untouched,
     and once all are finished, a run writes nothing. Another POI source makes every tile
-    unfinished, unless ``redo`` names the tiles that it changes.
+    unfinished, unless ``redo`` names the tiles that it changes. Runs over the same release may
+    share their ``inputs``, so that it is checked and counted only once.
     """
-    pois, features = _pois(spark, job), _features(spark, job)
-    plan = _loads(_places(features, job, job.box))
+    inputs = inputs or _inputs(spark, job)
+    plan = inputs.plan
     ledger = _Ledger(spark, job, any_pois=bool(redo))
     due = [tile for tile in list(plan)[:first_tiles] if tile not in ledger.finished or tile in redo]
     if due or ledger.unfinished or plan.keys() - ledger.finished:
@@ -103,7 +113,7 @@ def conflate_tiles(
     wave_size = job.places_per_wave or _wave_size(sum(plan.values()))
     for wave in _waves({tile: plan[tile] for tile in due}, wave_size):
         with temporary_pins(spark):
-            silver = _conflate_wave(features, pois, job, wave)
+            silver = _conflate_wave(inputs.features, inputs.pois, job, wave)
             # Rebalancing splits a dense tile over many tasks and leaves a sparse one a single file.
             stamped = silver.withColumn("run_no", F.lit(ledger.run_no)).hint("rebalance", *TILE)
             layers.write_tiles(stamped, job.tiles_folder, keep_other_tiles=True)
@@ -177,21 +187,26 @@ def refresh_continent(spark: SparkSession, job: ContinentJob, changes: DataFrame
     pois = LivePois(spark, live_job.poi_source)
     if not pois.is_loaded():
         pois.load(_pois(spark, job))
-    conflate_tiles(spark, live_job)
+    inputs = _inputs(spark, live_job)
+    conflate_tiles(spark, live_job, inputs=inputs)
 
     news, count = pin_and_count(pois.news(changes))
     if count:
-        places = _places(_features(spark, job), job, job.box)
-        edits = semi_join(changes, news, ["change_id"])
-        stale = stale_tiles(places, pois.read(only=news), edits, job.radius_m)
+        places = _places(inputs.features, job, job.box)
+        stale = stale_tiles(places, pois.read(only=news), news, job.radius_m, reduced=True)
         _Ledger(spark, live_job).strike_off(set(map(tuple, stale.select(*TILE).collect())))
         pois.store(news)
-        conflate_tiles(spark, live_job)
+        conflate_tiles(spark, live_job, inputs=replace(inputs, pois=pois.read()))
     if _Ledger(spark, live_job).is_published:
         return layers.read_gold(spark, layers.gold_path(job.output, release=job.release))
     return merge_tiles(spark, live_job)
 
 
+def _inputs(spark: SparkSession, job: ContinentJob) -> TileInputs:
+    pois, features = _pois(spark, job), _features(spark, job)
+    return TileInputs(pois, features, _loads(_places(features, job, job.box)))
+
+
 def _pois(spark: SparkSession, job: ContinentJob) -> DataFrame:
     live = LivePois(spark, job.poi_source)
     if live.is_loaded():
@@ -239,7 +254,8 @@ def _conflate_wave(
     places = _places(features, job, band).where(_in_tiles(wave))
     if job.places_per_tile is not None:
         places = smallest_rows(places, TILE, ["gers_id"], job.places_per_tile)
-    return build_silver(pin(places), pois, job.radius_m).withColumns(tile_of_point())
+    silver = build_silver(pin(places), pois, job.radius_m, pin_nearby=True)
+    return silver.withColumns(tile_of_point())
 
 
 def _in_tiles(tiles: Collection[Tile]) -> Column:

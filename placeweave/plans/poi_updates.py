@@ -53,16 +53,23 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def stale_tiles(
-    places: DataFrame, pois: DataFrame, changes: DataFrame, radius_m: float = MATCH_RADIUS_M
+    places: DataFrame,
+    pois: DataFrame,
+    changes: DataFrame,
+    radius_m: float = MATCH_RADIUS_M,
+    *,
+    reduced: bool = False,
 ) -> DataFrame:
     """The tiles whose stored silver a batch of edits puts out of date, to redo in a tiled run.
 
     A released place is affected if it lies near an edited element's old or new position, which
-    may be in a neighbouring tile.
+    may be in a neighbouring tile. The inputs are ``reduced`` already if the changes come from
+    :func:`latest_changes` and the POIs are only those of their elements.
     """
-    latest = pin(latest_changes(changes))
-    old, new = semi_join(pois, latest, ELEMENT), _existing(latest)
-    touched = old.select(*POINT).union(new.select(*POINT)).groupBy(*POINT).count()
+    if not reduced:
+        changes = pin(latest_changes(changes))
+        pois = semi_join(pois, changes, ELEMENT)
+    touched = pois.select(*POINT).union(_existing(changes).select(*POINT)).groupBy(*POINT).count()
     spots = pin(places.where(on_map()).groupBy(*POINT).agg(F.count("*").alias("places")))
     affected = sum_nearby(spots, touched, radius_m, "count")
     return (

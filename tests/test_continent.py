@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from placeweave import schemas
+from placeweave import schemas, session
 from placeweave.functions.box import Box
-from placeweave.plans import continent
+from placeweave.plans import continent, poi_updates
 from placeweave.queries import venues_sql
 from placeweave.queries.data import PREVIOUS_RELEASE, RELEASE, path_of, table
 from placeweave.sources import files, layers
-from tests.helpers import Interruption, assert_same_rows, interrupt, run_sql, snapshot, write_rows
+from tests.helpers import (
+    Interruption,
+    assert_same_rows,
+    interrupt,
+    run_sql,
+    shuffled,
+    snapshot,
+    write_rows,
+)
 
 POI = "row_no bigint, osm_id bigint, lat double, lon double"
 
@@ -124,3 +133,36 @@ def test_an_interrupted_refresh_ends_as_a_full_build(spark, awkward_dir, tmp_pat
     everything = snapshot(tmp_path)
     continent.refresh_continent(spark, job, changes)
     assert snapshot(tmp_path) == everything
+
+
+def test_a_wave_scans_a_large_extract_once(spark, job, tmp_path, monkeypatch):
+    elsewhere = [(n, n, 47.0, n / 100) for n in range(10, 2_010)]
+    extract = write_rows(tmp_path / "large", POIS + elsewhere, POI)
+    job = replace(job, poi_source=extract, places_per_wave=len(PLACES))
+    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", -1)
+    with shuffled(spark) as work:
+        continent.conflate_tiles(spark, job)
+    assert_same_rows(continent.read_tiles(spark, job).select("gers_id", "osm_ids"), MATCHES)
+    assert 2_000 <= work.scanned < 2_100
+
+
+def test_a_refresh_plans_its_tiles_and_reduces_odd_edits_once(spark, job, frame, monkeypatch):
+    odd = [(3, 8, 50.5, -70.5), (4, None, 44.5, -100.5), (5, 9, None, -100.5)]
+    pois = frame([(*row, "node") for row in POIS + odd], f"{POI}, osm_type string")
+    job = replace(job, poi_source=pois.inputFiles()[0], places_per_wave=len(PLACES))
+    edits = [
+        (1, "node", 8, 3, "delete", None, None, None, None, None, None, None),
+        (2, "node", 8, 2, "modify", None, None, 45.0001, -100.0, None, None, None),
+        (3, "node", 9, 2, "modify", None, None, 44.5, -100.5, None, None, None),
+        (4, "way", 7, 1, "create", None, None, None, None, None, None, None),
+    ]
+    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", -1)
+    steps = (continent, "_features"), (continent, "_loads"), (poi_updates, "latest_changes")
+    for module, name in steps:
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    continent.refresh_continent(spark, job, frame(edits * 2, schemas.POI_CHANGES))
+    assert [getattr(*step).call_count for step in steps] == [1, 1, 1]
+
+    continent.refresh_continent(spark, job, frame([], schemas.POI_CHANGES))
+    stored = continent.read_tiles(spark, job).select("gers_id", "osm_ids", "run_no")
+    assert_same_rows(stored, [("A", [7], 2), ("B", [9], 2), ("C", [7], 1), ("D", [], 2)])
