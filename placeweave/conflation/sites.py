Shuffle the counts of neighbourhood_profile once

Symptom: Profiling 0.03 GB of places and POIs shuffled 354 MB.
Evidence: The counts per site and amenity went through three exchanges of 97, 74 and 51 MB. The distance join moved another 68 MB, with three coordinates per row that follow from lat and lon.
Fix: Pairs that cannot repeat are counted in the task that finds them, and one exchange by site serves both groupings. Ids with several positions get joins of their own and are summed first, so their matches never gather in one task. Distance joins recompute those coordinates after the shuffle. No table is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 875 s, shuffle 5.49 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.68 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 436 -> 1044 MB; at 6 GB of input CPU 4286 -> 3412 s, shuffle 42.87 -> 21.08 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 10.35 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 1183 -> 539 MB; with hot keys, at 1 GB of input CPU 968 -> 907 s, shuffle 5.50 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.68 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 436 -> 1044 MB.

@@ -49,10 +49,15 @@ class Sites:
         matches = radius_matches(self.places, pois, radius_m, key="site")
         return with_poi_columns(matches, pois, *poi_columns)
 
-    def counts(self, pois: DataFrame, radius_m: float, *poi_columns: str) -> DataFrame:
-        """Rows whose ``count`` adds up to those matches by site and POI columns."""
+    def counts(
+        self, pois: DataFrame, radius_m: float, *poi_columns: str, in_place: bool = False
+    ) -> DataFrame:
+        """Rows whose ``count`` adds up to those matches by site and POI columns.
+
+        ``in_place`` is as in :func:`count_matches`.
+        """
         others = as_spots(standardize_pois(pois), "osm_id", poi_columns)
-        return count_matches(self.spots(), others, [radius_m], poi_columns)
+        return count_matches(self.spots(), others, [radius_m], poi_columns, in_place=in_place)
 
 
 def find_sites(places: DataFrame, key: Sequence[str] = ("gers_id",)) -> Sites:

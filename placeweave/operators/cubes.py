@@ -24,12 +24,17 @@ _AXIS_WEIGHTS = {"_x": 2**42, "_y": 2**21, "_z": 1}
 
 def with_axes(points: DataFrame) -> DataFrame:
     """Keep the rows that have a position, and add it in metres from the Earth's centre."""
-    return points.where(has_position()).selectExpr(
-        "*",
-        f"cos(radians(lat)) * cos(radians(lon)) * {EARTH_RADIUS_M}d AS _x",
-        f"cos(radians(lat)) * sin(radians(lon)) * {EARTH_RADIUS_M}d AS _y",
-        f"sin(radians(lat)) * {EARTH_RADIUS_M}d AS _z",
-    )
+    axes = (value.alias(axis) for axis, value in zip(AXES, axes_of("lat", "lon")))
+    return points.where(has_position()).select("*", *axes)
+
+
+def axes_of(lat: str, lon: str) -> list[Column]:
+    """The values of ``AXES`` for the position in these columns."""
+    return [
+        F.expr(f"cos(radians({lat})) * cos(radians({lon})) * {EARTH_RADIUS_M}d"),
+        F.expr(f"cos(radians({lat})) * sin(radians({lon})) * {EARTH_RADIUS_M}d"),
+        F.expr(f"sin(radians({lat})) * {EARTH_RADIUS_M}d"),
+    ]
 
 
 def cube_of(side_m: float) -> Column:

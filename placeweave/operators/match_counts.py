@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.geo import POINT, has_position
 from placeweave.operators.cubes import cube_of, with_axes
 from placeweave.operators.neighbours import count_nearby
-from placeweave.operators.radius_join import grid_for, radius_join
+from placeweave.operators.radius_join import block_of, grid_for, radius_join
 from placeweave.operators.skew import anti_join, lookup_join, semi_join
 from placeweave.sources.scratch import pin, pin_and_count
 
@@ -46,27 +46,40 @@ def scattered_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def count_matches(
-    owners: DataFrame, others: DataFrame, radii_m: Sequence[float], kinds: Sequence[str] = ()
+    owners: DataFrame,
+    others: DataFrame,
+    radii_m: Sequence[float],
+    kinds: Sequence[str] = (),
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Rows of an owner's key, the others' ``kinds``, a ``radius_m`` and a positive ``count``.
 
     Both sides are made by :func:`as_spots`. An owner's counts add up to the distinct others within
     the radius of it. Each has the kinds of its first row within the widest radius.
+
+    Where the counts far outnumber the inputs, ask for them ``in_place``. Things with several
+    positions then get joins of their own, so that all other counts need no shuffle. No owner has
+    more than a few rows per kind, so they can be gathered by owner without skew.
     """
     key = owners.columns[0]
     owners = owners.select(key, *POINT, "is_scattered")
+    count_all = count_scattered = _count_pairs
+    if in_place:
+        owners = pin(owners)
+        count_all, count_scattered = _count_in_place, _count_around_scattered
     placed = with_axes(others).withColumn("cube", cube_of(grid_for(max(radii_m))[1]))
     placed = placed.select(*others.columns, "cube")
     loads = placed.groupBy("cube").count()
     full_cubes, crowds = pin_and_count(loads.where(F.col("count") > CROWD_SIZE))
     if not crowds:
-        return _count_pairs(owners, others, radii_m, kinds)
+        return count_all(owners, others, radii_m, kinds)
     sparse, crowded = (pin(join(placed, full_cubes, ["cube"])) for join in (anti_join, semi_join))
     single = crowded.where("NOT is_scattered")
     by_tree = count_nearby(owners.where("NOT is_scattered"), single, radii_m, kinds)
     return (
-        _count_pairs(owners, sparse.union(crowded.where("is_scattered")), radii_m, kinds)
-        .union(_count_pairs(owners.where("is_scattered"), single, radii_m, kinds))
+        count_all(owners, sparse.union(crowded.where("is_scattered")), radii_m, kinds)
+        .union(count_scattered(owners.where("is_scattered"), single, radii_m, kinds))
         .union(by_tree.select(key, *kinds, "radius_m", "count"))
     )
 
@@ -84,15 +97,60 @@ def any_matches(
     return count_matches(owners, others, radii_m, kinds).drop("count").distinct()
 
 
-def _count_pairs(
+def _count_in_place(
+    owners: DataFrame, others: DataFrame, radii_m: Sequence[float], kinds: Sequence[str]
+) -> DataFrame:
+    single = others.where("NOT is_scattered")
+    return (
+        _count_singles(owners.where("NOT is_scattered"), single, radii_m, kinds)
+        .union(_count_around_scattered(owners.where("is_scattered"), single, radii_m, kinds))
+        .union(_added_up(_count_pairs(owners, others.where("is_scattered"), radii_m, kinds)))
+    )
+
+
+def _count_singles(
+    owners: DataFrame, others: DataFrame, radii_m: Sequence[float], kinds: Sequence[str]
+) -> DataFrame:
+    """No pair can come up twice, so each block of the join counts its own."""
+    key, widest = owners.columns[0], max(radii_m)
+    pairs = radius_join(
+        owners.select(key, *POINT), others.select(*POINT, *kinds), widest, keep_blocks=True
+    )
+    within = ("count(*)" if r == widest else f"count_if(distance_m <= {r}d)" for r in radii_m)
+    counts = ", ".join(
+        f"struct({float(radius_m)}d AS radius_m, {n} AS count)"
+        for radius_m, n in zip(radii_m, within)
+    )
+    tallies = pairs.groupBy(*block_of(pairs), key, *kinds).agg(F.expr(f"array({counts}) AS counts"))
+    return tallies.select(key, *kinds, F.inline("counts")).where("count > 0")
+
+
+def _count_around_scattered(
     owners: DataFrame, others: DataFrame, radii_m: Sequence[float], kinds: Sequence[str]
+) -> DataFrame:
+    """Few owners are scattered, so it is they that are copied to the neighbouring cubes."""
+    return _added_up(_count_pairs(owners, others, radii_m, kinds, copy_owners=True))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
+
+
+def _count_pairs(
+    owners: DataFrame,
+    others: DataFrame,
+    radii_m: Sequence[float],
+    kinds: Sequence[str],
+    *,
+    copy_owners: bool = False,
 ) -> DataFrame:
     key, widest = owners.columns[0], max(radii_m)
     described = ["row_no", *kinds] if kinds else []
     others = others.selectExpr(
         f"{others.columns[0]} AS other", "is_scattered AS has_several", *POINT, *described
     )
-    pairs = radius_join(owners, others, widest)
+    sides = (others, owners) if copy_owners else (owners, others)
+    pairs = radius_join(*sides, widest)
     # A pair that may come up again has a group of its own. The others share one per owner and kind.
     may_repeat = F.col("is_scattered") | F.col("has_several")
     groups = pairs.groupBy(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import EARTH_RADIUS_M, haversine_m
-from placeweave.operators.cubes import AXES, chord_m, cube_of, in_cubes_around, with_axes
-from placeweave.operators.skew import HotKeys, balanced_join, semi_join
+from placeweave.operators.cubes import AXES, axes_of, chord_m, cube_of, in_cubes_around, with_axes
+from placeweave.operators.skew import SLICES, HotKeys, balanced_join, semi_join
 
 # Larger cubes copy fewer rows to their neighbours, but test more pairs. Up to the size of a few
 # street blocks, they hold so few rows that only the copies matter.
@@ -26,13 +26,15 @@ def radius_join(
     *,
     on: Sequence[str] = (),
     collapse: Callable[[DataFrame], DataFrame] | None = None,
+    keep_blocks: bool = False,
 ) -> DataFrame:
     """Every pair of rows at most ``radius_m`` apart and equal in the columns ``on``, once.
 
     Both sides have ``lat`` and ``lon``; rows without a position match nothing. The result has
     the columns of both, with the right position as ``near_lat`` and ``near_lon``, and
     ``distance_m``. Right rows are copied about twice, so put the wider side on the left.
-    ``collapse`` merges copies in crowded cubes, as in :func:`balanced_join`.
+    ``collapse`` merges copies in crowded cubes, as in :func:`balanced_join`. With
+    ``keep_blocks``, the result also has the columns that :func:`block_of` names.
     """
     reach_m, side_m = grid_for(radius_m)
     left = with_axes(left).withColumn("_cube", cube_of(side_m))
@@ -40,16 +42,25 @@ def radius_join(
     right = in_cubes_around(with_axes(right), side_m, reach_m).withColumnsRenamed(
         {"lat": "near_lat", "lon": "near_lon", **dict(zip(AXES, near_axes))}
     )
+    axes = dict(zip(AXES + near_axes, axes_of("lat", "lon") + axes_of("near_lat", "near_lon")))
+    candidates = balanced_join(
+        left, right, ["_cube", *on], collapse=collapse, derived=axes, keep_blocks=keep_blocks
+    )
     squares = (f"({a} - {b}) * ({a} - {b})" for a, b in zip(AXES, near_axes))
     chord = F.sqrt(F.expr(" + ".join(squares)))
     distance = haversine_m("lat", "lon", "near_lat", "near_lon")
     surely_inside = chord <= chord_m(radius_m) - SLACK_M
-    return (
-        balanced_join(left, right, ["_cube", *on], collapse=collapse)
-        .where((chord <= reach_m) & (surely_inside | (distance <= radius_m)))
+    pairs = (
+        candidates.where((chord <= reach_m) & (surely_inside | (distance <= radius_m)))
         .withColumn("distance_m", distance)
-        .drop("_cube", *AXES, *near_axes)
+        .drop(*axes)
     )
+    return pairs if keep_blocks else pairs.drop("_cube")
+
+
+def block_of(pairs: DataFrame) -> list[str]:
+    """The columns that partition a join's pairs: a grouping that includes them needs no shuffle."""
+    return [name for name in ("_cube", *SLICES) if name in pairs.columns]
 
 
 def in_vicinity(

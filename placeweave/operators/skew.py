@@ -12,10 +12,10 @@ Blocks depend neither on chance nor on row order, so a retried task repeats itse
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -27,6 +27,7 @@ BLOCKS_PER_TASK = 8
 # Loads are estimated from so many rows of each block, so that counting shuffles next to nothing.
 COUNTED_PER_BLOCK = 50
 MAX_NARROWING_KEYS = 1_000_000
+SLICES = ["_left", "_right"]
 
 # The hot keys that lookups have found in one stored frame, by block size and key columns.
 HotKeys = dict[tuple, DataFrame | None]
@@ -39,6 +40,8 @@ def balanced_join(
     *,
     collapse: Callable[[DataFrame], DataFrame] | None = None,
     block_rows: int = 1_000,
+    derived: Mapping[str, Column] | None = None,
+    keep_blocks: bool = False,
 ) -> DataFrame:
     """Inner many-to-many join on ``keys``.
 
@@ -48,10 +51,19 @@ def balanced_join(
 
     Equal rows share a slice. If the inputs may hold many copies, pass a ``collapse`` function
     that merges them; only the rows of hot keys pay for it.
+
+    ``derived`` columns are not shuffled but computed again afterwards. With ``keep_blocks``, the
+    result stays partitioned by the keys and, if any key is hot, by the columns ``SLICES``.
     """
     most = shuffle_width(left, right) * BLOCKS_PER_TASK
     left, right, block = _in_blocks(left, right, keys, block_rows, most, collapse)
-    return left.join(right.hint("merge"), block).drop("_left", "_right")
+    if derived:
+        left, right = (
+            side.withColumns({name: derived[name] for name in side.columns if name in derived})
+            for side in (left, right)
+        )
+    joined = left.join(right.hint("merge"), block)
+    return joined if keep_blocks else joined.drop(*SLICES)
 
 
 def balanced_cogroup(
@@ -165,7 +177,7 @@ def _in_blocks(
     if hot is not None:
         left = _in_slices(left, keys, hot, "_left", "_right", collapse)
         right = _in_slices(right, keys, hot, "_right", "_left", collapse)
-        block += ["_left", "_right"]
+        block += SLICES
     width = shuffle_width(left, right)
     return left.repartition(width, *block), right.repartition(width, *block), block
 

@@ -137,8 +137,10 @@ def neighbourhood_profile(
 ) -> DataFrame:
     """Per place, how many POIs surround it, how many welcome dogs, and of which kinds they are."""
     sites = find_sites(places)
+    # A site has a count for every kind around it. One shuffle of these serves both groupings.
     profiles = (
-        sites.counts(pois, radius_m, "amenity", "dog_friendly")
+        sites.counts(pois, radius_m, "amenity", "dog_friendly", in_place=True)
+        .repartition("site")
         .groupBy("site", non_empty("amenity").alias("amenity"))
         .agg(F.expr("sum(count) AS pois"), F.expr("sum(count * int(dog_friendly)) AS dog_friendly"))
         .groupBy("site")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from placeweave.operators import match_counts
 from placeweave.queries import reports
 from placeweave.queries import sql_parts as sql
+from placeweave.reports.coverage import neighbourhood_profile
 from placeweave.reports.datasets import profile_datasets
 from placeweave.reports.tags import frequent_tags
 from placeweave.reports.tile_sketches import estimate_tiles, sketch_tiles
-from tests.helpers import assert_same_rows, run_sql, write_rows
+from tests.helpers import METRE, assert_same_rows, plan_of, run_sql, shuffled, write_rows
+
+PLACE = "gers_id string, lat double, lon double"
+POI = "row_no bigint, osm_id bigint, lat double, lon double, amenity string, dog_friendly string"
 
 
 def test_tile_sketches_are_exact_for_few_ids(spark, awkward_dir):
@@ -62,3 +68,37 @@ def test_profile_counts_only_real_nulls_and_reports_unreadable_datasets(spark, t
     ]
     assert_same_rows(profile_datasets(spark, paths), expected)
     assert "cannot read broken" in caplog.text
+
+
+@pytest.mark.parametrize("size", [300, 3_000], ids=["even", "hot cube"])
+def test_a_neighbourhood_profile_shuffles_its_counts_once(spark, frame, several_tasks, size):
+    places = frame([(str(n), 10 + n * METRE / 100, 10.0) for n in range(size)], PLACE)
+    pois = frame([(n, n, 10 + n * METRE, 10.0, f"kind {n % 50}", "no") for n in range(100)], POI)
+    with shuffled(spark) as moved:
+        profile = neighbourhood_profile(places, pois)
+        assert_same_rows(profile, [(str(n), 100, 0, 50, "kind 0") for n in range(size)])
+    assert 0 < moved.rows < 1.5 * 50 * size
+    exchanges = [node for node in plan_of(profile).split("\n\n") if ") Exchange\n" in node]
+    assert exchanges and not any("_x#" in node for node in exchanges)
+
+
+@pytest.mark.parametrize("crowd_size", [1_000, 3], ids=["pairs", "tree"])
+def test_a_neighbourhood_counts_odd_and_repeated_rows_once(frame, monkeypatch, crowd_size):
+    monkeypatch.setattr(match_counts, "CROWD_SIZE", crowd_size)
+    here, near, far = (10.0, 10.0), (10 + 400 * METRE, 10.0), (20.0, 20.0)
+    places = [("a", *here), ("A ", *here), ("b", *here), ("b", *near), ("b", *far), ("c", *far)]
+    places += [("d", None, 10.0), ("e", 30.0, 30.0), (None, *here)]
+    pois = [
+        (1, 1, *far, "pub", None),
+        (2, 1, *near, "cafe", " Yes"),
+        (3, 1, *here, "bar", "no"),
+        (4, 2, *here, "cafe", "no"),
+        (5, 2, *here, "bank", "yes"),
+        (6, 3, *near, "", "1"),
+        (7, 4, *near, None, None),
+        (8, None, *here, "zoo", "yes"),
+        (9, 5, float("nan"), 10.0, "zoo", "yes"),
+    ]
+    expected = [("A", 4, 2, 1, "cafe"), ("B", 4, 1, 2, "cafe"), ("C", 1, 0, 1, "pub")]
+    profile = neighbourhood_profile(frame(places, PLACE), frame(pois, POI))
+    assert_same_rows(profile, [*expected, ("D", 0, 0, 0, None), ("E", 0, 0, 0, None)])
